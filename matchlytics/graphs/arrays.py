@@ -1,0 +1,24 @@
+"""Helpers for solving one size-checked pool inside a task."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def number_names(pool: pa.Table, columns: Sequence[str]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The sorted distinct names in the columns, and each column as positions among them.
+
+    A null gets the position just past the last name.
+    """
+    chunks = [chunk for column in columns for chunk in pool[column].chunks]
+    names = pa.chunked_array(chunks).unique().drop_null().sort()
+    positions = (pc.index_in(pool[column], names).fill_null(len(names)) for column in columns)
+    return names, [position.to_numpy().astype(np.intp) for position in positions]
+
+
+def pool_table(pool: pa.Table, **columns) -> pa.Table:
+    """A result table for the pool: its ``pool_id`` followed by the given columns."""
+    result = pa.table(columns)
+    return result.add_column(0, "pool_id", pa.repeat(pool["pool_id"][0], result.num_rows))

@@ -1,0 +1,110 @@
+"""The feature grid: quantile bins that turn any number of matches into a bounded table of counts.
+
+Trees that split only at bin edges cannot tell two matches of one cell apart, so the count of
+each result per cell is all that training needs. Spark gets those counts in one pass, combining
+them before the shuffle.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchlytics.operators.features import COLD_START
+from matchlytics.scaling.joins import MAX_BROADCAST_ROWS
+from matchlytics.schemas import FEATURES, OUTCOMES
+
+# Bins per feature. The rank gap carries most of the signal and gets the finest scale.
+BINS = {
+    "rank_gap": 32,
+    "home_form": 5,
+    "away_form": 5,
+    "home_goal_diff_form": 7,
+    "away_goal_diff_form": 7,
+}
+
+COUNTS = [f"n_{outcome}" for outcome in OUTCOMES]
+
+# Without ranks, neither side is taken to be ahead.
+_MISSING = {"rank_gap": 0.0, **COLD_START}
+
+# Quantiles are read from a histogram over asinh(value) with this many steps per unit, out to
+# this many units: a fixed size for any data, and the same result for any partitioning.
+_STEPS_PER_UNIT, _UNITS = 64, 32
+
+
+def assemble_features() -> list[Column]:
+    """The model's five inputs in order, with missing values filled."""
+    return [F.coalesce(name, F.lit(_MISSING[name])).alias(name) for name in FEATURES]
+
+
+@dataclass(frozen=True)
+class FeatureGrid:
+    """Per feature, the least value of every bin but the first, and the bin of its median."""
+
+    edges: list[list[float]]
+    typical: list[int]
+
+    def __post_init__(self) -> None:
+        if self.size > MAX_BROADCAST_ROWS:
+            raise ValueError(f"A grid may have {MAX_BROADCAST_ROWS} cells, not {self.size}")
+
+    @classmethod
+    def learn(cls, features: DataFrame, bins: Mapping[str, int] = BINS) -> "FeatureGrid":
+        """Cut each feature into up to ``bins[feature]`` bins of about equal size."""
+        values = features.select(F.posexplode(F.array(*assemble_features())))
+        scaled = F.greatest(F.least(F.asinh("col"), F.lit(_UNITS)), F.lit(-_UNITS))
+        steps = values.groupBy("pos", F.rint(scaled * _STEPS_PER_UNIT))
+        histogram = sorted(steps.agg(F.min("col"), F.count("*")).collect())
+
+        edges, typical = [], []
+        for index, name in enumerate(FEATURES):
+            seen = [(least, n) for feature, _, least, n in histogram if feature == index]
+            least, counts = map(np.array, zip(*(seen or [(0.0, 1)])))
+            middle = (counts.cumsum() - counts / 2) / counts.sum()
+            opens_bin = np.diff(np.floor(middle * bins[name])) > 0
+            edges.append(least[1:][opens_bin].tolist())
+            typical.append(int(opens_bin[: np.abs(middle - 0.5).argmin()].sum()))
+        return cls(edges, typical)
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return tuple(len(edges) + 1 for edges in self.edges)
+
+    @property
+    def size(self) -> int:
+        return math.prod(self.shape)
+
+    @property
+    def strides(self) -> list[int]:
+        """How far the cell number moves per bin of each feature; the first moves it by one."""
+        return [math.prod(self.shape[:index]) for index in range(len(self.shape))]
+
+    def cell(self) -> Column:
+        """The number of the cell that a row's features fall in."""
+        return sum(
+            _find_bin(value, edges) * stride
+            for value, edges, stride in zip(assemble_features(), self.edges, self.strides)
+        ).alias("cell")
+
+    def bins_of(self, cell: Column) -> list[Column]:
+        """The bin of each feature in a numbered cell."""
+        return [(cell / stride).cast("int") % n for stride, n in zip(self.strides, self.shape)]
+
+    def count_results(self, labelled: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+        """The ``COUNTS`` of each result per occupied ``cell`` and group of ``by``."""
+        counts = (F.count_if(F.col("result") == r).alias(name) for r, name in zip(OUTCOMES, COUNTS))
+        return labelled.groupBy(*by, self.cell()).agg(*counts)
+
+
+def _find_bin(value: Column, edges: Sequence[float], first: int = 0) -> Column:
+    """A binary search among the edges, unrolled into one expression."""
+    if not edges:
+        return F.lit(first)
+    half = len(edges) // 2
+    below = _find_bin(value, edges[:half], first)
+    above = _find_bin(value, edges[half + 1 :], first + half + 1)
+    return F.when(value < edges[half], below).otherwise(above)
