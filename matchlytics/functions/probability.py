@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import as_column
-from matchlytics.schemas import AWAY_WIN, DRAW, HOME_WIN, PROBABILITIES
+from matchlytics.schemas import PROBABILITIES
 
 # A lead of this many rating points makes a team the ten-to-one favourite.
 ELO_SCALE = 400.0
@@ -50,12 +50,8 @@ def outcome_text(winner: Column | str) -> Column:
 
 def likeliest_outcome() -> Column:
     """The label with the largest of ``p_away``, ``p_draw`` and ``p_home``; the lowest on ties."""
-    best = F.greatest(*PROBABILITIES)
-    return (
-        F.when(F.col("p_away") == best, AWAY_WIN)
-        .when(F.col("p_draw") == best, DRAW)
-        .otherwise(HOME_WIN)
-    )
+    chances = ", ".join(PROBABILITIES)
+    return F.expr(f"int(array_position(array({chances}), greatest({chances}))) - 1")
 
 
 def probability_of(outcome: Column | str) -> Column:

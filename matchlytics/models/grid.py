@@ -31,14 +31,19 @@ COUNTS = [f"n_{outcome}" for outcome in OUTCOMES]
 # Without ranks, neither side is taken to be ahead.
 _MISSING = {"rank_gap": 0.0, **COLD_START}
 
-# Quantiles are read from a histogram over asinh(value) with this many steps per unit, out to
-# this many units: a fixed size for any data, and the same result for any partitioning.
-_STEPS_PER_UNIT, _UNITS = 64, 32
+# Quantiles are read from a histogram of compressed values with this many steps per unit: a
+# bounded size for any data, and the same result for any partitioning.
+_STEPS_PER_UNIT = 64
 
 
 def assemble_features() -> list[Column]:
     """The model's five inputs in order, with missing values filled."""
-    return [F.coalesce(name, F.lit(_MISSING[name])).alias(name) for name in FEATURES]
+    return [F.expr(f"{_filled(name)} AS {name}") for name in FEATURES]
+
+
+def compress(value: Column | str) -> Column:
+    """A signed logarithm that keeps the order of values and brings all of them within 32 of 0."""
+    return F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(32.0))
 
 
 @dataclass(frozen=True)
@@ -56,8 +61,7 @@ class FeatureGrid:
     def learn(cls, features: DataFrame, bins: Mapping[str, int] = BINS) -> "FeatureGrid":
         """Cut each feature into up to ``bins[feature]`` bins of about equal size."""
         values = features.select(F.posexplode(F.array(*assemble_features())))
-        scaled = F.greatest(F.least(F.asinh("col"), F.lit(_UNITS)), F.lit(-_UNITS))
-        steps = values.groupBy("pos", F.rint(scaled * _STEPS_PER_UNIT))
+        steps = values.groupBy("pos", F.rint(compress("col") * _STEPS_PER_UNIT))
         histogram = sorted(steps.agg(F.min("col"), F.count("*")).collect())
 
         edges, typical = [], []
@@ -85,10 +89,11 @@ class FeatureGrid:
 
     def cell(self) -> Column:
         """The number of the cell that a row's features fall in."""
-        return sum(
-            _find_bin(value, edges) * stride
-            for value, edges, stride in zip(assemble_features(), self.edges, self.strides)
-        ).alias("cell")
+        terms = (
+            f"{stride} * {_find_bin(_filled(name), edges)}"
+            for name, edges, stride in zip(FEATURES, self.edges, self.strides)
+        )
+        return F.expr(f"{' + '.join(terms)} AS cell")
 
     def bins_of(self, cell: Column) -> list[Column]:
         """The bin of each feature in a numbered cell."""
@@ -96,15 +101,19 @@ class FeatureGrid:
 
     def count_results(self, labelled: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
         """The ``COUNTS`` of each result per occupied ``cell`` and group of ``by``."""
-        counts = (F.count_if(F.col("result") == r).alias(name) for r, name in zip(OUTCOMES, COUNTS))
+        counts = (F.expr(f"count_if(result = {r}) AS {name}") for r, name in zip(OUTCOMES, COUNTS))
         return labelled.groupBy(*by, self.cell()).agg(*counts)
 
 
-def _find_bin(value: Column, edges: Sequence[float], first: int = 0) -> Column:
-    """A binary search among the edges, unrolled into one expression."""
+def _filled(feature: str) -> str:
+    return f"coalesce(nanvl({feature}, NULL), {_MISSING[feature]}D)"
+
+
+def _find_bin(value: str, edges: Sequence[float], first: int = 0) -> str:
+    """A binary search among the edges, unrolled into one SQL expression."""
     if not edges:
-        return F.lit(first)
+        return str(first)
     half = len(edges) // 2
     below = _find_bin(value, edges[:half], first)
     above = _find_bin(value, edges[half + 1 :], first + half + 1)
-    return F.when(value < edges[half], below).otherwise(above)
+    return f"if({value} < double('{edges[half]}'), {below}, {above})"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import softmax
-from matchlytics.models.grid import assemble_features
+from matchlytics.models.grid import assemble_features, compress
 from matchlytics.schemas import FEATURES, OUTCOMES, POOL
 from matchlytics.sources.tables import scan_table
 
@@ -24,8 +24,8 @@ _INPUTS = [f"x_{index}" for index in range(_WIDTH)]
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
-    """Features are compressed by asinh, which keeps a freak score from swaying a linear model."""
-    return rows.withColumns(dict(zip(_INPUTS, [F.lit(1.0), *map(F.asinh, assemble_features())])))
+    """Features are compressed, which keeps a freak score from swaying a linear model."""
+    return rows.withColumns(dict(zip(_INPUTS, [F.lit(1.0), *map(compress, assemble_features())])))
 
 
 def fit_pool_models(train: DataFrame, min_matches: int = MIN_POOL_MATCHES) -> DataFrame:

@@ -23,27 +23,27 @@ _TILE_BITS = 6
 
 def validate_brackets(brackets: DataFrame) -> DataFrame:
     """Per bracket, ``n_pairs`` and a ``status``: the first reason it cannot be played, or ok."""
-    slots = brackets.withColumn("team", F.explode(F.array("team_a", "team_b")))
-    facts = slots.groupBy("bracket_id").agg(
-        F.shiftright(F.count("*"), 1).alias("n_pairs"),
-        (F.min("pool_id") != F.max("pool_id")).alias("mixed"),
-        F.min("pair_no").alias("first_pair"),
-        F.max("pair_no").alias("last_pair"),
-        F.count_distinct("pair_no").alias("numbers"),
-        F.count("team").alias("named"),
-        F.count_distinct("team").alias("teams"),
+    facts = (
+        brackets.selectExpr("*", "explode(array(team_a, team_b)) AS team")
+        .groupBy("bracket_id")
+        .agg(
+            F.expr("count(*) div 2 AS n_pairs"),
+            F.expr("min(pool_id) <> max(pool_id) AS mixed"),
+            F.min("pair_no").alias("lowest"),
+            F.max("pair_no").alias("highest"),
+            F.count_distinct("pair_no").alias("numbers"),
+            F.count("team").alias("named"),
+            F.count_distinct("team").alias("teams"),
+        )
     )
-    n = F.col("n_pairs")
-    numbered = (F.col("first_pair") == 0) & (F.col("last_pair") == n - 1) & (F.col("numbers") == n)
-    status = (
-        F.when(F.col("mixed"), "mixed_pools")
-        .when(~numbered, "bad_numbering")
-        .when(F.bit_count(n) != 1, "bad_size")
-        .when(F.col("named") < 2 * n, "missing_team")
-        .when(F.col("teams") < 2 * n, "repeated_team")
-        .otherwise("ok")
-    )
-    return facts.select("bracket_id", "n_pairs", status.alias("status"))
+    status = """
+        CASE WHEN mixed THEN 'mixed_pools'
+             WHEN lowest <> 0 OR highest <> n_pairs - 1 OR numbers <> n_pairs THEN 'bad_numbering'
+             WHEN bit_count(n_pairs) <> 1 THEN 'bad_size'
+             WHEN named < 2 * n_pairs THEN 'missing_team'
+             WHEN teams < 2 * n_pairs THEN 'repeated_team'
+             ELSE 'ok' END AS status"""
+    return facts.selectExpr("bracket_id", "n_pairs", status)
 
 
 def bracket_entrants(brackets: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:

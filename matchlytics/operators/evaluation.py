@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from matchlytics.functions.probability import likeliest_outcome, surprise
 from matchlytics.schemas import OUTCOMES, PROBABILITIES
 
-_CLASS_SCORES = ["precision_score", "recall_score", "f1_score"]
+_CLASS_SCORES = {
+    "precision_score": "try_divide(hits, calls)",
+    "recall_score": "try_divide(hits, support)",
+    "f1_score": "try_divide(2 * hits, calls + support)",
+}
 
 
 def predict_outcome(scored: DataFrame) -> DataFrame:
@@ -45,30 +49,26 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     A score with nothing in its denominator is 0.
     """
-
-    def ratio(part: Column, whole: Column) -> Column:
-        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-    def line(label: str, scores: Sequence[Column], support: Column) -> Column:
-        named = (score.alias(name) for score, name in zip(scores, _CLASS_SCORES))
-        return F.struct(F.lit(label).alias("label"), *named, support.alias("support"))
-
-    def class_line(outcome: int) -> Column:
-        happened, predicted = F.col("result") == outcome, F.col("prediction") == outcome
-        support, calls, hits = map(F.count_if, (happened, predicted, happened & predicted))
-        scores = [ratio(hits, calls), ratio(hits, support), ratio(2 * hits, calls + support)]
-        return line(str(outcome), scores, support).alias(f"class_{outcome}")
-
-    counted = predict_outcome(scored).groupBy(*by).agg(*map(class_line, OUTCOMES))
-    classes = [F.col(f"class_{outcome}") for outcome in OUTCOMES]
-    total = sum(each["support"] for each in classes)
-    macro = [sum(each[name] for each in classes) / len(classes) for name in _CLASS_SCORES]
-    weighted = [
-        ratio(sum(each[name] * each["support"] for each in classes), total)
-        for name in _CLASS_SCORES
-    ]
-    lines = F.array(*classes, line("macro", macro, total), line("weighted", weighted, total))
-    return counted.select(*by, F.inline(lines))
+    tallies = ", ".join(
+        f"""struct('{outcome}' AS label,
+                   count_if(result = {outcome}) AS support,
+                   count_if(prediction = {outcome}) AS calls,
+                   count_if(result = {outcome} AND prediction = {outcome}) AS hits)"""
+        for outcome in OUTCOMES
+    )
+    classes = predict_outcome(scored).groupBy(*by).agg(F.expr(f"array({tallies}) AS classes"))
+    # Every line is a weighted mean of class scores: of one class, of all alike, or by support.
+    lines = "stack(3, label, 1L, 'macro', 1L, 'weighted', support) AS (line, weight)"
+    means = (
+        F.expr(f"coalesce(try_divide(sum(weight * {score}), sum(weight)), 0) AS {name}")
+        for name, score in _CLASS_SCORES.items()
+    )
+    return (
+        classes.selectExpr(*by, "inline(classes)")
+        .selectExpr("*", lines)
+        .groupBy(*by, F.col("line").alias("label"))
+        .agg(*means, F.sum("support").alias("support"))
+    )
 
 
 def calibration(scored: DataFrame, by: Sequence[str] = (), bands: int = 10) -> DataFrame:

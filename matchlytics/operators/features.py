@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.results import match_year, outcome_label, rank_gap
 from matchlytics.operators.form import FORM, team_results, with_form
-from matchlytics.operators.matches import of_side
+from matchlytics.operators.matches import IS_HOME, of_side
 from matchlytics.operators.requests import valid_matchups
 from matchlytics.scaling.joins import lookup
-from matchlytics.schemas import FEATURES, POOL, SIDES, TEAM
+from matchlytics.schemas import FEATURES, POOL, TEAM
 
 # What the model sees for a side that has no earlier match to give it form.
 COLD_START = {
@@ -43,7 +43,7 @@ def fill_cold_start(features: DataFrame) -> DataFrame:
 
 def side_features(log: DataFrame, side: str) -> DataFrame:
     """The ``home`` or ``away`` rows of the team log, with team and form named for that side."""
-    rows = log.where(F.col("is_home") == int(side == "home"))
+    rows = log.where(F.col("is_home") == IS_HOME[side])
     return rows.select("match_id", "match_date", *TEAM, *FORM).withColumnsRenamed(side_names(side))
 
 
@@ -59,8 +59,9 @@ def attach_form(
         raise ValueError(f"on must be 'date_team' or 'match_id', not {on!r}")
     for side in ("home", "away"):
         keys = ["match_id"] if on == "match_id" else [*POOL, "match_date", f"{side}_team"]
-        form = side_features(log, side).select(*keys, f"{side}_form", f"{side}_goal_diff_form")
-        matches = matches.join(form, keys, "left")
+        added = [f"{side}_form", f"{side}_goal_diff_form"]
+        form = side_features(log, side).select(*keys, *added)
+        matches = matches.join(form, keys, "left").select(*matches.columns, *added)
     return matches
 
 
@@ -124,17 +125,15 @@ def check_matchups(pairs: DataFrame, latest: DataFrame) -> DataFrame:
         form = latest.select(*TEAM, *FORM, "team_rank", F.lit(True).alias(f"{side}_known"))
         form = form.withColumnsRenamed(side_names(side))
         looked_up = looked_up.join(form, [*POOL, f"{side}_team"], "left")
-    home, away = map(F.col, SIDES)
-    status = (
-        F.when(home.isNull() | away.isNull(), "missing_team")
-        .when(home == away, "same_team")
-        .when(F.col("home_known") & F.col("away_known"), "ok")
-        .otherwise("unknown_team")
-    )
+    status = """
+        CASE WHEN home_team IS NULL OR away_team IS NULL THEN 'missing_team'
+             WHEN home_team = away_team THEN 'same_team'
+             WHEN home_known AND away_known THEN 'ok'
+             ELSE 'unknown_team' END"""
     checked = looked_up.withColumns(
-        {"status": status, "rank_gap": rank_gap("home_rank", "away_rank")}
+        {"status": F.expr(status), "rank_gap": rank_gap("home_rank", "away_rank")}
     )
-    features = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in FEATURES)
+    features = (F.expr(f"if(status = 'ok', {name}, NULL) AS {name}") for name in FEATURES)
     return checked.select(*pairs.columns, "status", *features)
 
 
@@ -149,9 +148,19 @@ def form_with_defaults(teams: DataFrame, latest: DataFrame) -> DataFrame:
 
     An unknown team gets the ``UNKNOWN_TEAM`` values; a known team's nulls stay null.
     """
-    form = latest.select(*TEAM, F.lit(True).alias("known"), *UNKNOWN_TEAM)
+    form = latest.selectExpr(*TEAM, "true AS known", *UNKNOWN_TEAM)
     values = {
         name: F.when(F.col("known"), F.col(name)).otherwise(default)
         for name, default in UNKNOWN_TEAM.items()
     }
     return lookup(teams, form, TEAM).withColumns({**values, "known": F.isnotnull("known")})
+
+
+def matchup_features_with_defaults(pairs: DataFrame, latest: DataFrame) -> DataFrame:
+    """Like ``matchup_features``, but an unknown team is treated as a bracket entrant would be."""
+    rows = valid_matchups(pairs)
+    for side in ("home", "away"):
+        rows = form_with_defaults(rows.withColumnRenamed(f"{side}_team", "team"), latest)
+        rows = rows.drop("known").withColumnsRenamed(side_names(side))
+    rows = rows.withColumn("rank_gap", rank_gap("home_rank", "away_rank"))
+    return rows.select(*pairs.columns, *FEATURES)

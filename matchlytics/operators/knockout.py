@@ -1,97 +1,44 @@
-"""Exact odds of progress through knockout brackets.
+"""Reports on progress through knockout brackets.
 
-Ties are independent, so no sampling is needed: the chance of winning a round is the chance of
-reaching it times the chance of beating whoever comes out of the neighbouring half.
-
-``entrants`` come from ``bracket_entrants`` and are read several times, so they should be stored.
-``chances`` has, per tie, the probability ``p`` that the lower slot goes through; a tie that is
-not listed is even.
+``entrants`` and ``chances`` are described at ``survival``, on which all of these rest.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import as_percent, elo_expected, knockout_prob
 from matchlytics.operators.brackets import ENTRANT, TIE, meeting_round, possible_ties
 from matchlytics.operators.elo import START_RATING
+from matchlytics.operators.survival import EVEN, survival
 from matchlytics.scaling.joins import lookup
 from matchlytics.scaling.windows import row_numbers
 from matchlytics.schemas import TEAM
 from matchlytics.sources.scratch import materialize
 
-EVEN = 0.5
-
 # Report columns, and how many rounds are still to be played at that stage.
 STAGES = {"reach_qf_pct": 3, "reach_sf_pct": 2, "reach_final_pct": 1, "win_title_pct": 0}
 
 
 def priced_chances(tie_odds: DataFrame) -> DataFrame:
-    """A bookmaker's prices as ``chances``, without repeats or prices that are no probability."""
+    """A bookmaker's prices as ``chances``, leaving out those that are no probability."""
     chances = tie_odds.select(*TIE, knockout_prob("p_win", "p_draw").alias("p"))
-    return chances.where(F.col("p").between(0, 1) & (F.col("slot_a") < F.col("slot_b"))).distinct()
-
-
-def survival(entrants: DataFrame, chances: DataFrame) -> DataFrame:
-    """Add ``survives``: an array whose element ``r`` is the chance of winning rounds 1 to ``r``.
-
-    Each round is one join and one aggregate over the listed ties only, so the work grows with
-    the input rather than with the square of a bracket.
-    """
-    ties = materialize(chances.select(*TIE, "p", meeting_round()))
-    both_ways = F.array(
-        F.struct(F.col("slot_a").alias("slot"), F.col("slot_b").alias("rival"), "p"),
-        F.struct(
-            F.col("slot_b").alias("slot"),
-            F.col("slot_a").alias("rival"),
-            (1 - F.col("p")).alias("p"),
-        ),
-    )
-    # An entrant is also linked to itself, without a chance, which brings its own odds along and
-    # lets each round read the one before just once.
-    own = entrants.select(*ENTRANT, F.col("slot").alias("rival"))
-    odds = entrants.select(*ENTRANT, F.lit(1.0).alias("after_0"))
-    n_rounds = _longest_bracket(entrants)
-    for round_no in range(1, n_rounds + 1):
-        links = ties.where(F.col("round_no") == round_no).select("bracket_id", F.inline(both_ways))
-        odds = _play_round(odds, links.unionByName(own, allowMissingColumns=True), round_no)
-    history = F.array(*(f"after_{played}" for played in range(n_rounds + 1)))
-    survives = F.slice(history, 1, F.col("n_rounds") + 1).alias("survives")
-    return entrants.join(odds, ENTRANT).select(*entrants.columns, survives)
-
-
-def _play_round(odds: DataFrame, links: DataFrame, round_no: int) -> DataFrame:
-    is_own, reached = F.isnull("p"), F.col(f"after_{round_no - 1}")
-    earlier = [f"after_{played}" for played in range(round_no)]
-    met = (
-        links.join(odds.withColumnRenamed("slot", "rival"), ["bracket_id", "rival"])
-        .groupBy(*ENTRANT)
-        .agg(
-            *(F.max(F.when(is_own, F.col(name))).alias(name) for name in earlier),
-            F.count("p").alias("n_listed"),
-            F.sum(F.when(is_own, 0.0).otherwise(reached)).alias("meets_listed"),
-            F.sum(F.when(is_own, 0.0).otherwise(reached * F.col("p"))).alias("beats_listed"),
-        )
-    )
-    meets_unlisted = F.when(F.col("n_listed") == 2 ** (round_no - 1), 0.0).otherwise(
-        F.greatest(1 - F.col("meets_listed"), F.lit(0.0))
-    )
-    wins = F.least(F.col("beats_listed") + EVEN * meets_unlisted, F.lit(1.0))
-    return met.select(*ENTRANT, *earlier, (reached * wins).alias(f"after_{round_no}"))
+    return chances.where("p BETWEEN 0 AND 1")
 
 
 def advancement_odds(entrants: DataFrame, chances: DataFrame) -> DataFrame:
     """Per entrant and round, the chance ``p_advance`` of winning it and all before it."""
-    by_round = F.posexplode("survives").alias("round_no", "p_advance")
-    odds = survival(entrants, chances).select(*ENTRANT, "team", by_round)
-    return odds.where(F.col("round_no") > 0).select(*ENTRANT, "round_no", "team", "p_advance")
+    return (
+        survival(entrants, chances)
+        .selectExpr("*", "posexplode(survives) AS (round_no, p_advance)")
+        .where("round_no > 0")
+        .select(*ENTRANT, "round_no", "team", "p_advance")
+    )
 
 
 def advancement_report(entrants: DataFrame, chances: DataFrame) -> DataFrame:
     """Add the percent chances of being among the last 8, 4, 2 and 1."""
     percentages = {
-        name: as_percent(F.get("survives", F.greatest(F.col("n_rounds") - to_play, F.lit(0))))
+        name: as_percent(F.expr(f"survives[greatest(n_rounds - {to_play}, 0)]"))
         for name, to_play in STAGES.items()
     }
     return survival(entrants, chances).withColumns(percentages).drop("survives")
@@ -106,13 +53,9 @@ def title_leaderboard(report: DataFrame) -> DataFrame:
 def meeting_odds(entrants: DataFrame, chances: DataFrame) -> DataFrame:
     """For every possible tie, its round and the chance ``p_meet`` that it takes place."""
     odds = materialize(survival(entrants.select(*ENTRANT, "n_rounds"), chances))
-    before = F.col("round_no") - 1
-    return (
-        possible_ties(odds, ["survives"])
-        .select("*", meeting_round())
-        .withColumn("p_meet", F.get("home.survives", before) * F.get("away.survives", before))
-        .drop("home", "away")
-    )
+    both_arrive = "home.survives[round_no - 1] * away.survives[round_no - 1] AS p_meet"
+    ties = possible_ties(odds, ["survives"]).select("*", meeting_round())
+    return ties.selectExpr(*TIE, "round_no", both_arrive)
 
 
 def elo_title_odds(entrants: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -121,44 +64,43 @@ def elo_title_odds(entrants: DataFrame, ratings: DataFrame) -> DataFrame:
     rated = materialize(rated.fillna({"rating": START_RATING}))
     ties = possible_ties(rated, ["rating"])
     odds = survival(rated, ties.withColumn("p", elo_expected("home.rating", "away.rating")))
-    return odds.select(*ENTRANT, "team", "rating", F.element_at("survives", -1).alias("p_title"))
+    return odds.selectExpr(*ENTRANT, "team", "rating", "survives[n_rounds] AS p_title")
 
 
-def pair_next_round(survivors: DataFrame, round_no: int) -> DataFrame:
-    """The ties of a round: neighbouring survivors, with the lower slot at home."""
-    return survivors.groupBy("bracket_id", F.shiftright("slot", round_no).alias("tie_no")).agg(
-        F.min("slot").alias("slot_a"),
-        F.max("slot").alias("slot_b"),
-        F.min_by("team", "slot").alias("home_team"),
-        F.max_by("team", "slot").alias("away_team"),
-    ).where(F.col("slot_a") < F.col("slot_b"))
+def pair_next_round(survivors: DataFrame) -> DataFrame:
+    """Pair the neighbouring entrants who have reached each ``round_no``, the lower slot at home."""
+    tie_no = F.expr("shiftright(slot, round_no) AS tie_no")
+    entrant = F.struct("slot", "team")
+    return (
+        survivors.groupBy("bracket_id", "round_no", tie_no)
+        .agg(F.min(entrant).alias("home"), F.max(entrant).alias("away"))
+        .selectExpr(
+            "bracket_id",
+            "round_no",
+            "tie_no",
+            "home.slot AS slot_a",
+            "away.slot AS slot_b",
+            "home.team AS home_team",
+            "away.team AS away_team",
+        )
+    )
 
 
 def favourites_bracket(entrants: DataFrame, chances: DataFrame) -> DataFrame:
     """Every tie played if the favourite always wins; the lower slot takes an even tie."""
-    ties = materialize(chances.select(*TIE, "p", meeting_round()))
-    home_wins = F.col("p_home_advances") >= EVEN
-    survivors, rounds = entrants, []
-    for round_no in range(1, _longest_bracket(entrants) + 1):
-        played = materialize(
-            pair_next_round(survivors, round_no)
-            .join(ties.where(F.col("round_no") == round_no), TIE, "left")
-            .withColumn("p_home_advances", F.coalesce("p", F.lit(EVEN)))
-            .select(
-                "bracket_id",
-                F.lit(round_no).alias("round_no"),
-                "tie_no",
-                "home_team",
-                "away_team",
-                "p_home_advances",
-                F.when(home_wins, F.col("home_team")).otherwise(F.col("away_team")).alias("winner"),
-                F.when(home_wins, F.col("slot_a")).otherwise(F.col("slot_b")).alias("slot"),
-            )
-        )
-        rounds.append(played.drop("slot"))
-        survivors = played.select(*ENTRANT, F.col("winner").alias("team"))
-    return reduce(DataFrame.unionByName, rounds)
-
-
-def _longest_bracket(entrants: DataFrame) -> int:
-    return entrants.agg(F.max("n_rounds")).first()[0] or 1
+    certainties = chances.withColumn("p", (F.col("p") >= EVEN).cast("double"))
+    survivors = (
+        survival(entrants, certainties, unlisted=1.0)
+        .selectExpr("*", "explode(sequence(1, n_rounds)) AS round_no")
+        .where("survives[round_no - 1] = 1")
+    )
+    played = pair_next_round(survivors).join(chances.distinct(), TIE, "left").fillna({"p": EVEN})
+    return played.selectExpr(
+        "bracket_id",
+        "round_no",
+        "tie_no",
+        "home_team",
+        "away_team",
+        "p AS p_home_advances",
+        f"if(p >= {EVEN}, home_team, away_team) AS winner",
+    )

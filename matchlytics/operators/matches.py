@@ -12,6 +12,9 @@ from matchlytics.schemas import MATCH_ORDER, POOL, RANKED_MATCHES, SCORES, TEAM
 # Matches before this year shape the ratings but are not used for training.
 FIRST_YEAR = 2002
 
+# The ``is_home`` flag of each side.
+IS_HOME = {"home": 1, "away": 0}
+
 # Home and away columns, and what each pair is called from one team's point of view.
 _MIRRORED = {
     ("home_team", "away_team"): ("team", "opponent"),
@@ -24,12 +27,12 @@ _MIRRORED = {
 
 def is_usable() -> Column:
     """Whether a match has the date and both teams that ratings and form need."""
-    return F.isnotnull("match_date") & F.isnotnull("home_team") & F.isnotnull("away_team")
+    return F.expr("match_date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL")
 
 
 def has_scores() -> Column:
     """Whether both scores of a result are known."""
-    return F.isnotnull("home_score") & F.isnotnull("away_score")
+    return F.expr("home_score IS NOT NULL AND away_score IS NOT NULL")
 
 
 def is_since(year: int) -> Column:
@@ -44,7 +47,7 @@ def usable(matches: DataFrame) -> DataFrame:
 
 def contested(results: DataFrame) -> DataFrame:
     """The usable results that two different teams played to a known score."""
-    return usable(results).where(has_scores() & (F.col("home_team") != F.col("away_team")))
+    return usable(results).where(has_scores()).where("home_team <> away_team")
 
 
 def since_year(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
@@ -73,19 +76,19 @@ def team_perspectives(matches: DataFrame) -> DataFrame:
 
     Teams, goals, ranks and ratings are renamed to that side's view; other columns are copied.
     """
-    at_home, present = F.col("is_home") == 1, set(matches.columns)
-    views, sided = {}, []
+    copied, views = matches.columns, []
     for (home, away), (own, other) in _MIRRORED.items():
-        if home in present:
-            views[own] = F.when(at_home, F.col(home)).otherwise(F.col(away))
-            views[other] = F.when(at_home, F.col(away)).otherwise(F.col(home))
-            sided += [home, away]
-    return matches.withColumn("is_home", F.explode(F.lit([1, 0]))).withColumns(views).drop(*sided)
+        if home in copied:
+            copied = [name for name in copied if name not in (home, away)]
+            views.append(f"if(is_home = 1, {home}, {away}) AS {own}")
+            views.append(f"if(is_home = 1, {away}, {home}) AS {other}")
+    sides = matches.selectExpr("*", "explode(array(1, 0)) AS is_home")
+    return sides.selectExpr(*(f"`{name}`" for name in copied), "is_home", *views)
 
 
 def of_side(name: str, side: str) -> Column:
     """Aggregate that picks the ``home`` or ``away`` value from a match's two mirrored rows."""
-    return F.max(F.when(F.col("is_home") == int(side == "home"), F.col(name)))
+    return F.expr(f"max(if(is_home = {IS_HOME[side]}, {name}, NULL))")
 
 
 def team_appearances(matches: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import team_appearances, team_perspectives
+from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import lookup
 from matchlytics.scaling.windows import top_rows
 from matchlytics.schemas import POOL, SIDES, TEAM
@@ -28,46 +29,35 @@ def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     under the same headings, allowing either blank to be a character longer or shorter. That
     finds every match, and only texts that agree in five sixths of their length are compared.
     """
-    filed = _with_blanks(known.select(*POOL, "known"))
-    filed = filed.select(*POOL, "known", _heading("known", F.lit(0), F.lit(0)))
-    change = F.explode(F.lit([-1, 0, 1]))
-    sought = (
-        _with_blanks(asked.select(*POOL, "asked"))
-        .withColumn("first_change", change)
-        .withColumn("second_change", change)
-        .select(*POOL, "asked", _heading("asked", F.col("first_change"), F.col("second_change")))
-    )
+    filed, sought = _headings(known, "known", 0), _headings(asked, "asked", 1)
     # The planner cannot see that both sides have grown many times over, so it must not broadcast.
     candidates = filed.join(sought.hint("merge"), [*POOL, "heading"]).drop("heading").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("asked", "known", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
-
-
-def _with_blanks(texts: DataFrame) -> DataFrame:
-    return (
-        texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn("first", F.explode(F.lit(list(range(_PIECES - 1)))))
-        .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.lit(_PIECES - 1))))
-    )
+    return measured.where("distance >= 0")
 
 
-def _heading(text: str, first_change: Column, second_change: Column) -> Column:
-    """A hash of what lies outside the two blanks, which have grown by the given lengths."""
-    length = F.length(text) - first_change - second_change
+def _headings(texts: DataFrame, text: str, slack: int) -> DataFrame:
+    """Hash what lies outside each pair of blanks, which may have grown or shrunk by ``slack``."""
 
-    def pieces(begin: Column, end: Column, moved: Column) -> Column:
-        start, stop = ((length * piece / _PIECES).cast("int") for piece in (begin, end))
-        return F.substring(text, start + moved + 1, stop - start)
+    def pieces(begin: str, end: str, moved: str) -> str:
+        start, stop = (f"int(size * ({piece}) div {_PIECES})" for piece in (begin, end))
+        return f"substring({text}, {start} + {moved} + 1, {stop} - {start})"
 
-    first, second = F.col("first"), F.col("second")
-    return F.xxhash64(
-        length,
-        first,
-        second,
-        pieces(F.lit(0), first, F.lit(0)),
-        pieces(first + 1, second, first_change),
-        pieces(second + 1, F.lit(_PIECES), first_change + second_change),
-    ).alias("heading")
+    before = pieces("0", "blank_a", "0")
+    inside = pieces("blank_a + 1", "blank_b", "growth_a")
+    after = pieces("blank_b + 1", str(_PIECES), "growth_a + growth_b")
+    return (
+        spread(texts.select(*POOL, text), [*POOL, text])
+        .selectExpr("*", f"length({text}) AS length")
+        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth_a")
+        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth_b")
+        .selectExpr("*", "length - growth_a - growth_b AS size")
+        .selectExpr("*", f"explode(sequence(0, {_PIECES - 2})) AS blank_a")
+        .selectExpr("*", f"explode(sequence(blank_a + 1, {_PIECES - 1})) AS blank_b")
+        .selectExpr(
+            *POOL, text, f"xxhash64(size, blank_a, blank_b, {before}, {inside}, {after}) AS heading"
+        )
+    )
 
 
 def unknown_entrant_suggestions(brackets: DataFrame, matches: DataFrame) -> DataFrame:

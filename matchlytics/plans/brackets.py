@@ -10,7 +10,7 @@ from matchlytics.operators.elo import current_ratings
 from matchlytics.operators.features import form_with_defaults
 from matchlytics.operators.form import FORM
 from matchlytics.plans.features import latest_form
-from matchlytics.plans.inputs import model_store, priced_entrants
+from matchlytics.plans.inputs import model_store, priced_entrants, ranked_matches, raw_matches
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table, table_path
@@ -29,7 +29,7 @@ def validate_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_entrant_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entrants that match no known team, each with the nearest known name."""
-    matches = load_table(spark, data_dir, "ranked_matches")
+    matches = ranked_matches(spark, data_dir)
     return names.unknown_entrant_suggestions(_brackets(spark, data_dir), matches)
 
 
@@ -62,7 +62,7 @@ def meeting_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_bracket_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title chances straight from current Elo ratings."""
-    ratings = current_ratings(load_table(spark, data_dir, "raw_matches"))
+    ratings = current_ratings(raw_matches(spark, data_dir))
     return knockout.elo_title_odds(bracket_entrants(_brackets(spark, data_dir)), ratings)
 
 

@@ -81,7 +81,7 @@ def elo(
 
 
 PREPARED = f"""{elo()},
-prepared AS (
+ranked AS (
   SELECT match_id, pool_id, match_date, home_team, away_team,
          home_score AS home_goals, away_score AS away_goals,
          row_number() OVER (PARTITION BY pool_id, year(match_date)
@@ -89,7 +89,8 @@ prepared AS (
          row_number() OVER (PARTITION BY pool_id, year(match_date)
            ORDER BY round(away_elo, 6) DESC, match_date, match_id)::DOUBLE AS away_rank,
          tournament
-  FROM rated WHERE year(match_date) >= 2002)"""
+  FROM rated),
+prepared AS (SELECT * FROM ranked WHERE year(match_date) >= 2002)"""
 
 
 def team_log(name: str = "log", source: str = "ranked_matches") -> str:

@@ -7,17 +7,13 @@ from matchlytics.jobs import maintain
 from matchlytics.jobs.prepare import MATCHES, TEAM_FEATURES
 from matchlytics.operators import features, form, matches, requests, split
 from matchlytics.operators.ranks import prepare_matches
-from matchlytics.plans.inputs import feature_store
+from matchlytics.plans.inputs import feature_store, ranked_matches, raw_matches
 from matchlytics.schemas import FEATURES
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
 
 
-def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "ranked_matches")
-
-
 def build_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team feature table: both sides of every match with their five-match form."""
     return feature_store(spark, data_dir).read(TEAM_FEATURES)
@@ -31,42 +27,42 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_set_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled model input with exactly one row per match."""
-    labelled = features.fill_cold_start(features.match_features(_ranked(spark, data_dir)))
+    labelled = features.fill_cold_start(features.match_features(ranked_matches(spark, data_dir)))
     return labelled.select("match_id", *FEATURES, "result")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random fifth of each result's matches, marked as held out."""
     result = outcome_label("home_goals", "away_goals").alias("result")
-    labelled = matches.usable(_ranked(spark, data_dir)).select("match_id", result)
+    labelled = matches.usable(ranked_matches(spark, data_dir)).select("match_id", result)
     return split.stratified_split(labelled)
 
 
 def feature_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, spread and missing count of each model feature, year by year."""
-    return features.feature_profile_by_year(features.match_features(_ranked(spark, data_dir)))
+    return features.feature_profile_by_year(features.match_features(ranked_matches(spark, data_dir)))
 
 
 def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's most recent form and published rank."""
-    return form.latest_form(form.team_results(_ranked(spark, data_dir)))
+    return form.latest_form(form.team_results(ranked_matches(spark, data_dir)))
 
 
 def current_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw results to each team's current form and Elo-based rank, in one plan."""
-    prepared = prepare_matches(load_table(spark, data_dir, "raw_matches"))
+    prepared = prepare_matches(raw_matches(spark, data_dir))
     return form.latest_form(form.team_results(prepared)).drop("last_match_date")
 
 
 def form_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-match form over shorter, longer and calendar horizons."""
-    return form.form_horizons(_ranked(spark, data_dir))
+    return form.form_horizons(ranked_matches(spark, data_dir))
 
 
 def form_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored form table that merging the result updates changes."""
     store = Store.temporary(spark)
-    maintain.load_history(load_table(spark, data_dir, "raw_matches"), store)
+    maintain.load_history(raw_matches(spark, data_dir), store)
     maintain.refresh_form(store)
     maintain.merge_updates(load_table(spark, data_dir, "result_updates"), store)
     return maintain.refresh_form(store)
@@ -74,7 +70,7 @@ def form_changes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's selectable teams, numbered in name order."""
-    return matches.team_list(_ranked(spark, data_dir))
+    return matches.team_list(ranked_matches(spark, data_dir))
 
 
 def matchup_features(spark: SparkSession, data_dir: str) -> DataFrame:

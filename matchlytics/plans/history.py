@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlytics.jobs import ingest, maintain
 from matchlytics.operators import matches, names, quality, records
 from matchlytics.operators.updates import standing_results
+from matchlytics.plans.inputs import raw_matches
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
 
@@ -17,52 +18,52 @@ def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of the history, per pool and overall."""
-    return matches.dataset_summary(load_table(spark, data_dir, "raw_matches"))
+    return matches.dataset_summary(raw_matches(spark, data_dir))
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of teams and pairings, per year and overall."""
-    return records.approx_coverage_counts(load_table(spark, data_dir, "raw_matches"))
+    return records.approx_coverage_counts(raw_matches(spark, data_dir))
 
 
 def audit_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that would distort ratings or form, and why."""
-    return quality.audit_match_history(load_table(spark, data_dir, "raw_matches"))
+    return quality.audit_match_history(raw_matches(spark, data_dir))
 
 
 def repeated_match_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches entered more than once, and whether the entries disagree."""
-    return quality.repeated_match_entries(load_table(spark, data_dir, "raw_matches"))
+    return quality.repeated_match_entries(raw_matches(spark, data_dir))
 
 
 def unify_team_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name with the one name that its variants and typos should share."""
-    return names.unify_team_spellings(load_table(spark, data_dir, "raw_matches"))
+    return names.unify_team_spellings(raw_matches(spark, data_dir))
 
 
 def merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after merging in new, corrected and withdrawn results."""
     store = Store.temporary(spark)
-    maintain.load_history(load_table(spark, data_dir, "raw_matches"), store)
+    maintain.load_history(raw_matches(spark, data_dir), store)
     maintain.merge_updates(load_table(spark, data_dir, "result_updates"), store)
     return standing_results(maintain.history_table(store).read())
 
 
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time record between every two teams that have met."""
-    return records.head_to_head_records(load_table(spark, data_dir, "raw_matches"))
+    return records.head_to_head_records(raw_matches(spark, data_dir))
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points table of every pool, tournament and year."""
-    return records.season_standings(load_table(spark, data_dir, "raw_matches"))
+    return records.season_standings(raw_matches(spark, data_dir))
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest runs and its current one."""
-    return records.team_streaks(load_table(spark, data_dir, "raw_matches"))
+    return records.team_streaks(raw_matches(spark, data_dir))
 
 
 def home_advantage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome shares by pool, year and kind of venue, with all subtotals."""
-    return records.home_advantage_totals(load_table(spark, data_dir, "raw_matches"))
+    return records.home_advantage_totals(raw_matches(spark, data_dir))

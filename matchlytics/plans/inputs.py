@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlytics.jobs.prepare import build_feature_tables
 from matchlytics.jobs.train import train_model
 from matchlytics.operators.brackets import bracket_entrants
+from matchlytics.operators.features import match_features
 from matchlytics.operators.knockout import priced_chances
 from matchlytics.operators.tips import settled_tips
 from matchlytics.sources.scratch import materialize
@@ -12,6 +13,21 @@ from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table, table_path
 
 
+def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results history."""
+    return load_table(spark, data_dir, "raw_matches")
+
+
+def ranked_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that come with published ranks."""
+    return load_table(spark, data_dir, "ranked_matches")
+
+
+def labelled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features and result of every ranked match, computed once."""
+    return materialize(match_features(ranked_matches(spark, data_dir)))
+
+
 def feature_store(spark: SparkSession, data_dir: str) -> Store:
     """A new store with the match and team feature tables of the ranked matches."""
     store = Store.temporary(spark)
@@ -34,7 +50,7 @@ def priced_entrants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def tips_and_results(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The forecasters' tips and the results history."""
-    return load_table(spark, data_dir, "match_tips"), load_table(spark, data_dir, "raw_matches")
+    return load_table(spark, data_dir, "match_tips"), raw_matches(spark, data_dir)
 
 
 def scored_tips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from matchlytics.jobs import forecast, train
 from matchlytics.models import forecasts, validation
 from matchlytics.models.expected_goals import expected_goals
 from matchlytics.models.per_pool import predict_by_pool
-from matchlytics.operators.features import match_features, matchup_features
+from matchlytics.operators.features import matchup_features
 from matchlytics.operators.matches import is_since
 from matchlytics.operators.requests import distinct_requests
-from matchlytics.plans.inputs import feature_store, model_store
+from matchlytics.operators.tips import outcome_breakdown
+from matchlytics.plans.inputs import feature_store, labelled_matches, model_store, raw_matches
 from matchlytics.schemas import PROBABILITIES
-from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
 
@@ -19,10 +19,6 @@ from matchlytics.sources.tables import load_table
 FIRST_TEST_YEAR = 2022
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(match_features(load_table(spark, data_dir, "ranked_matches")))
-
-
 def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit, save and evaluate the outcome model; one prediction per match."""
     store = feature_store(spark, data_dir)
@@ -36,6 +32,14 @@ def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.answer_matchups(matchups, model_store(spark, data_dir))
 
 
+def matchup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answered request as three labelled outcome rows with display percentages."""
+    answered = predict_matchups(spark, data_dir).where("status = 'ok'")
+    return outcome_breakdown(answered).select(
+        "request_id", "outcome_no", "outcome", "probability", "percent_text"
+    )
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature moved each answerable request's probabilities."""
     store = model_store(spark, data_dir)
@@ -53,17 +57,17 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of nine combinations of tree depth and boosting length."""
-    return train.tune_model(_labelled(spark, data_dir), Store.temporary(spark))
+    return train.tune_model(labelled_matches(spark, data_dir), Store.temporary(spark))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the last three years as predicted from the years before it."""
-    return train.backtest_model(_labelled(spark, data_dir), Store.temporary(spark))
+    return train.backtest_model(labelled_matches(spark, data_dir), Store.temporary(spark))
 
 
 def per_pool_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later matches as predicted by their pool's own model, or by the shared one."""
-    labelled, is_later = _labelled(spark, data_dir), is_since(FIRST_TEST_YEAR)
+    labelled, is_later = labelled_matches(spark, data_dir), is_since(FIRST_TEST_YEAR)
     models = train.train_pool_models(labelled.where(~is_later), Store.temporary(spark))
     return predict_by_pool(models, labelled.where(is_later)).select(
         "match_id", "pool_id", "model_scope", "n_train", "result", *PROBABILITIES
@@ -72,10 +76,10 @@ def per_pool_outcome_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later matches as predicted from the Elo gap alone."""
-    results = load_table(spark, data_dir, "raw_matches")
+    results = raw_matches(spark, data_dir)
     return train.score_elo_baseline(results, Store.temporary(spark), FIRST_TEST_YEAR)
 
 
 def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals expected from both sides of later matches."""
-    return expected_goals(load_table(spark, data_dir, "raw_matches"), FIRST_TEST_YEAR)
+    return expected_goals(raw_matches(spark, data_dir), FIRST_TEST_YEAR)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from matchlytics.functions.probability import elo_expected
 from matchlytics.graphs import islands, prestige, strengths
 from matchlytics.jobs import maintain, prepare
-from matchlytics.operators import elo, ranks, rating_history, rating_reports
+from matchlytics.operators import elo, names, ranks, rating_history, rating_reports
+from matchlytics.plans.inputs import raw_matches
 from matchlytics.schemas import RANKED_MATCHES, TEAM
 from matchlytics.sources.csv_files import read_matches_csv
+from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table, table_path
 
@@ -18,13 +20,9 @@ from matchlytics.sources.tables import load_table, table_path
 SECOND_DELIVERY = datetime.date(2024, 1, 1)
 
 
-def _results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "raw_matches")
-
-
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' ratings just before every match, and the home side's expected score."""
-    rated = elo.elo_ratings(_results(spark, data_dir), keep=["match_id", "pool_id"])
+    rated = elo.elo_ratings(raw_matches(spark, data_dir), keep=["match_id", "pool_id"])
     expected = elo_expected("home_elo", "away_elo").alias("home_expected")
     return rated.select("match_id", "pool_id", "home_elo", "away_elo", expected)
 
@@ -38,54 +36,61 @@ def prepare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elo_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's teams by current rating, with their peaks."""
-    return ranks.elo_leaderboard(_results(spark, data_dir))
+    return ranks.elo_leaderboard(raw_matches(spark, data_dir))
+
+
+def unified_elo_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard after each team's variant and misspelt names have been merged."""
+    results = raw_matches(spark, data_dir)
+    spellings = materialize(names.unify_team_spellings(results))
+    return ranks.elo_leaderboard(names.apply_spellings(results, spellings))
 
 
 def year_end_team_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams by rating at the end of each year, with the previous year's place."""
-    return ranks.year_end_team_ranks(_results(spark, data_dir))
+    return ranks.year_end_team_ranks(raw_matches(spark, data_dir))
 
 
 def point_in_time_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' ranks on the morning of every match."""
-    return ranks.point_in_time_ranks(_results(spark, data_dir))
+    return ranks.point_in_time_ranks(raw_matches(spark, data_dir))
 
 
 def rating_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of every team's ratings with their dates of validity."""
-    return maintain.store_rating_intervals(_results(spark, data_dir), Store.temporary(spark))
+    return maintain.store_rating_intervals(raw_matches(spark, data_dir), Store.temporary(spark))
 
 
 def matchup_ratings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested pairing with the ratings that held on the day of the request."""
-    intervals = rating_history.rating_intervals(_results(spark, data_dir))
+    intervals = rating_history.rating_intervals(raw_matches(spark, data_dir))
     return rating_history.ratings_as_of(load_table(spark, data_dir, "matchups"), intervals)
 
 
 def biggest_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's ten wins against the largest rating deficit."""
-    return rating_reports.biggest_upsets(_results(spark, data_dir))
+    return rating_reports.biggest_upsets(raw_matches(spark, data_dir))
 
 
 def schedule_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each team's opponents were each year, and how it fared against expectation."""
-    return rating_reports.schedule_strength(_results(spark, data_dir))
+    return rating_reports.schedule_strength(raw_matches(spark, data_dir))
 
 
 def elo_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pool's prediction error under five Elo step sizes."""
-    return rating_reports.elo_k_sweep(_results(spark, data_dir))
+    return rating_reports.elo_k_sweep(raw_matches(spark, data_dir))
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each year's pre-match ratings."""
-    return rating_reports.approx_rating_quantiles(_results(spark, data_dir))
+    return rating_reports.approx_rating_quantiles(raw_matches(spark, data_dir))
 
 
 def rerate_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's stored rating before and after the result updates are merged."""
     store = Store.temporary(spark)
-    maintain.load_history(_results(spark, data_dir), store)
+    maintain.load_history(raw_matches(spark, data_dir), store)
     maintain.refresh_ratings(store)
     before = maintain.ratings_table(store).read().withColumnRenamed("rating", "rating_before")
     maintain.merge_updates(load_table(spark, data_dir, "result_updates"), store)
@@ -96,7 +101,7 @@ def rerate_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_elo_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings saved after a first delivery of results, and after a second is rated on top."""
-    store, results = Store.temporary(spark), _results(spark, data_dir)
+    store, results = Store.temporary(spark), raw_matches(spark, data_dir)
     is_second = F.col("received_at") >= F.lit(SECOND_DELIVERY).cast("timestamp_ntz")
     maintain.rate_delivery(results.where(~is_second), store, 1)
     maintain.rate_delivery(results.where(is_second), store, 2)
@@ -113,19 +118,19 @@ def resume_elo_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams that chains of matches link."""
-    return islands.rating_islands(_results(spark, data_dir))
+    return islands.rating_islands(raw_matches(spark, data_dir))
 
 
 def order_free_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings on the Elo scale fitted to all results at once."""
-    return strengths.order_free_ratings(_results(spark, data_dir))
+    return strengths.order_free_ratings(raw_matches(spark, data_dir))
 
 
 def goal_margin_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings in goals, adjusted for opponents, with each pool's home advantage."""
-    return strengths.goal_margin_ratings(_results(spark, data_dir))
+    return strengths.goal_margin_ratings(raw_matches(spark, data_dir))
 
 
 def win_graph_prestige(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over who beat whom."""
-    return prestige.win_graph_prestige(_results(spark, data_dir))
+    return prestige.win_graph_prestige(raw_matches(spark, data_dir))

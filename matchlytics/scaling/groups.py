@@ -22,6 +22,14 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     return largest["count"] if largest else 0
 
 
+def spread(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that costs far more than its input's size suggests.
+
+    Naming the number of partitions stops adaptive execution from merging them by bytes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def by_group_size(
     df: DataFrame,
     keys: Sequence[str],

@@ -130,4 +130,13 @@ def stream_late_results(
         F.count_if(is_late).alias("n_late"),
         F.min(F.when(is_late, F.col("match_date"))).alias("earliest_late_date"),
     )
-    return run_batches(weeks, store, "late_results", lateness_table(store).write, every, "update")
+    table = lateness_table(store)
+
+    def upsert(changed_weeks: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # Spark saves the aggregate's state only when the batch is evaluated.
+            changed_weeks.write.format("noop").mode("append").save()
+        else:
+            table.write(changed_weeks, batch_id)
+
+    return run_batches(weeks, store, "late_results", upsert, every, mode="update")
