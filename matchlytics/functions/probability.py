@@ -35,12 +35,12 @@ def as_percent(probability: Column | str) -> Column:
 
     The inner rounding removes binary noise, which would otherwise tip exact halves either way.
     """
-    return F.bround(F.rint(as_column(probability) * 1e13) / 1e11, 1)
+    return F.rint(F.rint(as_column(probability) * 1e13) / 1e10) / 10
 
 
 def percent_text(probability: Column | str) -> Column:
     """A probability for display, such as ``45.0%``."""
-    return F.concat(as_percent(probability).cast("decimal(4,1)").cast("string"), F.lit("%"))
+    return F.concat(F.abs(as_percent(probability)).cast("string"), F.lit("%"))
 
 
 def outcome_text(winner: Column | str) -> Column:

@@ -5,9 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.graphs.arrays import number_names, pool_table
 from matchlytics.operators.matches import largest_pool, usable
-from matchlytics.scaling.groups import by_group_size
+from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
 from matchlytics.scaling.joins import lookup
 from matchlytics.schemas import POOL, SIDES, TEAM
 from matchlytics.sources.scratch import LoopState, materialize
@@ -22,13 +21,7 @@ def rating_islands(results: DataFrame) -> DataFrame:
         .groupBy(*POOL, F.greatest(*SIDES).alias("team"), F.least(*SIDES).alias("other"))
         .agg(F.count("*").alias("n"))
     )
-    return by_group_size(
-        links,
-        POOL,
-        lambda pools: pools.groupBy(*POOL).applyInArrow(_islands_in_task, _ISLANDS),
-        _islands_by_joins,
-        at_most=largest_pool(results),
-    )
+    return solve_pools(links, _islands_in_task, _islands_by_joins, _ISLANDS, largest_pool(results))
 
 
 def _islands_in_task(links: pa.Table) -> pa.Table:

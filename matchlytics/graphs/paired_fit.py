@@ -19,8 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.graphs.arrays import number_names, pool_table
-from matchlytics.scaling.groups import by_group_size
+from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
 from matchlytics.schemas import POOL
 from matchlytics.sources.scratch import LoopState, materialize
 
@@ -62,15 +61,12 @@ def fit_parameters(
     The fit ends when a step moves no parameter by more than ``tolerance``.
     """
     numbers = (F.col(name).cast("double") for name in ("n", "total"))
-    return by_group_size(
+    return solve_pools(
         observations.select(*POOL, *_SIGNS, *numbers),
-        POOL,
-        lambda pools: pools.groupBy(*POOL).applyInArrow(
-            lambda pool: _fit_in_task(pool, link, prior, tolerance),
-            "pool_id long, name string, n double, value double",
-        ),
+        lambda pool: _fit_in_task(pool, link, prior, tolerance),
         lambda pools: _fit_by_joins(materialize(pools), link, prior, tolerance),
-        at_most=at_most,
+        "pool_id long, name string, n double, value double",
+        at_most,
     )
 
 

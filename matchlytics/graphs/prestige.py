@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import actual_score
-from matchlytics.graphs.arrays import number_names, pool_table
 from matchlytics.operators.matches import contested, largest_pool, team_perspectives
-from matchlytics.scaling.groups import by_group_size
+from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
 from matchlytics.scaling.joins import broadcast_if_small
 from matchlytics.schemas import POOL, TEAM
 from matchlytics.sources.scratch import LoopState, materialize
@@ -29,14 +28,11 @@ def win_graph_prestige(
         .groupBy(*TEAM, "opponent")
         .agg(F.sum(actual_score("goals_against", "goals_for")).alias("weight"))
     )
-    return by_group_size(
+    return solve_pools(
         links,
-        POOL,
-        lambda pools: pools.groupBy(*POOL).applyInArrow(
-            lambda pool: _prestige_in_task(pool, damping, tolerance),
-            "pool_id long, team string, prestige double",
-        ),
+        lambda pool: _prestige_in_task(pool, damping, tolerance),
         lambda pools: _prestige_by_joins(pools, damping, tolerance),
+        "pool_id long, team string, prestige double",
         at_most=2 * largest_pool(results),
     )
 

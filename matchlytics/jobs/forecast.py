@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.jobs.prepare import TEAM_FEATURES
 from matchlytics.jobs.train import stored_model
 from matchlytics.models.forecasts import forecast_brackets, predict_matchups
@@ -43,11 +44,13 @@ def answer_matchups(matchups: DataFrame, store: Store) -> DataFrame:
 def admit_brackets(brackets: DataFrame, store: Store) -> DataFrame:
     """Store every bracket's verdict, quarantine the unplayable ones, and return the entrants."""
     verdicts = store.replace(BRACKET_VERDICTS, validate_brackets(brackets))
-    reasons = verdicts.select("bracket_id", F.col("status").alias("reason"))
-    store.replace(
-        QUARANTINED_BRACKETS, brackets.join(reasons.where(F.col("reason") != "ok"), "bracket_id")
+    reasons = verdicts.where("status <> 'ok'").selectExpr("bracket_id", "status AS reason")
+    entrants, _ = side_by_side(
+        store.spark,
+        lambda: store.replace(ENTRANTS, bracket_entrants(brackets, verdicts)),
+        lambda: store.replace(QUARANTINED_BRACKETS, brackets.join(reasons, "bracket_id")),
     )
-    return store.replace(ENTRANTS, bracket_entrants(brackets, verdicts))
+    return entrants
 
 
 def publish_forecast(brackets: DataFrame, store: Store) -> DataFrame:

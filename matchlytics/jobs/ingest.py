@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.scaling.windows import running_sums
 from matchlytics.schemas import RESULTS
 from matchlytics.sources.scratch import materialize
@@ -24,21 +25,24 @@ def ingest_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     is unique, the same on every run, and unchanged when files with higher ids are added.
     """
     lines = materialize(check_uploads(uploads))
-    files = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"), F.lit(0).alias("all"))
-    ends = running_sums(files, ["all"], ["file_id"], {"end": F.col("n_lines")}, uploads.count())
-    starts = materialize(ends.select("file_id", (F.col("end") - F.col("n_lines")).alias("start")))
-
-    ok = F.col("status") == "ok"
-    matches = (
-        lines.where(ok)
-        .join(starts, "file_id")
-        .withColumn("match_id", F.col("start") + F.col("line_no"))
-        .select(*RESULTS.names, "file_id", "line_no")
+    refused = lines.where("status <> 'ok'").selectExpr(
+        "file_id", "line_no", "pool_id", "status AS reason", "text"
     )
-    refused = lines.where(~ok).select(
-        "file_id", "line_no", "pool_id", F.col("status").alias("reason"), "text"
+    counts = side_by_side(
+        store.spark,
+        lambda: store.replace(UPLOADED_MATCHES, _numbered_matches(lines, uploads.count())).count(),
+        lambda: store.replace(QUARANTINED_LINES, refused).count(),
     )
-    kept = store.replace(UPLOADED_MATCHES, matches).count()
-    quarantined = store.replace(QUARANTINED_LINES, refused).count()
-    log.info("Loaded %d matches and quarantined %d lines", kept, quarantined)
+    log.info("Loaded %d matches and quarantined %d lines", *counts)
     return lines
+
+
+def _numbered_matches(lines: DataFrame, n_files: int) -> DataFrame:
+    files = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"), F.lit(0).alias("all"))
+    ends = running_sums(files, ["all"], ["file_id"], {"so_far": F.col("n_lines")}, n_files)
+    return (
+        lines.where("status = 'ok'")
+        .join(ends, "file_id")
+        .selectExpr("*", "so_far - n_lines + line_no AS match_id")
+        .select(*RESULTS.names, "file_id", "line_no")
+    )

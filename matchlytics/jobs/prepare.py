@@ -4,8 +4,7 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import functions as F
-
+from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.operators.form import team_match_log
 from matchlytics.operators.matches import FIRST_YEAR, dataset_summary, is_usable, usable
 from matchlytics.operators.ranks import prepare_matches
@@ -44,11 +43,13 @@ class FeatureReport:
 def prepare_match_file(source: str, store: Store, first_year: int = FIRST_YEAR) -> PrepareReport:
     """Rate and rank the results at ``source`` and replace the store's prepared match CSV."""
     results = read_matches(store.spark, source, RESULTS)
-    store.replace(UNUSABLE_RESULTS, results.where(~is_usable()))
-    write_csv(prepare_matches(results, first_year), store.path(PREPARED_MATCHES))
-
+    *_, overall = side_by_side(
+        store.spark,
+        lambda: write_csv(prepare_matches(results, first_year), store.path(PREPARED_MATCHES)),
+        lambda: store.replace(UNUSABLE_RESULTS, results.where(~is_usable())),
+        lambda: dataset_summary(results, first_year).where("pool_id IS NULL").first(),
+    )
     report = PrepareReport()
-    overall = dataset_summary(results, first_year).where(F.isnull("pool_id")).first()
     if overall:
         _, n_rows, n_usable, n_kept, first_date, last_date = overall
         report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date)
@@ -59,10 +60,12 @@ def prepare_match_file(source: str, store: Store, first_year: int = FIRST_YEAR)
 def build_feature_tables(source: str, store: Store) -> FeatureReport:
     """Replace the store's match and team feature tables from the ranked matches at ``source``."""
     ranked = read_matches(store.spark, source, RANKED_MATCHES)
-    store.replace(UNUSABLE_MATCHES, ranked.where(~is_usable()))
-    matches = store.replace(MATCHES, usable(ranked))
-    features = store.replace(TEAM_FEATURES, team_match_log(matches))
-
-    report = FeatureReport(matches.count(), features.count())
+    n_matches, n_team_rows, _ = side_by_side(
+        store.spark,
+        lambda: store.replace(MATCHES, usable(ranked)).count(),
+        lambda: store.replace(TEAM_FEATURES, team_match_log(ranked)).count(),
+        lambda: store.replace(UNUSABLE_MATCHES, ranked.where(~is_usable())),
+    )
+    report = FeatureReport(n_matches, n_team_rows)
     log.info("Built the feature tables: %s", report)
     return report

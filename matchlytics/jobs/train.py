@@ -4,8 +4,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.jobs.prepare import MATCHES, TEAM_FEATURES
 from matchlytics.models.boosting import Boosting
 from matchlytics.models.elo_baseline import elo_baseline
@@ -61,7 +61,7 @@ def train_model(
 ) -> DataFrame:
     """Fit and save the model on four fifths of the stored matches; returns the split it used."""
     split = stratified_split(stored_training_set(store))
-    model = fit_outcome_model(split.where(~F.col("is_test")), settings, solver)
+    model = fit_outcome_model(split.where("NOT is_test"), settings, solver)
     save_model(model, store.path(MODEL))
     return split
 
@@ -74,8 +74,12 @@ def train_and_evaluate(
     scored = predict_outcome(predict_proba(stored_model(store), split))
     columns = ["match_id", "result", "is_test", *PROBABILITIES, "prediction"]
     held_out = store.replace(PREDICTIONS, scored.select(*columns)).where("is_test")
-    (scores,) = _report(store, TEST_SCORES, forecast_scores(held_out))
-    return TrainReport(scores, _report(store, TEST_CLASS_REPORT, classification_report(held_out)))
+    (scores,), classes = side_by_side(
+        store.spark,
+        lambda: _report(store, TEST_SCORES, forecast_scores(held_out)),
+        lambda: _report(store, TEST_CLASS_REPORT, classification_report(held_out)),
+    )
+    return TrainReport(scores, classes)
 
 
 def tune_model(labelled: DataFrame, store: Store) -> DataFrame:

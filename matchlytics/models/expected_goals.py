@@ -62,8 +62,8 @@ def predict_goals(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Both sides' expected goals from stored parameters. An unseen team counts as average."""
 
     def values(column: str, names: list[str]) -> Column:
-        value = F.col("value")
-        return F.struct(*(F.max(F.when(F.col(column) == name, value)).alias(name) for name in names))
+        picked = (f"max(value) FILTER (WHERE {column} = '{name}') AS {name}" for name in names)
+        return F.struct(*map(F.expr, picked))
 
     is_venue = F.col("kind") == "venue"
     venues = parameters.where(is_venue).groupBy(*POOL)

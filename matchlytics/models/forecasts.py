@@ -1,8 +1,6 @@
 """Putting a fitted outcome model to work on requested pairings and on brackets."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import knockout_prob
@@ -18,7 +16,7 @@ from matchlytics.sources.scratch import materialize
 def predict_matchups(model: OutcomeModel, pairs: DataFrame, latest: DataFrame) -> DataFrame:
     """Every pairing with its ``status`` and, if that is ok, its rank gap and probabilities."""
     scored = predict_proba(model, check_matchups(pairs, latest))
-    answers = (F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in PROBABILITIES)
+    answers = (F.expr(f"if(status = 'ok', {name}, NULL) AS {name}") for name in PROBABILITIES)
     return scored.select(*pairs.columns, "status", "rank_gap", *answers)
 
 
@@ -52,36 +50,29 @@ def explain_predictions(model: OutcomeModel, features: DataFrame) -> DataFrame:
 def _cell_effects(model: OutcomeModel) -> DataFrame:
     """Shapley values per grid cell, from the 32 ways of mixing it with the typical cell."""
     grid, n = model.grid, len(FEATURES)
-    uses = [F.getbit("mix", F.lit(index)) == 1 for index in range(n)]
-    mixed_cell = sum(
-        F.when(used, own).otherwise(typical) * stride
-        for used, own, typical, stride in zip(
-            uses, grid.bins_of(F.col("explained")), grid.typical, grid.strides
-        )
-    )
-    shares = F.lit([1 / (n * math.comb(n - 1, companions)) for companions in range(n)])
-    n_used = F.bit_count("mix")
-    weights = {
-        f"weight_{index}": F.when(used, F.get(shares, n_used - 1)).otherwise(-F.get(shares, n_used))
-        for index, used in enumerate(uses)
-    }
-
-    def effect(weight: str) -> Column:
-        sums = (F.sum(F.col(weight) * F.col(p)).alias(f"{p}_effect") for p in PROBABILITIES)
-        return F.struct(*sums)
+    # Bit i of ``mix`` says whether feature i keeps its own bin. A mix counts for the features
+    # that it keeps and against the others, by how many orders of adding features pass through it.
+    moves, weights = [], {}
+    for i, (stride, size, typical) in enumerate(zip(grid.strides, grid.shape, grid.typical)):
+        kept = f"getbit(mix, {i})"
+        others = f"(bit_count(mix) - {kept})"
+        orders = f"factorial({others}) * factorial({n - 1} - {others})"
+        moves.append(f"{stride} * if({kept} = 1, id div {stride} % {size}, {typical})")
+        weights[f"weight_{i}"] = F.expr(f"(2 * {kept} - 1) * {orders} / factorial({n})")
 
-    def when_using(count: int, prefix: str) -> list[Column]:
-        return [F.max(F.when(n_used == count, F.col(p))).alias(prefix + p) for p in PROBABILITIES]
+    def per_result(aggregate: str) -> str:
+        return ", ".join(aggregate.format(p=name) for name in PROBABILITIES)
 
+    effects = (per_result(f"sum({weight} * {{p}}) AS {{p}}_effect") for weight in weights)
+    totals = per_result("min_by({p}, mix) AS base_{p}, max_by({p}, mix) AS {p}")
     return (
         model.scorecard.sparkSession.range(grid.size)
-        .select(F.col("id").alias("explained"))
-        .withColumn("mix", F.explode(F.sequence(F.lit(0), F.lit(2**n - 1))))
-        .withColumns({"cell": mixed_cell, **weights})
+        .selectExpr("id", f"explode(sequence(0, {2**n - 1})) AS mix")
+        .withColumns({"cell": F.expr(" + ".join(moves)), **weights})
         .join(broadcast_if_small(model.scorecard, grid.size), "cell")
-        .groupBy(F.col("explained").alias("cell"))
+        .groupBy(F.col("id").alias("cell"))
         .agg(
-            F.array(*map(effect, weights)).alias("effects"),
-            F.struct(*when_using(0, "base_"), *when_using(n, "")).alias("totals"),
+            F.array(*(F.expr(f"struct({sums})") for sums in effects)).alias("effects"),
+            F.expr(f"struct({totals}) AS totals"),
         )
     )

@@ -31,16 +31,17 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
 def fit_pool_models(train: DataFrame, min_matches: int = MIN_POOL_MATCHES) -> DataFrame:
     """One row of ``weights`` per pool with enough matches, and one without a pool for all."""
     terms = [
-        *(F.when(F.col("result") == r, F.col(x)).otherwise(0.0) for r in OUTCOMES for x in _INPUTS),
-        *(F.col(a) * F.col(b) for a, b in combinations_with_replacement(_INPUTS[1:], 2)),
+        *(f"if(result = {result}, {x}, 0)" for result in OUTCOMES for x in _INPUTS),
+        *(f"{a} * {b}" for a, b in combinations_with_replacement(_INPUTS[1:], 2)),
     ]
-    sums = {f"sum_{index}": term for index, term in enumerate(terms)}
+    per_pool = (F.expr(f"sum({term}) AS sum_{index}") for index, term in enumerate(terms))
+    totals = ", ".join(f"sum(sum_{index})" for index in range(len(terms)))
     return (
         _with_inputs(train)
         .groupBy(*POOL)
-        .agg(F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in sums.items()))
+        .agg(F.count("*").alias("n"), *per_pool)
         .rollup(*POOL)
-        .agg(F.sum("n").alias("n_train"), F.array(*map(F.sum, sums)).alias("sums"))
+        .agg(F.sum("n").alias("n_train"), F.expr(f"array({totals}) AS sums"))
         .where(F.isnull("pool_id") | (F.col("n_train") >= min_matches))
         .withColumn("weights", F.pandas_udf(_discriminants, "array<double>")("sums"))
         .drop("sums")
@@ -81,8 +82,8 @@ def predict_by_pool(models: DataFrame, features: DataFrame) -> DataFrame:
     shared_n, shared_weights = shared or (0, [0.0] * len(OUTCOMES) * _WIDTH)
 
     def score(result: int) -> Column:
-        weights = F.col("weights")
-        return sum(weights[result * _WIDTH + index] * F.col(x) for index, x in enumerate(_INPUTS))
+        terms = (f"weights[{index}] * {x}" for index, x in enumerate(_INPUTS, result * _WIDTH))
+        return F.expr(" + ".join(terms))
 
     scores = {f"score_{result}": score(result) for result in OUTCOMES}
     served = {

@@ -1,45 +1,25 @@
-"""Elo ratings over the full history of every pool.
+"""Elo ratings over the full history of every pool."""
 
-Each match reads the ratings that earlier matches left, so a pool is replayed in order: Spark
-sorts it, and a task streams through it holding one number per team. Pools run in parallel.
+from collections.abc import Sequence
 
-A pool too long for one task is cut into consecutive segments that are all replayed at once from
-guessed opening ratings. The guesses are then corrected from the closing ratings of the segments
-before, and the replay repeats until they stop moving (the parareal method of Lions, Maday and
-Turinici, 2001). Every pass makes at least one more segment exact, and because Elo forgets old
-errors, the passes needed follow the matches per team rather than the size of the pool.
-"""
-
-import logging
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.probability import ELO_SCALE, elo_expected
 from matchlytics.functions.results import actual_score
-from matchlytics.operators.matches import team_perspectives, usable
-from matchlytics.scaling.groups import SEGMENT, by_group_size, cut_segments
+from matchlytics.operators.elo_replay import AMOUNT, Replay, rating_steps
+from matchlytics.operators.matches import usable
+from matchlytics.scaling.groups import by_group_size, largest_group
 from matchlytics.schemas import MATCH_ORDER, POOL, SCORES, SIDES, TEAM
 from matchlytics.session import max_replay_rows
-from matchlytics.sources.scratch import LoopState
-
-log = logging.getLogger(__name__)
 
 # The most rating points that one match can move, and a newcomer's rating.
 K_FACTOR = 20.0
 START_RATING = 1500.0
 
-# Opening ratings that move by less than this between passes are final.
-_SETTLED = 1e-10
-
 
 def elo_ratings(
     results: DataFrame,
-    k: float | Column = K_FACTOR,
+    k: float | Sequence[float] = K_FACTOR,
     start: float = START_RATING,
     *,
     keep: Sequence[str] | None = None,
@@ -55,45 +35,38 @@ def elo_ratings(
     that rises with the order. A missing score counts as an away win, and a team that plays
     itself keeps only the away change.
 
+    Several step sizes ``k`` share one sort and give one row each, labelled in ``elo_k``.
     ``opening`` has a ``rating`` per pool and ``team`` to resume from; other teams begin at
     ``start``. ``at_most`` is the size of the largest pool, if already known.
     """
-    keep = results.columns if keep is None else keep
+    keep, several = list(keep or results.columns), isinstance(k, Sequence)
+    replay = Replay(pool, order, keep, list(map(float, k if several else [k])), float(start))
     rows = usable(results).select(
-        *dict.fromkeys([*pool, *order, *SIDES, *keep]),
-        actual_score(*SCORES).alias("_score"),
-        F.lit(k).cast("double").alias("_k"),
-    )
-    replay = _Replay(pool, order, keep, float(start))
-    return by_group_size(
-        rows,
-        pool,
-        lambda part: replay.run(part, None if opening is None else replay.openings(part, opening)),
-        lambda part: _replay_in_segments(part, replay, opening),
-        at_most=at_most,
-        limit=max_replay_rows(results.sparkSession),
-    )
-
-
-def rating_steps(rated: DataFrame) -> DataFrame:
-    """One row per rated match and team, with ``team_elo`` before it and ``rating`` after it."""
-    at_home = F.col("is_home") == 1
-    shift = F.when(at_home, F.col("elo_shift")).otherwise(-F.col("elo_shift"))
-    return (
-        team_perspectives(rated)
-        .where(~at_home | (F.col("team") != F.col("opponent")))
-        .withColumn("rating", F.col("team_elo") + shift)
+        *dict.fromkeys([*pool, *order, *SIDES, *keep]), actual_score(*SCORES).alias(AMOUNT)
     )
+    limit = max_replay_rows(results.sparkSession)
+    if (at_most or largest_group(results, pool)) <= limit:
+        rated = replay.whole(rows, opening)
+    else:
+        rated = by_group_size(
+            rows,
+            pool,
+            lambda ordinary: replay.whole(ordinary, opening),
+            lambda oversized: replay.in_segments(oversized, opening),
+            limit=limit,
+        )
+    return rated if several else rated.drop("elo_k")
 
 
 def closing_rating() -> Column:
     """Aggregate over ``rating_steps``: the rating after the group's last match."""
-    return F.max_by("rating", "replay_no").alias("rating")
+    return F.expr("max_by(rating, replay_no) AS rating")
 
 
 def final_ratings(rated: DataFrame) -> DataFrame:
     """Per team of the rated matches: ``n_matches``, its last ``rating`` and its ``peak_rating``."""
-    return rating_steps(rated).groupBy(*TEAM).agg(
+    teams = rating_steps(rated).groupBy(*TEAM)
+    return teams.agg(
         F.count("*").alias("n_matches"), closing_rating(), F.max("rating").alias("peak_rating")
     )
 
@@ -104,131 +77,3 @@ def current_ratings(
     """``final_ratings`` straight from results."""
     rated = elo_ratings(results, keep=[*POOL, *SIDES], opening=opening, at_most=at_most)
     return final_ratings(rated)
-
-
-@dataclass(frozen=True)
-class _Replay:
-    """Replays independent ladders: whole pools, or segments of pools."""
-
-    ladder: Sequence[str]
-    order: Sequence[str]
-    keep: Sequence[str]
-    start: float
-
-    def openings(self, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
-        """The saved or starting ``rating`` of just the teams that play in each ladder."""
-        teams = rows.select(*self.ladder, F.explode(F.array(*SIDES)).alias("team")).distinct()
-        if saved is None:
-            return teams.withColumn("rating", F.lit(self.start))
-        keys = [name for name in teams.columns if name != SEGMENT]
-        return teams.join(saved.select(*keys, "rating"), keys, "left").fillna({"rating": self.start})
-
-    def run(self, rows: DataFrame, openings: DataFrame | None) -> DataFrame:
-        """Rate the rows. Openings have no order values, so they sort ahead of the matches."""
-        ladder, keep, start = list(self.ladder), list(self.keep), self.start
-        rows = rows.withColumn("_opening", F.lit(None).cast("double"))
-        if openings is not None:
-            seeds = openings.select(*ladder, "team", "rating").toDF(*ladder, SIDES[0], "_opening")
-            rows = rows.unionByName(seeds, allowMissingColumns=True)
-        added = "home_elo double, away_elo double, elo_shift double, replay_no long"
-        return (
-            rows.repartition(*ladder)
-            .sortWithinPartitions(*ladder, *self.order)
-            .select(*dict.fromkeys([*ladder, *SIDES, *keep, "_score", "_k", "_opening"]))
-            .mapInArrow(
-                lambda batches: _rate_batches(batches, ladder, keep, start),
-                f"{rows.select(*keep).schema.toNullable().toDDL()}, {added}",
-            )
-        )
-
-
-def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-
-
-def _rate_batches(
-    batches: Iterator[pa.RecordBatch], ladder: Sequence[str], keep: Sequence[str], start: float
-) -> Iterator[pa.RecordBatch]:
-    """Apply the Elo update to sorted rows, carrying the open ladder from batch to batch."""
-    current, ratings, played = None, {}, 0
-    for batch in batches:
-        home_elo, away_elo, shifts, numbers = [], [], [], []
-        values = _tuples(batch, [*SIDES, "_score", "_k", "_opening"])
-        for key, (home, away, score, k, opening) in zip(_tuples(batch, ladder), values):
-            if key != current:
-                current, ratings, played = key, {}, 0
-            if away is None:
-                ratings[home] = opening
-                continue
-            host, guest = ratings.get(home, start), ratings.get(away, start)
-            shift = k * (score - 1.0 / (1.0 + 10.0 ** ((guest - host) / ELO_SCALE)))
-            ratings[home], ratings[away] = host + shift, guest - shift
-            played += 1
-            home_elo.append(host)
-            away_elo.append(guest)
-            shifts.append(shift)
-            numbers.append(played)
-        kept = batch.select(keep).filter(batch["_opening"].is_null())
-        added = [pa.array(column, pa.float64()) for column in (home_elo, away_elo, shifts)]
-        yield pa.record_batch(
-            [*kept.columns, *added, pa.array(numbers, pa.int64())],
-            [*keep, "home_elo", "away_elo", "elo_shift", "replay_no"],
-        )
-
-
-def _replay_in_segments(rows: DataFrame, replay: _Replay, saved: DataFrame | None) -> DataFrame:
-    pool = replay.ladder
-    segments, count = cut_segments(rows, [*pool, *replay.order], max_replay_rows(rows.sparkSession))
-    final = replace(replay, ladder=[*pool, SEGMENT])
-    trial = replace(final, keep=[*final.ladder, *SIDES, "_k"])
-
-    state = LoopState()
-    openings = state.store(final.openings(segments, saved))
-    for done in range(1, count):
-        openings = state.store(_correct_openings(openings, trial.run(segments, openings), pool))
-        moved = openings.agg(F.max("moved")).first()[0]
-        log.info("Elo pass %d over %d segments moved a rating by %.3g", done, count, moved)
-        if moved < _SETTLED:
-            break
-
-    rated = replace(final, keep=[*replay.keep, SEGMENT]).run(segments, openings)
-    across_segments = F.shiftleft(F.col(SEGMENT).cast("long"), 32) + F.col("replay_no")
-    return rated.withColumn("replay_no", across_segments).drop(SEGMENT)
-
-
-def _correct_openings(openings: DataFrame, rated: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Open each team's segments where its previous one closed.
-
-    If that previous segment's own opening moves, its closing is moved by the share of the
-    change that survives the team's matches there, so corrections travel far in one pass.
-    """
-    team = [*pool, "team"]
-    expected = elo_expected("team_elo", "opponent_elo")
-    forgetting = F.col("_k") * expected * (1 - expected) * (math.log(10) / ELO_SCALE)
-    forgetting = F.when(F.col("team") != F.col("opponent"), forgetting).otherwise(0.0)
-    closings = (
-        rating_steps(rated)
-        .groupBy(*team, SEGMENT)
-        .agg(
-            F.min_by("team_elo", "replay_no").alias("opened"),
-            closing_rating(),
-            F.exp(-F.sum(forgetting)).alias("survives"),
-        )
-    )
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rating = None, 0.0
-        for batch in batches:
-            corrected, moves = [], []
-            values = _tuples(batch, ["opened", "rating", "survives"])
-            for key, (opened, closed, survives) in zip(_tuples(batch, team), values):
-                if key != current:
-                    current, rating = key, opened
-                corrected.append(rating)
-                moves.append(abs(rating - opened))
-                rating = closed + survives * (rating - opened)
-            keys = batch.select([*team, SEGMENT])
-            yield keys.append_column("rating", corrected).append_column("moved", moves)
-
-    layout = openings.select(*team, SEGMENT, "rating").schema.toNullable().add("moved", "double")
-    return closings.repartition(*team).sortWithinPartitions(*team, SEGMENT).mapInArrow(chain, layout)

@@ -83,12 +83,11 @@ def recent_results(rows: DataFrame) -> DataFrame:
 
 def latest_form_columns() -> list[Column]:
     """Aggregates that turn a team's ``recent_results`` into its latest form."""
-    last = F.col("recency") == 1
     return [
-        F.max("match_date").alias("last_match_date"),
-        F.avg(F.when(~last, F.col("points"))).alias("form_pts_last5"),
-        F.avg(F.when(~last, F.col("goal_diff"))).alias("avg_goal_diff_last5"),
-        F.max(F.when(last, F.col("team_rank"))).alias("team_rank"),
+        F.expr("max(match_date) AS last_match_date"),
+        F.expr("avg(points) FILTER (WHERE recency > 1) AS form_pts_last5"),
+        F.expr("avg(goal_diff) FILTER (WHERE recency > 1) AS avg_goal_diff_last5"),
+        F.expr("max(team_rank) FILTER (WHERE recency = 1) AS team_rank"),
     ]
 
 

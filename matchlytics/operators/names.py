@@ -131,18 +131,19 @@ def apply_spellings(matches: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def _fold(names: pd.Series) -> pd.Series:
     """Remove differences of Unicode form, case and spacing."""
-    return names.str.normalize("NFKD").str.casefold().str.normalize("NFKC").str.split().str.join(" ")
+    caseless = names.str.normalize("NFKD").str.casefold().str.normalize("NFKC")
+    return caseless.str.split().str.join(" ")
 
 
 def _typo_corrections(spellings: DataFrame, names: DataFrame, sides: DataFrame) -> DataFrame:
     """The ``intended`` name of each mistyped spelling. Only common names are ever intended."""
     typical = spellings.groupBy(*POOL).agg(F.avg("uses").alias("typical"))
-    judged = lookup(spellings, typical, POOL)
+    weighed = lookup(spellings, typical, POOL)
     is_rare = (F.col("uses") == 1) | (F.col("uses") * _TYPO_RARITY <= F.col("typical"))
-    rare = judged.where(is_rare & (F.length("spelling") >= _TYPO_MIN_LENGTH)).select(
+    rare = weighed.where(is_rare & (F.length("spelling") >= _TYPO_MIN_LENGTH)).select(
         *POOL, F.col("spelling").alias("asked"), F.col("uses").alias("rare_uses")
     )
-    common = judged.where(~is_rare).select(
+    common = weighed.where(~is_rare).select(
         *POOL, F.col("spelling").alias("known"), F.col("usual").alias("intended"), "uses"
     )
 

@@ -5,22 +5,11 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import comparable
 from matchlytics.functions.results import match_year
-from matchlytics.operators.elo import closing_rating, current_ratings, elo_ratings, rating_steps
-from matchlytics.operators.matches import (
-    FIRST_YEAR,
-    conform_matches,
-    largest_pool,
-    of_side,
-    since_year,
-    team_perspectives,
-    usable,
-)
-from matchlytics.operators.rating_history import daily_ratings
-from matchlytics.scaling.dominance import weight_above
-from matchlytics.scaling.joins import lookup
+from matchlytics.operators.elo import closing_rating, current_ratings, elo_ratings
+from matchlytics.operators.elo_replay import rating_steps
+from matchlytics.operators.matches import FIRST_YEAR, conform_matches, largest_pool, since_year
 from matchlytics.scaling.windows import ranks, row_numbers
 from matchlytics.schemas import MATCH_ORDER, POOL, RESULTS, SIDES, TEAM
-from matchlytics.sources.scratch import materialize
 
 _POOL_YEAR = ["pool_id", "match_year"]
 
@@ -64,40 +53,3 @@ def year_end_team_ranks(results: DataFrame) -> DataFrame:
     placed = ranks(closings, _POOL_YEAR, [comparable("rating")], "place", at_most=2 * size)
     year_before = Window.partitionBy(*TEAM).orderBy("match_year").rangeBetween(-1, -1)
     return placed.withColumn("previous_place", F.max("place").over(year_before))
-
-
-def point_in_time_ranks(results: DataFrame) -> DataFrame:
-    """Both teams' ranks on the morning of each match, among the ``n_rated`` teams seen so far."""
-    size = largest_pool(results)
-    debut = F.row_number().over(Window.partitionBy(*TEAM).orderBy("match_date")) == 1
-    days = materialize(daily_ratings(results, size).withColumn("debut", debut))
-
-    # Each playing day takes a team's morning rating off the table and puts its evening rating on.
-    morning = F.struct(
-        comparable("morning_rating").alias("value"),
-        F.when(F.col("debut"), 0).otherwise(-1).alias("weight"),
-    )
-    evening = F.struct(comparable("rating").alias("value"), F.lit(1).alias("weight"))
-    time = F.unix_date("match_date").alias("time")
-    entries = days.select(*TEAM, time, F.inline(F.array(morning, evening)))
-    morning_ranks = (
-        weight_above(entries, POOL, ["team", "weight"], at_most=4 * size)
-        .where(F.col("weight") < 1)
-        .select(*TEAM, "time", (F.col("above") + 1).alias("rank"))
-    )
-    through_today = F.sum("debuts").over(Window.partitionBy(*POOL).orderBy("time"))
-    rated_so_far = (
-        days.groupBy(*POOL, time)
-        .agg(F.count_if("debut").alias("debuts"))
-        .select(*POOL, "time", (through_today - F.col("debuts")).alias("n_rated"))
-    )
-    sides = team_perspectives(usable(results)).select("match_id", "is_home", *TEAM, time)
-    return (
-        lookup(sides.join(morning_ranks, [*TEAM, "time"]), rated_so_far, [*POOL, "time"])
-        .groupBy("match_id")
-        .agg(
-            of_side("rank", "home").alias("home_rank"),
-            of_side("rank", "away").alias("away_rank"),
-            F.max("n_rated").alias("n_rated"),
-        )
-    )

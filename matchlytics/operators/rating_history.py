@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import elo_expected
-from matchlytics.operators.elo import START_RATING, closing_rating, elo_ratings, rating_steps
+from matchlytics.operators.elo import START_RATING, closing_rating, elo_ratings
+from matchlytics.operators.elo_replay import rating_steps
 from matchlytics.operators.matches import of_side, team_perspectives
 from matchlytics.operators.requests import valid_matchups
 from matchlytics.schemas import POOL, SIDES, TEAM
 
 
-def daily_ratings(results: DataFrame, at_most: int | None = None) -> DataFrame:
+def daily_ratings(rated: DataFrame) -> DataFrame:
     """Per team and playing day, its ``morning_rating`` and its ``rating`` after the last match."""
-    rated = elo_ratings(results, keep=[*POOL, *SIDES, "match_date"], at_most=at_most)
     return (
         rating_steps(rated)
         .groupBy(*TEAM, "match_date")
@@ -26,8 +26,9 @@ def daily_ratings(results: DataFrame, at_most: int | None = None) -> DataFrame:
 
 def rating_intervals(results: DataFrame) -> DataFrame:
     """Each rating with the day it was reached and the day it was replaced, null if it stands."""
+    rated = elo_ratings(results, keep=[*POOL, *SIDES, "match_date"])
     next_day = F.lead("match_date").over(Window.partitionBy(*TEAM).orderBy("match_date"))
-    return daily_ratings(results).select(
+    return daily_ratings(rated).select(
         *TEAM, F.col("match_date").alias("valid_from"), next_day.alias("valid_to"), "rating"
     )
 

@@ -48,13 +48,11 @@ def schedule_strength(results: DataFrame) -> DataFrame:
 
 
 def elo_k_sweep(results: DataFrame, steps: Sequence[int] = (10, 20, 30, 40, 60)) -> DataFrame:
-    """Replay every pool once per step size, in parallel, and mark the one that predicts best."""
-    ladder = [*POOL, "k"]
-    trials = results.withColumn("k", F.explode(F.lit(list(steps))))
+    """Replay every pool with each step size, and mark the one that predicts best."""
     errors = (
-        elo_ratings(trials, F.col("k"), pool=ladder, keep=[*ladder, *SCORES])
+        elo_ratings(results, steps, keep=[*POOL, *SCORES])
         .where(has_scores())
-        .groupBy(*ladder)
+        .groupBy(*POOL, F.expr("int(elo_k) AS k"))
         .agg(
             F.count("*").alias("n_scored"),
             F.avg(squared_error(elo_expected("home_elo", "away_elo"))).alias("mean_squared_error"),

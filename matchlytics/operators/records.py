@@ -11,6 +11,9 @@ from matchlytics.schemas import MATCH_ORDER, POOL, SCORES, SIDES, TEAM
 
 _GOALS = ("goals_for", "goals_against")
 
+# Kinds of run. They are numbers because Spark can hash-aggregate numbers but not strings.
+_WIN, _DRAW, _LOSS, _UNBEATEN = range(4)
+
 # Distinct-count sketches have 2**14 registers, for a standard error below 1%.
 _SKETCH_BITS = 14
 
@@ -61,41 +64,32 @@ def season_standings(results: DataFrame) -> DataFrame:
 
 def team_streaks(results: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs, and the run it is on now."""
-    outcome = F.col("outcome")
     rows = team_perspectives(contested(results)).select(
-        *TEAM, *MATCH_ORDER, "is_home", by_result(*_GOALS, "W", "D", "L").alias("outcome")
+        *TEAM, *MATCH_ORDER, "is_home", by_result(*_GOALS, _WIN, _DRAW, _LOSS).alias("outcome")
     )
-    so_far = {f"n_{each}": (outcome == each).cast("int") for each in "WDL"}
+    tallies = {"wins": _WIN, "draws": _DRAW, "losses": _LOSS}
+    so_far = {name: F.expr(f"int(outcome = {kind})") for name, kind in tallies.items()}
     counted = running_sums(rows, TEAM, timeline_order(), so_far)
 
-    # The number of matches that broke a kind of run stays the same throughout one run.
-    wins, draws, losses = map(F.col, so_far)
-    breaks = (
-        F.when(outcome == "W", draws + losses)
-        .when(outcome == "D", wins + losses)
-        .otherwise(wins + draws)
-    )
-    kinds = F.array(
-        F.struct(outcome.alias("kind"), breaks.alias("run")),
-        F.struct(F.when(outcome != "L", "unbeaten").alias("kind"), losses.alias("run")),
-    )
+    # A match extends the run of its own outcome and, unless lost, an unbeaten run. The number of
+    # matches that broke a kind of run stays the same throughout one run, and so identifies it.
     runs = (
-        counted.select(*TEAM, (wins + draws + losses).alias("match_no"), F.inline(kinds))
-        .where(F.isnotnull("kind"))
-        .groupBy(*TEAM, "kind", "run")
+        counted.selectExpr("*", "wins + draws + losses AS match_no")
+        .selectExpr(
+            "*",
+            f"""stack(2, outcome, match_no - array(wins, draws, losses)[outcome],
+                      {_UNBEATEN}, losses) AS (kind, breaks)""",
+        )
+        .where(f"kind = outcome OR outcome <> {_LOSS}")
+        .groupBy(*TEAM, "kind", "breaks")
         .agg(F.count("*").alias("length"), F.max("match_no").alias("ended"))
     )
-
-    def longest(kind: str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, F.col("length")).otherwise(0))
-
-    ended = F.when(F.col("kind") != "unbeaten", F.col("ended"))
+    longest = {"longest_wins": _WIN, "longest_unbeaten": _UNBEATEN, "longest_losses": _LOSS}
+    ended = f"if(kind = {_UNBEATEN}, NULL, ended)"
     return runs.groupBy(*TEAM).agg(
-        longest("W").alias("longest_wins"),
-        longest("unbeaten").alias("longest_unbeaten"),
-        longest("L").alias("longest_losses"),
-        F.max_by("kind", ended).alias("current_outcome"),
-        F.max_by("length", ended).alias("current_length"),
+        *(F.expr(f"max(if(kind = {kind}, length, 0)) AS {name}") for name, kind in longest.items()),
+        F.expr(f"array('W', 'D', 'L')[max_by(kind, {ended})] AS current_outcome"),
+        F.expr(f"max_by(length, {ended}) AS current_length"),
     )
 
 

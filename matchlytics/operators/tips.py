@@ -32,8 +32,8 @@ def distinct_tips(tips: DataFrame) -> DataFrame:
 
 def settled_tips(tips: DataFrame, results: DataFrame) -> DataFrame:
     """The distinct tips on matches with both scores, each with its ``result``."""
-    outcomes = results.where(has_scores()).select("match_id", outcome_label(*SCORES).alias("result"))
-    return distinct_tips(tips).join(outcomes, "match_id")
+    played = results.where(has_scores()).select("match_id", outcome_label(*SCORES).alias("result"))
+    return distinct_tips(tips).join(played, "match_id")
 
 
 def outcome_breakdown(forecasts: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, spread and missing count of each model feature, year by year."""
-    return features.feature_profile_by_year(features.match_features(ranked_matches(spark, data_dir)))
+    unfilled = features.match_features(ranked_matches(spark, data_dir))
+    return features.feature_profile_by_year(unfilled)
 
 
 def latest_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.functions.probability import elo_expected
 from matchlytics.graphs import islands, prestige, strengths
 from matchlytics.jobs import maintain, prepare
-from matchlytics.operators import elo, names, ranks, rating_history, rating_reports
+from matchlytics.operators import elo, morning_ranks, names, ranks, rating_history, rating_reports
 from matchlytics.plans.inputs import raw_matches
 from matchlytics.schemas import RANKED_MATCHES, TEAM
 from matchlytics.sources.csv_files import read_matches_csv
@@ -53,7 +53,7 @@ def year_end_team_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' ranks on the morning of every match."""
-    return ranks.point_in_time_ranks(raw_matches(spark, data_dir))
+    return morning_ranks.point_in_time_ranks(raw_matches(spark, data_dir))
 
 
 def rating_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,33 @@
-"""Helpers for solving one size-checked pool inside a task."""
+"""Solving pools of a checked size on arrays inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from matchlytics.scaling.groups import by_group_size
+from matchlytics.schemas import POOL
+from matchlytics.session import max_solver_rows
+
+
+def solve_pools(
+    rows: DataFrame,
+    in_task: Callable[[pa.Table], pa.Table],
+    by_joins: Callable[[DataFrame], DataFrame],
+    schema: str,
+    at_most: int | None,
+) -> DataFrame:
+    """Give each pool that fits in memory to ``in_task``, and the larger ones to ``by_joins``."""
+    return by_group_size(
+        rows,
+        POOL,
+        lambda pools: pools.groupBy(*POOL).applyInArrow(in_task, schema),
+        by_joins,
+        at_most=at_most,
+        limit=max_solver_rows(rows.sparkSession),
+    )
 
 
 def number_names(pool: pa.Table, columns: Sequence[str]) -> tuple[pa.Array, list[np.ndarray]]:

@@ -10,31 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.scaling.groups import SEGMENT, SEQUENCE, by_group_size, cut_segments
+from matchlytics.scaling.groups import SEGMENT, SEQUENCE, cut_segments
 from matchlytics.session import max_group_rows
 
 
-def weight_above(
-    entries: DataFrame, keys: Sequence[str], identity: Sequence[str], at_most: int | None = None
-) -> DataFrame:
+def weight_above(entries: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Add ``above``: the sum of ``weight`` over entries of lesser ``time`` and greater ``value``.
 
     The ``identity`` columns tell apart a group's entries of equal time and value.
-    """
-    return by_group_size(
-        entries.withColumn("above", F.lit(0).cast("long")),
-        keys,
-        lambda rows: _count_within(rows, keys, "time", "value"),
-        lambda rows: _count_on_grid(rows, keys, identity),
-        at_most=at_most,
-    )
-
-
-def _count_on_grid(entries: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """Cut huge groups into bands of value and slabs of time, each the size of one task.
 
-    Entries of the same band are counted in that band's task. Those of higher bands are counted
-    in the slab's task, where one opening entry per band stands for all the earlier slabs.
+    Groups are cut into bands of value and slabs of time, each the size of one task. Entries of
+    the same band are counted in that band's task. Those of higher bands are counted in the
+    slab's task, where one opening entry per band stands for all the earlier slabs.
     """
     limit = max_group_rows(entries.sparkSession)
     banded, _ = cut_segments(entries, [*keys, "value", "time", *identity], limit)
@@ -53,17 +40,15 @@ def _count_on_grid(entries: DataFrame, keys: Sequence[str], identity: Sequence[s
         .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + 1, "_until")))
         .select(*keys, "_band", SEGMENT, "weight", F.lit(-1).alias(SEQUENCE))
     )
-    in_band = _count_within(grid, [*keys, "_band"], "time", "value")
+    in_band = _count_within(grid.selectExpr("*", "0L AS above"), [*keys, "_band"], "time", "value")
     slabs = in_band.unionByName(openings, allowMissingColumns=True)
     counted = _count_within(slabs, [*keys, SEGMENT], SEQUENCE, "_band")
-    return counted.where(F.col(SEQUENCE) >= 0).select(*entries.columns)
+    return counted.where(F.col(SEQUENCE) >= 0).select(*entries.columns, "above")
 
 
 def _count_within(entries: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     def count(group: pa.Table) -> pa.Table:
-        # With equal times in ascending value, an entry never counts one of its own time.
-        group = group.sort_by([(time, "ascending"), (value, "ascending")])
-        found = _greater_before(group[value].to_numpy(), group["weight"].to_numpy())
+        found = greater_before(*(group[name].to_numpy() for name in (time, value, "weight")))
         above = pa.array(group["above"].to_numpy() + found)
         return group.set_column(group.schema.get_field_index("above"), "above", above)
 
@@ -71,20 +56,22 @@ def _count_within(entries: DataFrame, keys: Sequence[str], time: str, value: str
     return entries.groupBy(*keys).applyInArrow(count, entries.schema.toNullable())
 
 
-def _greater_before(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per position, the weight at earlier positions with a greater value, in O(n log n).
+def greater_before(times: np.ndarray, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``weight_above`` for the entries that one task holds, in O(n log n).
 
     A greater value shares its leading bits with a lesser one and then has a 1 where that has a
     0. Each pass counts the pairs that part at one bit; stable regrouping by that bit keeps the
-    entries with equal leading bits adjacent and in their original order.
+    entries with equal leading bits adjacent and in time order.
     """
-    levels = np.unique(values, return_inverse=True)[1]
-    order, found = np.arange(len(levels)), np.zeros(len(levels), np.int64)
+    levels = np.unique(values, return_inverse=True)[1].astype(np.int32)
+    # With equal times in ascending value, an entry never counts one of its own time.
+    order = np.lexsort((levels, times))
+    levels, weights, found = levels[order], weights[order], np.zeros(len(order), np.int64)
     for bit in reversed(range(int(levels.max()).bit_length())):
         high = (levels >> bit & 1).astype(bool)
         counted = weights * high
         before = np.cumsum(counted) - counted
-        starts = np.flatnonzero(np.diff(levels >> bit + 1, prepend=-1))
+        starts = np.flatnonzero(np.diff(levels >> (bit + 1), prepend=-1))
         found += ~high * (before - np.repeat(before[starts], np.diff(starts, append=len(levels))))
         regroup = np.argsort(high, kind="stable")
         levels, weights, order, found = (a[regroup] for a in (levels, weights, order, found))

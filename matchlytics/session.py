@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matchlytics.maxGroupRows"
+MAX_SOLVER_ROWS = "spark.matchlytics.maxSolverRows"
 MAX_REPLAY_ROWS = "spark.matchlytics.maxReplayRows"
 
 _SESSION_DEFAULTS = {
@@ -25,8 +26,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a task may sort or hold; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "2000000"))
+    """The most rows of one key that a task may sort for a window; larger groups are split."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+
+
+def max_solver_rows(spark: SparkSession) -> int:
+    """The most rows of one pool that a task may hold as arrays; larger pools use joins."""
+    return int(spark.conf.get(MAX_SOLVER_ROWS, "5000000"))
 
 
 def max_replay_rows(spark: SparkSession) -> int:

@@ -52,7 +52,7 @@ def read_matches_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """Like ``read_csv``, for match files that may use ``HEADER_ALIASES`` or carry no ids.
 
     Without ``pool_id`` all matches form one pool. Without ``match_id`` they get ids that rise in
-    file order, which then settles the order of same-day matches.
+    file order, which then settles the order of same-day matches; store the result to fix them.
     """
     text = _read_text(spark, path)
     text = text.withColumnsRenamed(
@@ -60,15 +60,16 @@ def read_matches_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     )
     if "pool_id" not in text.columns:
         text = text.withColumn("pool_id", F.lit(str(DEFAULT_POOL)))
-    if "match_id" in text.columns:
-        return _typed(text, schema, path)
-    numbered = text.withColumn("match_id", F.monotonically_increasing_id().cast("string"))
-    return materialize(_typed(numbered, schema, path))
+    if "match_id" not in text.columns:
+        text = text.withColumn("match_id", F.monotonically_increasing_id().cast("string"))
+    return _typed(text, schema, path)
 
 
 def read_matches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read matches from CSV if the path ends in ``.csv``, otherwise from Parquet."""
-    return (read_matches_csv if _is_csv(path) else scan_table)(spark, path, schema)
+    """Read matches from Parquet, or if the path ends in ``.csv``, from CSV that is parsed once."""
+    if _is_csv(path):
+        return materialize(read_matches_csv(spark, path, schema))
+    return scan_table(spark, path, schema)
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -7,6 +7,8 @@ Spark's CSV reader offers neither, so lines are split and checked with string ex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.scaling.groups import spread
+
 REQUIRED_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "tournament"]
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -15,6 +17,25 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SCORE = r"\A(-?[0-9]+)(?:\.0)?\z"
 _LINES_PER_BLOCK = 1024
 
+_STATUS = """
+    CASE WHEN width IS NULL OR array_min(positions) < 0 THEN 'missing_column'
+         WHEN array_size(fields) IS DISTINCT FROM width THEN 'malformed'
+         WHEN day IS NULL THEN 'bad_date'
+         WHEN home_team IS NULL OR away_team IS NULL THEN 'missing_team'
+         WHEN home_score IS NOT NULL AND home_goals IS NULL THEN 'bad_score'
+         WHEN away_score IS NOT NULL AND away_goals IS NULL THEN 'bad_score'
+         ELSE 'ok' END"""
+
+# The match columns of an ok line, and the parsed values that they show.
+_TYPED = {
+    "match_date": "day",
+    "home_team": "home_team",
+    "away_team": "away_team",
+    "home_score": "home_goals",
+    "away_score": "away_goals",
+    "tournament": "tournament",
+}
+
 
 def read_upload_folder(spark: SparkSession, path: str, pool_id: int) -> DataFrame:
     """A folder of one pool's CSV files as an uploads table; ids follow from the file paths."""
@@ -31,82 +52,59 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
     The status is the first fault among ``missing_column``, ``malformed``, ``bad_date``,
     ``missing_team`` and ``bad_score``, or ``ok``. Only ok lines have typed match columns.
     """
-    lines = _lines(uploads).withColumn("fields", _fields(F.col("text")))
-    values = lines.withColumns(
-        {
-            name: _value(F.get("fields", F.col("positions")[index]))
-            for index, name in enumerate(REQUIRED_COLUMNS)
-        }
-    )
-    typed = values.withColumns(
-        {
-            "match_date": F.when(F.col("date").rlike(_DATE), F.col("date").try_cast("date")),
-            "home_goals": _score("home_score"),
-            "away_goals": _score("away_score"),
-        }
+    raw = (f"get(fields, positions[{i}]) AS raw_{name}" for i, name in enumerate(REQUIRED_COLUMNS))
+    values = (
+        f"""if(raw_{name} IN ('', 'NA', '""', '"NA"'), NULL, {_unquote("raw_" + name)}) AS {name}"""
+        for name in REQUIRED_COLUMNS
     )
-    ok = F.col("status") == "ok"
-    return typed.withColumn("status", _status()).select(
-        "file_id",
-        "line_no",
-        "pool_id",
-        "status",
-        *(F.when(ok, F.col(name)).alias(name) for name in ("match_date", "home_team", "away_team")),
-        F.when(ok, F.col("home_goals")).alias("home_score"),
-        F.when(ok, F.col("away_goals")).alias("away_score"),
-        F.when(ok, F.col("tournament")).alias("tournament"),
-        "text",
+    return (
+        _lines(uploads)
+        .withColumn("fields", _fields("text"))
+        .selectExpr("*", *raw)
+        .selectExpr("*", *values)
+        .selectExpr(
+            "*",
+            f"if(date RLIKE r'{_DATE}', try_cast(date AS DATE), NULL) AS day",
+            f"try_cast(regexp_extract(home_score, r'{_SCORE}') AS INT) AS home_goals",
+            f"try_cast(regexp_extract(away_score, r'{_SCORE}') AS INT) AS away_goals",
+        )
+        .withColumn("status", F.expr(_STATUS))
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "pool_id",
+            "status",
+            *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in _TYPED.items()),
+            "text",
+        )
     )
 
 
 def _lines(uploads: DataFrame) -> DataFrame:
-    """Data lines with their header's width and the position of each required column."""
-    lines = F.split(F.regexp_replace("body", "\\A\ufeff", ""), r"\r?\n")
-    files = uploads.select("file_id", "pool_id", lines.alias("lines")).withColumn(
-        "header", F.transform(_fields(F.get("lines", 0)), _unquote)
-    )
-    positions = F.array(
-        *(F.array_position("header", name).cast("int") - 1 for name in REQUIRED_COLUMNS)
-    )
-    layout = files.withColumns({"positions": positions, "width": F.array_size("header")})
-    return (
-        layout.select("file_id", "pool_id", "positions", "width", F.posexplode("lines"))
-        .withColumns({"line_no": F.col("pos") + 1, "text": F.col("col")})
-        .where((F.col("line_no") > 1) & (F.col("text") != ""))
-        .drop("pos", "col")
-        # Blocks of lines are spread out, so that one huge upload is checked by many tasks.
-        .repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
+    """Data lines with their header's ``width`` and the ``positions`` of the required columns."""
+    positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in REQUIRED_COLUMNS)
+    lines = (
+        uploads.withColumn("lines", F.split(F.regexp_replace("body", r"\A\uFEFF", ""), r"\r?\n"))
+        .withColumn("header", _fields("lines[0]"))
+        .withColumn("header", F.expr(f"transform(header, name -> {_unquote('name')})"))
+        .selectExpr("*", f"array({positions}) AS positions", "array_size(header) AS width")
+        .selectExpr("*", "posexplode_outer(lines) AS (line_index, text)")
+        .where("line_index > 0 AND text <> ''")
+        .selectExpr("file_id", "pool_id", "positions", "width", "line_index + 1 AS line_no", "text")
     )
+    # Blocks of lines are spread out, so that one huge upload is checked by many tasks.
+    return spread(lines, ["file_id", F.expr(f"line_no div {_LINES_PER_BLOCK}")])
 
 
-def _fields(line: Column) -> Column:
+def _fields(line: str) -> Column:
     """A line's fields with their quotes still on; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", "NA", '""', '"NA"'), _unquote(field))
-
-
-def _score(name: str) -> Column:
-    return F.regexp_extract(name, _SCORE, 1).try_cast("int")
-
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                 WHEN {line} RLIKE r'{_RECORD}'
+                 THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
+    )
 
-def _status() -> Column:
-    def unreadable(side: str) -> Column:
-        return F.col(f"{side}_score").isNotNull() & F.col(f"{side}_goals").isNull()
 
-    return (
-        F.when(F.col("width").isNull() | (F.array_min("positions") < 0), "missing_column")
-        .when(~F.array_size("fields").eqNullSafe(F.col("width")), "malformed")
-        .when(F.col("match_date").isNull(), "bad_date")
-        .when(F.col("home_team").isNull() | F.col("away_team").isNull(), "missing_team")
-        .when(unreadable("home") | unreadable("away"), "bad_score")
-        .otherwise("ok")
-    )
+def _unquote(field: str) -> str:
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from matchlytics.session import MAX_GROUP_ROWS, MAX_REPLAY_ROWS, build_session
+from matchlytics.session import MAX_GROUP_ROWS, MAX_REPLAY_ROWS, MAX_SOLVER_ROWS, build_session
 from matchlytics.sources.store import Store
 from tests import samples
 
@@ -13,15 +13,17 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # Small batches make every task function carry its state across batch boundaries.
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Small batches make every task function carry its state across batch boundaries.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+    }
+    # Started elsewhere, workers cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("elsewhere"))
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -71,4 +73,5 @@ def configure(spark):
 @pytest.fixture
 def limit_groups(configure):
     """Treat any group or pool of more than the given number of rows as too large for one task."""
-    return lambda rows: configure({MAX_GROUP_ROWS: rows, MAX_REPLAY_ROWS: rows})
+    limits = [MAX_GROUP_ROWS, MAX_SOLVER_ROWS, MAX_REPLAY_ROWS]
+    return lambda rows: configure(dict.fromkeys(limits, rows))

@@ -35,7 +35,8 @@ def test_split_holds_out_each_results_lowest_tickets(spark, monkeypatch, listed)
     labelled = spark.range(9010).selectExpr(
         "id AS match_id", "CASE WHEN id < 2 THEN 0 WHEN id < 10 THEN 1 ELSE 2 END AS result"
     )
-    rows = split.stratified_split(labelled.repartition(3)).orderBy(F.xxhash64(F.lit(42), "match_id"))
+    ticket = F.xxhash64(F.lit(42), "match_id")
+    rows = split.stratified_split(labelled.repartition(3)).orderBy(ticket)
     flags = rows.toArrow().to_pandas().groupby("result").is_test.agg(list).tolist()
     assert flags == [[True] * k + [False] * (n - k) for k, n in [(0, 2), (2, 8), (1800, 9000)]]
 

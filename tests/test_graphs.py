@@ -40,7 +40,8 @@ def pools_of(results):
             for side in (games.home_team, games.away_team)
         )
         margin = games.home_score.to_numpy(float) - games.away_score.to_numpy(float)
-        yield pool_id, teams, games.assign(margin=margin, score=(np.sign(margin) + 1) / 2), home, away
+        games = games.assign(margin=margin, score=(np.sign(margin) + 1) / 2)
+        yield pool_id, teams, games, home, away
 
 
 def test_order_free_ratings_make_expected_and_actual_scores_agree(results):
@@ -89,8 +90,8 @@ def test_a_long_chain_is_one_island(spark, limit_groups, limit):
     limit_groups(limit)
     chain = random.Random(2).sample([f"t{number:02}" for number in range(40)], 40)
     links = [*zip(chain, chain[1:]), ("x", "y"), ("y", "x"), ("z", "z")]
-    islands = rating_islands(samples.results(spark, [("2020-01-01", *pair, 0, 0) for pair in links]))
-    assert rows_of(islands.groupBy("island", "n_teams", "n_matches").count()) == [
+    results = samples.results(spark, [("2020-01-01", *pair, 0, 0) for pair in links])
+    assert rows_of(rating_islands(results).groupBy("island", "n_teams", "n_matches").count()) == [
         ("t00", 40, 39, 40),
         ("x", 2, 2, 2),
         ("z", 1, 1, 1),

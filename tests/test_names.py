@@ -31,9 +31,10 @@ def test_near_names_finds_exactly_the_pairs_within_two_edits(spark):
     asked = {damage(text) for text in sorted(known) * 20}
     pairs = [(a, k) for a in asked for k in known if abs(len(a) - len(k)) <= 2]
     expected = [(a, k, d) for a, k in pairs if (d := edit_distance(a, k)) <= 2]
+    in_two_pools = [(pool_id, text) for text in known for pool_id in (1, 2)]
     found = near_names(
         spark.createDataFrame([(1, text) for text in asked], "pool_id long, asked string"),
-        spark.createDataFrame([(p, k) for k in known for p in (1, 2)], "pool_id long, known string"),
+        spark.createDataFrame(in_two_pools, "pool_id long, known string"),
     )
     assert len(expected) > 500
     assert_same_rows(found.select("asked", "known", "distance"), expected)

@@ -186,14 +186,15 @@ def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(split
     scores = train.tune_model(split.drop("is_test"), store).collect()
     by_settings = {line[:2]: line for line in scores}
     assert set(by_settings) == set(itertools.product([2, 4, 6], [50, 100, 200]))
-    usual = by_settings[4, 200]
-    assert_same_rows(trained.read(train.TEST_SCORES), [(usual.n_test, usual.accuracy, usual.log_loss)])
+    usual, reported = by_settings[4, 200], trained.read(train.TEST_SCORES)
+    assert_same_rows(reported, [(usual.n_test, usual.accuracy, usual.log_loss)])
 
     (best,) = (line for line in scores if line.is_best)
     assert best.log_loss == min(line.log_loss for line in scores)
     saved = load_model(store.spark, store.path(train.TUNED_MODEL))
     assert saved.settings == Boosting(best.n_rounds, best.max_depth)
-    assert_same_rows(predict_proba(saved, split.where("is_test")).agg(log_loss()), [(best.log_loss,)])
+    rescored = predict_proba(saved, split.where("is_test"))
+    assert_same_rows(rescored.agg(log_loss()), [(best.log_loss,)])
 
 
 def test_backtest_never_sees_the_year_that_it_predicts(split, store):
@@ -206,4 +207,5 @@ def test_backtest_never_sees_the_year_that_it_predicts(split, store):
 
     rewritten = split.withColumn("result", F.expr("if(year(match_date) >= 2025, 1, result)"))
     again = validation.walk_forward_backtest(rewritten)
-    assert_same_rows(*(run.where("test_year <= 2025").drop("result") for run in (predictions, again)))
+    unaffected = [run.where("test_year <= 2025").drop("result") for run in (predictions, again)]
+    assert_same_rows(*unaffected)

@@ -99,7 +99,8 @@ def test_rating_quantiles_are_within_half_a_percent(spark, mixed_dir):
     estimates = ratings.approx_rating_quantiles(spark, mixed_dir).collect()
     assert len(estimates) == 7 * len({row.match_date.year for row in rated})
     for year, pct, n_values, rating in estimates:
-        values = [elo for r in rated if r.match_date.year == year for elo in (r.home_elo, r.away_elo)]
+        in_year = [row for row in rated if row.match_date.year == year]
+        values = [elo for row in in_year for elo in (row.home_elo, row.away_elo)]
         assert n_values == len(values)
         assert sum(value < rating for value in values) <= n_values * (pct + 0.5) / 100
         assert sum(value <= rating for value in values) >= n_values * (pct - 0.5) / 100

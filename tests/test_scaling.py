@@ -74,18 +74,20 @@ def test_only_oversized_groups_are_split_unless_they_are_too_many(skewed, monkey
 def test_weight_above_equals_a_pairwise_count(skewed, limit_groups, limit):
     limit_groups(limit)
     rows = skewed.collect()
-    expected = [
-        (*a, sum(b.weight for b in rows if b.key == a.key and b.time < a.time and b.value > a.value))
-        for a in rows
-    ]
+
+    def above(own):
+        earlier = (row for row in rows if row.key == own.key and row.time < own.time)
+        return sum(row.weight for row in earlier if row.value > own.value)
+
+    expected = [(*row, above(row)) for row in rows]
     assert_same_rows(dominance.weight_above(skewed, ["key"], ["id"]), expected)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 40), st.integers(-3, 3)), min_size=1))
-def test_greater_before(entries):
-    expected = [sum(w for v, w in entries[:i] if v > own) for i, (own, _) in enumerate(entries)]
-    assert dominance._greater_before(*np.array(entries).T).tolist() == expected
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 40), st.integers(-3, 3)), min_size=1))
+def test_greater_before_equals_a_pairwise_count(entries):
+    expected = [sum(w for t, v, w in entries if t < now and v > own) for now, own, _ in entries]
+    assert dominance.greater_before(*np.array(entries).T).tolist() == expected
 
 
 def executed_plan(df, capsys) -> str:

@@ -70,7 +70,7 @@ def run_interrupted(spark, awkward_dir, store, tmp_path, monkeypatch):
         ),
     ],
 )
-def test_resumed_stream_equals_the_batch_result(run_interrupted, awkward_dir, store, job, feeds, table):
+def test_resumed_stream_matches_its_sql(run_interrupted, awkward_dir, store, job, feeds, table):
     run_interrupted(job, *feeds)
     expected = run_sql(getattr(streams_sql, job.__name__.upper()), awkward_dir)
     assert table(store).latest() == N_FILES - 1
@@ -84,6 +84,7 @@ def test_each_request_is_answered_or_refused_once(run_interrupted, spark, awkwar
 
     batch = answer_matchups(load_table(spark, awkward_dir, "matchups"), store)
     batch = batch.withColumnRenamed("status", "reason")
-    answers, refusals = forecasts.answers_table(store).read(), forecasts.refusals_table(store).read()
+    answers = forecasts.answers_table(store).read()
+    refusals = forecasts.refusals_table(store).read()
     assert_same_rows(answers, batch.where("reason = 'ok'").select(*answers.columns))
     assert_same_rows(refusals, batch.where("reason <> 'ok'").select(*refusals.columns))
