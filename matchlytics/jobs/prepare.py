@@ -25,11 +25,11 @@ UNUSABLE_MATCHES = "unusable_matches"
 class PrepareReport:
     """The size and date range of the raw results, and what became of them."""
 
-    raw_rows: int = 0
-    rows_set_aside: int = 0
-    rows_kept: int = 0
-    first_date: datetime.date | None = None
-    last_date: datetime.date | None = None
+    raw_rows: int
+    rows_set_aside: int
+    rows_kept: int
+    first_date: datetime.date | None
+    last_date: datetime.date | None
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,8 @@ def prepare_match_file(source: str, store: Store, first_year: int = FIRST_YEAR)
         lambda: store.replace(UNUSABLE_RESULTS, results.where(~is_usable())),
         lambda: dataset_summary(results, first_year).where("pool_id IS NULL").first(),
     )
-    report = PrepareReport()
-    if overall:
-        _, n_rows, n_usable, n_kept, first_date, last_date = overall
-        report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date)
+    _, n_rows, n_usable, n_kept, first_date, last_date = overall
+    report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date)
     log.info("Prepared the match file: %s", report)
     return report
 

@@ -105,21 +105,15 @@ def team_list(matches: DataFrame) -> DataFrame:
 
 def dataset_summary(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
     """Row counts and date range per pool, and overall in the row without a pool."""
-    return (
-        matches.groupBy("pool_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(is_usable()).alias("n_usable"),
-            F.count_if(is_usable() & is_since(min_year)).alias("n_recent"),
-            F.min("match_date").alias("first_date"),
-            F.max("match_date").alias("last_date"),
-        )
-        .rollup("pool_id")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_usable").alias("n_usable"),
-            F.sum("n_recent").alias(f"n_since_{min_year}"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+    counts = {
+        "n_rows": F.count("*"),
+        "n_usable": F.count_if(is_usable()),
+        f"n_since_{min_year}": F.count_if(is_usable() & is_since(min_year)),
+    }
+    pools = matches.groupBy(*POOL).agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.min("match_date").alias("first_date"),
+        F.max("match_date").alias("last_date"),
     )
+    totals = (f"coalesce(sum({name}), 0)" for name in counts)
+    return pools.union(pools.selectExpr("NULL", *totals, "min(first_date)", "max(last_date)"))

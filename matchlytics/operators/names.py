@@ -31,8 +31,10 @@ def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
     """
     filed, sought = _headings(known, "known", 0), _headings(asked, "asked", 1)
     # The planner cannot see that both sides have grown many times over, so it must not broadcast.
-    candidates = filed.join(sought.hint("merge"), [*POOL, "heading"]).drop("heading").distinct()
-    measured = candidates.withColumn("distance", F.levenshtein("asked", "known", MAX_EDITS))
+    met = filed.join(sought.hint("merge"), [*POOL, "heading"])
+    # Stored, the pairs are tested once each; otherwise tests would run once per shared heading.
+    pairs = materialize(met.drop("heading").distinct())
+    measured = pairs.withColumn("distance", F.levenshtein("asked", "known", MAX_EDITS))
     return measured.where("distance >= 0")
 
 

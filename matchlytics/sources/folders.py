@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ COMPLETE = "_COMPLETE"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path or URI."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -32,11 +34,17 @@ def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
 
 def marked_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that are marked complete, sorted."""
-    files, located = locate(spark, folder)
-    if not files.exists(located):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(located))
-    return sorted(name for name in names if is_marked(spark, f"{folder}/{name}"))
+    files, pattern = locate(spark, f"{as_pattern(folder)}/*/{COMPLETE}")
+    # Paths are joined in the JVM, so a table with thousands of versions still costs one call.
+    hadoop = spark._jvm.org.apache.hadoop
+    markers = hadoop.fs.FileUtil.stat2Paths(files.globStatus(pattern))
+    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(markers))
+    return sorted(marker.split("/")[-2] for marker in listing.splitlines())
+
+
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

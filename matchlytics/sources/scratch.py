@@ -8,7 +8,6 @@ own, which is removed when the application exits.
 import tempfile
 import uuid
 from collections import deque
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +15,9 @@ from matchlytics.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RUN_ID = uuid.uuid4().hex
+_created: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,18 +31,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/matchlytics-{uuid.uuid4().hex}"
-    files, located = locate(spark, folder)
-    files.mkdirs(located)
-    files.deleteOnExit(located)
-    return folder
-
-
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's scratch space."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's own folder."""
+    own = f"{shared_folder(spark)}/matchlytics-{_RUN_ID}"
+    if own not in _created:
+        files, located = locate(spark, own)
+        files.mkdirs(located)
+        files.deleteOnExit(located)
+        _created.add(own)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 def _write_and_reopen(df: DataFrame, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from matchlytics.sources import folders
 
 REMOVED = "_removed"
 
-# After this many sets of changes the next version is stored whole, which bounds the work of a read.
+# After this many sets of changes a keyed table is also stored whole, which keeps reads cheap.
 _MAX_CHANGE_SETS = 32
 
 
@@ -70,7 +70,7 @@ class VersionedTable:
                 raise ValueError(f"{self.path} is at version {latest}; cannot add {version}")
             return
         self._store(changes, f"{version:012d}-changes")
-        if len(self._needed(version)) > _MAX_CHANGE_SETS:
+        if self.key and len(self._needed(version)) > _MAX_CHANGE_SETS:
             self._store(self.read(version), f"{version:012d}-whole")
 
     def _store(self, rows: DataFrame, name: str) -> None:

@@ -25,7 +25,7 @@ def read_feed(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so the name becomes a pattern of one.
-        folder, slash, name = path.rpartition("/")
+        folder, slash, name = folders.as_pattern(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return reader.parquet(path)
 
