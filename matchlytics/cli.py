@@ -185,5 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("matchlytics").setLevel(logging.INFO)
     try:
         args.run(Store(build_session(), args.store), args)
-    except (MissingColumnsError, FileNotFoundError) as error:
+    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
@@ -27,8 +27,8 @@ _SIGNS = {"plus": 1, "minus": -1, "shared": 1}
 _PARAMETER = ["pool_id", "name"]
 _MAX_NEWTON_STEPS = 200
 
-# Conjugate gradients stop once the squared residual has shrunk by this factor.
-_RESIDUAL_CUT = 1e-6
+# The factors by which conjugate gradients cut the squared residual, far from and near the solution.
+_ROUGH, _FINE = 1e-2, 1e-7
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,11 @@ class Link:
     def step_length(self, largest_move: float) -> float:
         """Shorten long Newton steps, which could overshoot where the link is curved."""
         reach = 2 * largest_move
-        return math.log1p(reach) / reach if self.curved and reach else 1.0
+        return math.log1p(reach) / reach if self.curved and reach > 1 else 1.0
+
+    def precision(self, previous_move: float) -> float:
+        """Solve for a step only as precisely as the link's curvature makes worthwhile."""
+        return min(_ROUGH, max(previous_move**4, _FINE)) if self.curved else _FINE
 
 
 LINEAR = Link(lambda x: x, lambda mean: 0 * mean + 1, curved=False)
@@ -58,7 +62,7 @@ def fit_parameters(
 ) -> DataFrame:
     """Per pool and parameter ``name``: its ``value``, and the ``n`` meetings that involve it.
 
-    The fit ends when a step moves no parameter by more than ``tolerance``.
+    The fit ends when a precise step moves no parameter by more than ``tolerance``.
     """
     numbers = (F.col(name).cast("double") for name in ("n", "total"))
     return solve_pools(
@@ -81,14 +85,14 @@ def _fit_in_task(pool: pa.Table, link: Link, prior: float, tolerance: float) ->
         sums = [np.bincount(index, amounts, len(names) + 1) for index in (plus, minus, shared)]
         return (sums[0] + minus_sign * sums[1] + sums[2])[:-1]
 
-    def newton_step(value: np.ndarray) -> np.ndarray:
+    def newton_step(value: np.ndarray, precision: float) -> np.ndarray:
         mean, alone = link.mean(per_observation(value)), link.mean(value)
         curvature, ridge = n * link.slope(mean), prior * link.slope(alone)
         residual = per_parameter(total - n * mean) + prior * (link.mean(0.0) - alone)
         scale = per_parameter(curvature, 1) + ridge
         step, direction = np.zeros_like(value), residual / scale
         size = residual @ direction
-        enough = size * _RESIDUAL_CUT
+        enough = size * precision
         while size > enough:
             product = per_parameter(curvature * per_observation(direction)) + ridge * direction
             length = size / (direction @ product)
@@ -97,63 +101,82 @@ def _fit_in_task(pool: pa.Table, link: Link, prior: float, tolerance: float) ->
             direction = residual / scale + size / previous * direction
         return step
 
-    value = np.zeros(len(names))
+    value, largest = np.zeros(len(names)), math.inf
     for _ in range(_MAX_NEWTON_STEPS):
-        step = newton_step(value)
+        precision = link.precision(largest)
+        step = newton_step(value, precision)
         largest = np.abs(step).max()
         value = value + link.step_length(largest) * step
-        if largest <= tolerance:
+        if largest <= tolerance and precision == _FINE:
             return pool_table(pool, name=names, n=per_parameter(n, 1), value=value)
     raise ArithmeticError(f"The fit of pool {pool['pool_id'][0]} did not converge.")
 
 
 def _fit_by_joins(observations: DataFrame, link: Link, prior: float, tolerance: float) -> DataFrame:
-    vectors, weights = LoopState(), LoopState()
-    parameters = _per_parameter(observations, n=F.col("n")).withColumn("value", F.lit(0.0))
-    parameters = vectors.store(parameters)
-    mean, alone = link.mean(F.col("combined")), link.mean(F.col("value"))
-    ridge = prior * link.slope(alone)
+    vectors, matrices = LoopState(), LoopState()
+    parameters = _with_roles(observations, "name", "sign").groupBy(*_PARAMETER)
+    parameters = vectors.store(parameters.agg(F.sum("n").alias("n"), F.lit(0.0).alias("value")))
+    alone, largest = link.mean(F.col("value")), math.inf
+    with_prior = {
+        "residual": F.col("excess") + prior * (link.mean(0.0) - alone),
+        "scale": F.col("curvature") + prior * link.slope(alone),
+    }
     for _ in range(_MAX_NEWTON_STEPS):
-        weighted = weights.store(
-            _per_observation(observations, parameters, "value").select(
-                *POOL,
-                *_SIGNS,
-                (F.col("total") - F.col("n") * mean).alias("excess"),
-                (F.col("n") * link.slope(mean)).alias("curvature"),
-            )
-        )
-        sums = _per_parameter(
-            weighted, residual=F.col("sign") * F.col("excess"), scale=F.col("curvature")
-        )
-        system = parameters.join(sums, _PARAMETER).withColumns(
-            {
-                "residual": F.col("residual") + prior * (link.mean(0.0) - alone),
-                "scale": F.col("scale") + ridge,
-                "ridge": ridge,
-            }
-        )
-        solved = _newton_step(weighted, vectors.store(system), vectors)
+        matrix = matrices.store(_derivatives(observations, parameters, link))
+        system = parameters.join(matrix.where("name = other"), _PARAMETER).withColumns(with_prior)
+        system = vectors.store(system.select(*parameters.columns, *with_prior))
+
+        precision = link.precision(largest)
+        solved = _newton_step(system, matrix.where("name <> other"), precision, vectors)
         largest = solved.agg(F.max(F.abs("step"))).first()[0]
         value = F.col("value") + link.step_length(largest) * F.col("step")
         parameters = solved.select(*_PARAMETER, "n", value.alias("value"))
-        if largest <= tolerance:
+        if largest <= tolerance and precision == _FINE:
             return parameters
     raise ArithmeticError("The fit of the largest pools did not converge.")
 
 
-def _newton_step(weighted: DataFrame, system: DataFrame, vectors: LoopState) -> DataFrame:
+def _with_roles(observations: DataFrame, name: str, sign: str) -> DataFrame:
+    """One row per observation and parameter in it, with the parameter's name and sign."""
+    roles = ", ".join(f"{role}, {value}" for role, value in _SIGNS.items())
+    rows = observations.selectExpr("*", f"stack({len(_SIGNS)}, {roles}) AS ({name}, {sign})")
+    return rows.where(F.isnotnull(name))
+
+
+def _derivatives(observations: DataFrame, parameters: DataFrame, link: Link) -> DataFrame:
+    """The sparse Hessian as ``curvature``; on its diagonal, ``excess`` is the gradient."""
+    rows = observations
+    for role in _SIGNS:
+        values = parameters.select(*_PARAMETER, "value").toDF(*POOL, role, f"{role}_value")
+        rows = rows.join(values, [*POOL, role], "left")
+    mean = link.mean(F.expr("plus_value - minus_value + coalesce(shared_value, 0)"))
+    rows = rows.withColumns({"mean": mean, "slope": link.slope(mean)})
+    return (
+        _with_roles(_with_roles(rows, "name", "sign"), "other", "other_sign")
+        .groupBy(*_PARAMETER, "other")
+        .agg(
+            F.expr("sum(sign * other_sign * n * slope) AS curvature"),
+            F.expr("sum(sign * (total - n * mean)) AS excess"),
+        )
+    )
+
+
+def _newton_step(
+    system: DataFrame, couplings: DataFrame, precision: float, vectors: LoopState
+) -> DataFrame:
     """Add ``step`` by conjugate gradients, storing one table and summing it once per iteration."""
     residual, scale, direction, product = map(F.col, ("residual", "scale", "direction", "product"))
     system = system.withColumns({"step": F.lit(0.0), "direction": residual / scale})
     size = system.agg(F.sum(residual * direction)).first()[0]
-    enough = size * _RESIDUAL_CUT
+    enough = size * precision
     while size > enough:
-        pushed = _per_parameter(
-            _per_observation(weighted, system, "direction"),
-            product=F.col("sign") * F.col("curvature") * F.col("combined"),
+        pushed = (
+            couplings.join(system.selectExpr(*POOL, "name AS other", "direction"), [*POOL, "other"])
+            .groupBy(*_PARAMETER)
+            .agg(F.expr("sum(curvature * direction) AS product"))
         )
         system = system.join(pushed, _PARAMETER)
-        system = vectors.store(system.withColumn("product", product + F.col("ridge") * direction))
+        system = vectors.store(system.withColumn("product", product + scale * direction))
         previous, along, mixed, squared = system.agg(
             F.sum(residual * residual / scale),
             F.sum(direction * product),
@@ -171,25 +194,3 @@ def _newton_step(weighted: DataFrame, system: DataFrame, vectors: LoopState) ->
             }
         ).drop("product")
     return system
-
-
-def _per_observation(observations: DataFrame, parameters: DataFrame, column: str) -> DataFrame:
-    """Add ``combined``: the signed sum of ``column`` over each observation's parameters."""
-    rows = observations.withColumn("combined", F.lit(0.0))
-    for role, sign in _SIGNS.items():
-        values = parameters.select(*_PARAMETER, column).toDF(*POOL, role, "_term")
-        combined = F.col("combined") + sign * F.coalesce("_term", F.lit(0.0))
-        rows = rows.join(values, [*POOL, role], "left").withColumn("combined", combined)
-        rows = rows.drop("_term")
-    return rows
-
-
-def _per_parameter(observations: DataFrame, **amounts: Column) -> DataFrame:
-    """Sum amounts over the observations of each parameter; they may use its ``sign`` there."""
-    roles = (F.struct(F.col(r).alias("name"), F.lit(s).alias("sign")) for r, s in _SIGNS.items())
-    return (
-        observations.select("*", F.inline(F.array(*roles)))
-        .where(F.isnotnull("name"))
-        .groupBy(*_PARAMETER)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    )

@@ -33,7 +33,7 @@ def order_free_ratings(results: DataFrame, imaginary_draws: float = 2.0) -> Data
             F.lit(None).cast("string").alias("shared"),
         )
     )
-    fitted = fit_parameters(pairs, LOGISTIC, imaginary_draws, 1e-9, largest_pool(results))
+    fitted = fit_parameters(pairs, LOGISTIC, imaginary_draws, 1e-6, largest_pool(results))
     return fitted.select(
         *POOL,
         F.col("name").alias("team"),

@@ -4,6 +4,7 @@ Both solvers return a *scorecard*: the fitted probabilities of every cell of the
 work depends on the size of the grid and not on the number of matches.
 """
 
+import math
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from matchlytics.schemas import PROBABILITIES
 
 _SCORECARDS = "model_no int, n_rounds int, cell int, p_away double, p_draw double, p_home double"
 
-# The ridge penalty on a leaf's value, and the least curvature that a leaf must hold.
+# The ridge penalty on a leaf's value, the least curvature that a leaf must hold, and the least
+# that a cut must gain.
 _LEAF_PENALTY = 1.0
 _MIN_LEAF_CURVATURE = 1.0
+_MIN_GAIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -63,66 +66,67 @@ def _boost(
     cells: pa.Table, shape: Sequence[int], settings: Boosting, also_at: Collection[int]
 ) -> pa.Table:
     """Newton boosting of the softmax loss (Friedman, Hastie and Tibshirani, 2000)."""
-    size, axes = int(np.prod(shape)), shape[::-1]
+    size, cuts = math.prod(shape), _cuts(shape)
     seen = np.stack([np.bincount(cells["cell"], cells[name], size) for name in COUNTS])
-    matches = seen.sum(axis=0)
-    scores = np.log(seen.sum(axis=1, keepdims=True) + 1).repeat(size, axis=1)
-    chances, scorecards = _softmax(scores), []
+    seen = seen.reshape(len(COUNTS), -1, shape[0])
+    matches, prior = seen.sum(axis=0), seen.sum(axis=(1, 2), keepdims=True) + 1
+    chances, scorecards = np.ones_like(seen) * prior / prior.sum(), []
     for done in range(1, settings.rounds + 1):
-        expected = matches * chances
-        for score, *sums in zip(scores, seen - expected, 2 * expected * (1 - chances)):
-            sums = np.reshape(sums, (2, *axes))
-            _add_tree(score.reshape(axes), sums, settings.depth, settings.rate)
-        chances = _softmax(scores)
+        for observed, chance in zip(seen, chances):
+            expected = matches * chance
+            sums = np.stack([observed - expected, 2 * expected * (1 - chance)])
+            chance *= _tree(sums, cuts, settings)
+        chances /= chances.sum(axis=0)
         if done == settings.rounds or done in also_at:
             labels = {
                 "model_no": pa.repeat(cells["model_no"][0], size),
                 "n_rounds": np.full(size, done, np.int32),
                 "cell": np.arange(size, dtype=np.int32),
             }
-            scorecards.append(pa.table(labels | dict(zip(PROBABILITIES, chances))))
+            columns = {name: chance.flatten() for name, chance in zip(PROBABILITIES, chances)}
+            scorecards.append(pa.table(labels | columns))
     return pa.concat_tables(scorecards)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+def _cuts(shape: Sequence[int]) -> np.ndarray:
+    """The boxes below and above every bin edge of every feature; the first edge cuts nothing off.
 
+    The grid is viewed as a matrix whose columns are the first feature's bins and whose rows are
+    all combinations of the others. A box is then a 0/1 mask over the rows followed by one over
+    the columns, and sums over boxes are matrix products.
+    """
+    n_rows = math.prod(shape[1:])
+    bins = np.full((len(shape), n_rows + shape[0]), np.nan)
+    bins[0, n_rows:] = np.arange(shape[0])
+    bins[1:, :n_rows] = np.unravel_index(np.arange(n_rows), shape[1:], order="F")
+    offsets = np.array([own - edge for own, n in zip(bins, shape) for edge in range(n)])
+    return np.array([~(offsets >= 0), ~(offsets < 0)], float)
 
-def _add_tree(scores: np.ndarray, sums: np.ndarray, depth: int, rate: float) -> None:
-    """Grow a tree on a box of the grid and add its leaf values to that box of ``scores``.
 
-    ``sums`` stacks the cells' residuals and curvatures.
-    """
-    cut = _best_cut(sums) if depth else None
-    if cut is None:
-        residual, curvature = sums.reshape(2, -1).sum(axis=1)
-        scores += rate * residual / (curvature + _LEAF_PENALTY)
-        return
-    axis, position = cut
-    for half in (slice(position), slice(position, None)):
-        box = (slice(None),) * axis + (half,)
-        _add_tree(scores[box], sums[(slice(None), *box)], depth - 1, rate)
-
-
-def _best_cut(sums: np.ndarray) -> tuple[int, int] | None:
-    """The axis and position at which cutting a box lowers the loss most; None if no cut does."""
-    cuts = [(axis, end + 1) for axis, n in enumerate(sums.shape[1:]) for end in range(n)]
-    lower = []
-    for n in sums.shape[1:]:
-        sums = sums.reshape(2, n, -1)
-        lower.append(sums.sum(axis=2).cumsum(axis=1))
-        sums = sums.sum(axis=1)
-    lower = np.concatenate(lower, axis=1)
-    upper = sums - lower
+def _tree(sums: np.ndarray, cuts: np.ndarray, settings: Boosting) -> np.ndarray:
+    """Grow a tree on the cells' residuals and curvatures; returns its factor on their odds."""
+    n_rows, (below, above) = sums.shape[1], cuts
 
     def merit(part: np.ndarray) -> np.ndarray:
         return part[0] ** 2 / (part[1] + _LEAF_PENALTY)
 
-    allowed = np.minimum(lower[1], upper[1]) >= _MIN_LEAF_CURVATURE
-    gains = allowed * (merit(lower) + merit(upper) - merit(sums))
-    best = gains.argmax()
-    return cuts[best] if gains[best] > 1e-6 else None
+    boxes = above[:1]
+    for _ in range(settings.depth):
+        rows, columns = boxes[:, :n_rows], boxes[:, n_rows:]
+        margins = np.concatenate([columns @ sums.swapaxes(1, 2), rows @ sums], axis=2) * boxes
+        total = margins[..., n_rows:].sum(axis=2, keepdims=True)
+        # A half box covers all of the margin that it does not cut, which adds the total once more.
+        lower = margins @ below.T - total
+        upper = total - lower
+        allowed = np.minimum(lower[1], upper[1]) >= _MIN_LEAF_CURVATURE
+        # Single precision lets the first of equally good cuts win, whatever the rounding noise.
+        gains = np.float32(allowed * (merit(lower) + merit(upper) - merit(total)))
+        best = np.where(gains.max(axis=1) > _MIN_GAIN, gains.argmax(axis=1), 0)
+        boxes = np.concatenate([boxes * below[best], boxes * above[best]])
+
+    rows, columns = boxes[:, :n_rows], boxes[:, n_rows:]
+    residual, curvature = ((rows @ sums) * columns).sum(axis=2)
+    return (rows.T * np.exp(settings.rate * residual / (curvature + _LEAF_PENALTY))) @ columns
 
 
 def mllib_scorecard(counts: DataFrame, grid: FeatureGrid, settings: Boosting) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.results import rank_gap
 from matchlytics.operators.features import side_names
+from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import lookup
 from matchlytics.schemas import FEATURES, SIDES
 
@@ -67,21 +68,20 @@ def meeting_round() -> Column:
 
 def possible_ties(entrants: DataFrame, carry: Sequence[str]) -> DataFrame:
     """Every tie that a bracket could produce, with ``carry`` in structs ``home`` and ``away``."""
-    own_tile = F.shiftright("slot", _TILE_BITS)
-    last_tile = F.shiftright(F.expr("shiftleft(1, n_rounds) - 1"), _TILE_BITS)
-    lower = entrants.select(
+    own_tile = f"shiftright(slot, {_TILE_BITS})"
+    last_tile = f"shiftright(shiftleft(1, n_rounds) - 1, {_TILE_BITS})"
+    carried = f"struct({', '.join(carry)})"
+    lower = entrants.selectExpr(
         "bracket_id",
-        F.explode(F.sequence(own_tile, last_tile)).alias("tile"),
-        F.col("slot").alias("slot_a"),
-        F.struct(*carry).alias("home"),
+        f"explode(sequence({own_tile}, {last_tile})) AS tile",
+        "slot AS slot_a",
+        f"{carried} AS home",
     )
-    higher = entrants.select(
-        "bracket_id",
-        own_tile.alias("tile"),
-        F.col("slot").alias("slot_b"),
-        F.struct(*carry).alias("away"),
+    higher = entrants.selectExpr(
+        "bracket_id", f"{own_tile} AS tile", "slot AS slot_b", f"{carried} AS away"
     )
-    ties = lower.join(higher, ["bracket_id", "tile"]).where(F.col("slot_a") < F.col("slot_b"))
+    tile = ["bracket_id", "tile"]
+    ties = spread(lower, tile).join(higher, tile).where("slot_a < slot_b")
     return ties.select(*TIE, "home", "away")
 
 

@@ -46,7 +46,7 @@ def advancement_report(entrants: DataFrame, chances: DataFrame) -> DataFrame:
 
 def title_leaderboard(report: DataFrame) -> DataFrame:
     """Number each bracket's entrants in ``place``, best title odds first, then by name."""
-    placed = row_numbers(report, ["bracket_id"], [F.desc("win_title_pct"), "team"], "place")
+    placed = row_numbers(report, ["bracket_id"], {"place": [F.desc("win_title_pct"), "team"]})
     return placed.withColumn("place", F.col("place").cast("int"))
 
 

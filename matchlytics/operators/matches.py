@@ -2,9 +2,10 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from matchlytics.functions.results import match_year
 from matchlytics.scaling.groups import largest_group
 from matchlytics.scaling.windows import row_numbers
 from matchlytics.schemas import MATCH_ORDER, POOL, RANKED_MATCHES, SCORES, TEAM
@@ -71,6 +72,13 @@ def largest_pool(matches: DataFrame) -> int:
     return largest_group(matches, POOL)
 
 
+def largest_groups(matches: DataFrame) -> Row:
+    """The row counts of the biggest ``pool`` and the biggest ``pool_year``, from one scan."""
+    years = matches.groupBy(*POOL, match_year()).count()
+    pools = years.groupBy(*POOL).agg(F.expr("sum(count) AS total"), F.expr("max(count) AS peak"))
+    return pools.selectExpr("ifnull(max(total), 0) pool", "ifnull(max(peak), 0) pool_year").first()
+
+
 def team_perspectives(matches: DataFrame) -> DataFrame:
     """Two mirrored rows per match, told apart by ``is_home`` (1 or 0), from one scan.
 
@@ -100,7 +108,7 @@ def team_appearances(matches: DataFrame) -> DataFrame:
 def team_list(matches: DataFrame) -> DataFrame:
     """Each pool's teams, numbered by name in ``list_no``."""
     teams = team_appearances(matches).select(*TEAM)
-    return row_numbers(teams, POOL, ["team"], "list_no", at_most=2 * largest_pool(matches))
+    return row_numbers(teams, POOL, {"list_no": ["team"]}, at_most=2 * largest_pool(matches))
 
 
 def dataset_summary(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:

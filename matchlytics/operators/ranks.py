@@ -7,7 +7,13 @@ from matchlytics.functions.probability import comparable
 from matchlytics.functions.results import match_year
 from matchlytics.operators.elo import closing_rating, current_ratings, elo_ratings
 from matchlytics.operators.elo_replay import rating_steps
-from matchlytics.operators.matches import FIRST_YEAR, conform_matches, largest_pool, since_year
+from matchlytics.operators.matches import (
+    FIRST_YEAR,
+    conform_matches,
+    largest_groups,
+    largest_pool,
+    since_year,
+)
 from matchlytics.scaling.windows import ranks, row_numbers
 from matchlytics.schemas import MATCH_ORDER, POOL, RESULTS, SIDES, TEAM
 
@@ -20,22 +26,19 @@ def yearly_rank(rated: DataFrame, at_most: int | None = None) -> DataFrame:
     ``home_rank`` and ``away_rank`` rank match rows rather than teams, and they depend on the
     later matches of the year. ``point_in_time_ranks`` has neither trait.
     """
-    ranked = rated.select("*", match_year())
-    for side in ("home", "away"):
-        name = f"{side}_rank"
-        ranked = ranked.withColumn("strength", comparable(f"{side}_elo"))
-        ranked = row_numbers(ranked, _POOL_YEAR, [F.desc("strength"), *MATCH_ORDER], name, at_most)
-        ranked = ranked.withColumn(name, F.col(name).cast("double"))
-    return ranked.drop("strength", "match_year")
-
-
-def prepare_matches(
-    results: DataFrame, min_year: int = FIRST_YEAR, at_most: int | None = None
-) -> DataFrame:
+    sides = ("home", "away")
+    strengths = {f"{side}_strength": comparable(f"{side}_elo") for side in sides}
+    orders = {f"{side}_rank": [F.desc(f"{side}_strength"), *MATCH_ORDER] for side in sides}
+    dated = rated.withColumns({"match_year": match_year(), **strengths})
+    ranked = row_numbers(dated, _POOL_YEAR, orders, at_most).drop("match_year", *strengths)
+    return ranked.withColumns({name: F.col(name).cast("double") for name in orders})
+
+
+def prepare_matches(results: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
     """Rate the whole history, then rank and keep the matches from ``min_year`` on."""
-    at_most = largest_pool(results) if at_most is None else at_most
-    rated = elo_ratings(results, keep=RESULTS.names, at_most=at_most)
-    return conform_matches(yearly_rank(since_year(rated, min_year), at_most))
+    largest = largest_groups(results)
+    rated = elo_ratings(results, keep=RESULTS.names, at_most=largest.pool)
+    return conform_matches(yearly_rank(since_year(rated, min_year), largest.pool_year))
 
 
 def elo_leaderboard(results: DataFrame) -> DataFrame:
@@ -47,9 +50,9 @@ def elo_leaderboard(results: DataFrame) -> DataFrame:
 
 def year_end_team_ranks(results: DataFrame) -> DataFrame:
     """Each year's active teams by closing rating, with their place in the year before."""
-    size = largest_pool(results)
-    rated = elo_ratings(results, keep=[*POOL, *SIDES, "match_date"], at_most=size)
+    largest = largest_groups(results)
+    rated = elo_ratings(results, keep=[*POOL, *SIDES, "match_date"], at_most=largest.pool)
     closings = rating_steps(rated).groupBy(*TEAM, match_year()).agg(closing_rating())
-    placed = ranks(closings, _POOL_YEAR, [comparable("rating")], "place", at_most=2 * size)
+    placed = ranks(closings, _POOL_YEAR, [comparable("rating")], "place", 2 * largest.pool_year)
     year_before = Window.partitionBy(*TEAM).orderBy("match_year").rangeBetween(-1, -1)
     return placed.withColumn("previous_place", F.max("place").over(year_before))

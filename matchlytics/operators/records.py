@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.results import by_result, goal_diff, match_points, match_year
 from matchlytics.operators.form import timeline_order
-from matchlytics.operators.matches import contested, largest_pool, team_perspectives, usable
+from matchlytics.operators.matches import contested, largest_groups, team_perspectives, usable
 from matchlytics.scaling.windows import ranks, running_sums
 from matchlytics.schemas import MATCH_ORDER, POOL, SCORES, SIDES, TEAM
 
@@ -59,7 +59,7 @@ def season_standings(results: DataFrame) -> DataFrame:
     )
     merit = [F.col("points"), goal_diff(*_GOALS), F.col("goals_for")]
     season = [*POOL, "tournament", "match_year"]
-    return ranks(tables, season, merit, "place", at_most=2 * largest_pool(results))
+    return ranks(tables, season, merit, "place", at_most=2 * largest_groups(results).pool_year)
 
 
 def team_streaks(results: DataFrame) -> DataFrame:

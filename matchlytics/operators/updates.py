@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.scaling.joins import restrict
 from matchlytics.scaling.windows import top_rows
 from matchlytics.schemas import RESULTS
 
@@ -39,7 +40,8 @@ def standing_results(history: DataFrame) -> DataFrame:
 
 def history_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
     """The history rows to write: each match's newest update, unless the history is as new."""
-    stored = history.select("match_id", F.struct(*_VERSION, "origin").alias("stored"))
+    updated = restrict(history, updates, ["match_id"])
+    stored = updated.select("match_id", F.struct(*_VERSION, "origin").alias("stored"))
     is_newer = F.isnull("stored.update_id") | (
         F.struct(*_VERSION) > F.struct(*(f"stored.{name}" for name in _VERSION))
     )

@@ -81,9 +81,9 @@ def elo_expected(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of all years with their pre-match ratings and the yearly ranks those give."""
     history = raw_matches(spark, data_dir)
-    size = matches.largest_pool(history)
-    rated = elo.elo_ratings(history, at_most=size).drop("elo_shift", "replay_no")
-    return ranks.yearly_rank(rated, size)
+    largest = matches.largest_groups(history)
+    rated = elo.elo_ratings(history, at_most=largest.pool).drop("elo_shift", "replay_no")
+    return ranks.yearly_rank(rated, largest.pool_year)
 
 
 def conform_matches(spark: SparkSession, data_dir: str) -> DataFrame:

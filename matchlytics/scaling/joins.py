@@ -13,6 +13,15 @@ def broadcast_if_small(df: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(df) if at_most <= MAX_BROADCAST_ROWS else df
 
 
+def restrict(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of a large stored table whose keys occur in ``rows``.
+
+    When the rows are few this is a plain scan, whereas an outer or anti join straight to the
+    table would shuffle all of it.
+    """
+    return table.join(rows.select(*on).distinct(), list(on), "semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to an aggregate with one row per key.
 

@@ -37,17 +37,22 @@ def top_rows(
 
 
 def row_numbers(
-    df: DataFrame, keys: Sequence[str], order: Order, name: str, at_most: int | None = None
+    df: DataFrame, keys: Sequence[str], orders: Mapping[str, Order], at_most: int | None = None
 ) -> DataFrame:
-    """Number each group's rows from 1, as a long."""
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    return by_group_size(
-        df,
-        keys,
-        lambda rows: rows.withColumn(name, number),
-        lambda rows: _positions(rows, keys, order).withColumnRenamed(_POSITION, name),
-        at_most=at_most,
-    )
+    """Add, under each name, the row's place in its group by that order, as a long from 1."""
+
+    def whole(rows: DataFrame) -> DataFrame:
+        for name, order in orders.items():
+            window = Window.partitionBy(*keys).orderBy(*order)
+            rows = rows.withColumn(name, F.row_number().over(window).cast("long"))
+        return rows
+
+    def split(rows: DataFrame) -> DataFrame:
+        for name, order in orders.items():
+            rows = _positions(rows, keys, order).withColumnRenamed(_POSITION, name)
+        return rows
+
+    return by_group_size(df, keys, whole, split, at_most=at_most)
 
 
 def running_sums(

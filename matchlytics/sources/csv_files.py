@@ -33,6 +33,7 @@ _EXPORT_READING = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff\ufff
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV parts, each with a header, in the rows' order."""
+    folders.require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART)
     writer.csv(path, lineSep="\n")
     folders.mark(df.sparkSession, path)

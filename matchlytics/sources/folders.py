@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,23 @@ def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
 
 def marked_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that are marked complete, sorted."""
-    files, pattern = locate(spark, f"{as_pattern(folder)}/*/{COMPLETE}")
-    # Paths are joined in the JVM, so a table with thousands of versions still costs one call.
-    hadoop = spark._jvm.org.apache.hadoop
-    markers = hadoop.fs.FileUtil.stat2Paths(files.globStatus(pattern))
-    listing = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(markers))
-    return sorted(marker.split("/")[-2] for marker in listing.splitlines())
+    markers = _matching(spark, folder, f"*/{COMPLETE}")
+    return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to go on unless the path is unused or holds nothing but an earlier Spark output."""
+    files, located = locate(spark, path)
+    if not files.exists(located):
+        return
+    everything, from_spark = (len(_matching(spark, path, name)) for name in ("*", "{part-,_,.}*"))
+    if files.isFile(located) or everything != from_spark:
+        raise FileExistsError(f"{path} holds something other than an earlier output")
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    files, located = locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return files.globStatus(located) or []
 
 
 def as_pattern(path: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.scaling.windows import top_rows
 from matchlytics.sources import folders
+from matchlytics.sources.tables import replace_table
 
 REMOVED = "_removed"
 
@@ -76,7 +77,7 @@ class VersionedTable:
     def _store(self, rows: DataFrame, name: str) -> None:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        replace_table(rows, f"{self.path}/{name}")
         folders.mark(self.spark, f"{self.path}/{name}")
 
     def _versions(self, upto: int | None) -> list[_Version]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from matchlytics.scaling.joins import restrict
 from matchlytics.sources import folders
 from matchlytics.sources.store import Store
 from matchlytics.sources.versioned import VersionedTable
@@ -56,7 +57,9 @@ def run_batches(
 def first_deliveries(rows: DataFrame, ledger: VersionedTable, key: str, batch_id: int) -> DataFrame:
     """Append to the ledger the distinct rows whose ``key`` is new to it, and return them."""
     fresh, earlier = rows.distinct(), ledger.read_before(batch_id)
-    ledger.write(fresh if earlier is None else fresh.join(earlier, key, "anti"), batch_id)
+    if earlier is not None:
+        fresh = fresh.join(restrict(earlier, rows, [key]), key, "anti")
+    ledger.write(fresh, batch_id)
     return ledger.changes(batch_id - 1, batch_id).select(*rows.columns)
 
 
@@ -65,5 +68,4 @@ def with_stored_rows(rows: DataFrame, table: VersionedTable, batch_id: int) -> D
     earlier = table.read_before(batch_id)
     if earlier is None:
         return rows
-    stored = earlier.join(rows.select(*table.key).distinct(), table.key, "semi")
-    return rows.unionByName(stored.select(*rows.columns))
+    return rows.unionByName(restrict(earlier, rows, table.key).select(*rows.columns))

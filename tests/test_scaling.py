@@ -34,7 +34,7 @@ def order(spark, limit_groups):
 
 def test_row_numbers(skewed, order):
     number = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    numbered = windows.row_numbers(skewed, ["key"], order, "n")
+    numbered = windows.row_numbers(skewed, ["key"], {"n": order})
     assert_same_rows(numbered, skewed.withColumn("n", number))
 
 

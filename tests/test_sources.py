@@ -10,7 +10,7 @@ import pytest
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
 from matchlytics.sources import scratch, versioned
 from matchlytics.sources.csv_files import read_csv, read_matches, write_csv
-from matchlytics.sources.tables import MissingColumnsError, scan_table
+from matchlytics.sources.tables import MissingColumnsError, replace_table, scan_table
 from matchlytics.sources.uploads import check_uploads, read_upload_folder
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
@@ -29,6 +29,15 @@ def test_export_reads_back_exactly_and_replaces_the_last_one(spark, tmp_path):
     assert read_csv(spark, path, table.schema).isEmpty()
 
 
+def test_only_earlier_outputs_are_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.csv"
+    notes.write_text("keep me")
+    for write, path in itertools.product([write_csv, replace_table], [tmp_path, notes]):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_outside_file_binds_by_name_and_gets_ids_in_file_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text(
         "\ufeffaway_team,home_team,city,date,tournament,away_score,home_score\r\n"
