@@ -5,6 +5,7 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from matchlytics import schemas
@@ -16,7 +17,6 @@ from matchlytics.operators.tips import outcome_breakdown
 from matchlytics.session import build_session
 from matchlytics.sources.csv_files import DEFAULT_POOL, read_input, read_matches
 from matchlytics.sources.store import Store
-from matchlytics.sources.tables import MissingColumnsError
 from matchlytics.sources.uploads import read_upload_folder
 from matchlytics.streaming import forecasts, results
 from matchlytics.streaming.feeds import read_feed
@@ -185,5 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("matchlytics").setLevel(logging.INFO)
     try:
         args.run(Store(build_session(), args.store), args)
-    except (MissingColumnsError, FileNotFoundError, FileExistsError) as error:
-        raise SystemExit(str(error)) from error
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
+        raise SystemExit(f"{type(error).__name__}: {error}") from error

@@ -16,6 +16,8 @@ from matchlytics.session import max_replay_rows
 K_FACTOR = 20.0
 START_RATING = 1500.0
 
+_ONE_POOL = "_pool"
+
 
 def elo_ratings(
     results: DataFrame,
@@ -28,7 +30,7 @@ def elo_ratings(
     opening: DataFrame | None = None,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Rate the usable results in ``order``, separately for each ``pool``.
+    """Rate the usable results in ``order``, separately for each value of any ``pool`` columns.
 
     Returns the ``keep`` columns (all by default) with the pre-match ``home_elo`` and
     ``away_elo``, the ``elo_shift`` that the match moves from away to home, and a ``replay_no``
@@ -40,6 +42,9 @@ def elo_ratings(
     ``start``. ``at_most`` is the size of the largest pool, if already known.
     """
     keep, several = list(keep or results.columns), isinstance(k, Sequence)
+    if not pool:
+        pool, results = [_ONE_POOL], results.withColumn(_ONE_POOL, F.lit(0))
+        opening = None if opening is None else opening.withColumn(_ONE_POOL, F.lit(0))
     replay = Replay(pool, order, keep, list(map(float, k if several else [k])), float(start))
     rows = usable(results).select(
         *dict.fromkeys([*pool, *order, *SIDES, *keep]), actual_score(*SCORES).alias(AMOUNT)

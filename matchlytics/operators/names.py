@@ -1,67 +1,22 @@
-"""Matching misspelt team names to known ones, without comparing every pair of a pool."""
+"""Matching misspelt team names to known ones."""
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import team_appearances, team_perspectives
-from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import lookup
+from matchlytics.scaling.similarity import near_names
 from matchlytics.scaling.windows import top_rows
 from matchlytics.schemas import POOL, SIDES, TEAM
 from matchlytics.sources.scratch import materialize
 
-MAX_EDITS = 2
-
-# Names are cut into this many pieces, of which two edits can spoil at most two.
-_PIECES = 12
-
 # A spelling can be a typo if it is this many times rarer than its pool's average spelling and
 # than the name it resembles, and is long enough for the resemblance to mean something.
 _TYPO_RARITY = 5
 _TYPO_MIN_LENGTH = 4
 
 
-def near_names(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """All (``asked``, ``known``) texts of one pool within two edits, with their ``distance``.
-
-    Every known text is filed under each way of blanking two of its pieces. An asked text looks
-    under the same headings, allowing either blank to be a character longer or shorter. That
-    finds every match, and only texts that agree in five sixths of their length are compared.
-    """
-    filed, sought = _headings(known, "known", 0), _headings(asked, "asked", 1)
-    # The planner cannot see that both sides have grown many times over, so it must not broadcast.
-    met = filed.join(sought.hint("merge"), [*POOL, "heading"])
-    # Stored, the pairs are tested once each; otherwise tests would run once per shared heading.
-    pairs = materialize(met.drop("heading").distinct())
-    measured = pairs.withColumn("distance", F.levenshtein("asked", "known", MAX_EDITS))
-    return measured.where("distance >= 0")
-
-
-def _headings(texts: DataFrame, text: str, slack: int) -> DataFrame:
-    """Hash what lies outside each pair of blanks, which may have grown or shrunk by ``slack``."""
-
-    def pieces(begin: str, end: str, moved: str) -> str:
-        start, stop = (f"int(size * ({piece}) div {_PIECES})" for piece in (begin, end))
-        return f"substring({text}, {start} + {moved} + 1, {stop} - {start})"
-
-    before = pieces("0", "blank_a", "0")
-    inside = pieces("blank_a + 1", "blank_b", "growth_a")
-    after = pieces("blank_b + 1", str(_PIECES), "growth_a + growth_b")
-    return (
-        spread(texts.select(*POOL, text), [*POOL, text])
-        .selectExpr("*", f"length({text}) AS length")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth_a")
-        .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth_b")
-        .selectExpr("*", "length - growth_a - growth_b AS size")
-        .selectExpr("*", f"explode(sequence(0, {_PIECES - 2})) AS blank_a")
-        .selectExpr("*", f"explode(sequence(blank_a + 1, {_PIECES - 1})) AS blank_b")
-        .selectExpr(
-            *POOL, text, f"xxhash64(size, blank_a, blank_b, {before}, {inside}, {after}) AS heading"
-        )
-    )
-
-
 def unknown_entrant_suggestions(brackets: DataFrame, matches: DataFrame) -> DataFrame:
     """Entrants that match no known team exactly, each with the nearest name within two edits.
 

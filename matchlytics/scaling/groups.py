@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.session import max_group_rows
+from matchlytics.session import max_group_rows, shuffle_partitions
 from matchlytics.sources.scratch import materialize
 
 SEGMENT = "_segment"
@@ -27,7 +27,7 @@ def spread(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
 
     Naming the number of partitions stops adaptive execution from merging them by bytes.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def by_group_size(

@@ -25,6 +25,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width; on one machine, no more than it has cores."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a task may sort for a window; larger groups are split."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))

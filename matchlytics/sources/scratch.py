@@ -11,6 +11,7 @@ from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.session import is_local
 from matchlytics.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlytics-"))
     return context.getCheckpointDir()

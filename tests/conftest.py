@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.buffer.pageSize": "1m",
-        # Thousands of tiny jobs run faster without the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Small batches make every task function carry its state across batch boundaries.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",

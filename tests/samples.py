@@ -110,7 +110,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     """Rows for every input table that keep the tables' few guarantees and nothing more."""
     rng = random.Random(5)
     days = [datetime.date(1999, 12, 31) + datetime.timedelta(365 * n) for n in range(27)]
-    days += [day + datetime.timedelta(1) for day in days] + [datetime.date(1872, 11, 30)]
+    days += [day + datetime.timedelta(1) for day in days] + [datetime.date(1066, 10, 14)]
 
     def maybe(value):
         return None if rng.random() < 0.06 else value

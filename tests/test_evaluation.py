@@ -1,9 +1,12 @@
 """The hold-out split, forecast scores and recalibration."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matchlytics.functions.probability import percent_text
 from matchlytics.models.recalibration import recalibrate_forecasters
 from matchlytics.operators import evaluation, split
 from matchlytics.plans import features, forecasters
@@ -29,6 +32,11 @@ def test_scores_by_hand(spark):
     assert_same_rows(evaluation.classification_report(scored), report)
 
 
+def test_every_percentage_shows_one_decimal_with_halves_to_even(spark):
+    shown = spark.range(10_001).select("id", percent_text(F.col("id") / 10_000))
+    assert_same_rows(shown, [(n, f"{Decimal(n) / 100:.1f}%") for n in range(10_001)])
+
+
 @pytest.mark.parametrize("listed", [4096, 1])
 def test_split_holds_out_each_results_lowest_tickets(spark, monkeypatch, listed):
     monkeypatch.setattr(split, "_MAX_LISTED", listed)

@@ -2,8 +2,9 @@
 
 import random
 
-from matchlytics.operators.names import apply_spellings, near_names, unify_team_spellings
+from matchlytics.operators.names import apply_spellings, unify_team_spellings
 from matchlytics.plans import ratings
+from matchlytics.scaling import similarity
 from matchlytics.sources.scratch import materialize
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
@@ -32,7 +33,7 @@ def test_near_names_finds_exactly_the_pairs_within_two_edits(spark):
     pairs = [(a, k) for a in asked for k in known if abs(len(a) - len(k)) <= 2]
     expected = [(a, k, d) for a, k in pairs if (d := edit_distance(a, k)) <= 2]
     in_two_pools = [(pool_id, text) for text in known for pool_id in (1, 2)]
-    found = near_names(
+    found = similarity.near_names(
         spark.createDataFrame([(1, text) for text in asked], "pool_id long, asked string"),
         spark.createDataFrame(in_two_pools, "pool_id long, known string"),
     )
@@ -40,6 +41,28 @@ def test_near_names_finds_exactly_the_pairs_within_two_edits(spark):
     assert_same_rows(found.select("asked", "known", "distance"), expected)
 
 
+def test_names_from_one_template_are_matched_without_pairing_them_all(spark, monkeypatch):
+    rng, stem, compared = random.Random(6), "Association of Allied Works Teams, Branch " * 2, []
+    known = [stem + "".join(rng.choices("abcdefgh", k=7)) for _ in range(200)]
+    asked = [known[0][1:], known[1][:-2], known[2][1:-1], f"x{known[3]}x", known[4][:-3] + "xyz"]
+    expected = [(a, k, d) for a in asked for k in known if (d := edit_distance(a, k)) <= 2]
+
+    def count_pairs(table):
+        stored = materialize(table)
+        if {"asked", "known"} <= set(table.columns):
+            compared.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "_CROWD", 20)
+    monkeypatch.setattr(similarity, "materialize", count_pairs)
+    found = similarity.near_names(
+        spark.createDataFrame([(1, text) for text in asked], "pool_id long, asked string"),
+        spark.createDataFrame([(1, text) for text in known], "pool_id long, known string"),
+    )
+    assert_same_rows(found.select("asked", "known", "distance"), expected)
+    assert 4 <= len(expected) <= sum(compared) < 30
+
+
 def test_variants_and_typos_are_merged_but_lookalikes_are_not(spark):
     regulars = ["Café Rovers", "Krarvix Town", "Krirvix Town", "Academy 21"]
     merged = {

@@ -40,6 +40,7 @@ def test_query_matches_its_sql(spark, mixed_dir, name):
         ("current_team_form", 80),
         ("point_in_time_ranks", 120),
         ("resume_elo_from_snapshot", 70),
+        ("elo_k_sweep", 120),
         ("form_horizons", 48),
         ("team_streaks", 48),
         ("season_standings", 3),

@@ -45,6 +45,11 @@ def test_step_size_and_starting_rating_can_be_chosen(ten):
     assert (third.home_elo, third.away_elo) == (1000, 1016)
 
 
+def test_without_pool_columns_all_matches_form_one_pool(ten):
+    together = elo_ratings(ten.drop("pool_id"), keep=["match_id"], pool=())
+    assert_same_rows(together, elo_ratings(ten, keep=["match_id"]))
+
+
 def test_a_team_playing_itself_keeps_only_the_away_change(spark):
     ratings_now = current_ratings(samples.results(spark, [("2020-01-01", "A", "A", 1, 0)]))
     assert rows_of(ratings_now) == [(1, "A", 1, 1490.0, 1490.0)]
