@@ -1,5 +1,7 @@
 """PageRank over results: credit flows from losers to winners, and both ways in a draw."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +23,8 @@ def win_graph_prestige(
     Whatever does not flow along a link is spread evenly over the pool. Iteration ends when no
     value changes by more than the fraction ``tolerance``.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie strictly between 0 and 1, not {damping}")
     links = (
         team_perspectives(contested(results))
         .groupBy(*TEAM, "opponent")
@@ -37,15 +39,21 @@ def win_graph_prestige(
     )
 
 
+def _enough_passes(damping: float, tolerance: float, n_teams: int) -> int:
+    """Each pass shrinks the error by ``damping``, and no value is below (1 - damping) / n_teams."""
+    return max(1, math.ceil(math.log(tolerance * (1 - damping) / (2 * n_teams), damping)))
+
+
 def _prestige_in_task(links: pa.Table, damping: float, tolerance: float) -> pa.Table:
     names, (giver, taker) = number_names(links, ["team", "opponent"])
     weight, n_teams = links["weight"].to_numpy(), len(names)
     share = damping * weight / np.where(weight > 0, np.bincount(giver, weight)[giver], 1)
-    prestige, change = np.full(n_teams, 1 / n_teams), np.inf
-    while change > tolerance:
+    prestige = np.full(n_teams, 1 / n_teams)
+    for _ in range(_enough_passes(damping, tolerance, n_teams)):
         received = np.bincount(taker, share * prestige[giver], n_teams)
-        updated = received + (1 - received.sum()) / n_teams
-        prestige, change = updated, np.abs(updated / prestige - 1).max()
+        prestige, earlier = received + (1 - received.sum()) / n_teams, prestige
+        if np.abs(prestige / earlier - 1).max() <= tolerance:
+            break
     return pool_table(links, team=names, prestige=prestige)
 
 
@@ -64,8 +72,8 @@ def _prestige_by_joins(links: DataFrame, damping: float, tolerance: float) -> Da
         return with_rest.withColumn("prestige", F.col("received") + F.col("rest"))
 
     state = LoopState()
-    standing, change = spread_the_rest(teams.withColumn("received", F.lit(0.0))), np.inf
-    while change > tolerance:
+    standing = spread_the_rest(teams.withColumn("received", F.lit(0.0)))
+    for _ in range(_enough_passes(damping, tolerance, teams.count())):
         received = (
             shares.join(standing, TEAM)
             .groupBy(*POOL, F.col("opponent").alias("team"))
@@ -74,5 +82,6 @@ def _prestige_by_joins(links: DataFrame, damping: float, tolerance: float) -> Da
         earlier = standing.select(*TEAM, F.col("prestige").alias("earlier"))
         flows = earlier.join(received, TEAM, "left").fillna({"received": 0.0})
         standing = spread_the_rest(state.store(flows))
-        change = standing.agg(F.max(F.abs(F.col("prestige") / F.col("earlier") - 1))).first()[0]
+        if standing.selectExpr("max(abs(prestige / earlier - 1))").first()[0] <= tolerance:
+            break
     return standing.select(*TEAM, "prestige")

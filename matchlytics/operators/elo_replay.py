@@ -142,7 +142,11 @@ def _play(rows: list[tuple], ratings: dict[str, float], k: float, start: float)
             ratings[home] = amount
             continue
         host, guest = ratings.get(home, start), ratings.get(away, start)
-        shift = k * (amount - 1.0 / (1.0 + 10.0 ** ((guest - host) / ELO_SCALE)))
+        try:
+            shift = k * (amount - 1.0 / (1.0 + 10.0 ** ((guest - host) / ELO_SCALE)))
+        except OverflowError:
+            # Self-matches can move a rating without limit, until the host is expected to score 0.
+            shift = k * amount
         ratings[home] = host + shift
         ratings[away] = guest - shift
         rated += host, guest, shift

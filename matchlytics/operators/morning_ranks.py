@@ -27,7 +27,7 @@ def point_in_time_ranks(results: DataFrame) -> DataFrame:
     """Per match, ``home_rank`` and ``away_rank`` among the ``n_rated`` teams of earlier dates."""
     size = largest_pool(results)
     rated = elo_ratings(results, keep=["match_id", *POOL, "match_date", *SIDES], at_most=size)
-    return solve_pools(rated, _ranks_in_task, _ranks_by_joins, _RANKS, size)
+    return solve_pools(rated, _ranks_in_task, _ranks_by_joins, _RANKS, size, growth=2)
 
 
 def _ranks_in_task(rated: pa.Table) -> pa.Table:

@@ -18,15 +18,19 @@ def solve_pools(
     by_joins: Callable[[DataFrame], DataFrame],
     schema: str,
     at_most: int | None,
+    growth: int = 1,
 ) -> DataFrame:
-    """Give each pool that fits in memory to ``in_task``, and the larger ones to ``by_joins``."""
+    """Give each pool that fits in memory to ``in_task``, and the larger ones to ``by_joins``.
+
+    ``growth`` is the number of rows that ``in_task`` turns each of its input rows into.
+    """
     return by_group_size(
         rows,
         POOL,
         lambda pools: pools.groupBy(*POOL).applyInArrow(in_task, schema),
         by_joins,
         at_most=at_most,
-        limit=max_solver_rows(rows.sparkSession),
+        limit=max(1, max_solver_rows(rows.sparkSession) // growth),
     )
 
 

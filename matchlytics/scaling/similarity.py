@@ -78,7 +78,7 @@ def _subdivide(texts: DataFrame, name: str, slack: int) -> DataFrame:
         f"substring(rest, {start} + 1, {stop} - {start})" for start, stop in zip(cuts, cuts[1:])
     )
     return (
-        spread(texts, texts.columns)
+        spread(texts, [*POOL, name])
         .distinct()
         .selectExpr("*", "length(rest) AS length")
         .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS growth_a")

@@ -2,8 +2,8 @@
 
 Groups of ordinary size use a plain window. A larger one is numbered by a distributed sort and
 then handled in blocks of consecutive rows, with whatever a block needs from earlier ones carried
-over. The results are the same. ``at_most`` is described at ``by_group_size``; ``order`` must
-leave no ties, except in ``ranks``.
+over. The results are the same. ``at_most`` is described at ``by_group_size``. Keys and ``merit``
+must not be null, and ``order`` must leave no ties.
 """
 
 from collections.abc import Callable, Mapping, Sequence

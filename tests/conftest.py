@@ -15,10 +15,14 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Small batches make every task function carry its state across batch boundaries.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+        # These cut the fixed cost of thousands of tiny jobs.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "256k",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # Started elsewhere, workers cannot import the package, just as on a cluster.
     with pytest.MonkeyPatch.context() as patch:

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -28,10 +29,23 @@ def _find_queries() -> dict:
 QUERIES = _find_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, mixed_dir):
+    """The selected comparisons, run four at a time because tiny queries mostly wait."""
+
+    def compare(name):
+        query, sql = QUERIES[name]
+        assert_matches_sql(query(spark, mixed_dir), sql, mixed_dir)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name, (_, sql) in QUERIES.items() if sql])
-def test_query_matches_its_sql(spark, mixed_dir, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, mixed_dir), sql, mixed_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -55,6 +55,12 @@ def test_a_team_playing_itself_keeps_only_the_away_change(spark):
     assert rows_of(ratings_now) == [(1, "A", 1, 1490.0, 1490.0)]
 
 
+def test_a_runaway_rating_does_not_overflow(spark):
+    runaway = [("2020-01-01", "A", "A", 1, 0)] * 13_000 + [("2020-01-02", "A", "B", 1, 0)]
+    ratings_now = current_ratings(samples.results(spark, runaway))
+    assert rows_of(ratings_now.select("team", "rating")) == [("A", -128_480), ("B", 1480)]
+
+
 def test_many_segments_settle_on_the_sequential_ratings(spark, data_root, limit_groups, caplog):
     results = raw_matches(spark, f"{data_root}/sf0.001")
     expected = elo_ratings(results, keep=["match_id"]).drop("replay_no").toArrow()
