@@ -66,8 +66,7 @@ def _refresh(store: Store, args: argparse.Namespace) -> None:
 
 def _predict(store: Store, args: argparse.Namespace) -> None:
     """Print the outcome probabilities of one pairing."""
-    request = [(0, args.pool, args.home, args.away, None)]
-    answer = forecast.answer_matchups(store.spark.createDataFrame(request, schemas.MATCHUPS), store)
+    answer = forecast.answer_pairing(store, args.pool, args.home, args.away)
     for line in outcome_breakdown(answer).collect():
         if line.status != "ok":
             raise SystemExit(f"Cannot predict this pairing: {line.status}")

@@ -16,6 +16,7 @@ from matchlytics.operators.knockout import (
     title_leaderboard,
 )
 from matchlytics.operators.requests import distinct_requests
+from matchlytics.schemas import POOL, SIDES
 from matchlytics.sources.csv_files import write_csv
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
@@ -41,6 +42,14 @@ def answer_matchups(matchups: DataFrame, store: Store) -> DataFrame:
     return predict_matchups(model, distinct_requests(matchups), stored_latest_form(store))
 
 
+def answer_pairing(store: Store, pool_id: int, home: str, away: str) -> DataFrame:
+    """``answer_matchups`` for a single pairing, reading only its two teams' rows."""
+    model = stored_model(store)
+    theirs = (F.col("pool_id") == pool_id) & F.col("team").isin(home, away)
+    pairing = store.spark.createDataFrame([(pool_id, home, away)], [*POOL, *SIDES])
+    return predict_matchups(model, pairing, latest_form(store.read(TEAM_FEATURES).where(theirs)))
+
+
 def admit_brackets(brackets: DataFrame, store: Store) -> DataFrame:
     """Store every bracket's verdict, quarantine the unplayable ones, and return the entrants."""
     verdicts = store.replace(BRACKET_VERDICTS, validate_brackets(brackets))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.results import goal_diff, match_points
 from matchlytics.operators.matches import team_perspectives, usable
+from matchlytics.scaling.groups import by_group_size
 from matchlytics.scaling.windows import top_rows, with_lookback
 from matchlytics.schemas import TEAM
 
@@ -102,30 +103,42 @@ def latest_form(log: DataFrame) -> DataFrame:
 
 def form_horizons(matches: DataFrame) -> DataFrame:
     """Form over 3 and 10 matches and over the past 365 days, and the days of rest."""
-    rows = team_results(matches).select(*LOG_KEY, *TEAM, "match_date", "points")
-
-    def by_matches(timeline: WindowSpec) -> dict[str, Column]:
-        return {
-            "form_last3": rolling_form(timeline, 3),
-            "form_last10": rolling_form(timeline, 10),
-            "rest_days": F.datediff("match_date", F.lag("match_date").over(timeline)),
-        }
-
-    # On daily totals a frame never exceeds 365 rows, however often a team plays.
-    past_year = Window.partitionBy(*TEAM).orderBy(F.unix_date("match_date")).rangeBetween(-365, -1)
-    played = F.sum("played").over(past_year)
-    by_days = (
-        rows.groupBy(*TEAM, "match_date")
-        .agg(F.count("*").alias("played"), F.sum("points").alias("won"))
-        .select(
-            *TEAM,
-            "match_date",
-            F.coalesce(played, F.lit(0)).alias("n_365"),
-            (F.sum("won").over(past_year) / played).alias("form_365"),
-        )
-    )
-    return (
-        with_lookback(rows, TEAM, timeline_order(), 10, by_matches)
-        .join(by_days, [*TEAM, "match_date"])
-        .select(*LOG_KEY, "team", "form_last3", "form_last10", "n_365", "form_365", "rest_days")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy(*TEAM).orderBy(*timeline_order())
+        return rows.withColumns({**_recent_horizons(timeline), **_past_year(F.lit(1))})
+
+    def split(rows: DataFrame) -> DataFrame:
+        # However often a team plays, the calendar bounds the number of its daily totals.
+        day = [*TEAM, "match_date"]
+        totals = rows.groupBy(*day).agg(F.count("*").alias("n"), F.sum("points").alias("points"))
+        by_day = totals.withColumns(_past_year(F.col("n"))).drop("n", "points")
+        return with_lookback(rows, TEAM, timeline_order(), 10, _recent_horizons).join(by_day, day)
+
+    sides = team_results(matches).select(*LOG_KEY, *TEAM, "match_date", "points")
+    return by_group_size(sides, TEAM, whole, split).select(
+        *LOG_KEY, "team", "form_last3", "form_last10", "n_365", "form_365", "rest_days"
     )
+
+
+def _recent_horizons(timeline: WindowSpec) -> dict[str, Column]:
+    return {
+        "form_last3": rolling_form(timeline, 3),
+        "form_last10": rolling_form(timeline, 10),
+        "rest_days": F.datediff("match_date", F.lag("match_date").over(timeline)),
+    }
+
+
+def _past_year(matches_in_row: Column) -> dict[str, Column]:
+    """Differences of running totals, since Spark would re-add a sliding frame at every step."""
+    by_date = Window.partitionBy(*TEAM).orderBy(F.unix_date("match_date"))
+
+    def total(term: Column | str) -> Column:
+        until_yesterday, until_last_year = (
+            F.zeroifnull(F.sum(term).over(by_date.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (-1, -366)
+        )
+        return until_yesterday - until_last_year
+
+    played = total(matches_in_row)
+    return {"n_365": played, "form_365": F.try_divide(total("points"), played)}

@@ -122,10 +122,27 @@ def test_deliveries_add_up_and_count_once(spark, store):
     assert_same_rows(*(each.select("team", "rating") for each in (saved, current_ratings(results))))
 
 
-def test_commands_lead_from_a_results_file_to_a_prediction(spark, store, tmp_path, capsys):
-    def run(*arguments):
-        cli.main([*map(str, arguments), "--store", store.root])
+@pytest.fixture
+def run(store):
+    """Run a command against the test's store."""
+    return lambda *arguments: cli.main([*map(str, arguments), "--store", store.root])
 
+
+def test_commands_rate_uploads_and_report_bad_input(run, store, tmp_path, awkward_dir):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "a.csv").write_text(f"{samples.HEADER}\n2020-01-05,A,B,1,0,Cup\nA,B")
+    run("ingest", tmp_path / "uploads", "--pool", 4)
+    run("deliver", store.path(ingest.UPLOADED_MATCHES), "--number", 1)
+    assert rows_of(maintain.snapshot_table(store).read()) == [(4, "A", 1510, 1), (4, "B", 1490, 1)]
+
+    run("query", "history.dataset_summary", awkward_dir)
+    report = store.read("reports/dataset_summary")
+    assert_matches_sql(report, history_sql.DATASET_SUMMARY, awkward_dir)
+    with pytest.raises(SystemExit, match="lacks required columns"):
+        run("prepare", table_path(awkward_dir, "brackets"))
+
+
+def test_commands_lead_from_a_results_file_to_a_prediction(run, store, tmp_path, capsys):
     lines = [",".join(map(str, [*match, "Cup"])) for match in samples.TEN_MATCHES]
     (tmp_path / "results.csv").write_text("\n".join([samples.HEADER, *lines]).replace("None", "NA"))
     with pytest.raises(SystemExit, match="no completely saved model"):
