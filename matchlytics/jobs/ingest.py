@@ -17,12 +17,13 @@ log = logging.getLogger(__name__)
 UPLOADED_MATCHES = "uploaded_matches"
 QUARANTINED_LINES = "quarantined_lines"
 
+_ID_LANES = 1024
+
 
 def ingest_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     """Replace both outputs and return every checked line.
 
-    A match's id is the place of its line among the lines of all files in ``file_id`` order. It
-    is unique, the same on every run, and unchanged when files with higher ids are added.
+    Match ids are unique, the same on every run, and unchanged when files with higher ids are added.
     """
     lines = materialize(check_uploads(uploads))
     refused = lines.where("status <> 'ok'").selectExpr(
@@ -38,11 +39,13 @@ def ingest_uploads(uploads: DataFrame, store: Store) -> DataFrame:
 
 
 def _numbered_matches(lines: DataFrame, n_files: int) -> DataFrame:
-    files = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"), F.lit(0).alias("all"))
-    ends = running_sums(files, ["all"], ["file_id"], {"so_far": F.col("n_lines")}, n_files)
+    """Files are dealt into lanes; each lane numbers its lines, and the lanes' ids interleave."""
+    lane = F.expr(f"pmod(xxhash64(file_id), {_ID_LANES}) AS lane")
+    files = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"), lane)
+    ends = running_sums(files, ["lane"], ["file_id"], {"so_far": F.col("n_lines")}, n_files)
     return (
         lines.where("status = 'ok'")
         .join(ends, "file_id")
-        .selectExpr("*", "so_far - n_lines + line_no AS match_id")
+        .selectExpr("*", f"(so_far - n_lines + line_no) * {_ID_LANES} + lane AS match_id")
         .select(*RESULTS.names, "file_id", "line_no")
     )

@@ -5,6 +5,7 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlytics import cli
 from matchlytics.jobs import forecast, ingest, maintain, prepare, train
@@ -40,6 +41,19 @@ def test_ingest_splits_lines_and_repeats_its_ids(spark, awkward_dir, store):
     assert_same_rows(store.read(ingest.QUARANTINED_LINES), refused)
 
 
+def test_match_ids_stay_unique_and_fixed_as_files_are_added(spark, store):
+    body = "\n".join([samples.HEADER, *["2020-01-05,A,B,1,0,Cup"] * 2])
+
+    def ids(n_files):
+        uploads = spark.range(n_files).selectExpr("id AS file_id", "1L AS pool_id")
+        ingest.ingest_uploads(uploads.withColumn("body", F.lit(body)), store)
+        matches = store.read(ingest.UPLOADED_MATCHES).collect()
+        return {match.match_id: (match.file_id, match.line_no) for match in matches}
+
+    earlier, later = ids(1500), ids(3000)
+    assert len(later) == 6000 and earlier.items() <= later.items()
+
+
 def test_prepare_reports_and_sets_aside(spark, store, tmp_path):
     lines = ["2001-05-01,A,B,1,0,Cup", "2003-05-01,A,B,1,0,Cup", "2004-05-01,A,NA,1,0,Cup"]
     (tmp_path / "results.csv").write_text("\n".join([samples.HEADER, *lines]))

@@ -12,12 +12,14 @@ from matchlytics.jobs.forecast import answer_matchups
 from matchlytics.jobs.prepare import build_feature_tables
 from matchlytics.jobs.train import train_model
 from matchlytics.models.boosting import Boosting
+from matchlytics.operators.elo import current_ratings
 from matchlytics.plans import streams_sql
 from matchlytics.schemas import TABLES
 from matchlytics.sources.tables import load_table, table_path
 from matchlytics.sources.versioned import VersionedTable
 from matchlytics.streaming import forecasts, results
 from matchlytics.streaming.feeds import read_feed
+from tests import samples
 from tests.compare import assert_same_rows, run_sql
 
 N_FILES = 3
@@ -77,6 +79,24 @@ def test_resumed_stream_matches_its_sql(run_interrupted, awkward_dir, store, job
     assert_same_rows(table(store).read().select(*expected.column_names), expected)
 
 
+def test_a_polling_stream_rates_files_as_they_arrive(spark, store, tmp_path):
+    history, folder = samples.results(spark, samples.TEN_MATCHES), tmp_path / "feed"
+    folder.mkdir()
+    feed = read_feed(spark, str(folder), TABLES["raw_matches"])
+    stream = results.stream_elo_ratings(feed, store, every="100 milliseconds")
+    try:
+        for number, part in enumerate(["match_id <= 4", "match_id > 4"]):
+            pq.write_table(history.where(part).toArrow(), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(folder / f"{number}.parquet")
+            # A poll that began before the file arrived can end the first wait early.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    live = results.live_ratings_table(store).read()
+    assert_same_rows(live, current_ratings(history).select(*live.columns))
+
+
 def test_each_request_is_answered_or_refused_once(run_interrupted, spark, awkward_dir, store):
     build_feature_tables(table_path(awkward_dir, "ranked_matches"), store)
     train_model(store, Boosting(rounds=5))
