@@ -1,6 +1,8 @@
 """A repeatable random hold-out with exact class shares, made without shuffling any rows."""
 
 import math
+from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +26,59 @@ def holdout_flag(labelled: DataFrame, test: float = TEST_SHARE, seed: int = SEED
     """An expression over ``match_id`` and ``result`` that is true for the held-out matches.
 
     Every match draws a ticket, a 64-bit hash of its unique id, and each result's lowest tickets
-    are held out. The cut-off ticket is found by counting tickets per range and zooming in on the
-    range that holds it: two narrow scans for millions of rows, four for trillions.
+    are held out.
     """
     if not 0 <= test <= 1:
         raise ValueError(f"test must be a share between 0 and 1, not {test}")
     ticket = F.xxhash64(F.lit(seed), "match_id")
-    candidates = labelled.select("result", ticket.alias("ticket"))
-    shift, wanted = 64 - _BITS_PER_PASS, None
+    last_held_out = _cut_off_tickets(labelled.select("result", ticket.alias("ticket")), test)
+    return F.coalesce(ticket <= _per_result(last_held_out), F.lit(False))
+
+
+class _Range(NamedTuple):
+    """The tickets that share a prefix, and the place among them of the one that is sought."""
+
+    prefix: int
+    size: int
+    place: int
+
+
+def _cut_off_tickets(tickets: DataFrame, share: float) -> dict[int, int]:
+    """Each result's highest held-out ticket, if it has any.
+
+    Tickets are counted per prefix, and each pass zooms in on the prefix that holds the cut-off:
+    two narrow scans for millions of rows, four for trillions.
+    """
+    shift = 64 - _BITS_PER_PASS
+    counts = _count_prefixes(tickets, shift)
+    places = {result: math.floor(share * sum(n.values()) + 0.5) for result, n in counts.items()}
     while True:
-        prefix = F.shiftright("ticket", shift)
-        counted = sorted(candidates.groupBy("result", prefix).count().collect())
-        ranges = {r: [(start, n) for result, start, n in counted if result == r] for r in OUTCOMES}
-        if wanted is None:
-            wanted = {r: math.floor(test * sum(n for _, n in ranges[r]) + 0.5) for r in OUTCOMES}
-        found = {r: _range_holding(ranges[r], nth) for r, nth in wanted.items() if nth}
-        cut = F.get(
-            F.array(*(F.lit(found[r][0] if r in found else None).cast("long") for r in OUTCOMES)),
-            F.col("result"),
-        )
+        found = {result: _locate(counts[result], n) for result, n in places.items() if n}
+        prefixes = {result: holder.prefix for result, holder in found.items()}
         if shift == 0 or not found:
-            return F.coalesce(ticket <= cut, F.lit(False))
-        candidates = candidates.where(prefix == cut)
-        wanted = {result: nth for result, (_, _, nth) in found.items()}
-        few_left = all(size <= _MAX_LISTED for _, size, _ in found.values())
+            return prefixes
+        tickets = tickets.where(F.shiftright("ticket", shift) == _per_result(prefixes))
+        places = {result: holder.place for result, holder in found.items()}
+        few_left = all(holder.size <= _MAX_LISTED for holder in found.values())
         shift = 0 if few_left else max(0, shift - _BITS_PER_PASS)
+        counts = _count_prefixes(tickets, shift)
+
+
+def _count_prefixes(tickets: DataFrame, shift: int) -> dict[int, dict[int, int]]:
+    """Ticket counts by result and prefix; never more than a few thousand per result."""
+    grouped, counts = tickets.groupBy("result", F.shiftright("ticket", shift)), defaultdict(dict)
+    for result, prefix, n in grouped.count().collect():
+        counts[result][prefix] = n
+    return counts
 
 
-def _range_holding(ranges: list[tuple[int, int]], nth: int) -> tuple[int, int, int]:
-    """The prefix and size of the range with the ``nth`` lowest ticket, and its place there."""
-    for prefix, size in ranges:
-        if nth <= size:
-            return prefix, size, nth
-        nth -= size
+def _locate(counts: dict[int, int], place: int) -> _Range:
+    for prefix, size in sorted(counts.items()):
+        if place <= size:
+            return _Range(prefix, size, place)
+        place -= size
     raise RuntimeError("The matches changed while they were being split.")
+
+
+def _per_result(values: dict[int, int]) -> Column:
+    return F.get(F.array(*(F.lit(values.get(r)).cast("long") for r in OUTCOMES)), "result")
