@@ -2,12 +2,16 @@
 
 Lineage is cut by writing Parquet there. A written table outlives any executor, lets later steps
 prune columns, and gives the planner true sizes. Each application works in a new folder of its
-own, which is removed when the application exits.
+own. A table lasts until the end of the ``scratch_scope`` in which it was made, or else until the
+application exits.
 """
 
 import tempfile
 import uuid
 from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +20,10 @@ from matchlytics.sources.folders import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_ID = uuid.uuid4().hex
 _created: set[str] = set()
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +46,34 @@ def new_folder(spark: SparkSession, label: str) -> str:
         files.mkdirs(located)
         files.deleteOnExit(located)
         _created.add(own)
-    return f"{own}/{label}-{uuid.uuid4().hex}"
+    folder = f"{own}/{label}-{uuid.uuid4().hex}"
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _release(spark: SparkSession, folder: str) -> None:
+    files, located = locate(spark, folder)
+    files.delete(located, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables made inside the block when it ends.
+
+    Within the block, Spark also drops each action's shuffle files as soon as the action is over,
+    instead of at some later garbage collection.
+    """
+    made: list[str] = []
+    token, cleanup = _scope.set(made), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for folder in made:
+            _release(spark, folder)
 
 
 def _write_and_reopen(df: DataFrame, folder: str) -> DataFrame:
@@ -53,6 +86,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write_and_reopen(df, new_folder(df.sparkSession, "table"))
 
 
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation, and release whatever it stored along the way."""
+    folder = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _write_and_reopen(compute(), folder)
+
+
 class LoopState:
     """Stores each pass of an iterative job, keeping only the two newest tables on disk."""
 
@@ -64,6 +104,5 @@ class LoopState:
         self._written.append(new_folder(df.sparkSession, "pass"))
         stored = _write_and_reopen(df, self._written[-1])
         if len(self._written) > 2:
-            files, outdated = locate(df.sparkSession, self._written.popleft())
-            files.delete(outdated, True)
+            _release(df.sparkSession, self._written.popleft())
         return stored
