@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.matches import largest_pool, usable
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
+from matchlytics.scaling.components import component_roots
 from matchlytics.scaling.joins import lookup
 from matchlytics.schemas import POOL, SIDES, TEAM
-from matchlytics.sources.scratch import LoopState, materialize
+from matchlytics.sources.scratch import materialize
 
 _ISLANDS = "pool_id long, team string, island string, n_teams long, n_matches long"
 
@@ -43,16 +44,7 @@ def _islands_in_task(links: pa.Table) -> pa.Table:
 
 
 def _islands_by_joins(links: DataFrame) -> DataFrame:
-    """Rewire links until every team points straight at the first name of its island.
-
-    These are the alternating large-star and small-star steps of Kiveris et al. (2014), which
-    need few passes even along one long chain.
-    """
-    state = LoopState()
-    pointers = state.store(links.where(F.col("team") != F.col("other")).select(*TEAM, "other"))
-    while not _only_stars(pointers):
-        pointers = state.store(_small_star(state.store(_large_star(pointers))))
-
+    pointers = component_roots(links, ("team", "other"), POOL).toDF(*TEAM, "other")
     both_ends = links.select(*TEAM, "n").union(links.select(*POOL, "other", F.lit(0)))
     teams = materialize(
         both_ends.groupBy(*TEAM)
@@ -64,26 +56,3 @@ def _islands_by_joins(links: DataFrame) -> DataFrame:
         F.count("*").alias("n_teams"), F.sum("n").alias("n_matches")
     )
     return lookup(teams, sizes, [*POOL, "island"]).select(*TEAM, "island", "n_teams", "n_matches")
-
-
-def _firsts(pointers: DataFrame) -> DataFrame:
-    """Pointers always lead to a lesser name; this is the least that each team points at."""
-    return pointers.groupBy(*TEAM).agg(F.min("other").alias("first"))
-
-
-def _large_star(pointers: DataFrame) -> DataFrame:
-    onward = _firsts(pointers).withColumnRenamed("team", "other")
-    moved = lookup(pointers, onward, [*POOL, "other"])
-    return moved.select(*TEAM, F.coalesce("first", "other").alias("other")).distinct()
-
-
-def _small_star(pointers: DataFrame) -> DataFrame:
-    team = F.when(F.col("other") == F.col("first"), F.col("team")).otherwise(F.col("other"))
-    moved = lookup(pointers, _firsts(pointers), TEAM)
-    return moved.select(*POOL, team.alias("team"), F.col("first").alias("other")).distinct()
-
-
-def _only_stars(pointers: DataFrame) -> bool:
-    """Whether no team has two pointers, and none both points and is pointed at."""
-    roles = pointers.select(*TEAM).union(pointers.select(*POOL, "other").distinct())
-    return roles.groupBy(*TEAM).count().where(F.col("count") > 1).isEmpty()
