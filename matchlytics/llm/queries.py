@@ -5,14 +5,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.llm.embedding_dedup import embedding_classes
 from matchlytics.llm.language import fit_language_filters, identify_languages
 from matchlytics.llm.licenses import scan_licenses
+from matchlytics.llm.line_dedup import dedup_lines
+from matchlytics.llm.mixing import Recipe, mix_sources, word_tokens
+from matchlytics.llm.near_dedup import duplicate_classes
+from matchlytics.llm.neighbours import nearest_neighbours
 from matchlytics.llm.packing import pack_documents
 from matchlytics.sources.tables import scan_table, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# The training mixture. The first ten sources, and any new one, count as web text.
+RECIPE = Recipe(
+    domains={f"src{number}": "books" if number < 16 else "science" for number in range(10, 20)},
+    domain_weights={"web": 5, "books": 3, "science": 2},
+    lang_weights={"en": 3},
+    max_epochs=2,
+    seed=42,
+)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in the folder."""
@@ -50,6 +64,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that came before, and where its repeats lie."""
+    return dedup_lines(read(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one to keep."""
+    return duplicate_classes(read(spark, data_dir, "documents"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's license phrases and labels.
 
@@ -72,6 +96,30 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a document in a mixture by ``RECIPE`` that is as large as the corpus."""
+    docs = read(spark, data_dir, "documents")
+    return mix_sources(docs, RECIPE).select(
+        "doc_id",
+        "epoch",
+        RECIPE.leaf()[0].alias("domain"),
+        "lang",
+        "source",
+        word_tokens().alias("n_tokens"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, and the class that they put it in."""
+    return embedding_classes(read(spark, data_dir, "embeddings"), 0.9)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls in this fold; a null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
