@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.llm.cross_entropy import cross_entropy_difference
 from matchlytics.llm.embedding_dedup import embedding_classes
 from matchlytics.llm.language import fit_language_filters, identify_languages
 from matchlytics.llm.licenses import scan_licenses
@@ -13,10 +14,13 @@ from matchlytics.llm.mixing import Recipe, mix_sources, word_tokens
 from matchlytics.llm.near_dedup import duplicate_classes
 from matchlytics.llm.neighbours import nearest_neighbours
 from matchlytics.llm.packing import pack_documents
+from matchlytics.llm.toxicity import fit_example_voter, score_toxicity
+from matchlytics.scaling.joins import broadcast_if_small
 from matchlytics.sources.tables import scan_table, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.3
 
 # The training mixture. The first ten sources, and any new one, count as web text.
 RECIPE = Recipe(
@@ -115,6 +119,24 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), 20)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, from examples outside the ``held_out`` quarter."""
+    docs, held_out = read(spark, data_dir, "documents"), _in_fold(2, of=4)
+    voter = fit_example_voter(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, voter).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "terms", "evidence"
+    )
+
+
+def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference, with those labelled as good as the target."""
+    good = read(spark, data_dir, "labels").where(F.col("quality") == 1)
+    marks = broadcast_if_small(good.select("doc_id", "quality").distinct(), good.count())
+    docs = read(spark, data_dir, "documents").select("doc_id", "text").join(marks, "doc_id", "left")
+    return cross_entropy_difference(docs, F.col("quality") == 1)
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.9 or more, and the class that they put it in."""
     return embedding_classes(read(spark, data_dir, "embeddings"), 0.9)
