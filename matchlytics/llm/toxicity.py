@@ -28,7 +28,8 @@ from matchlytics.sources.scratch import materialize, scratch_scope
 
 MAX_POSTINGS = 10_000_000
 
-_CONFIDENCE_Z = 1.64
+# One-sided 99% confidence.
+_CONFIDENCE_Z = 2.33
 _MIN_LIFT = 0.25
 _NOMINEES = 3
 _MIN_NOMINATIONS = 2
