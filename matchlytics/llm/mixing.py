@@ -130,8 +130,8 @@ def _leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = sizes.withColumn("supply", supply)
 
     total = F.floor(F.sum("tokens") * recipe.share) if recipe.tokens is None else recipe.tokens
-    root = F.least(F.lit(total), F.sum("supply"))
-    budgets = leaves.agg(F.array().cast("array<string>").alias("node"), root.alias("budget"))
+    [root] = leaves.agg(F.least(F.lit(total), F.sum("supply"))).first()
+    budgets = None
     for depth, weight in enumerate(weights):
         nodes = (
             leaves.where(F.col("supply") > 0)
@@ -139,7 +139,10 @@ def _leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
             .agg(F.sum("supply").alias("supply"))
             .withColumn("parent", F.slice("node", 1, depth))
         )
-        budgets = _share_out(nodes.join(budgets.toDF("parent", "available"), "parent"))
+        if budgets is None:
+            budgets = _share_out(nodes.withColumn("available", F.lit(root).cast("long")))
+        else:
+            budgets = _share_out(nodes.join(budgets.toDF("parent", "available"), "parent"))
 
     return (
         sizes.join(budgets.toDF("leaf", "budget"), "leaf", "left")
