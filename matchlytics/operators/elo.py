@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.results import actual_score
 from matchlytics.operators.elo_replay import AMOUNT, Replay, rating_steps
+from matchlytics.operators.elo_segments import replay_in_segments
 from matchlytics.operators.matches import usable
 from matchlytics.scaling.groups import by_group_size, largest_group
 from matchlytics.schemas import MATCH_ORDER, POOL, SCORES, SIDES, TEAM
@@ -57,7 +58,7 @@ def elo_ratings(
             rows,
             pool,
             lambda ordinary: replay.whole(ordinary, opening),
-            lambda oversized: replay.in_segments(oversized, opening),
+            lambda oversized: replay_in_segments(replay, oversized, opening),
             limit=limit,
         )
     return rated if several else rated.drop("elo_k")

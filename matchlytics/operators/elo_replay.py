@@ -2,20 +2,12 @@
 
 Each match reads the ratings that earlier matches left, so a pool is replayed in order: Spark
 sorts it, and a task streams through it holding one number per team. Pools run in parallel.
-
-A pool too long for one task is cut into consecutive segments that are all replayed at once from
-guessed opening ratings. The guesses are then corrected from the closing ratings of the segments
-before, and the replay repeats until they stop moving (the parareal method of Lions, Maday and
-Turinici, 2001). Every pass makes at least one more segment exact, and because Elo forgets old
-errors, the passes needed follow the matches per team rather than the size of the pool.
+A pool too long for one task is left to ``elo_segments``.
 """
 
-import logging
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
@@ -23,23 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.functions.probability import ELO_SCALE, elo_expected
+from matchlytics.functions.probability import ELO_SCALE
 from matchlytics.operators.matches import team_perspectives
-from matchlytics.scaling.groups import SEGMENT, cut_segments
+from matchlytics.scaling.groups import SEGMENT
 from matchlytics.schemas import SIDES
-from matchlytics.session import max_replay_rows
-from matchlytics.sources.scratch import LoopState
-
-log = logging.getLogger(__name__)
 
-# The home side's score in a match row, and the rating in a row that opens a team's account.
+# The home side's score in a match.
 AMOUNT = "_amount"
 
+_OPENING = "_opening"
 _RATED = "home_elo double, away_elo double, elo_shift double, replay_no long, elo_k double"
 
-# Opening ratings that move by less than this between passes are final.
-_SETTLED = 1e-10
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -53,32 +39,12 @@ class Replay:
 
     def whole(self, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
         """Rate each ladder in one task, resuming from the ``saved`` ratings if there are any."""
-        return self._run(rows, None if saved is None else self._openings(rows, saved))
-
-    def in_segments(self, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
-        """The same result as ``whole``, with each ladder spread over many tasks."""
-        limit = max_replay_rows(rows.sparkSession)
-        segments, count = cut_segments(rows, [*self.ladder, *self.order], limit)
-        per_step = (replace(self, steps=[k])._settle(segments, count, saved) for k in self.steps)
-        return reduce(DataFrame.union, per_step)
-
-    def _settle(self, segments: DataFrame, count: int, saved: DataFrame | None) -> DataFrame:
-        ladder = [*self.ladder, SEGMENT]
-        trial = replace(self, ladder=ladder, keep=[*ladder, *SIDES])
-        state = LoopState()
-        openings = state.store(trial._openings(segments, saved))
-        for done in range(1, count):
-            openings = state.store(_corrected_openings(trial._run(segments, openings), self.ladder))
-            moved = openings.agg(F.max("moved")).first()[0]
-            log.info("Elo pass %d over %d segments moved a rating by %.3g", done, count, moved)
-            if moved < _SETTLED:
-                break
-
-        rated = replace(trial, keep=[*self.keep, SEGMENT])._run(segments, openings)
-        across_segments = F.expr(f"shiftleft(bigint({SEGMENT}), 36) + replay_no")
-        return rated.withColumn("replay_no", across_segments).drop(SEGMENT)
-
-    def _openings(self, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
+        if saved is None:
+            return self.run(rows, None)
+        for_each_step = F.array_repeat("rating", len(self.steps))
+        return self.run(rows, self.openings(rows, saved).withColumn("ratings", for_each_step))
+
+    def openings(self, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
         """The saved or starting ``rating`` of just the teams that play in each ladder."""
         teams = rows.select(*self.ladder, F.explode(F.array(*SIDES)).alias("team")).distinct()
         if saved is None:
@@ -87,17 +53,22 @@ class Replay:
         known = teams.join(saved.select(*keys, "rating"), keys, "left")
         return known.fillna({"rating": self.start})
 
-    def _run(self, rows: DataFrame, openings: DataFrame | None) -> DataFrame:
-        """Openings go in as rows with no opponent and no place in the order, which sort first."""
+    def run(self, rows: DataFrame, openings: DataFrame | None) -> DataFrame:
+        """Rate each ladder in one task; ``openings`` gives teams their ``ratings`` by step size.
+
+        Openings go in as rows with no opponent and no place in the order, which sort first.
+        """
+        carried = [*self.ladder, *SIDES, *self.keep, AMOUNT]
         if openings is not None:
-            seeds = openings.selectExpr(*self.ladder, "team AS home_team", f"rating AS {AMOUNT}")
+            seeds = openings.selectExpr(*self.ladder, "team AS home_team", f"ratings AS {_OPENING}")
             rows = rows.unionByName(seeds, allowMissingColumns=True)
+            carried.append(_OPENING)
         rate = _rater(self.ladder, self.keep, self.steps, self.start)
         kept = rows.select(*self.keep).schema.toNullable().toDDL()
         return (
             rows.repartition(*self.ladder)
             .sortWithinPartitions(*self.ladder, *self.order)
-            .select(*dict.fromkeys([*self.ladder, *SIDES, *self.keep, AMOUNT]))
+            .select(*dict.fromkeys(carried))
             .mapInArrow(rate, f"{kept}, {_RATED}")
         )
 
@@ -108,13 +79,19 @@ def _rater(ladder: Sequence[str], keep: Sequence[str], steps: Sequence[float], s
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ratings, done = None, {}, 0
         for batch in batches:
-            rows, rated, end = list(_tuples(batch, [*SIDES, AMOUNT])), defaultdict(list), 0
-            for key, run in groupby(_tuples(batch, ladder)):
+            rows, rated, end = list(tuples(batch, [*SIDES, AMOUNT])), defaultdict(list), 0
+            seeds = batch.filter(batch["away_team"].is_null())
+            openings = iter(seeds[_OPENING].to_pylist() if len(seeds) else ())
+            for key, run in groupby(tuples(batch, ladder)):
                 if key != current:
                     current, ratings = key, {k: {} for k in steps}
                 begin, end = end, end + len(list(run))
+                while begin < end and rows[begin][1] is None:
+                    for k, rating in zip(steps, next(openings)):
+                        ratings[k][rows[begin][0]] = rating
+                    begin += 1
                 for k in ratings:
-                    rated[k] += _play(rows[begin:end], ratings[k], k, start)
+                    rated[k] += play(rows[begin:end], ratings[k], k, start)
 
             kept = batch.select(keep).filter(batch["away_team"].is_valid())
             for k, numbers in rated.items():
@@ -134,13 +111,10 @@ def _rater(ladder: Sequence[str], keep: Sequence[str], steps: Sequence[float], s
     return rate
 
 
-def _play(rows: list[tuple], ratings: dict[str, float], k: float, start: float) -> list[float]:
+def play(rows: list[tuple], ratings: dict, k: float, start: float) -> list[float]:
     """Apply the Elo update; returns each match's two pre-match ratings and its shift, in a row."""
     rated = []
     for home, away, amount in rows:
-        if away is None:
-            ratings[home] = amount
-            continue
         host, guest = ratings.get(home, start), ratings.get(away, start)
         try:
             shift = k * (amount - 1.0 / (1.0 + 10.0 ** ((guest - host) / ELO_SCALE)))
@@ -153,7 +127,7 @@ def _play(rows: list[tuple], ratings: dict[str, float], k: float, start: float)
     return rated
 
 
-def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+def tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
     """Rows of the named columns. Equal values share one object, which makes lookups fast."""
     encoded = (batch[name].dictionary_encode(null_encoding="encode") for name in names)
     columns = (np.array(c.dictionary.to_pylist(), object)[c.indices.to_numpy()] for c in encoded)
@@ -167,42 +141,3 @@ def rating_steps(rated: DataFrame) -> DataFrame:
         .where("is_home = 0 OR team <> opponent")
         .selectExpr("*", "team_elo + if(is_home = 1, elo_shift, -elo_shift) AS rating")
     )
-
-
-def _corrected_openings(rated: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """Open each team's segments where its previous one closed.
-
-    If that previous segment's own opening moves, its closing is moved by the share of the
-    change that survives the team's matches there, so corrections travel far in one pass.
-    """
-    team = [*pool, "team"]
-    expected = elo_expected("team_elo", "opponent_elo")
-    forgetting = F.col("elo_k") * expected * (1 - expected) * (math.log(10) / ELO_SCALE)
-    forgetting = F.when(F.col("team") != F.col("opponent"), forgetting).otherwise(0.0)
-    closings = (
-        rating_steps(rated)
-        .groupBy(*team, SEGMENT)
-        .agg(
-            F.min_by("team_elo", "replay_no").alias("opened"),
-            F.max_by("rating", "replay_no").alias("closed"),
-            F.exp(-F.sum(forgetting)).alias("survives"),
-        )
-    )
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, rating = None, 0.0
-        for batch in batches:
-            corrected, moves = [], []
-            values = _tuples(batch, ["opened", "closed", "survives"])
-            for key, (opened, closed, survives) in zip(_tuples(batch, team), values):
-                if key != current:
-                    current, rating = key, opened
-                corrected.append(rating)
-                moves.append(abs(rating - opened))
-                rating = closed + survives * (rating - opened)
-            keys = batch.select([*team, SEGMENT])
-            yield keys.append_column("rating", corrected).append_column("moved", moves)
-
-    keys = closings.select(*team, SEGMENT).schema.toNullable().toDDL()
-    in_order = closings.repartition(*team).sortWithinPartitions(*team, SEGMENT)
-    return in_order.mapInArrow(chain, f"{keys}, rating double, moved double")
