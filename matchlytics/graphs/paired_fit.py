@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
+from matchlytics.scaling.joins import broadcast_if_small
 from matchlytics.schemas import POOL
 from matchlytics.sources.scratch import LoopState, materialize
 
@@ -116,13 +117,15 @@ def _fit_by_joins(observations: DataFrame, link: Link, prior: float, tolerance:
     vectors, matrices = LoopState(), LoopState()
     parameters = _with_roles(observations, "name", "sign").groupBy(*_PARAMETER)
     parameters = vectors.store(parameters.agg(F.sum("n").alias("n"), F.lit(0.0).alias("value")))
-    alone, largest = link.mean(F.col("value")), math.inf
+    shared = materialize(observations.select(*POOL, "shared").dropna().distinct())
+    alone, largest, n_shared = link.mean(F.col("value")), math.inf, shared.count()
     with_prior = {
         "residual": F.col("excess") + prior * (link.mean(0.0) - alone),
         "scale": F.col("curvature") + prior * link.slope(alone),
     }
     for _ in range(_MAX_NEWTON_STEPS):
-        matrix = matrices.store(_derivatives(observations, parameters, link))
+        summed = _with_sums(observations, parameters, shared, n_shared)
+        matrix = matrices.store(_derivatives(summed, link))
         system = parameters.join(matrix.where("name = other"), _PARAMETER).withColumns(with_prior)
         system = vectors.store(system.select(*parameters.columns, *with_prior))
 
@@ -143,13 +146,29 @@ def _with_roles(observations: DataFrame, name: str, sign: str) -> DataFrame:
     return rows.where(F.isnotnull(name))
 
 
-def _derivatives(observations: DataFrame, parameters: DataFrame, link: Link) -> DataFrame:
+def _with_sums(
+    observations: DataFrame, parameters: DataFrame, shared: DataFrame, n_shared: int
+) -> DataFrame:
+    """Add each observation's signed ``sum`` of parameters.
+
+    A pool has only a few ``shared`` parameters, which would make poor shuffle keys.
+    """
+
+    def values(role: str) -> DataFrame:
+        return parameters.select(*_PARAMETER, "value").toDF(*POOL, role, f"{role}_value")
+
+    rows = observations.join(values("plus"), [*POOL, "plus"])
+    rows = rows.join(values("minus"), [*POOL, "minus"])
+    if not n_shared:
+        return rows.withColumn("sum", F.expr("plus_value - minus_value"))
+    few = broadcast_if_small(values("shared").join(shared, shared.columns), n_shared)
+    total = F.expr("plus_value - minus_value + coalesce(shared_value, 0)")
+    return rows.join(few, shared.columns, "left").withColumn("sum", total)
+
+
+def _derivatives(rows: DataFrame, link: Link) -> DataFrame:
     """The sparse Hessian as ``curvature``; on its diagonal, ``excess`` is the gradient."""
-    rows = observations
-    for role in _SIGNS:
-        values = parameters.select(*_PARAMETER, "value").toDF(*POOL, role, f"{role}_value")
-        rows = rows.join(values, [*POOL, role], "left")
-    mean = link.mean(F.expr("plus_value - minus_value + coalesce(shared_value, 0)"))
+    mean = link.mean(F.col("sum"))
     rows = rows.withColumns({"mean": mean, "slope": link.slope(mean)})
     return (
         _with_roles(_with_roles(rows, "name", "sign"), "other", "other_sign")

@@ -18,9 +18,6 @@ from matchlytics.scaling.joins import lookup
 from matchlytics.schemas import POOL, SCORES
 from matchlytics.sources.scratch import materialize
 
-# A higher score counts as this many goals, so that one freak result cannot define a team.
-_MOST_GOALS = 10
-
 
 def _parameter(kind: str, owner: Column | str) -> Column:
     return F.concat(F.lit(f"{kind}:"), owner)
@@ -32,15 +29,16 @@ def fit_goal_model(
     """Per pool, the ``value`` of each ``kind`` and ``owner`` of parameter, on the log scale.
 
     Teams own an ``attack`` and a ``defence``; ``home``, ``away`` and ``neutral`` each own a
-    ``venue`` term. Older matches count less, and ``prior`` average matches steady the teams
-    that have played little.
+    ``venue`` term. All of them are relative to the pool's ``level``, its mean score, so the model
+    suits low- and high-scoring sports alike. The level without a pool is that of all pools. Older
+    matches count less, and ``prior`` average matches steady the teams that have played little.
     """
     training = contested(results).where(~is_since(before_year) & (F.least(*SCORES) >= 0))
     age_in_years = F.datediff(F.lit(datetime.date(before_year, 1, 1)), "match_date") / 365.25
     weight = F.pow(0.5, age_in_years / half_life_years)
     at_home = F.col("is_home") == 1
     venue = F.when(F.col("neutral"), "neutral").when(at_home, "home").otherwise("away")
-    attempts = (
+    attempts = materialize(
         team_perspectives(training)
         .groupBy(
             *POOL,
@@ -50,12 +48,17 @@ def fit_goal_model(
         )
         .agg(
             F.sum(weight).alias("n"),
-            F.sum(weight * F.least("goals_for", F.lit(_MOST_GOALS))).alias("total"),
+            F.sum(weight * F.col("goals_for")).alias("total"),
         )
     )
-    fitted = fit_parameters(attempts, POISSON, prior, 1e-4, 2 * largest_pool(results))
+    mean = ((F.sum("total") + 1) / (F.sum("n") + 1)).alias("mean")
+    means = materialize(attempts.rollup(*POOL).agg(mean))
+    relative = attempts.join(means, POOL).withColumn("total", F.col("total") / F.col("mean"))
+    fitted = fit_parameters(relative, POISSON, prior, 1e-4, 2 * largest_pool(results))
     parts = F.split("name", ":", 2)
-    return fitted.select(*POOL, parts[0].alias("kind"), parts[1].alias("owner"), "value")
+    return fitted.select(*POOL, parts[0].alias("kind"), parts[1].alias("owner"), "value").union(
+        means.select(*POOL, F.lit("venue"), F.lit("level"), F.log("mean"))
+    )
 
 
 def predict_goals(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -68,16 +71,17 @@ def predict_goals(parameters: DataFrame, fixtures: DataFrame) -> DataFrame:
     is_venue = F.col("kind") == "venue"
     venues = parameters.where(is_venue).groupBy(*POOL)
     teams = parameters.where(~is_venue).groupBy(*POOL, "owner")
-    rows = lookup(
-        fixtures, venues.agg(values("owner", ["home", "away", "neutral"]).alias("venue")), POOL
-    )
+    terms = values("owner", ["level", "home", "away", "neutral"])
+    rows = lookup(fixtures, venues.agg(terms.alias("venue")), POOL)
+    overall = parameters.where(F.isnull("pool_id")).agg(F.max("value")).first()[0]
+    level = F.coalesce("venue.level", F.lit(overall))
     for side in ("home", "away"):
         strengths = teams.agg(values("kind", ["attack", "defence"]))
         rows = lookup(rows, strengths.toDF(*POOL, f"{side}_team", side), [*POOL, f"{side}_team"])
 
     def goals(side: str, other: str) -> Column:
         venue = F.when(F.col("neutral"), F.col("venue.neutral")).otherwise(F.col(f"venue.{side}"))
-        terms = (venue, F.col(f"{side}.attack"), -F.col(f"{other}.defence"))
+        terms = (level, venue, F.col(f"{side}.attack"), -F.col(f"{other}.defence"))
         return F.exp(sum(F.coalesce(term, F.lit(0.0)) for term in terms))
 
     return rows.select(

@@ -1,15 +1,22 @@
 """Whole-graph ratings against dense linear algebra, solved in a task and by joins."""
 
+import itertools
+import math
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlytics.graphs.islands import rating_islands
 from matchlytics.graphs.prestige import win_graph_prestige
 from matchlytics.graphs.strengths import goal_margin_ratings, order_free_ratings
+from matchlytics.models.expected_goals import fit_goal_model
 from matchlytics.operators.matches import contested
 from matchlytics.plans.inputs import raw_matches
+from matchlytics.sources.scratch import materialize
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 
@@ -28,7 +35,20 @@ def results(request, spark, mixed_dir, limit_groups):
     if request.param == "in a task":
         return raw_matches(spark, mixed_dir)
     limit_groups(2)
-    return samples.results(spark, TRIANGLE)
+    return unequal_pools(spark)
+
+
+def unequal_pools(spark):
+    """A triangle with odd rows, a pair, and five teams with one very busy and some neutral ties."""
+    rng = random.Random(4)
+    pairs = [rng.sample("AAAABCDE", 2) for _ in range(60)]
+    league = [("2020-01-01", *pair, rng.randrange(5), rng.randrange(3)) for pair in pairs]
+    pools = (
+        samples.results(spark, matches).withColumn("pool_id", F.lit(pool_id).cast("long"))
+        for pool_id, matches in enumerate([TRIANGLE, TRIANGLE[:1], league])
+    )
+    neutral = (F.col("pool_id") == 2) & (F.col("match_id") % 4 == 0)
+    return materialize(reduce(DataFrame.union, pools).withColumn("neutral", neutral).coalesce(1))
 
 
 def pools_of(results):
@@ -73,6 +93,29 @@ def test_goal_margin_ratings_solve_the_ridge_regression(results):
     assert_same_rows(goal_margin_ratings(results), expected, tolerance=1e-4)
 
 
+@pytest.mark.parametrize("limit", [1000, 2])
+def test_the_goal_model_is_the_dense_poisson_fit(spark, limit_groups, limit):
+    limit_groups(limit)
+    results, expected = unequal_pools(spark), []
+    for pool_id, teams, games, home, away in pools_of(results):
+        goals = np.concatenate([games.home_score, games.away_score])
+        sides = np.repeat(["home", "away"], len(games))
+        places = np.where(np.tile(games.neutral, 2), "neutral", sides)
+        venues = sorted(set(places.tolist()))
+        design = np.block([[home, -away], [away, -home]])
+        design = np.hstack([design, places[:, None] == venues])
+        mean, value = (goals.sum() + 1) / (len(goals) + 1), np.zeros(design.shape[1])
+        for _ in range(30):
+            rate = np.exp(design @ value)
+            gradient = design.T @ (goals / mean - rate) + 4 * (1 - np.exp(value))
+            curvature = design.T * rate @ design + np.diag(4 * np.exp(value))
+            value += np.linalg.solve(curvature, gradient)
+        owners = [*itertools.product(["attack", "defence"], teams), *(("venue", v) for v in venues)]
+        expected += [(pool_id, *owner, own) for owner, own in zip(owners, value.tolist())]
+        expected.append((pool_id, "venue", "level", math.log(mean)))
+    assert_same_rows(fit_goal_model(results, 2022, half_life_years=math.inf), expected, 1e-5)
+
+
 def test_prestige_is_the_stationary_distribution(results):
     expected = []
     for pool_id, teams, games, home, away in pools_of(results):

@@ -60,11 +60,13 @@ def test_a_pool_model_depends_on_its_own_pool_alone(spark, awkward_dir, mixed_di
     assert_same_rows(predict_by_pool(loaded, pool), predict_by_pool(refitted, pool))
 
 
-def test_expected_goals_beat_the_training_means(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    played = usable(raw_matches(spark, folder)).where("home_score >= 0 AND away_score >= 0")
+@pytest.mark.parametrize("factor, extra", [(1, 0), (3, 20)])
+def test_expected_goals_beat_the_training_means(spark, data_root, factor, extra):
+    scaled = {name: factor * F.col(name) + extra for name in SCORES}
+    results = raw_matches(spark, f"{data_root}/sf0.01").withColumns(scaled)
+    played = usable(results).where("home_score >= 0 AND away_score >= 0")
     means = played.where("year(match_date) < 2022").agg(*map(F.avg, SCORES)).first()
-    later = to_pandas(models.expected_goals_model(spark, folder).join(played, "match_id"))
+    later = to_pandas(expected_goals(results, 2022).join(played, "match_id"))
     scores = later[SCORES].to_numpy()
     errors = [((scores - guess) ** 2).mean() for guess in (later[GOALS].to_numpy(), list(means))]
     assert errors[0] < 0.97 * errors[1]
@@ -82,5 +84,6 @@ def test_expected_goals_ignore_later_scores_and_cover_newcomers(spark):
     unplayed, played = predict(None, None), predict(0, 9)
     assert unplayed[GOALS].to_numpy() == pytest.approx(played[GOALS].to_numpy())
     assert played.cold_start.tolist() == [False, False, True, True]
-    assert ((played[GOALS] > 0) & (played[GOALS] < 11)).all(axis=None)
+    assert ((played[GOALS] > 0) & np.isfinite(played[GOALS])).all(axis=None)
+    assert played[GOALS[1]][1] > 2**29
     assert (played[GOALS[0]] > played[GOALS[1]]).tolist()[:2] == [True, False]
