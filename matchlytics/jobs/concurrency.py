@@ -2,13 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run the steps at once in the caller's job group, and return their results in order."""
+    """Run the steps at once in the caller's job group and scratch scope; returns their results."""
+    inherited = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inherited(step)) for step in steps]
         return [step.result() for step in running]

@@ -4,9 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_ROWS = 200_000
 
+_MAX_RANGES = 64
+# Keys this close together share a Parquet page, so there is nothing to skip between them.
+_PAGE_KEYS = 20_000
+
 
 def broadcast_if_small(df: DataFrame, at_most: int) -> DataFrame:
     """Broadcast a table known to have ``at_most`` rows if that is few; otherwise it is shuffled."""
@@ -17,11 +22,34 @@ def restrict(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The part of a large stored table whose keys occur in ``rows``.
 
     When the rows are few this is a plain scan, whereas an outer or anti join straight to the
-    table would shuffle all of it.
+    table would shuffle all of it. If the first key is a whole number, its ranges in ``rows`` are
+    pushed into that scan, so a table sorted by it is mostly skipped.
     """
+    if isinstance(rows.schema[on[0]].dataType, IntegralType):
+        table = table.where(_within(on[0], _key_ranges(rows.select(on[0]).dropna())))
     return table.join(rows.select(*on).distinct(), list(on), "semi")
 
 
+def _key_ranges(keys: DataFrame) -> list[tuple[int, int]]:
+    """At most ``_MAX_RANGES`` ranges that cover the values of a single column."""
+    key = keys[0]
+    least, most = keys.agg(F.min(key), F.max(key)).first()
+    if least is None:
+        return []
+    if most - least < _PAGE_KEYS:
+        return [(least, most)]
+    bits = ((most - least) // (_MAX_RANGES - 1)).bit_length()
+    ranges = keys.groupBy(F.shiftright(key.cast("long"), bits)).agg(F.min(key), F.max(key))
+    return sorted(row[1:] for row in ranges.collect())
+
+
+def _within(name: str, ranges: Sequence[tuple[int, int]]) -> str:
+    if len(ranges) > 1:
+        half = len(ranges) // 2
+        return f"({_within(name, ranges[:half])} OR {_within(name, ranges[half:])})"
+    return "(`{0}` >= {1} AND `{0}` <= {2})".format(name, *ranges[0]) if ranges else "false"
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very common, to an aggregate with one row per key.
 

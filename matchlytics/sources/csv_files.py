@@ -1,9 +1,13 @@
-"""CSV at the edges: match files from outside, and exports that read back unchanged."""
+"""CSV at the edges: files from outside, and exports that read back unchanged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
 
+from matchlytics.schemas import BRACKETS
 from matchlytics.sources import folders
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.tables import require_columns, scan_table
@@ -15,8 +19,9 @@ HEADER_ALIASES = {
     "away_fifa_rank": "away_rank",
 }
 
-# The pool of a file that names none.
+# The pool and the bracket of a file that names none.
 DEFAULT_POOL = 1
+DEFAULT_BRACKET = 1
 
 _ROWS_PER_PART = 2_000_000
 _DIALECT = {
@@ -26,51 +31,73 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Exports write null as nothing and the empty string as "". Naming a null token that never occurs
-# stops the reader from confusing the two. Parts are bounded, so each can be read unsplit, which
-# lets a quoted name hold a line break.
+# stops the reader from confusing the two.
 _EXPORT_READING = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff\uffff"}
+_MALFORMED = "_malformed"
+
+
+@dataclass(frozen=True)
+class CsvReading:
+    """How to read a file from outside.
+
+    ``date_format`` is a Spark pattern such as ``dd/MM/yyyy``; dates are ISO without one.
+    ``quarantine`` is handed the rows that cannot be read, with their ``file``, ``reason`` and
+    ``text``. Without it such a row is an error. With ``line_breaks``, a quoted field may hold one,
+    but each file is then read by a single task; turn it off for one huge file that has none.
+    """
+
+    date_format: str | None = None
+    quarantine: Callable[[DataFrame], object] | None = None
+    line_breaks: bool = True
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with a folder of CSV parts, each with a header, in the rows' order."""
-    folders.require_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART)
-    writer.csv(path, lineSep="\n")
-    folders.mark(df.sparkSession, path)
+    with folders.replacing(df.sparkSession, path) as aside:
+        writer = df.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART)
+        writer.csv(aside, lineSep="\n")
+        folders.mark(df.sparkSession, aside)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, reading: CsvReading = CsvReading()
+) -> DataFrame:
     """Read the schema's columns by header name; other columns are ignored.
 
     A folder made by ``write_csv`` comes back exactly as written. In any other file, empty and
-    ``NA`` fields are null. Whole numbers may be written ``2.0``, and a value that does not fit
-    its type is null.
+    ``NA`` fields are null, and whole numbers may be written ``2.00``. A row is unreadable if it
+    has too few or too many fields, or a value that does not fit its type.
     """
-    return _typed(_read_text(spark, path), schema, path)
+    return _read(spark, path, schema, reading, {}, None)
 
 
-def read_matches_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_matches_csv(
+    spark: SparkSession, path: str, schema: StructType, reading: CsvReading = CsvReading()
+) -> DataFrame:
     """Like ``read_csv``, for match files that may use ``HEADER_ALIASES`` or carry no ids.
 
-    Without ``pool_id`` all matches form one pool. Without ``match_id`` they get ids that rise in
-    file order, which then settles the order of same-day matches; store the result to fix them.
+    Without ``pool_id`` all matches form one pool. Without ``match_id`` they are numbered from 0 by
+    file path and then position, which settles the order of same-day matches.
     """
-    text = _read_text(spark, path)
-    text = text.withColumnsRenamed(
-        {alias: name for alias, name in HEADER_ALIASES.items() if name not in text.columns}
-    )
-    if "pool_id" not in text.columns:
-        text = text.withColumn("pool_id", F.lit(str(DEFAULT_POOL)))
-    if "match_id" not in text.columns:
-        text = text.withColumn("match_id", F.monotonically_increasing_id().cast("string"))
-    return _typed(text, schema, path)
+    return _read(spark, path, schema, reading, {"pool_id": DEFAULT_POOL}, "match_id")
 
 
-def read_matches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_matches(
+    spark: SparkSession, path: str, schema: StructType, reading: CsvReading = CsvReading()
+) -> DataFrame:
     """Read matches from Parquet, or if the path ends in ``.csv``, from CSV that is parsed once."""
-    if _is_csv(path):
-        return materialize(read_matches_csv(spark, path, schema))
-    return scan_table(spark, path, schema)
+    if not _is_csv(path):
+        return scan_table(spark, path, schema)
+    matches = read_matches_csv(spark, path, schema, reading)
+    return materialize(matches) if folders.is_marked(spark, path) else matches
+
+
+def read_brackets(spark: SparkSession, path: str) -> DataFrame:
+    """Read brackets. A CSV of just ``team_a`` and ``team_b`` is one bracket, in file order."""
+    if not _is_csv(path):
+        return scan_table(spark, path, BRACKETS)
+    defaults = {"bracket_id": DEFAULT_BRACKET, "pool_id": DEFAULT_POOL}
+    return _read(spark, path, BRACKETS, CsvReading(), defaults, "pair_no")
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -82,20 +109,88 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    reading: CsvReading,
+    defaults: dict[str, int],
+    numbered: str | None,
+) -> DataFrame:
+    """``defaults`` and ``numbered`` name the columns that the file may leave out."""
     reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if folders.is_marked(spark, path):
-        return reader.csv(path, **_EXPORT_READING)
-    return reader.csv(path, nullValue="NA").replace("", None)
+    if is_export := folders.is_marked(spark, path):
+        text = reader.csv(path, **_EXPORT_READING).withColumn(_MALFORMED, F.lit(None))
+    else:
+        reader = reader.options(multiLine=reading.line_breaks, nullValue="NA", columnPruning=False)
+        layout = reader.csv(path).schema.add(_MALFORMED, StringType())
+        text = reader.csv(path, layout, columnNameOfCorruptRecord=_MALFORMED).replace("", None)
 
+    text = text.withColumnsRenamed(
+        {alias: name for alias, name in HEADER_ALIASES.items() if name not in text.columns}
+    )
+    text = text.select(
+        "*",
+        *(F.lit(str(n)).alias(name) for name, n in defaults.items() if name not in text.columns),
+    )
+    given = [field for field in schema if field.name != numbered or numbered in text.columns]
+    require_columns(text, [field.name for field in given], path)
+    values = [_parse(field, None if is_export else reading.date_format) for field in given]
+    if is_export and len(given) == len(schema):
+        return text.select(*values)
 
-def _typed(text: DataFrame, schema: StructType, source: str) -> DataFrame:
-    require_columns(text, schema.names, source)
-    return text.select(*(_parse(field).alias(field.name) for field in schema))
+    rows = materialize(text.select(*values, *_provenance(given, values)))
+    unreadable = rows.where("_reason IS NOT NULL")
+    _set_aside(unreadable.selectExpr("_file file", "_reason reason", "_text text"), reading, path)
+    if len(given) < len(schema):
+        rows = _in_file_order(rows, schema[numbered])
+    return rows.where("_reason IS NULL").select(*schema.names)
 
 
-def _parse(field: StructField) -> Column:
+def _parse(field: StructField, date_format: str | None) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, IntegralType):
-        value = F.when(value.endswith(".0"), F.left(value, F.length(value) - 2)).otherwise(value)
-    return value.try_cast(field.dataType)
+        number = value.try_cast("decimal(38, 18)")
+        whole = F.when(number % 1 == 0, number.try_cast(field.dataType))
+        parsed = F.when(value.contains("."), whole).otherwise(value.try_cast(field.dataType))
+        return parsed.alias(field.name)
+    if isinstance(field.dataType, DateType) and date_format:
+        return F.try_to_date(value, date_format).alias(field.name)
+    return value.try_cast(field.dataType).alias(field.name)
+
+
+def _provenance(fields: list[StructField], values: list[Column]) -> list[Column]:
+    """Where each row stands and, if it is unreadable, why and what it says."""
+    reason = F.when(F.col(_MALFORMED).isNotNull(), "malformed")
+    for field, value in zip(fields, values):
+        reason = reason.when(F.col(field.name).isNotNull() & value.isNull(), f"bad_{field.name}")
+    written = F.coalesce(_MALFORMED, F.to_json(F.struct(*(field.name for field in fields))))
+    return [
+        F.input_file_name().alias("_file"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.input_file_block_start().alias("_block"),
+        reason.alias("_reason"),
+        F.when(reason.isNotNull(), written).alias("_text"),
+    ]
+
+
+def _set_aside(unreadable: DataFrame, reading: CsvReading, path: str) -> None:
+    if reading.quarantine:
+        reading.quarantine(unreadable)
+    elif example := unreadable.first():
+        count = unreadable.count()
+        first = f"{example.reason}: {example.text:.200}"
+        raise ValueError(f"{path} has {count} unreadable rows; {first}")
+
+
+def _in_file_order(rows: DataFrame, field: StructField) -> DataFrame:
+    """Number the rows. A task reads each block of a file in order, so only blocks need sorting."""
+    block = ["_file", "_block"]
+    before = F.sum("size").over(Window.orderBy(F.url_decode("_file"), *block)) - F.col("size")
+    offsets = (
+        rows.groupBy(*block)
+        .agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+        .select(*block, (before - F.col("first")).alias("_offset"))
+    )
+    number = (F.col("_row") + F.col("_offset")).cast(field.dataType)
+    return rows.join(materialize(offsets), block).withColumn(field.name, number)

@@ -1,7 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,35 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier output")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a spare folder to overwrite, and swap it with ``path`` if the block succeeds.
+
+    A failed write thus leaves the earlier output untouched. After a swap, the earlier output is
+    the spare, ``<path>.spare``, until the next write. There must be one writer per path.
+    """
+    path = path.rstrip("/")
+    spare, between = f"{path}.spare", f"{path}.swapping"
+
+    def exists(name: str) -> bool:
+        files, located = locate(spark, name)
+        return files.exists(located)
+
+    def move(source: str, target: str) -> None:
+        files, located = locate(spark, source)
+        if exists(source) and not files.rename(located, locate(spark, target)[1]):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    for name in (path, spare, between):
+        require_replaceable(spark, name)
+    # A swap that was stopped half way is first finished or undone.
+    move(between, spare if exists(path) else path)
+    yield spare
+    move(path, between)
+    move(spare, path)
+    move(between, spare)
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     files, located = locate(spark, f"{as_pattern(folder)}/{pattern}")
     return files.globStatus(located) or []

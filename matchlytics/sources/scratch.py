@@ -71,7 +71,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        if cleanup != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         for folder in made:
             _release(spark, folder)
 

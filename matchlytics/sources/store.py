@@ -1,5 +1,6 @@
 """Where the jobs keep their outputs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,3 +37,7 @@ class Store:
     def versioned(self, name: str, *key: str) -> VersionedTable:
         """A table that is updated by key, or only appended to if there is none."""
         return VersionedTable(self.spark, self.path(name), key)
+
+    def live(self, name: str, *key: str, order: Sequence[str] = ()) -> VersionedTable:
+        """A versioned table for a stream, which never looks further back than the last batch."""
+        return VersionedTable(self.spark, self.path(name), key, order, keep_history=False)

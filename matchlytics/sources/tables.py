@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlytics.schemas import TABLES
-from matchlytics.sources.folders import require_replaceable
+from matchlytics.sources.folders import replacing
 
 
 class MissingColumnsError(ValueError):
@@ -44,6 +44,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store a table in place of its earlier contents, and return a scan of what was stored."""
-    require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").parquet(path)
+    with replacing(df.sparkSession, path) as aside:
+        df.write.mode("overwrite").parquet(aside)
     return df.sparkSession.read.schema(df.schema).parquet(path)

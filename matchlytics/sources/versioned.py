@@ -2,7 +2,11 @@
 
 Each version is a subfolder that counts only once it is marked complete, so a stopped write
 leaves the earlier table readable, and writing a finished version again does nothing. A version
-normally holds just the rows that changed. There must be one writer per table.
+holds just the rows that changed. There must be one writer per table.
+
+Whenever the newest few folders are of one tier, they are merged into one of the next, sorted by
+key. A table of n versions is thus read from O(log n) folders, each row is rewritten O(log n)
+times, and a lookup by key skips most of what the folders hold.
 """
 
 from collections.abc import Sequence
@@ -10,32 +14,49 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlytics.scaling.windows import top_rows
 from matchlytics.sources import folders
-from matchlytics.sources.tables import replace_table
 
 REMOVED = "_removed"
 
-# After this many sets of changes a keyed table is also stored whole, which keeps reads cheap.
-_MAX_CHANGE_SETS = 32
+_RUNS_PER_MERGE = 6
+
 
+class _Run(NamedTuple):
+    """The changes of versions ``first`` to ``last``; tier 0 is a single version."""
 
-class _Version(NamedTuple):
-    number: int
-    is_whole: bool
+    last: int
+    tier: int
+    first: int
     folder: str
 
 
 class VersionedTable:
-    """A stored table whose rows are replaced by ``key``, or only appended if there is no key."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
+    """A stored table whose rows are replaced by ``key``, or only appended if there is no key.
+
+    Merged folders are sorted by ``order``, which defaults to the key. Unless ``keep_history`` is
+    set, only the two newest versions stay readable: once they no longer need a folder that this
+    object wrote, it is removed. Folders from earlier runs are only ever listed, by ``superseded``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
+        keep_history: bool = True,
+    ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
+        self.order, self.keep_history = list(order or key), keep_history
+        self._written: set[str] = set()
+        self._schema: StructType | None = None
 
     def latest(self, upto: int | None = None) -> int | None:
         """The newest finished version, no later than ``upto``; None if there is none."""
-        return max((version.number for version in self._versions(upto)), default=None)
+        return max((run.last for run in self._runs(upto)), default=None)
 
     def has(self, version: int) -> bool:
         """Whether this version has been written completely."""
@@ -43,23 +64,29 @@ class VersionedTable:
 
     def read_before(self, version: int) -> DataFrame | None:
         """The table as a given version finds it; None if no version precedes that one."""
-        return None if self.latest(upto=version - 1) is None else self.read(upto=version - 1)
+        begun = any(run.first < version for run in self._runs(None))
+        return self.read(upto=version - 1) if begun else None
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The table as it stood after version ``upto``, or as it stands now."""
-        base, *later = self._needed(upto)
-        rows = self._scan([base])
+        base, *later = needed = self._needed(upto)
+        rows = self._scan(needed)
         if later and self.key:
-            changes = self._newest(later)
-            rows = rows.join(self._scan(later), self.key, "anti").unionByName(changes)
-        elif later:
-            rows = rows.unionByName(self._scan(later))
+            unchanged = self._scan([base]).join(self._scan(later), self.key, "anti")
+            rows = unchanged.unionByName(self._newest(later))
         return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
     def changes(self, after: int, upto: int | None = None) -> DataFrame:
         """The rows written after one version and up to another; removals have ``REMOVED`` set."""
-        sets = [v for v in self._versions(upto) if v.number > after and not v.is_whole]
-        return self._newest(sets) if self.key else self._scan(sets)
+        return self._newest([run for run in self._runs(upto) if run.last > after and not run.tier])
+
+    def superseded(self) -> list[str]:
+        """The folders that can be deleted if no version but the two newest need be readable."""
+        runs = self._runs(None)
+        if len(runs) < 2:
+            return []
+        needed = {*self._needed(None), *self._needed(runs[-1].last - 1)}
+        return [run.folder for run in runs if run not in needed and run.last < runs[-1].last]
 
     def write(self, changes: DataFrame, version: int | None = None) -> None:
         """Add rows or replace them by key; a row whose ``REMOVED`` column is true is deleted."""
@@ -70,36 +97,64 @@ class VersionedTable:
             if not self.has(version):
                 raise ValueError(f"{self.path} is at version {latest}; cannot add {version}")
             return
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
         self._store(changes, f"{version:012d}-changes")
-        if self.key and len(self._needed(version)) > _MAX_CHANGE_SETS:
-            self._store(self.read(version), f"{version:012d}-whole")
+        self._merge()
+        if not self.keep_history:
+            for folder in self._written.intersection(self.superseded()):
+                files, located = folders.locate(self.spark, folder)
+                files.delete(located, True)
+                self._written.remove(folder)
+
+    def _merge(self) -> None:
+        while True:
+            needed = self._needed(None)
+            tier = needed[-1].tier
+            start = max((i + 1 for i, run in enumerate(needed) if run.tier != tier), default=0)
+            if len(needed) - start < _RUNS_PER_MERGE:
+                return
+            rows = self._newest(needed[start:])
+            if not start:
+                rows = rows.where(~F.col(REMOVED))
+            rows = rows.orderBy(*self.order) if self.order else rows.hint("rebalance")
+            self._store(rows, f"{needed[-1].last:012d}-merged-{tier + 1}-{needed[start].first}")
 
     def _store(self, rows: DataFrame, name: str) -> None:
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        replace_table(rows, f"{self.path}/{name}")
-        folders.mark(self.spark, f"{self.path}/{name}")
-
-    def _versions(self, upto: int | None) -> list[_Version]:
-        versions = []
+        folder = f"{self.path}/{name}"
+        folders.require_replaceable(self.spark, folder)
+        rows.write.mode("overwrite").parquet(folder)
+        folders.mark(self.spark, folder)
+        self._written.add(folder)
+
+    def _runs(self, upto: int | None) -> list[_Run]:
+        runs = []
         for name in folders.marked_children(self.spark, self.path):
-            number, kind = name.split("-")
-            versions.append(_Version(int(number), kind == "whole", f"{self.path}/{name}"))
-        return [version for version in versions if upto is None or version.number <= upto]
-
-    def _needed(self, upto: int | None) -> list[_Version]:
-        """The newest whole version, or else the first, and all that follow it."""
-        versions = self._versions(upto)
-        if not versions:
+            last, kind, *merged = name.split("-")
+            if kind in ("changes", "merged") and (upto is None or int(last) <= upto):
+                runs.append(_Run(*map(int, [last, *(merged or (0, last))]), f"{self.path}/{name}"))
+        return sorted(runs)
+
+    def _needed(self, upto: int | None) -> list[_Run]:
+        """The fewest runs that hold every version up to this one, oldest first."""
+        runs, needed = self._runs(None), []
+        for run in reversed(runs):
+            if run.last < needed[0].first if needed else upto is None or run.last <= upto:
+                needed.insert(0, run)
+        if not needed:
             raise FileNotFoundError(f"{self.path} has no finished version")
-        return versions[max((i for i, v in enumerate(versions) if v.is_whole), default=0) :]
-
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.folder for version in versions))
-
-    def _newest(self, versions: Sequence[_Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._scan(versions)
+        if not self.keep_history and upto is not None and upto < runs[-1].last - 1:
+            raise FileNotFoundError(f"{self.path} no longer holds version {upto}")
+        return needed
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        paths = [run.folder for run in runs]
+        self._schema = self._schema or self.spark.read.parquet(*paths).schema
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def _newest(self, runs: Sequence[_Run]) -> DataFrame:
+        if len(runs) == 1 or not self.key:
+            return self._scan(runs)
         # Version numbers are zero-padded, so the greatest file path is the newest.
-        rows = self._scan(versions).withColumn("_file", F.col("_metadata.file_path"))
+        rows = self._scan(runs).withColumn("_file", F.col("_metadata.file_path"))
         return top_rows(rows, self.key, [F.desc("_file")]).drop("_file")

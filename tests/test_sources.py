@@ -9,7 +9,7 @@ import pytest
 
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
 from matchlytics.sources import scratch, versioned
-from matchlytics.sources.csv_files import read_csv, read_matches, write_csv
+from matchlytics.sources.csv_files import CsvReading, read_csv, read_matches, write_csv
 from matchlytics.sources.tables import MissingColumnsError, replace_table, scan_table
 from matchlytics.sources.uploads import check_uploads, read_upload_folder
 from tests import samples
@@ -42,7 +42,7 @@ def test_outside_file_binds_by_name_and_gets_ids_in_file_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text(
         "\ufeffaway_team,home_team,city,date,tournament,away_score,home_score\r\n"
         '"B, the ""Owls""",Café,X,2020-01-05,Cup,2.0,3\r\n'
-        "NA,A,X,tbd,,NA,\r\n",
+        "NA,A,X,NA,,NA,\r\n",
         encoding="utf-8",
     )
     assert rows_of(read_matches(spark, str(tmp_path / "in.csv"), RESULTS)) == [
@@ -51,6 +51,57 @@ def test_outside_file_binds_by_name_and_gets_ids_in_file_order(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_unreadable_rows_are_quarantined_with_a_reason(spark, tmp_path, line_end):
+    faults = {
+        "02/04/2010,A,B,2x,0,Cup": "bad_home_score",
+        "02/04/2010,A,B,1,1.5,Cup": "bad_away_score",
+        "02/04/2010,A,B,1,2147483648.0,Cup": "bad_away_score",
+        "tbd,A,B,1,0,Cup": "bad_match_date",
+        "02/04/2010,A,B,1": "malformed",
+        "02/04/2010,A,B,1,0,Cup,extra": "malformed",
+    }
+    good, path = '01/04/2010,"Two\nLines",B,3.00,0,Cup', tmp_path / "in.csv"
+    path.write_bytes(line_end.join([samples.HEADER, good, *faults]).encode())
+    set_aside = []
+    reading = CsvReading("dd/MM/yyyy", lambda rows: set_aside.extend(rows.collect()))
+    assert rows_of(read_matches(spark, str(path), RESULTS, reading)) == [
+        (0, 1, datetime.date(2010, 4, 1), "Two\nLines", "B", 3, 0, "Cup")
+    ]
+    assert [row.reason for row in set_aside] == list(faults.values())
+    assert "2x" in set_aside[0].text and set_aside[0].file.endswith("in.csv")
+    with pytest.raises(ValueError, match="6 unreadable rows; bad_home_score"):
+        read_matches(spark, str(path), RESULTS, CsvReading("dd/MM/yyyy"))
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_ids_follow_path_and_position_across_files(spark, tmp_path, configure, line_breaks):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    (folder := tmp_path / "results.csv").mkdir()
+    for name, scores in {"a": range(2), "b": range(2, 300), "c d": range(300, 310)}.items():
+        lines = [f"2020-01-05,A,B,{score},0,Cup" for score in scores]
+        (folder / f"{name}.csv").write_text("\n".join([samples.HEADER, *lines]))
+    matches = read_matches(spark, str(folder), RESULTS, CsvReading(line_breaks=line_breaks))
+    numbered = matches.select("match_id", "home_score").collect()
+    assert sorted(numbered) == [(n, n) for n in range(310)]
+
+
+@pytest.mark.parametrize("write, read", [(write_csv, read_csv), (replace_table, scan_table)])
+def test_a_write_that_fails_half_way_leaves_the_earlier_output(spark, tmp_path, write, read):
+    path, schema = str(tmp_path / "out"), spark.range(0).schema
+    write(spark.range(3), path)
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 90, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost"):
+        write(failing, path)
+    assert read(spark, path, schema).count() == 3
+
+    # This is how a run leaves things if it is stopped in the middle of its swap.
+    (tmp_path / "out").rename(tmp_path / "out.swapping")
+    write(spark.range(5), path)
+    assert read(spark, path, schema).count() == 5
+    assert sorted(child.name for child in tmp_path.iterdir()) == ["out", "out.spare"]
+
+
 def test_missing_columns_are_named(spark, store, tmp_path):
     (tmp_path / "in.csv").write_text(f"{samples.HEADER}\n")
     assert read_matches(spark, str(tmp_path / "in.csv"), RESULTS).isEmpty()
@@ -79,7 +130,7 @@ def rows(spark):
 
 
 def test_versions_replace_and_remove_by_key(store, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "_MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(versioned, "_RUNS_PER_MERGE", 2)
     table = store.versioned("t", "k")
     steps = [[(1, "a"), (2, "a")], [(1, "b"), (3, "b")], [(1, None)], [(2, None)], [(1, "c")]]
     for step in steps:
@@ -114,6 +165,14 @@ def test_a_loop_keeps_two_tables_in_the_configured_folder(spark):
     assert len(set(shared.glob("*/pass-*")) - before) == 2
 
 
+def test_a_scope_releases_its_tables_but_not_its_result(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_DIR))
+    before = set(shared.glob("*/table-*"))
+    result = scratch.settle(spark, lambda: scratch.materialize(spark.range(9)).where("id < 4"))
+    assert result.count() == 4
+    assert len(set(shared.glob("*/table-*")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
