@@ -15,7 +15,7 @@ from matchlytics.models.boosting import Boosting
 from matchlytics.operators.matches import FIRST_YEAR
 from matchlytics.operators.tips import outcome_breakdown
 from matchlytics.session import build_session
-from matchlytics.sources.csv_files import DEFAULT_POOL, read_input, read_matches
+from matchlytics.sources.csv_files import DEFAULT_POOL, read_brackets, read_input
 from matchlytics.sources.store import Store
 from matchlytics.sources.uploads import read_upload_folder
 from matchlytics.streaming import forecasts, results
@@ -34,24 +34,25 @@ _STREAMS = {
 
 def _prepare(store: Store, args: argparse.Namespace) -> None:
     """Rate and rank raw results, and write the prepared match file."""
-    prepare.prepare_match_file(args.results, store, args.first_year)
+    prepare.prepare_match_file(args.results, store, args.first_year, args.date_format)
 
 
 def _features(store: Store, args: argparse.Namespace) -> None:
     """Build the match and team feature tables."""
-    prepare.build_feature_tables(args.matches or store.path(prepare.PREPARED_MATCHES), store)
+    source = args.matches or store.path(prepare.PREPARED_MATCHES)
+    prepare.build_feature_tables(source, store, args.date_format)
 
 
 def _train(store: Store, args: argparse.Namespace) -> None:
     """Fit, evaluate and save the outcome model."""
-    train.train_and_evaluate(store, Boosting(args.rounds, args.depth, args.rate), args.solver)
+    train.train_and_evaluate(store, Boosting(args.rounds, args.depth, args.rate, args.max_rows))
     store.read(train.TEST_SCORES).show()
     store.read(train.TEST_CLASS_REPORT).orderBy("label").show()
 
 
 def _forecast(store: Store, args: argparse.Namespace) -> None:
     """Forecast knockout brackets with the saved model, or from a bookmaker's prices."""
-    brackets = read_input(store.spark, args.brackets, schemas.BRACKETS)
+    brackets = read_brackets(store.spark, args.brackets)
     if args.prices:
         prices = read_input(store.spark, args.prices, schemas.TIE_ODDS)
         forecast.publish_leaderboard(brackets, prices, store)
@@ -61,7 +62,13 @@ def _forecast(store: Store, args: argparse.Namespace) -> None:
 
 def _refresh(store: Store, args: argparse.Namespace) -> None:
     """Run prepare, features, train and forecast, skipping what is up to date."""
-    refresh_all(args.results, args.brackets, store, args.first_year)
+    refresh_all(args.results, args.brackets, store, args.first_year, date_format=args.date_format)
+
+
+def _teams(store: Store, args: argparse.Namespace) -> None:
+    """Print the team names that predict accepts."""
+    for row in forecast.known_teams(store, args.pool).toLocalIterator():
+        print(row.team)
 
 
 def _predict(store: Store, args: argparse.Namespace) -> None:
@@ -88,10 +95,16 @@ def _ingest(store: Store, args: argparse.Namespace) -> None:
     ingest.ingest_uploads(uploads, store)
 
 
+def _results(store: Store, args: argparse.Namespace) -> DataFrame:
+    return prepare.read_with_quarantine(
+        args.results, schemas.RESULTS, store, prepare.UNREADABLE_RESULTS, args.date_format
+    )[0]
+
+
 def _update(store: Store, args: argparse.Namespace) -> None:
     """Load the history or merge updates into it, then bring ratings and form up to date."""
     if args.results:
-        maintain.load_history(read_matches(store.spark, args.results, schemas.RESULTS), store)
+        maintain.load_history(_results(store, args), store)
     if args.updates:
         maintain.merge_updates(read_input(store.spark, args.updates, schemas.RESULT_UPDATES), store)
     maintain.refresh_ratings(store)
@@ -100,7 +113,7 @@ def _update(store: Store, args: argparse.Namespace) -> None:
 
 def _deliver(store: Store, args: argparse.Namespace) -> None:
     """Rate a numbered delivery of results on top of the saved ratings."""
-    delivery = read_matches(store.spark, args.results, schemas.RESULTS)
+    delivery = _results(store, args)
     maintain.rate_delivery(delivery, store, args.number)
 
 
@@ -141,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
         for name in inputs:
             sub.add_argument(name)
         sub.add_argument("--store", required=True, help="folder that holds the jobs' outputs")
+        if run in (_prepare, _features, _refresh, _update, _deliver):
+            sub.add_argument("--date-format", help="of a CSV of matches, such as dd/MM/yyyy")
         return sub.add_argument
 
     first_year = {"type": int, "default": FIRST_YEAR, "help": "first year kept after rating"}
@@ -151,10 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--rounds", type=int, default=defaults.rounds)
     option("--depth", type=int, default=defaults.depth)
     option("--rate", type=float, default=defaults.rate)
-    option("--solver", choices=["softmax", "mllib"], default="softmax")
+    option("--max-rows", type=int, default=defaults.max_rows, help="most distinct rows to fit on")
 
     command(_forecast, "brackets")("--prices", help="tie odds to use instead of the model")
     command(_refresh, "results", "brackets")("--first-year", **first_year)
+    command(_teams)("--pool", type=int, default=DEFAULT_POOL)
     command(_predict, "home", "away")("--pool", type=int, default=DEFAULT_POOL)
     command(_score, "matchups")
     command(_ingest, "uploads")("--pool", type=int, help="uploads is a folder of this pool's files")

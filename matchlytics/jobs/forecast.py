@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.jobs.concurrency import side_by_side
-from matchlytics.jobs.prepare import TEAM_FEATURES
+from matchlytics.jobs.prepare import LATEST_FORM
 from matchlytics.jobs.train import stored_model
 from matchlytics.models.forecasts import forecast_brackets, predict_matchups
 from matchlytics.operators.brackets import ENTRANT, bracket_entrants, validate_brackets
-from matchlytics.operators.form import latest_form
 from matchlytics.operators.knockout import (
     STAGES,
     advancement_report,
@@ -18,7 +17,7 @@ from matchlytics.operators.knockout import (
 from matchlytics.operators.requests import distinct_requests
 from matchlytics.schemas import POOL, SIDES
 from matchlytics.sources.csv_files import write_csv
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
 
 BRACKET_VERDICTS = "bracket_verdicts"
@@ -32,8 +31,13 @@ FORECAST_COLUMNS = [*ENTRANT, "team", "known", *STAGES]
 
 
 def stored_latest_form(store: Store) -> DataFrame:
-    """Every team's latest form from the stored team feature table, computed once."""
-    return materialize(latest_form(store.read(TEAM_FEATURES)))
+    """Every team's latest form, as stored with the team feature table."""
+    return store.read(LATEST_FORM)
+
+
+def known_teams(store: Store, pool_id: int) -> DataFrame:
+    """The names that a pool's pairings may use, in order."""
+    return stored_latest_form(store).where(F.col("pool_id") == pool_id).select("team").sort("team")
 
 
 def answer_matchups(matchups: DataFrame, store: Store) -> DataFrame:
@@ -47,7 +51,7 @@ def answer_pairing(store: Store, pool_id: int, home: str, away: str) -> DataFram
     model = stored_model(store)
     theirs = (F.col("pool_id") == pool_id) & F.col("team").isin(home, away)
     pairing = store.spark.createDataFrame([(pool_id, home, away)], [*POOL, *SIDES])
-    return predict_matchups(model, pairing, latest_form(store.read(TEAM_FEATURES).where(theirs)))
+    return predict_matchups(model, pairing, stored_latest_form(store).where(theirs))
 
 
 def admit_brackets(brackets: DataFrame, store: Store) -> DataFrame:
@@ -64,9 +68,10 @@ def admit_brackets(brackets: DataFrame, store: Store) -> DataFrame:
 
 def publish_forecast(brackets: DataFrame, store: Store) -> DataFrame:
     """Forecast the playable brackets with the saved model, as a table and as CSV."""
-    model, latest = stored_model(store), latest_form(store.read(TEAM_FEATURES))
+    model, latest = stored_model(store), stored_latest_form(store)
     entrants = admit_brackets(brackets, store)
-    forecast = store.replace(FORECAST, forecast_brackets(model, entrants, latest))
+    with scratch_scope(store.spark):
+        forecast = store.replace(FORECAST, forecast_brackets(model, entrants, latest))
     favourites_first = forecast.orderBy("bracket_id", F.desc("win_title_pct"), "team")
     write_csv(favourites_first.select(*FORECAST_COLUMNS), store.path(FORECAST_CSV))
     return forecast

@@ -4,21 +4,29 @@ import datetime
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 from matchlytics.jobs.concurrency import side_by_side
-from matchlytics.operators.form import team_match_log
+from matchlytics.operators.form import latest_form, team_match_log
 from matchlytics.operators.matches import FIRST_YEAR, dataset_summary, is_usable, usable
 from matchlytics.operators.ranks import prepare_matches
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
-from matchlytics.sources.csv_files import read_matches, write_csv
+from matchlytics.session import max_group_rows
+from matchlytics.sources.csv_files import CsvReading, read_matches, write_csv
+from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 PREPARED_MATCHES = "prepared_matches.csv"
 UNUSABLE_RESULTS = "unusable_results"
+UNREADABLE_RESULTS = "unreadable_results"
 MATCHES = "matches"
 TEAM_FEATURES = "team_features"
+LATEST_FORM = "latest_form"
 UNUSABLE_MATCHES = "unusable_matches"
+UNREADABLE_MATCHES = "unreadable_matches"
 
 
 @dataclass(frozen=True)
@@ -30,6 +38,7 @@ class PrepareReport:
     rows_kept: int
     first_date: datetime.date | None
     last_date: datetime.date | None
+    rows_unreadable: int = 0
 
 
 @dataclass(frozen=True)
@@ -40,30 +49,64 @@ class FeatureReport:
     team_rows: int
 
 
-def prepare_match_file(source: str, store: Store, first_year: int = FIRST_YEAR) -> PrepareReport:
+def read_with_quarantine(
+    source: str, schema: StructType, store: Store, name: str, date_format: str | None = None
+) -> tuple[DataFrame, int]:
+    """The matches at ``source``, and how many unreadable CSV rows were stored under ``name``."""
+    counts = []
+
+    def quarantine(unreadable: DataFrame) -> None:
+        counts.append(store.replace(name, unreadable).count())
+
+    matches = read_matches(store.spark, source, schema, CsvReading(date_format, quarantine))
+    if any(counts):
+        log.warning("%d unreadable rows of %s are in %s", sum(counts), source, store.path(name))
+    return matches, sum(counts)
+
+
+def prepare_match_file(
+    source: str, store: Store, first_year: int = FIRST_YEAR, date_format: str | None = None
+) -> PrepareReport:
     """Rate and rank the results at ``source`` and replace the store's prepared match CSV."""
-    results = read_matches(store.spark, source, RESULTS)
-    *_, overall = side_by_side(
-        store.spark,
-        lambda: write_csv(prepare_matches(results, first_year), store.path(PREPARED_MATCHES)),
-        lambda: store.replace(UNUSABLE_RESULTS, results.where(~is_usable())),
-        lambda: dataset_summary(results, first_year).where("pool_id IS NULL").first(),
-    )
+    with scratch_scope(store.spark):
+        results, n_unreadable = read_with_quarantine(
+            source, RESULTS, store, UNREADABLE_RESULTS, date_format
+        )
+        *_, overall = side_by_side(
+            store.spark,
+            lambda: write_csv(prepare_matches(results, first_year), store.path(PREPARED_MATCHES)),
+            lambda: store.replace(UNUSABLE_RESULTS, results.where(~is_usable())),
+            lambda: dataset_summary(results, first_year).where("pool_id IS NULL").first(),
+        )
     _, n_rows, n_usable, n_kept, first_date, last_date = overall
-    report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date)
+    report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date, n_unreadable)
     log.info("Prepared the match file: %s", report)
     return report
 
 
-def build_feature_tables(source: str, store: Store) -> FeatureReport:
-    """Replace the store's match and team feature tables from the ranked matches at ``source``."""
-    ranked = read_matches(store.spark, source, RANKED_MATCHES)
-    n_matches, n_team_rows, _ = side_by_side(
-        store.spark,
-        lambda: store.replace(MATCHES, usable(ranked)).count(),
-        lambda: store.replace(TEAM_FEATURES, team_match_log(ranked)).count(),
-        lambda: store.replace(UNUSABLE_MATCHES, ranked.where(~is_usable())),
-    )
+def build_feature_tables(
+    source: str, store: Store, date_format: str | None = None
+) -> FeatureReport:
+    """Replace the store's match, team feature and latest form tables from ranked matches."""
+    with scratch_scope(store.spark):
+        ranked, _ = read_with_quarantine(
+            source, RANKED_MATCHES, store, UNREADABLE_MATCHES, date_format
+        )
+        # Parquet knows its row count. If even the whole log fits a task, teams need no counting.
+        n_rows = 2 * ranked.count()
+        at_most = n_rows if n_rows <= max_group_rows(store.spark) else None
+
+        def team_tables() -> int:
+            team_log = store.replace(TEAM_FEATURES, team_match_log(ranked, at_most))
+            store.replace(LATEST_FORM, latest_form(team_log))
+            return team_log.count()
+
+        n_matches, n_team_rows, _ = side_by_side(
+            store.spark,
+            lambda: store.replace(MATCHES, usable(ranked)).count(),
+            team_tables,
+            lambda: store.replace(UNUSABLE_MATCHES, ranked.where(~is_usable())),
+        )
     report = FeatureReport(n_matches, n_team_rows)
     log.info("Built the feature tables: %s", report)
     return report

@@ -8,9 +8,8 @@ from typing import NamedTuple
 from matchlytics.jobs import forecast, prepare, train
 from matchlytics.models.boosting import Boosting
 from matchlytics.operators.matches import FIRST_YEAR
-from matchlytics.schemas import BRACKETS
 from matchlytics.sources import folders
-from matchlytics.sources.csv_files import read_input
+from matchlytics.sources.csv_files import read_brackets
 from matchlytics.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -29,6 +28,7 @@ def refresh_all(
     store: Store,
     first_year: int = FIRST_YEAR,
     settings: Boosting = Boosting(),
+    date_format: str | None = None,
 ) -> list[str]:
     """Prepare, build features, train and forecast; returns the names of the stages that ran.
 
@@ -37,18 +37,18 @@ def refresh_all(
     outdated one does not.
     """
     spark = store.spark
-    brackets = read_input(spark, brackets_path, BRACKETS)
+    brackets = read_brackets(spark, brackets_path)
     stages = [
         _Stage(
             "prepare",
-            lambda: prepare.prepare_match_file(results_path, store, first_year),
+            lambda: prepare.prepare_match_file(results_path, store, first_year, date_format),
             [prepare.PREPARED_MATCHES, prepare.UNUSABLE_RESULTS],
-            (folders.fingerprint(spark, results_path), first_year),
+            (folders.fingerprint(spark, results_path), first_year, date_format),
         ),
         _Stage(
             "features",
             lambda: prepare.build_feature_tables(store.path(prepare.PREPARED_MATCHES), store),
-            [prepare.MATCHES, prepare.TEAM_FEATURES],
+            [prepare.MATCHES, prepare.TEAM_FEATURES, prepare.LATEST_FORM],
         ),
         _Stage(
             "train",

@@ -1,6 +1,7 @@
 """Fit, evaluate and save models."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from matchlytics.models.boosting import Boosting
 from matchlytics.models.elo_baseline import elo_baseline
 from matchlytics.models.outcome import (
     OutcomeModel,
-    Solver,
     fit_outcome_model,
     load_model,
     predict_proba,
@@ -23,7 +23,7 @@ from matchlytics.operators.evaluation import classification_report, forecast_sco
 from matchlytics.operators.features import training_set
 from matchlytics.operators.split import stratified_split
 from matchlytics.schemas import PROBABILITIES
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -56,24 +56,20 @@ def stored_model(store: Store) -> OutcomeModel:
     return load_model(store.spark, store.path(MODEL))
 
 
-def train_model(
-    store: Store, settings: Boosting = Boosting(), solver: Solver = "softmax"
-) -> DataFrame:
+def train_model(store: Store, settings: Boosting = Boosting()) -> DataFrame:
     """Fit and save the model on four fifths of the stored matches; returns the split it used."""
     split = stratified_split(stored_training_set(store))
-    model = fit_outcome_model(split.where("NOT is_test"), settings, solver)
-    save_model(model, store.path(MODEL))
+    save_model(fit_outcome_model(split.where("NOT is_test"), settings), store.path(MODEL))
     return split
 
 
-def train_and_evaluate(
-    store: Store, settings: Boosting = Boosting(), solver: Solver = "softmax"
-) -> TrainReport:
+def train_and_evaluate(store: Store, settings: Boosting = Boosting()) -> TrainReport:
     """``train_model``, then store the saved model's predictions and its held-out scores."""
-    split = train_model(store, settings, solver)
-    scored = predict_outcome(predict_proba(stored_model(store), split))
-    columns = ["match_id", "result", "is_test", *PROBABILITIES, "prediction"]
-    held_out = store.replace(PREDICTIONS, scored.select(*columns)).where("is_test")
+    with scratch_scope(store.spark):
+        split = train_model(store, settings)
+        scored = predict_outcome(predict_proba(stored_model(store), split))
+        columns = ["match_id", "result", "is_test", *PROBABILITIES, "prediction"]
+        held_out = store.replace(PREDICTIONS, scored.select(*columns)).where("is_test")
     (scores,), classes = side_by_side(
         store.spark,
         lambda: _report(store, TEST_SCORES, forecast_scores(held_out)),
@@ -82,9 +78,9 @@ def train_and_evaluate(
     return TrainReport(scores, classes)
 
 
-def tune_model(labelled: DataFrame, store: Store) -> DataFrame:
+def tune_model(labelled: DataFrame, store: Store, **candidates: Sequence[int]) -> DataFrame:
     """Compare the candidate settings, save the best model with its own, and return all scores."""
-    scores, best = tune_outcome_model(labelled)
+    scores, best = tune_outcome_model(labelled, **candidates)
     save_model(best, store.path(TUNED_MODEL))
     log.info("Saved the best candidate: %s", best.settings)
     return scores

@@ -1,161 +1,92 @@
-"""Gradient-boosted trees fitted to the result counts of a feature grid.
-
-Both solvers return a *scorecard*: the fitted probabilities of every cell of the grid. Their
-work depends on the size of the grid and not on the number of matches.
-"""
+"""Gradient-boosted trees from Spark MLlib, one ensemble per result against the other two."""
 
 import math
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.models.grid import COUNTS, FeatureGrid
+from matchlytics.jobs.concurrency import side_by_side
+from matchlytics.operators.features import MISSING_FEATURES, assemble_features
 from matchlytics.operators.split import SEED
-from matchlytics.schemas import PROBABILITIES
+from matchlytics.schemas import FEATURES, OUTCOMES
+from matchlytics.sources.scratch import materialize
 
-_SCORECARDS = "model_no int, n_rounds int, cell int, p_away double, p_draw double, p_home double"
+VECTOR = "_features"
 
-# The ridge penalty on a leaf's value, the least curvature that a leaf must hold, and the least
-# that a cut must gain.
-_LEAF_PENALTY = 1.0
-_MIN_LEAF_CURVATURE = 1.0
-_MIN_GAIN = 1e-6
+# The split candidates per feature, as is usual for histogram boosting.
+_MAX_BINS = 256
+# MLlib runs a job per tree level, so tasks must be large enough to be worth starting.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Each of ``rounds`` adds one tree per result, ``depth`` splits deep and scaled by ``rate``."""
+    """Each of ``rounds`` adds one tree per result, ``depth`` splits deep and scaled by ``rate``.
+
+    The trees are fitted on a seeded sample of about ``max_rows`` distinct labelled rows, or on all
+    if there are no more than that.
+    """
 
     rounds: int = 200
     depth: int = 4
     rate: float = 0.05
+    max_rows: int = 50_000_000
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.depth, self.rate) <= 0:
+        if min(self.rounds, self.depth, self.rate, self.max_rows) <= 0:
             raise ValueError(f"Boosting settings must be positive: {self}")
 
 
-def softmax_scorecards(
-    counts: DataFrame, grid: FeatureGrid, models: Sequence[Boosting], also_at: Collection[int] = ()
-) -> DataFrame:
-    """Fit several three-class models side by side, each on the counts with its ``model_no``.
+def feature_vector() -> Column:
+    """The model's five inputs as an MLlib vector."""
+    return array_to_vector(F.array(*assemble_features())).alias(VECTOR)
 
-    A scorecard is returned after a model's last round and after each round in ``also_at``.
-    """
-    shape = grid.shape
 
-    def fit(cells: pa.Table) -> pa.Table:
-        return _boost(cells, shape, models[cells["model_no"][0].as_py()], also_at)
+def weighted_examples(labelled: DataFrame) -> DataFrame:
+    """The distinct rows of features and ``result``, stored, with their count as ``weight``.
 
-    # An empty cell per model gives even a model without any matches a scorecard.
-    blanks = counts.sparkSession.range(len(models), numPartitions=1).select(
-        F.col("id").cast("int").alias("model_no"), *(F.lit(0).alias(c) for c in ["cell", *COUNTS])
-    )
-    cells = counts.select(*blanks.columns).union(blanks).repartitionById(len(models), "model_no")
-    return cells.groupBy("model_no").applyInArrow(fit, _SCORECARDS)
-
-
-def _boost(
-    cells: pa.Table, shape: Sequence[int], settings: Boosting, also_at: Collection[int]
-) -> pa.Table:
-    """Newton boosting of the softmax loss (Friedman, Hastie and Tibshirani, 2000)."""
-    size, cuts = math.prod(shape), _cuts(shape)
-    seen = np.stack([np.bincount(cells["cell"], cells[name], size) for name in COUNTS])
-    seen = seen.reshape(len(COUNTS), -1, shape[0])
-    matches, prior = seen.sum(axis=0), seen.sum(axis=(1, 2), keepdims=True) + 1
-    chances, scorecards = np.ones_like(seen) * prior / prior.sum(), []
-    for done in range(1, settings.rounds + 1):
-        for observed, chance in zip(seen, chances):
-            expected = matches * chance
-            sums = np.stack([observed - expected, 2 * expected * (1 - chance)])
-            chance *= _tree(sums, cuts, settings)
-        chances /= chances.sum(axis=0)
-        if done == settings.rounds or done in also_at:
-            labels = {
-                "model_no": pa.repeat(cells["model_no"][0], size),
-                "n_rounds": np.full(size, done, np.int32),
-                "cell": np.arange(size, dtype=np.int32),
-            }
-            columns = {name: chance.flatten() for name, chance in zip(PROBABILITIES, chances)}
-            scorecards.append(pa.table(labels | columns))
-    return pa.concat_tables(scorecards)
-
-
-def _cuts(shape: Sequence[int]) -> np.ndarray:
-    """The boxes below and above every bin edge of every feature; the first edge cuts nothing off.
-
-    The grid is viewed as a matrix whose columns are the first feature's bins and whose rows are
-    all combinations of the others. A box is then a 0/1 mask over the rows followed by one over
-    the columns, and sums over boxes are matrix products.
-    """
-    n_rows = math.prod(shape[1:])
-    bins = np.full((len(shape), n_rows + shape[0]), np.nan)
-    bins[0, n_rows:] = np.arange(shape[0])
-    bins[1:, :n_rows] = np.unravel_index(np.arange(n_rows), shape[1:], order="F")
-    offsets = np.array([own - edge for own, n in zip(bins, shape) for edge in range(n)])
-    return np.array([~(offsets >= 0), ~(offsets < 0)], float)
-
-
-def _tree(sums: np.ndarray, cuts: np.ndarray, settings: Boosting) -> np.ndarray:
-    """Grow a tree on the cells' residuals and curvatures; returns its factor on their odds."""
-    n_rows, (below, above) = sums.shape[1], cuts
-
-    def merit(part: np.ndarray) -> np.ndarray:
-        return part[0] ** 2 / (part[1] + _LEAF_PENALTY)
-
-    boxes = above[:1]
-    for _ in range(settings.depth):
-        rows, columns = boxes[:, :n_rows], boxes[:, n_rows:]
-        margins = np.concatenate([columns @ sums.swapaxes(1, 2), rows @ sums], axis=2) * boxes
-        total = margins[..., n_rows:].sum(axis=2, keepdims=True)
-        # A half box covers all of the margin that it does not cut, which adds the total once more.
-        lower = margins @ below.T - total
-        upper = total - lower
-        allowed = np.minimum(lower[1], upper[1]) >= _MIN_LEAF_CURVATURE
-        # Single precision lets the first of equally good cuts win, whatever the rounding noise.
-        gains = np.float32(allowed * (merit(lower) + merit(upper) - merit(total)))
-        best = np.where(gains.max(axis=1) > _MIN_GAIN, gains.argmax(axis=1), 0)
-        boxes = np.concatenate([boxes * below[best], boxes * above[best]])
-
-    rows, columns = boxes[:, :n_rows], boxes[:, n_rows:]
-    residual, curvature = ((rows @ sums) * columns).sum(axis=2)
-    return (rows.T * np.exp(settings.rate * residual / (curvature + _LEAF_PENALTY))) @ columns
-
-
-def mllib_scorecard(counts: DataFrame, grid: FeatureGrid, settings: Boosting) -> DataFrame:
-    """The same from Spark MLlib: one binary model per result against the rest, rescaled to 1.
-
-    MLlib runs a Spark job for every level of every tree, so this takes minutes where
-    ``softmax_scorecards`` takes a second or two.
+    A faint imaginary match per result gives even an empty table a model.
     """
-    features = array_to_vector(F.array(*grid.bins_of(F.col("cell")))).alias("features")
-    matches = sum(map(F.col, COUNTS))
+    rows = labelled.select(*assemble_features(), "result", F.lit(1.0).alias("weight"))
+    imaginary = labelled.sparkSession.range(len(OUTCOMES), numPartitions=1).select(
+        *(F.lit(MISSING_FEATURES[name]) for name in FEATURES),
+        F.col("id").cast("int"),
+        F.lit(2**-10),
+    )
+    merged = rows.union(imaginary).groupBy(*FEATURES, "result")
+    return materialize(merged.agg(F.sum("weight").alias("weight")))
 
-    def fit(name: str) -> GBTClassificationModel:
-        weights = F.posexplode(F.array(matches - F.col(name), name)).alias("label", "weight")
-        examples = counts.select(features, weights).where(F.col("weight") > 0)
+
+def fit_ensembles(examples: DataFrame, settings: Boosting) -> list[GBTClassificationModel]:
+    """Fit the three results' ensembles side by side, on ``weighted_examples``."""
+    size, row = examples.count(), [*FEATURES, "result"]
+    sample = examples.where(F.pmod(F.xxhash64(F.lit(SEED), *row), F.lit(size)) < settings.max_rows)
+    # MLlib samples its split candidates by position, so a fixed layout makes the fit repeatable.
+    tasks = math.ceil(min(size, settings.max_rows) / _ROWS_PER_TASK)
+    laid_out = sample.repartition(tasks, *row).sortWithinPartitions(*row)
+
+    def fit(result: int) -> GBTClassificationModel:
+        label = (F.col("result") == result).cast("double").alias("label")
         return GBTClassifier(
+            featuresCol=VECTOR,
+            weightCol="weight",
             maxIter=settings.rounds,
             maxDepth=settings.depth,
             stepSize=settings.rate,
-            maxBins=max(2, *grid.shape),
-            weightCol="weight",
+            maxBins=_MAX_BINS,
             seed=SEED,
-        ).fit(examples)
-
-    with ThreadPoolExecutor(len(COUNTS)) as threads:
-        models = list(threads.map(fit, COUNTS))
-    cells = counts.sparkSession.range(grid.size).select(F.col("id").cast("int").alias("cell"))
-    cells = cells.select("cell", features)
-    for name, model in zip(PROBABILITIES, models):
-        chance = vector_to_array(F.col("probability"))[1].alias(name)
-        cells = model.transform(cells).select(*cells.columns, chance)
-    total = sum(map(F.col, PROBABILITIES))
-    return cells.select("cell", *((F.col(name) / total).alias(name) for name in PROBABILITIES))
+        ).fit(laid_out.select(feature_vector(), label, "weight"))
+
+    return side_by_side(examples.sparkSession, *(partial(fit, result) for result in OUTCOMES))
+
+
+def first_trees(ensemble: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The ensemble as it stood after fewer rounds. Only the JVM API has this constructor."""
+    jvm, fitted = SparkSession.active()._jvm, ensemble._java_obj
+    trees, weights = fitted.trees()[:rounds], fitted.treeWeights()[:rounds]
+    kind = jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    return GBTClassificationModel(kind(fitted.uid(), trees, weights)).setFeaturesCol(VECTOR)

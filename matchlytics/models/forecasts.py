@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from matchlytics.functions.probability import knockout_prob
 from matchlytics.models.outcome import OutcomeModel, predict_proba
 from matchlytics.operators.brackets import tie_features
-from matchlytics.operators.features import check_matchups, form_with_defaults
+from matchlytics.operators.features import assemble_features, check_matchups, form_with_defaults
 from matchlytics.operators.knockout import advancement_report
-from matchlytics.scaling.joins import broadcast_if_small
+from matchlytics.scaling.groups import spread
+from matchlytics.scaling.joins import lookup
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources.scratch import materialize
 
@@ -34,30 +35,30 @@ def explain_predictions(model: OutcomeModel, features: DataFrame) -> DataFrame:
     feature. The typical match's ``base_p_home`` plus a row's five ``p_home_effect`` values is its
     ``p_home``, and likewise for the other results.
     """
-    effects = broadcast_if_small(_cell_effects(model), model.grid.size)
     others = [name for name in features.columns if name not in FEATURES]
+    rows = materialize(features.select("*", F.array(*assemble_features()).alias("inputs")))
+    effects = _shapley_effects(model, rows.select("inputs"))
     lines = F.arrays_zip(
         F.lit(FEATURES).alias("feature"), F.array(*FEATURES).alias("feature_value"), "effects"
     )
     return (
-        features.select("*", model.grid.cell())
-        .join(effects, "cell")
+        lookup(rows, effects, ["inputs"])
         .select(*others, F.inline(lines), "totals")
         .select(*others, "feature", "feature_value", "effects.*", "totals.*")
     )
 
 
-def _cell_effects(model: OutcomeModel) -> DataFrame:
-    """Shapley values per grid cell, from the 32 ways of mixing it with the typical cell."""
-    grid, n = model.grid, len(FEATURES)
-    # Bit i of ``mix`` says whether feature i keeps its own bin. A mix counts for the features
+def _shapley_effects(model: OutcomeModel, inputs: DataFrame) -> DataFrame:
+    """Shapley values of each distinct input, from the 32 ways to mix it with the typical one."""
+    n = len(FEATURES)
+    # Bit i of ``mix`` says whether feature i keeps its own value. A mix counts for the features
     # that it keeps and against the others, by how many orders of adding features pass through it.
-    moves, weights = [], {}
-    for i, (stride, size, typical) in enumerate(zip(grid.strides, grid.shape, grid.typical)):
+    mixed, weights = {}, {}
+    for i, (name, typical) in enumerate(zip(FEATURES, model.typical)):
         kept = f"getbit(mix, {i})"
         others = f"(bit_count(mix) - {kept})"
         orders = f"factorial({others}) * factorial({n - 1} - {others})"
-        moves.append(f"{stride} * if({kept} = 1, id div {stride} % {size}, {typical})")
+        mixed[name] = F.when(F.expr(kept) == 1, F.col("inputs")[i]).otherwise(typical)
         weights[f"weight_{i}"] = F.expr(f"(2 * {kept} - 1) * {orders} / factorial({n})")
 
     def per_result(aggregate: str) -> str:
@@ -65,12 +66,11 @@ def _cell_effects(model: OutcomeModel) -> DataFrame:
 
     effects = (per_result(f"sum({weight} * {{p}}) AS {{p}}_effect") for weight in weights)
     totals = per_result("min_by({p}, mix) AS base_{p}, max_by({p}, mix) AS {p}")
+    distinct = spread(materialize(inputs.distinct()), ["inputs"])
+    mixes = distinct.selectExpr("inputs", f"explode(sequence(0, {2**n - 1})) AS mix")
     return (
-        model.scorecard.sparkSession.range(grid.size)
-        .selectExpr("id", f"explode(sequence(0, {2**n - 1})) AS mix")
-        .withColumns({"cell": F.expr(" + ".join(moves)), **weights})
-        .join(broadcast_if_small(model.scorecard, grid.size), "cell")
-        .groupBy(F.col("id").alias("cell"))
+        predict_proba(model, mixes.withColumns({**mixed, **weights}))
+        .groupBy("inputs")
         .agg(
             F.array(*(F.expr(f"struct({sums})") for sums in effects)).alias("effects"),
             F.expr(f"struct({totals}) AS totals"),

@@ -1,64 +1,103 @@
 """The home win, draw or away win model."""
 
 import json
-from dataclasses import asdict, dataclass
-from typing import Literal
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.models.boosting import Boosting, mllib_scorecard, softmax_scorecards
-from matchlytics.models.grid import FeatureGrid
-from matchlytics.scaling.joins import broadcast_if_small
-from matchlytics.schemas import PROBABILITIES
+from matchlytics.jobs.concurrency import side_by_side
+from matchlytics.models.boosting import (
+    VECTOR,
+    Boosting,
+    feature_vector,
+    first_trees,
+    fit_ensembles,
+    weighted_examples,
+)
+from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources import folders
-from matchlytics.sources.scratch import materialize
-from matchlytics.sources.tables import replace_table, scan_table
-
-Solver = Literal["softmax", "mllib"]
+from matchlytics.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
 class OutcomeModel:
-    """Boosted trees in compiled form: a feature grid and the probabilities of all its cells."""
+    """One boosted ensemble per result, and the median features of the training matches."""
 
-    grid: FeatureGrid
+    ensembles: list[GBTClassificationModel]
     settings: Boosting
-    scorecard: DataFrame
+    typical: list[float]
+
+    def after(self, rounds: int) -> "OutcomeModel":
+        """The model that fitting for fewer rounds would have given."""
+        if not 0 < rounds <= self.settings.rounds:
+            raise ValueError(f"The model has {self.settings.rounds} rounds, not {rounds}")
+        shorter = [first_trees(ensemble, rounds) for ensemble in self.ensembles]
+        return OutcomeModel(shorter, replace(self.settings, rounds=rounds), self.typical)
 
 
-def fit_outcome_model(
-    train: DataFrame, settings: Boosting = Boosting(), solver: Solver = "softmax"
-) -> OutcomeModel:
-    """Fit the model to rows with the five features and ``result``, which are scanned twice."""
-    grid = FeatureGrid.learn(train)
-    counts = grid.count_results(train)
-    if solver == "softmax":
-        scorecard = softmax_scorecards(counts.withColumn("model_no", F.lit(0)), grid, [settings])
-    elif solver == "mllib":
-        scorecard = mllib_scorecard(materialize(counts), grid, settings)
-    else:
-        raise ValueError(f"solver must be 'softmax' or 'mllib', not {solver!r}")
-    return OutcomeModel(grid, settings, materialize(scorecard.select("cell", *PROBABILITIES)))
+def fit_outcome_model(train: DataFrame, settings: Boosting = Boosting()) -> OutcomeModel:
+    """Fit the model to rows with the five features and ``result``, which are scanned once."""
+    with scratch_scope(train.sparkSession):
+        examples = weighted_examples(train)
+        medians = (F.percentile_approx(name, 0.5) for name in FEATURES)
+        typical = list(examples.agg(*medians).first())
+        return OutcomeModel(fit_ensembles(examples, settings), settings, typical)
 
 
 def predict_proba(model: OutcomeModel, features: DataFrame) -> DataFrame:
-    """Add ``p_away``, ``p_draw`` and ``p_home``, by one hash lookup per row and no shuffle."""
-    scorecard = broadcast_if_small(model.scorecard, model.grid.size)
-    return features.select("*", model.grid.cell()).join(scorecard, "cell", "left").drop("cell")
+    """Add ``p_away``, ``p_draw`` and ``p_home``: each ensemble's chance, rescaled to sum to 1."""
+    scored = features.select("*", feature_vector())
+    for name, ensemble in zip(PROBABILITIES, model.ensembles):
+        outputs = {ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
+        scored = ensemble.transform(scored, {**outputs, ensemble.probabilityCol: name})
+    chances = {name: vector_to_array(F.col(name))[1] for name in PROBABILITIES}
+    total = sum(map(F.col, PROBABILITIES))
+    shares = {name: F.col(name) / total for name in PROBABILITIES}
+    return scored.drop(VECTOR).withColumns(chances).withColumns(shares)
 
 
 def save_model(model: OutcomeModel, path: str) -> None:
-    """Replace ``path`` with the scorecard; the grid and settings go in its schema's metadata."""
-    description = json.dumps({"grid": asdict(model.grid), "settings": asdict(model.settings)})
-    replace_table(model.scorecard.withMetadata("cell", {"model": description}), path)
-    folders.mark(model.scorecard.sparkSession, path)
+    """Replace ``path`` with the trees in MLlib's format, once all of them are written."""
+    spark = SparkSession.active()
+    with folders.replacing(spark, path) as aside:
+        description = json.dumps({"settings": asdict(model.settings), "typical": model.typical})
+        line = spark.range(1, numPartitions=1).select(F.lit(description))
+        line.write.mode("overwrite").text(aside)
+        writers = zip(model.ensembles, _parts(aside))
+        side_by_side(spark, *(partial(ensemble.save, part) for ensemble, part in writers))
+        folders.mark(spark, aside)
 
 
 def load_model(spark: SparkSession, path: str) -> OutcomeModel:
-    """Open a model written by ``save_model``."""
+    """Read a model written by ``save_model`` into memory."""
     if not folders.is_marked(spark, path):
         raise FileNotFoundError(f"{path} holds no completely saved model")
-    scorecard = scan_table(spark, path)
-    saved = json.loads(scorecard.schema["cell"].metadata["model"])
-    return OutcomeModel(FeatureGrid(**saved["grid"]), Boosting(**saved["settings"]), scorecard)
+    saved = json.loads(spark.read.text(f"{folders.as_pattern(path)}/*.txt").first().value)
+    loaders = (partial(GBTClassificationModel.load, part) for part in _parts(path))
+    ensembles = side_by_side(spark, *loaders)
+    return OutcomeModel(ensembles, Boosting(**saved["settings"]), saved["typical"])
+
+
+def saved_trees(spark: SparkSession, path: str) -> DataFrame:
+    """Every node of a saved model. A row goes to ``left_node`` if its feature is at most the
+    ``threshold``; a leaf has only a ``value``.
+    """
+    nodes = spark.read.parquet(*(f"{part}/data" for part in _parts(path)))
+    return nodes.select(
+        F.regexp_extract("_metadata.file_path", r"part-(\w+)/data/[^/]+$", 1).alias("ensemble"),
+        F.col("treeID").alias("tree_no"),
+        F.col("nodeData.id").alias("node_no"),
+        F.get(F.lit(FEATURES), "nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.nullif(F.col("nodeData.leftChild"), F.lit(-1)).alias("left_node"),
+        F.nullif(F.col("nodeData.rightChild"), F.lit(-1)).alias("right_node"),
+        F.col("nodeData.prediction").alias("value"),
+    )
+
+
+def _parts(path: str) -> list[str]:
+    return [f"{path}/part-{name}" for name in PROBABILITIES]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import softmax
-from matchlytics.models.grid import assemble_features, compress
+from matchlytics.operators.features import assemble_features
 from matchlytics.schemas import FEATURES, OUTCOMES, POOL
 from matchlytics.sources.tables import scan_table
 
@@ -23,9 +23,14 @@ _WIDTH = len(FEATURES) + 1
 _INPUTS = [f"x_{index}" for index in range(_WIDTH)]
 
 
+def _compress(value: Column) -> Column:
+    """A signed logarithm that keeps the order of values and brings all of them within 32 of 0."""
+    return F.signum(value) * F.least(F.log1p(F.abs(value)), F.lit(32.0))
+
+
 def _with_inputs(rows: DataFrame) -> DataFrame:
     """Features are compressed, which keeps a freak score from swaying a linear model."""
-    return rows.withColumns(dict(zip(_INPUTS, [F.lit(1.0), *map(compress, assemble_features())])))
+    return rows.withColumns(dict(zip(_INPUTS, [F.lit(1.0), *map(_compress, assemble_features())])))
 
 
 def fit_pool_models(train: DataFrame, min_matches: int = MIN_POOL_MATCHES) -> DataFrame:

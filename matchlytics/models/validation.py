@@ -6,56 +6,47 @@ times, so it should be a stored table.
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.probability import surprise
 from matchlytics.functions.results import match_year
-from matchlytics.models.boosting import Boosting, softmax_scorecards
-from matchlytics.models.grid import COUNTS, FeatureGrid
-from matchlytics.models.outcome import OutcomeModel, predict_proba
-from matchlytics.operators.evaluation import forecast_scores, is_correct
+from matchlytics.jobs.concurrency import side_by_side
+from matchlytics.models.boosting import Boosting
+from matchlytics.models.outcome import OutcomeModel, fit_outcome_model, predict_proba
+from matchlytics.operators.evaluation import forecast_scores
 from matchlytics.operators.split import SEED, stratified_split
-from matchlytics.scaling.joins import broadcast_if_small
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources.scratch import materialize
 
+# A backtest fits a model per year, so it covers the usual distance in fewer, longer steps.
+BACKTEST_SETTINGS = Boosting(rounds=50, rate=0.2)
+
 _ROWS_PER_RING = 20_000
 
 
 def walk_forward_backtest(
-    labelled: DataFrame, n_years: int = 3, settings: Boosting = Boosting()
+    labelled: DataFrame, n_years: int = 3, settings: Boosting = BACKTEST_SETTINGS
 ) -> DataFrame:
     """Predict each of the latest years with a model fitted on the ``n_train`` matches before it."""
     per_year = dict(labelled.groupBy(match_year()).count().collect())
-    years = sorted(per_year)[1:][-n_years:]
-    n_train = [sum(n for earlier, n in per_year.items() if earlier < year) for year in years]
-    dated = labelled.select("*", match_year())
-    is_tested, test_years = F.col("match_year").isin(years), F.lit(years).cast("array<int>")
-
-    grid = FeatureGrid.learn(dated.where(~is_tested))
-    counts = (
-        grid.count_results(dated, ["match_year"])
-        .select("*", F.posexplode(test_years).alias("model_no", "test_year"))
-        .where(F.col("match_year") < F.col("test_year"))
-    )
-    scorecards = materialize(softmax_scorecards(counts, grid, [settings] * max(len(years), 1)))
 
-    model_no = F.array_position(test_years, F.col("match_year")).cast("int") - 1
-    return (
-        dated.where(is_tested)
-        .select("*", model_no.alias("model_no"), grid.cell())
-        .join(broadcast_if_small(scorecards, len(years) * grid.size), ["model_no", "cell"])
-        .select(
-            "match_id",
-            F.col("match_year").alias("test_year"),
-            F.get(F.lit(n_train).cast("array<long>"), "model_no").alias("n_train"),
-            "result",
-            *PROBABILITIES,
-        )
-    )
+    def labelled_as(scored: DataFrame, year: int) -> DataFrame:
+        n_train = sum(n for earlier, n in per_year.items() if earlier < year)
+        labels = F.lit(year).alias("test_year"), F.lit(n_train).cast("long").alias("n_train")
+        return scored.select("match_id", *labels, "result", *PROBABILITIES)
+
+    def predict(year: int) -> DataFrame:
+        model = fit_outcome_model(labelled.where(match_year() < year), settings)
+        return labelled_as(predict_proba(model, labelled.where(match_year() == year)), year)
+
+    years = sorted(per_year)[1:][-n_years:]
+    if not years:
+        unscored = dict.fromkeys(PROBABILITIES, F.lit(0.0))
+        return labelled_as(labelled.limit(0).withColumns(unscored), 0)
+    predictions = side_by_side(labelled.sparkSession, *(partial(predict, year) for year in years))
+    return materialize(reduce(DataFrame.union, predictions))
 
 
 def tune_outcome_model(
@@ -63,42 +54,31 @@ def tune_outcome_model(
 ) -> tuple[DataFrame, OutcomeModel]:
     """Held-out scores for every depth and number of rounds, and the model with the least loss.
 
-    Each depth is fitted once, since a shorter run is the start of a longer one, and all
-    candidates are trained and scored on counts taken in a single pass over the matches.
+    Each depth is fitted once, since a shorter run is the start of a longer one.
     """
-    split, is_test = stratified_split(labelled), F.col("is_test")
-    grid = FeatureGrid.learn(split.where(~is_test))
-    counts = materialize(grid.count_results(split, ["is_test"]))
-    models = [Boosting(max(rounds), depth) for depth in depths]
-    model_no = F.explode(F.lit(list(range(len(models)))))
-    train = counts.where(~is_test)
-    scorecards = materialize(
-        softmax_scorecards(train.withColumn("model_no", model_no), grid, models, also_at=rounds)
-    )
-
-    n, n_train = F.col("n"), train.agg(F.sum(sum(map(F.col, COUNTS)))).first()[0]
-    held_out = counts.where(is_test).select("cell", F.posexplode(F.array(*COUNTS)))
-    scores = materialize(
-        scorecards.join(held_out.toDF("cell", "result", "n"), "cell")
-        .groupBy("model_no", "n_rounds")
-        .agg(
-            F.lit(n_train).cast("long").alias("n_train"),
-            F.sum(n).alias("n_test"),
-            (F.sum(n * surprise("result")) / F.sum(n)).alias("log_loss"),
-            (F.sum(n * is_correct().cast("int")) / F.sum(n)).alias("accuracy"),
-        )
-        .select(F.get(F.lit(list(depths)), "model_no").alias("max_depth"), "*")
-    )
-    best = scores.orderBy("log_loss", "max_depth", "n_rounds").first()
-    if best is None:
+    split = stratified_split(labelled)
+    train, held_out = split.where("NOT is_test"), split.where("is_test")
+    if held_out.isEmpty():
         raise ValueError("There are too few matches to hold any out.")
-    is_best = (F.col("model_no") == best.model_no) & (F.col("n_rounds") == best.n_rounds)
-    winner = OutcomeModel(
-        grid,
-        replace(models[best.model_no], rounds=best.n_rounds),
-        scorecards.where(is_best).select("cell", *PROBABILITIES),
+    fits = (partial(fit_outcome_model, train, Boosting(max(rounds), depth)) for depth in depths)
+    candidates = {
+        (longest.settings.depth, n_rounds): longest.after(n_rounds)
+        for longest in side_by_side(labelled.sparkSession, *fits)
+        for n_rounds in rounds
+    }
+
+    names = ["max_depth", "n_rounds"]
+    scored = (
+        predict_proba(model, held_out).withColumns(dict(zip(names, map(F.lit, settings))))
+        for settings, model in candidates.items()
     )
-    return scores.withColumn("is_best", is_best).drop("model_no"), winner
+    scores = materialize(forecast_scores(reduce(DataFrame.union, scored), names, "n_test"))
+    best = scores.orderBy("log_loss", *names).first()
+    is_best = (F.col("max_depth") == best.max_depth) & (F.col("n_rounds") == best.n_rounds)
+    n_train = F.lit(train.count()).cast("long").alias("n_train")
+    report = scores.select(*names, n_train, "n_test", "log_loss", "accuracy")
+    report = report.withColumn("is_best", is_best)
+    return report, candidates[best.max_depth, best.n_rounds]
 
 
 def with_donor(rows: DataFrame, seed: int = SEED) -> DataFrame:

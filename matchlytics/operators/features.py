@@ -2,15 +2,18 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import match_year, outcome_label, rank_gap
 from matchlytics.operators.form import FORM, team_results, with_form
 from matchlytics.operators.matches import IS_HOME, of_side
 from matchlytics.operators.requests import valid_matchups
-from matchlytics.scaling.joins import lookup
+from matchlytics.scaling.groups import spread
+from matchlytics.scaling.joins import broadcast_if_small, lookup
 from matchlytics.schemas import FEATURES, POOL, TEAM
+from matchlytics.session import shuffle_partitions
+from matchlytics.sources.scratch import materialize
 
 # What the model sees for a side that has no earlier match to give it form.
 COLD_START = {
@@ -20,11 +23,17 @@ COLD_START = {
     "away_goal_diff_form": 0.0,
 }
 
+# Without ranks, neither side is taken to be ahead.
+MISSING_FEATURES = {"rank_gap": 0.0, **COLD_START}
+
 # What a bracket entrant is given when its name is not in the match history.
 UNKNOWN_TEAM = {"form_pts_last5": 1.5, "avg_goal_diff_last5": 0.0, "team_rank": 100.0}
 
 TRAINING_COLUMNS = ["match_id", "pool_id", "match_date", *FEATURES, "result"]
 
+# A team's day with more rows than this on one side is split among tasks.
+_CROWDED_DAY = 32
+
 
 def side_names(side: str) -> dict[str, str]:
     """What a team's name, form and rank are called when it is the ``home`` or ``away`` side."""
@@ -41,6 +50,14 @@ def fill_cold_start(features: DataFrame) -> DataFrame:
     return features.fillna(COLD_START)
 
 
+def assemble_features() -> list[Column]:
+    """The model's five inputs in order, with missing values filled and all of them finite."""
+    return [
+        F.expr(f"greatest(-1e300, least(1e300, coalesce(nanvl({name}, NULL), {missing}D))) {name}")
+        for name, missing in MISSING_FEATURES.items()
+    ]
+
+
 def side_features(log: DataFrame, side: str) -> DataFrame:
     """The ``home`` or ``away`` rows of the team log, with team and form named for that side."""
     rows = log.where(F.col("is_home") == IS_HOME[side])
@@ -57,12 +74,47 @@ def attach_form(
     """
     if on not in ("date_team", "match_id"):
         raise ValueError(f"on must be 'date_team' or 'match_id', not {on!r}")
-    for side in ("home", "away"):
-        keys = ["match_id"] if on == "match_id" else [*POOL, "match_date", f"{side}_team"]
-        added = [f"{side}_form", f"{side}_goal_diff_form"]
+    sides = {side: [side_names(side)[name] for name in FORM] for side in ("home", "away")}
+    columns = [*matches.columns, *sides["home"], *sides["away"]]
+    if on == "match_id":
+        both = log.groupBy("match_id").agg(*_both_sides_form())
+        return matches.join(both, "match_id", "left").select(*columns)
+
+    days = log.groupBy(*TEAM, "match_date", "is_home").count()
+    crowded = materialize(days.where(F.col("count") > _CROWDED_DAY))
+    n_crowded = crowded.count()
+    for side, added in sides.items():
+        keys = [*POOL, f"{side}_team", "match_date"]
         form = side_features(log, side).select(*keys, *added)
-        matches = matches.join(form, keys, "left").select(*matches.columns, *added)
-    return matches
+        if n_crowded:
+            own = crowded.where(F.col("is_home") == IS_HOME[side]).drop("is_home")
+            sizes = broadcast_if_small(own.toDF(*keys, "_crowd"), n_crowded)
+            matches, form, keys = _salted(matches, form, sizes, keys)
+        matches = matches.join(form, keys, "left")
+    return matches.select(*columns)
+
+
+def _salted(
+    matches: DataFrame, form: DataFrame, sizes: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal a crowded day's matches into lanes by id, and copy its form rows to every lane.
+
+    The output is far larger than the input, which is all that adaptive execution can see.
+    """
+    most = 8 * shuffle_partitions(matches.sparkSession)
+    lanes, salted = F.least(F.coalesce("_crowd", F.lit(1)), F.lit(most)), [*keys, "_lane"]
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        in_lanes = rows.join(sizes, keys, "left").withColumn("_lane", lane)
+        return spread(in_lanes.drop("_crowd"), salted)
+
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    return dealt(matches, F.pmod(F.xxhash64("match_id"), lanes)), dealt(form, every_lane), salted
+
+
+def _both_sides_form() -> list[Column]:
+    """Aggregates that fold a match's two log rows into its four form columns."""
+    return [of_side(name, side).alias(side_names(side)[name]) for side in IS_HOME for name in FORM]
 
 
 def training_set(
@@ -88,11 +140,7 @@ def match_features(matches: DataFrame) -> DataFrame:
     )
     folded = sides.groupBy("match_id", "pool_id", "match_date").agg(
         *(of_side(name, "home").alias(name) for name in ("rank_gap", "result")),
-        *(
-            of_side(name, side).alias(side_names(side)[name])
-            for side in ("home", "away")
-            for name in FORM
-        ),
+        *_both_sides_form(),
     )
     return folded.select(*TRAINING_COLUMNS)
 

@@ -37,6 +37,10 @@ def timeline_order() -> list[Column]:
     return [F.asc("match_date"), F.desc("is_home"), F.asc("match_id")]
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("match_date"), F.asc("is_home"), F.desc("match_id")]
+
+
 def team_timeline(log: DataFrame) -> DataFrame:
     """The log sorted by team and then in timeline order."""
     return log.orderBy(*TEAM, *timeline_order())
@@ -60,26 +64,28 @@ def rolling_goal_diff(timeline: WindowSpec, n: int = FORM_MATCHES) -> Column:
     return F.avg("goal_diff").over(timeline.rowsBetween(-n, -1))
 
 
-def with_form(rows: DataFrame) -> DataFrame:
-    """Add both ``FORM`` columns to ``team_results`` rows. A row's own result is never included."""
+def with_form(rows: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Add both ``FORM`` columns to ``team_results`` rows. A row's own result is never included.
+
+    ``at_most`` is a bound on one team's rows; if it fits a task, the teams need not be counted.
+    """
 
     def form(timeline: WindowSpec) -> dict[str, Column]:
         return dict(zip(FORM, (rolling_form(timeline), rolling_goal_diff(timeline))))
 
-    return with_lookback(rows, TEAM, timeline_order(), FORM_MATCHES, form)
+    return with_lookback(rows, TEAM, timeline_order(), FORM_MATCHES, form, at_most)
 
 
-def team_match_log(matches: DataFrame) -> DataFrame:
+def team_match_log(matches: DataFrame, at_most: int | None = None) -> DataFrame:
     """The team feature table: two rows per ranked match, each with that side's form."""
-    log = with_form(team_results(matches))
+    log = with_form(team_results(matches), at_most)
     return log.withColumn("goal_diff", F.col("goal_diff").try_cast("int")).select(*LOG_COLUMNS)
 
 
 def recent_results(rows: DataFrame) -> DataFrame:
     """All that latest form depends on: a team's last row (``recency`` 1) and the five before."""
-    newest_first = [F.desc("match_date"), F.asc("is_home"), F.desc("match_id")]
     needed = rows.select(*TEAM, *RECENT_COLUMNS)
-    return top_rows(needed, TEAM, newest_first, FORM_MATCHES + 1, "recency")
+    return top_rows(needed, TEAM, _newest_first(), FORM_MATCHES + 1, "recency")
 
 
 def latest_form_columns() -> list[Column]:
@@ -95,9 +101,12 @@ def latest_form_columns() -> list[Column]:
 def latest_form(log: DataFrame) -> DataFrame:
     """Each team's rank in its last match and its form going into it; nulls are not filled.
 
-    Takes the team feature table or plain ``team_results``. Only six rows per team and input
-    partition are shuffled.
+    Takes the team feature table, whose form is used as stored, or plain ``team_results``. At most
+    six rows per team and input partition are shuffled.
     """
+    if set(FORM) <= set(log.columns):
+        last = top_rows(log, TEAM, _newest_first())
+        return last.select(*TEAM, F.col("match_date").alias("last_match_date"), *FORM, "team_rank")
     return recent_results(log).groupBy(*TEAM).agg(*latest_form_columns())
 
 

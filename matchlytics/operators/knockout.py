@@ -86,14 +86,19 @@ def pair_next_round(survivors: DataFrame) -> DataFrame:
     )
 
 
-def favourites_bracket(entrants: DataFrame, chances: DataFrame) -> DataFrame:
-    """Every tie played if the favourite always wins; the lower slot takes an even tie."""
+def surviving_favourites(entrants: DataFrame, chances: DataFrame) -> DataFrame:
+    """The entrants of each ``round_no`` if favourites win; the lower slot takes an even tie."""
     certainties = chances.withColumn("p", (F.col("p") >= EVEN).cast("double"))
-    survivors = (
+    return (
         survival(entrants, certainties, unlisted=1.0)
         .selectExpr("*", "explode(sequence(1, n_rounds)) AS round_no")
         .where("survives[round_no - 1] = 1")
     )
+
+
+def favourites_bracket(entrants: DataFrame, chances: DataFrame) -> DataFrame:
+    """Every tie that the ``surviving_favourites`` play, with its chance and its winner."""
+    survivors = surviving_favourites(entrants, chances)
     played = pair_next_round(survivors).join(chances.distinct(), TIE, "left").fillna({"p": EVEN})
     return played.selectExpr(
         "bracket_id",

@@ -123,5 +123,18 @@ def dataset_summary(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
     )
-    totals = (f"coalesce(sum({name}), 0)" for name in counts)
-    return pools.union(pools.selectExpr("NULL", *totals, "min(first_date)", "max(last_date)"))
+    # A rollup of nothing has no total, so an empty row is added that counts only there.
+    zeros = (F.lit(0).alias(name) for name in counts)
+    nothing = matches.sparkSession.range(1, numPartitions=1).select(*zeros)
+    return (
+        pools.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*POOL)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.grouping_id().alias("is_total"),
+        )
+        .where("is_total = 1 OR n_rows > 0")
+        .drop("is_total")
+    )

@@ -102,17 +102,21 @@ SELECT bracket_id, team,
        reach_qf_pct, reach_sf_pct, reach_final_pct, win_title_pct
 FROM report"""
 
-FAVOURITES_BRACKET = f"""
-WITH RECURSIVE {PRICED_TIES},
-played(bracket_id, round_no, tie_no, home_team, away_team, p_home_advances, winner, slot) AS (
-  SELECT bracket_id, 0, slot, team, team, 1::DOUBLE, team, slot FROM entrants
+FAVOURITES_TIES = f"""
+{PRICED_TIES},
+played(bracket_id, round_no, tie_no, slot_a, slot_b, home_team, away_team, p_home_advances,
+       winner, slot) AS (
+  SELECT bracket_id, 0, slot, slot, slot, team, team, 1::DOUBLE, team, slot FROM entrants
   UNION ALL
-  SELECT h.bracket_id, h.round_no + 1, h.tie_no // 2, h.winner, a.winner, t.p,
+  SELECT h.bracket_id, h.round_no + 1, h.tie_no // 2, h.slot, a.slot, h.winner, a.winner, t.p,
          if(t.p >= 0.5, h.winner, a.winner), if(t.p >= 0.5, h.slot, a.slot)
   FROM played h
   JOIN played a ON a.bracket_id = h.bracket_id AND h.tie_no % 2 = 0 AND a.tie_no = h.tie_no + 1
-  JOIN duos t ON t.bracket_id = h.bracket_id AND t.slot_a = h.slot AND t.slot_b = a.slot)
-SELECT * EXCLUDE (slot) FROM played WHERE round_no > 0"""
+  JOIN duos t ON t.bracket_id = h.bracket_id AND t.slot_a = h.slot AND t.slot_b = a.slot)"""
+
+FAVOURITES_BRACKET = f"""
+WITH RECURSIVE {FAVOURITES_TIES}
+SELECT * EXCLUDE (slot_a, slot_b, slot) FROM played WHERE round_no > 0"""
 
 MEETING_ODDS = f"""
 WITH RECURSIVE {PRICED_TIES}, {_ALIVE}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from matchlytics.functions import probability, results
 from matchlytics.jobs import train
-from matchlytics.models import grid, outcome
+from matchlytics.models import outcome
 from matchlytics.operators import (
     brackets,
     elo,
@@ -163,19 +163,19 @@ def fill_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five values that the model sees for every ranked match, none of them missing."""
     unfilled = features.match_features(ranked_matches(spark, data_dir))
-    return unfilled.select("match_id", *grid.assemble_features())
+    return unfilled.select("match_id", *features.assemble_features())
 
 
 def fit_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard of a model fitted to all ranked matches: probabilities per feature bins."""
-    model = outcome.fit_outcome_model(inputs.labelled_matches(spark, data_dir))
-    bins = model.grid.bins_of(model.scorecard["cell"])
-    return model.scorecard.withColumns({f"{name}_bin": b for name, b in zip(FEATURES, bins)})
+    """Every tree node of a model fitted to all ranked matches."""
+    path = new_folder(spark, "model")
+    outcome.save_model(outcome.fit_outcome_model(inputs.labelled_matches(spark, data_dir)), path)
+    return outcome.saved_trees(spark, path)
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scorecard that the training job saves, as a scoring job loads it."""
-    return train.stored_model(inputs.model_store(spark, data_dir)).scorecard
+    """Every tree node of the model that the training job saves."""
+    return outcome.saved_trees(spark, inputs.model_store(spark, data_dir).path(train.MODEL))
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +241,8 @@ def bracket_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_next_round(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening ties of every playable bracket."""
-    survivors = bracket_entrants(spark, data_dir).selectExpr("*", "1 AS round_no")
+    """Each round's ties in every playable bracket, when the bookmaker's favourites win."""
+    survivors = knockout.surviving_favourites(*inputs.priced_entrants(spark, data_dir))
     return knockout.pair_next_round(survivors)
 
 

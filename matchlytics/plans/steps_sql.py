@@ -1,6 +1,6 @@
 """The single-step queries in DuckDB SQL, for checking the Spark versions."""
 
-from matchlytics.plans.brackets_sql import ENTRANTS, STAGE_REPORT
+from matchlytics.plans.brackets_sql import ENTRANTS, FAVOURITES_TIES, STAGE_REPORT
 from matchlytics.plans.common_sql import (
     CONTESTED,
     PREPARED,
@@ -128,10 +128,8 @@ FROM asked h JOIN asked a USING (request_id) WHERE h.side = 'home' AND a.side =
 BRACKET_ENTRANTS = f"WITH {ENTRANTS} SELECT * FROM entrants"
 
 PAIR_NEXT_ROUND = f"""
-WITH {ENTRANTS}
-SELECT bracket_id, 1 AS round_no, pair_no AS tie_no, 2 * pair_no AS slot_a,
-       2 * pair_no + 1 AS slot_b, team_a AS home_team, team_b AS away_team
-FROM brackets SEMI JOIN entrants USING (bracket_id)"""
+WITH RECURSIVE {FAVOURITES_TIES}
+SELECT * EXCLUDE (p_home_advances, winner, slot) FROM played WHERE round_no > 0"""
 
 KNOCKOUT_PROB = """
 SELECT DISTINCT bracket_id, slot_a, slot_b, p_win + p_draw / 2 AS p

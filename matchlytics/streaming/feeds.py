@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from matchlytics.scaling.joins import restrict
 from matchlytics.sources import folders
+from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.store import Store
 from matchlytics.sources.versioned import VersionedTable
 
@@ -44,21 +45,29 @@ def run_batches(
     The query polls at the interval ``every``, such as ``"1 minute"``. Without one it works
     through what has arrived and then ends.
     """
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(handle)
+        .foreachBatch(scoped)
         .trigger(**trigger)
         .start()
     )
 
 
-def first_deliveries(rows: DataFrame, ledger: VersionedTable, key: str, batch_id: int) -> DataFrame:
-    """Append to the ledger the distinct rows whose ``key`` is new to it, and return them."""
+def first_deliveries(rows: DataFrame, ledger: VersionedTable, batch_id: int) -> DataFrame:
+    """Append the distinct rows that are new to the ledger, and return them.
+
+    The columns by which the ledger is ordered tell its rows apart.
+    """
     fresh, earlier = rows.distinct(), ledger.read_before(batch_id)
     if earlier is not None:
-        fresh = fresh.join(restrict(earlier, rows, [key]), key, "anti")
+        fresh = fresh.join(restrict(earlier, rows, ledger.order), ledger.order, "anti")
     ledger.write(fresh, batch_id)
     return ledger.changes(batch_id - 1, batch_id).select(*rows.columns)
 

@@ -9,11 +9,11 @@ from matchlytics.functions.results import outcome_label
 from matchlytics.jobs.forecast import stored_latest_form
 from matchlytics.jobs.train import stored_model
 from matchlytics.models.forecasts import predict_matchups
-from matchlytics.models.outcome import OutcomeModel
 from matchlytics.operators.evaluation import is_correct
 from matchlytics.operators.matches import has_scores
 from matchlytics.operators.requests import REQUEST
 from matchlytics.operators.tips import TIP, well_formed
+from matchlytics.scaling.joins import restrict
 from matchlytics.schemas import PROBABILITIES, SCORES
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
@@ -23,17 +23,17 @@ from matchlytics.streaming.feeds import first_deliveries, run_batches, with_stor
 
 def answers_table(store: Store) -> VersionedTable:
     """One answer per request that could be scored."""
-    return store.versioned("answers")
+    return store.live("answers")
 
 
 def refusals_table(store: Store) -> VersionedTable:
     """The other requests, each with its ``reason``."""
-    return store.versioned("refused_requests")
+    return store.live("refused_requests")
 
 
 def monthly_scores_table(store: Store) -> VersionedTable:
     """Accuracy and log-loss per forecaster and month, with the totals behind them."""
-    return store.versioned("monthly_forecaster_scores", "forecaster", "month_start")
+    return store.live("monthly_forecaster_scores", "forecaster", "month_start")
 
 
 def stream_matchup_scoring(
@@ -43,16 +43,16 @@ def stream_matchup_scoring(
 
     The store's model and form are copied at the start, so retraining does not disturb the stream.
     """
-    saved, latest = stored_model(store), stored_latest_form(store)
-    model = OutcomeModel(saved.grid, saved.settings, materialize(saved.scorecard))
-    ledger = store.versioned("received_requests")
+    model, latest = stored_model(store), materialize(stored_latest_form(store))
+    ledger = store.live("received_requests", order=["request_id"])
+    answers, refusals = answers_table(store), refusals_table(store)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, ledger, "request_id", batch_id)
+        fresh = first_deliveries(batch, ledger, batch_id)
         scored, ok = predict_matchups(model, fresh, latest), F.col("status") == "ok"
         refused = scored.where(~ok).select(*REQUEST, F.col("status").alias("reason"))
-        answers_table(store).write(scored.where(ok).select(*REQUEST, *PROBABILITIES), batch_id)
-        refusals_table(store).write(refused, batch_id)
+        answers.write(scored.where(ok).select(*REQUEST, *PROBABILITIES), batch_id)
+        refusals.write(refused, batch_id)
 
     return run_batches(requests.select(*REQUEST), store, "matchup_scoring", answer, every)
 
@@ -65,7 +65,8 @@ def stream_forecast_monitor(
     Neither side ever expires, so both are kept as Parquet ledgers instead of in the state of a
     stream-stream join, which would grow without limit and could not split a much-tipped match.
     """
-    tip_ledger, result_ledger = store.versioned("received_tips"), store.versioned("settled_matches")
+    tip_ledger = store.live("received_tips", order=["match_id", "tip_id"])
+    result_ledger = store.live("settled_matches", order=["match_id"])
     scores = monthly_scores_table(store)
     outcomes = results.where(has_scores() & F.isnotnull("match_date")).select(
         "match_id",
@@ -84,15 +85,13 @@ def stream_forecast_monitor(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         is_tip = F.isnotnull("tip_id")
-        new_tips = first_deliveries(
-            batch.where(is_tip).select(*TIP), tip_ledger, "tip_id", batch_id
-        )
-        new_results = first_deliveries(
-            batch.where(~is_tip).select(*outcomes.columns), result_ledger, "match_id", batch_id
-        )
-        settled = new_tips.join(result_ledger.read(batch_id), "match_id")
-        waiting = tip_ledger.read_before(batch_id)
-        if waiting is not None:
+        arrived = batch.where(~is_tip).select(*outcomes.columns)
+        new_tips = first_deliveries(batch.where(is_tip).select(*TIP), tip_ledger, batch_id)
+        new_results = first_deliveries(arrived, result_ledger, batch_id)
+        tipped = restrict(result_ledger.read(batch_id), new_tips, ["match_id"])
+        settled = new_tips.join(tipped, "match_id")
+        if (earlier_tips := tip_ledger.read_before(batch_id)) is not None:
+            waiting = restrict(earlier_tips, new_results, ["match_id"])
             settled = settled.unionByName(waiting.join(new_results, "match_id"))
         additions = settled.withColumns(per_tip).select(*scores.key, *per_tip)
         totals = with_stored_rows(additions, scores, batch_id).groupBy(*scores.key)

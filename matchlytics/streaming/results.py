@@ -25,39 +25,40 @@ LATE_AFTER_DAYS = 7
 
 def newest_results_table(store: Store) -> VersionedTable:
     """Each match's newest update, with ``n_versions``; withdrawn matches stay, flagged."""
-    return store.versioned("newest_results", "match_id")
+    return store.live("newest_results", "match_id")
 
 
 def rated_matches_table(store: Store) -> VersionedTable:
     """Every streamed match with the live ratings that it met."""
-    return store.versioned("live_rated_matches")
+    return store.live("live_rated_matches")
 
 
 def live_ratings_table(store: Store) -> VersionedTable:
     """Every team's rating after the results streamed so far."""
-    return store.versioned("live_ratings", *TEAM)
+    return store.live("live_ratings", *TEAM)
 
 
 def live_form_table(store: Store) -> VersionedTable:
     """Every team's latest form, its row count, and the ``recent`` rows behind the form."""
-    return store.versioned("live_form", *TEAM)
+    return store.live("live_form", *TEAM)
 
 
 def lateness_table(store: Store) -> VersionedTable:
     """Arrivals and late arrivals per pool and week."""
-    return store.versioned("weekly_lateness", *POOL, "week_start")
+    return store.live("weekly_lateness", *POOL, "week_start")
 
 
 def stream_result_upserts(
     updates: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``newest_results_table`` current, whatever the order and repeats of the feed."""
-    ledger, newest = store.versioned("received_updates"), newest_results_table(store)
+    ledger = store.live("received_updates", order=["update_id"])
+    newest = newest_results_table(store)
     version = ["sent_at", "update_id"]
     content = [name for name in RESULT_UPDATES.names if name not in ("match_id", *version)]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, ledger, "update_id", batch_id)
+        fresh = first_deliveries(batch, ledger, batch_id)
         merged = (
             with_stored_rows(fresh.withColumn("n_versions", F.lit(1)), newest, batch_id)
             .groupBy("match_id")

@@ -56,13 +56,17 @@ def test_match_ids_stay_unique_and_fixed_as_files_are_added(spark, store):
 
 def test_prepare_reports_and_sets_aside(spark, store, tmp_path):
     lines = ["2001-05-01,A,B,1,0,Cup", "2003-05-01,A,B,1,0,Cup", "2004-05-01,A,NA,1,0,Cup"]
-    (tmp_path / "results.csv").write_text("\n".join([samples.HEADER, *lines]))
+    (tmp_path / "results.csv").write_text("\n".join([samples.HEADER, *lines, "2005-05-01,A"]))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.glob("*/table-*"))
     report = prepare.prepare_match_file(str(tmp_path / "results.csv"), store)
     first, last = datetime.date(2001, 5, 1), datetime.date(2004, 5, 1)
-    assert report == prepare.PrepareReport(3, 1, 1, first, last)
+    assert report == prepare.PrepareReport(3, 1, 1, first, last, rows_unreadable=1)
+    assert store.read(prepare.UNREADABLE_RESULTS).first().reason == "malformed"
     assert store.read(prepare.UNUSABLE_RESULTS).first().match_date == last
     built = prepare.build_feature_tables(store.path(prepare.PREPARED_MATCHES), store)
     assert built == prepare.FeatureReport(matches=1, team_rows=2)
+    assert set(shared.glob("*/table-*")) == scratch_before
 
 
 def test_leaderboard_file_is_ordered(spark, mixed_dir, store):
@@ -174,3 +178,16 @@ def test_commands_lead_from_a_results_file_to_a_prediction(run, store, tmp_path,
     assert sum(float(percent) for percent, _ in shown) == pytest.approx(100, abs=0.2)
     with pytest.raises(SystemExit, match="same_team"):
         run("predict", "T0", "T0")
+
+    run("teams")
+    assert capsys.readouterr().out.split() == ["T0", "T1", "T2", "T3", "T4"]
+    (tmp_path / "bracket.csv").write_text("team_a,team_b\nT3,T1\nT0,New")
+    run("forecast", tmp_path / "bracket.csv")
+    entrants = store.read(forecast.FORECAST).select("slot", "team", "known")
+    expected = [(0, "T3", True), (1, "T1", True), (2, "T0", True), (3, "New", False)]
+    assert rows_of(entrants) == expected
+
+
+def test_stored_latest_form_is_that_of_the_matches(spark, awkward_dir, store):
+    prepare.build_feature_tables(table_path(awkward_dir, "ranked_matches"), store)
+    assert_matches_sql(forecast.stored_latest_form(store), features_sql.LATEST_FORM, awkward_dir)

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.jobs import forecast, train
-from matchlytics.models import forecasts, validation
+from matchlytics.models import forecasts, outcome, validation
 from matchlytics.models.boosting import Boosting
-from matchlytics.models.grid import FeatureGrid
 from matchlytics.models.outcome import fit_outcome_model, load_model, predict_proba, save_model
-from matchlytics.operators.evaluation import log_loss
+from matchlytics.operators.evaluation import forecast_scores, log_loss
 from matchlytics.operators.knockout import STAGES
 from matchlytics.operators.split import stratified_split
-from matchlytics.plans import inputs, models
+from matchlytics.plans import inputs, models, steps
 from matchlytics.plans.brackets_sql import ENTRANT_FORM
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources.tables import load_table
@@ -46,36 +46,28 @@ def split(trained):
     return stratified_split(train.stored_training_set(trained))
 
 
-def boost_row_by_row(x, results, settings):
-    """Plain boosting that tries every cut of every feature on the rows themselves."""
+@pytest.fixture
+def few_rounds(monkeypatch):
+    """Cut every fit short, for tests of what is done with a model rather than of its quality."""
+    fit = outcome.fit_ensembles
+    monkeypatch.setattr(
+        outcome, "fit_ensembles", lambda rows, settings: fit(rows, replace(settings, rounds=3))
+    )
 
-    def tree(rows, gradient, curvature, depth):
-        def merit(part):
-            return gradient[part].sum() ** 2 / (curvature[part].sum() + 1)
 
-        halves = [(rows & (v < cut), rows & (v >= cut)) for v in x.T for cut in np.unique(v)]
-        halves = [pair for pair in halves if depth and min(curvature[h].sum() for h in pair) >= 1]
-        best = max(halves, key=lambda pair: sum(map(merit, pair)), default=())
-        if sum(map(merit, best)) - merit(rows) > 1e-6:
-            return sum(tree(half, gradient, curvature, depth - 1) for half in best)
-        return rows * gradient[rows].sum() / (curvature[rows].sum() + 1)
-
-    truth = np.eye(3)[results].T
-    odds = (truth.sum(axis=1, keepdims=True) + 1) * np.ones_like(truth)
-    for _ in range(settings.rounds):
-        for outcome, p in enumerate(odds / odds.sum(axis=0)):
-            step = tree(np.ones(len(x), bool), truth[outcome] - p, 2 * p * (1 - p), settings.depth)
-            odds[outcome] *= np.exp(settings.rate * step)
-    return (odds / odds.sum(axis=0)).T
-
-
-def test_boosting_on_counts_equals_boosting_on_rows(spark):
-    rng, settings = np.random.default_rng(0), Boosting(rounds=4, depth=3, rate=0.3)
-    x = rng.integers(0, [9, 2, 3, 3, 4], (1500, 5)).astype(float)
-    results = np.digitize(x[:, 0] / 3 + x[:, 1] * x[:, 3] - x[:, 4] + rng.normal(size=1500), [0, 1])
+def test_trees_find_a_narrow_band_of_a_feature(spark):
+    x = np.random.default_rng(0).integers(0, [200, 16, 16, 60, 60], (4000, 5)) / [1, 5, 5, 5, 5]
+    results = np.select([x[:, 1] == 1.4, (x[:, 0] >= 190) & (x[:, 0] <= 196)], [2, 1], 0)
     rows = spark.createDataFrame(pd.DataFrame(x, columns=FEATURES).assign(result=results))
-    scored = to_pandas(predict_proba(fit_outcome_model(rows.repartition(3), settings), rows))
-    assert np.allclose(scored[PROBABILITIES], boost_row_by_row(x, results, settings), atol=1e-10)
+    fitted = fit_outcome_model(rows.repartition(3), Boosting(rounds=4, rate=0.3))
+    scored = to_pandas(predict_proba(fitted, rows))
+    assert (scored[PROBABILITIES].to_numpy().argmax(axis=1) == results).all()
+
+    shorter = fit_outcome_model(rows, Boosting(rounds=2, rate=0.3))
+    assert_same_rows(predict_proba(fitted.after(2), rows), predict_proba(shorter, rows))
+    sampled = fit_outcome_model(rows, Boosting(rounds=2, max_rows=2000))
+    guesses = to_pandas(predict_proba(sampled, rows))[PROBABILITIES].to_numpy().argmax(axis=1)
+    assert (guesses == results).mean() > 0.99
 
 
 def test_held_out_loss_beats_class_shares_and_is_reported(trained):
@@ -90,18 +82,71 @@ def test_held_out_loss_beats_class_shares_and_is_reported(trained):
     assert trained.read(train.TEST_CLASS_REPORT).count() == 5
 
 
-def test_mllib_solver_agrees_and_survives_saving(spark, split, model, tmp_path):
-    other = fit_outcome_model(split.where("NOT is_test"), Boosting(3, 3, 0.2), solver="mllib")
-    save_model(model, str(tmp_path / "model"))
-    save_model(other, str(tmp_path / "model"))
-    loaded = load_model(spark, str(tmp_path / "model"))
-    assert (loaded.grid, loaded.settings) == (other.grid, other.settings)
+def test_saving_replaces_a_model_only_when_complete(spark, split, model, tmp_path, monkeypatch):
+    other, path = model.after(20), str(tmp_path / "model")
+    save_model(model.after(1), path)
+    save_model(other, path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        broken = model.after(2)
+        patch.setattr(broken.ensembles[2], "save", lambda _: 1 / 0)
+        save_model(broken, path)
+    loaded = load_model(spark, path)
+    assert (loaded.typical, loaded.settings) == (other.typical, Boosting(rounds=20))
 
     held_out = split.where("is_test")
-    ours, fitted, reloaded = (to_pandas(predict_proba(m, held_out)) for m in (model, other, loaded))
+    fitted, reloaded = (to_pandas(predict_proba(own, held_out)) for own in (other, loaded))
     assert fitted.equals(reloaded)
     assert_beats_class_shares(fitted, by=0.03)
-    assert ours.p_home.corr(fitted.p_home) > 0.9
+
+
+def test_listed_trees_give_the_predicted_probabilities(spark, awkward_dir, few_rounds):
+    nodes = {row[:3]: row for row in steps.fit_outcome_model(spark, awkward_dir).collect()}
+
+    def chance(name, row):
+        margin = 0.0
+        for tree_no, weight in enumerate([1, 0.05, 0.05]):
+            node = nodes[name, tree_no, 0]
+            while node.feature:
+                goes_left = row[node.feature] <= node.threshold
+                node = nodes[name, tree_no, node.left_node if goes_left else node.right_node]
+            margin += weight * node.value
+        return 1 / (1 + math.exp(-2 * margin))
+
+    expected = []
+    for row in steps.assemble_features(spark, awkward_dir).collect():
+        chances = [chance(name, row) for name in PROBABILITIES]
+        expected.append((row.match_id, *(own / sum(chances) for own in chances)))
+    scored = steps.predict_proba(spark, awkward_dir)
+    assert_same_rows(scored.select("match_id", *PROBABILITIES), expected)
+
+    saved = steps.save_model(spark, awkward_dir).where("node_no = 0")
+    trees = sorted(itertools.product(PROBABILITIES, range(3)))
+    assert rows_of(saved.select("ensemble", "tree_no")) == trees
+
+
+def test_the_training_report_agrees_with_the_predictions(spark, awkward_dir, few_rounds):
+    scored = to_pandas(models.train_outcome_model(spark, awkward_dir).where("is_test"))
+    report = to_pandas(steps.train_and_evaluate(spark, awkward_dir))
+    right = scored.prediction == scored.result
+    chances = scored[PROBABILITIES].to_numpy()[np.arange(len(scored)), scored.result]
+    assert np.allclose(report.accuracy, right.mean())
+    assert np.allclose(report.log_loss, -np.log(chances).mean())
+    recalls = right.groupby(scored.result).mean()
+    with_means = [*recalls, recalls.mean(), right.mean()]
+    assert sorted(report.recall_score) == pytest.approx(sorted(with_means))
+
+
+def test_a_breakdown_spells_out_each_answer(spark, awkward_dir, few_rounds):
+    expected = [
+        (row.request_id, label, chance, f"{100 * chance:.1f}%")
+        for row in models.predict_matchups(spark, awkward_dir).where("status = 'ok'").collect()
+        for label, chance in [
+            (f"{row.home_team} win", row.p_home),
+            ("Draw", row.p_draw),
+            (f"{row.away_team} win", row.p_away),
+        ]
+    ]
+    assert_same_rows(models.matchup_breakdown(spark, awkward_dir).drop("outcome_no"), expected)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 4])
@@ -112,12 +157,7 @@ def test_degenerate_training_rows_still_give_probabilities(spark, n_rows):
     assert_probabilities(to_pandas(predict_proba(fitted, spark.createDataFrame(rows, layout))))
 
 
-def test_a_grid_too_large_to_broadcast_is_refused():
-    with pytest.raises(ValueError, match="cells"):
-        FeatureGrid([list(range(20))] * 5, [0] * 5)
-
-
-def test_requests_are_answered_or_refused_with_a_reason(spark, awkward_dir):
+def test_requests_are_answered_or_refused_with_a_reason(spark, awkward_dir, few_rounds):
     answers = to_pandas(models.predict_matchups(spark, awkward_dir))
     ok = answers.status == "ok"
     assert answers.request_id.is_unique and len(answers) == 120
@@ -147,17 +187,18 @@ def test_bracket_forecast_fills_every_place(spark, folder, trained):
     assert sixteens.team_rank.corr(sixteens.win_title_pct) < -0.2
 
 
-def test_effects_are_average_contributions_over_all_feature_orders(split, model):
-    sample = split.select("match_id", *FEATURES).orderBy("match_id").limit(20)
+def test_effects_are_average_contributions_over_all_feature_orders(spark, split, model):
+    sample = split.select("match_id", *FEATURES).dropna().orderBy("match_id").limit(20)
     explained = to_pandas(forecasts.explain_predictions(model, sample))
     explained = explained.set_index(["match_id", "feature"])
-    card = to_pandas(model.scorecard).sort_values("cell")[PROBABILITIES].to_numpy()
-    grid = model.grid
-    for match_id, *bins in sample.select("match_id", *grid.bins_of(grid.cell())).collect():
+    rows, kept = to_pandas(sample), np.arange(32)[:, None] >> np.arange(5) & 1
+    mixes = np.where(kept, rows[FEATURES].to_numpy()[:, None], model.typical).reshape(-1, 5)
+    scored = predict_proba(model, spark.createDataFrame(pd.DataFrame(mixes, columns=FEATURES)))
+    cards = to_pandas(scored)[PROBABILITIES].to_numpy().reshape(-1, 32, 3)
+    for match_id, card in zip(rows.match_id, cards):
         effects = np.zeros((5, 3))
         for order in itertools.permutations(range(5)):
-            moves = ((np.array(bins) - grid.typical) * grid.strides)[list(order)]
-            path = card[np.cumsum([np.dot(grid.typical, grid.strides), *moves])]
+            path = card[np.cumsum([0, *(1 << feature for feature in order)])]
             effects[list(order)] += np.diff(path, axis=0) / 120
         lines = explained.loc[match_id].loc[FEATURES]
         assert np.allclose(lines[[f"{name}_effect" for name in PROBABILITIES]], effects)
@@ -182,12 +223,14 @@ def test_rank_gap_matters_most(split, model):
     assert report[0].feature == "rank_gap" and report[0].shuffled_log_loss > 1.03 * base
 
 
-def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(split, trained, store):
-    scores = train.tune_model(split.drop("is_test"), store).collect()
+def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(split, model, store):
+    scores = train.tune_model(split.drop("is_test"), store, rounds=[3, 6, 12]).collect()
     by_settings = {line[:2]: line for line in scores}
-    assert set(by_settings) == set(itertools.product([2, 4, 6], [50, 100, 200]))
-    usual, reported = by_settings[4, 200], trained.read(train.TEST_SCORES)
+    assert set(by_settings) == set(itertools.product([2, 4, 6], [3, 6, 12]))
+    usual = by_settings[4, 12]
+    reported = forecast_scores(predict_proba(model.after(12), split.where("is_test")))
     assert_same_rows(reported, [(usual.n_test, usual.accuracy, usual.log_loss)])
+    assert usual.n_train + usual.n_test == split.count()
 
     (best,) = (line for line in scores if line.is_best)
     assert best.log_loss == min(line.log_loss for line in scores)
@@ -206,6 +249,5 @@ def test_backtest_never_sees_the_year_that_it_predicts(split, store):
     assert store.read(train.BACKTEST_SCORES).count() == 3
 
     rewritten = split.withColumn("result", F.expr("if(year(match_date) >= 2025, 1, result)"))
-    again = validation.walk_forward_backtest(rewritten)
-    unaffected = [run.where("test_year <= 2025").drop("result") for run in (predictions, again)]
-    assert_same_rows(*unaffected)
+    runs = [validation.walk_forward_backtest(own, 3, Boosting(3)) for own in (split, rewritten)]
+    assert_same_rows(*(run.where("test_year <= 2025").drop("result") for run in runs))

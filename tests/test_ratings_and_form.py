@@ -1,5 +1,7 @@
 """Ratings, ranks and form on a history small enough to work out by hand."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,13 +65,34 @@ def test_a_runaway_rating_does_not_overflow(spark):
 
 def test_many_segments_settle_on_the_sequential_ratings(spark, data_root, limit_groups, caplog):
     results = raw_matches(spark, f"{data_root}/sf0.001")
-    expected = elo_ratings(results, keep=["match_id"]).drop("replay_no").toArrow()
+    expected = elo_ratings(results, [20, 10], keep=["match_id"]).drop("replay_no").toArrow()
     limit_groups(60)
-    with caplog.at_level("INFO", "matchlytics.operators.elo"):
-        rated = elo_ratings(results.repartition(3), keep=["match_id"])
+    with caplog.at_level("INFO", "matchlytics"):
+        rated = elo_ratings(results.repartition(3), [20, 10], keep=["match_id"])
     assert_same_rows(rated.drop("replay_no"), expected, tolerance=1e-9)
     passes, segments, _ = caplog.records[-1].args
-    assert passes < segments / 2
+    assert len(caplog.records) == passes < segments / 2
+    replayed = [record.args[2] for record in caplog.records]
+    assert replayed == sorted(set(replayed), reverse=True)
+    assert replayed[-1] < replayed[0] / 10
+
+
+def test_copies_of_one_match_multiply_across_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    day = datetime.date(2020, 1, 1)
+    rows = [(no, 1, day, "A", "B", 1, 0, 1.0, 2.0, "Cup") for no in range(200)]
+    ranked = samples.frame(spark, "ranked_matches", [*rows, (200, 1, day, "C", "D", *rows[0][5:])])
+    joined = features.attach_form(ranked, form.team_match_log(ranked))
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(sizes.values()) == 200**3 + 1
+    assert len(sizes) == 4 and max(sizes.values()) < 200**3 / 2
+
+
+def test_the_summary_scans_once_and_totals_even_an_empty_table(spark, awkward_dir):
+    results = raw_matches(spark, awkward_dir)
+    plan = matches.dataset_summary(results)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert rows_of(matches.dataset_summary(results.limit(0))) == [(None, 0, 0, 0, None, None)]
 
 
 def test_yearly_ranks_number_match_rows_after_the_cut(prepared):

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, and survive being stopped mid-batch."""
 
+import datetime
 import itertools
 import os
 import time
@@ -14,13 +15,14 @@ from matchlytics.jobs.train import train_model
 from matchlytics.models.boosting import Boosting
 from matchlytics.operators.elo import current_ratings
 from matchlytics.plans import streams_sql
+from matchlytics.scaling.joins import restrict
 from matchlytics.schemas import TABLES
 from matchlytics.sources.tables import load_table, table_path
 from matchlytics.sources.versioned import VersionedTable
 from matchlytics.streaming import forecasts, results
 from matchlytics.streaming.feeds import read_feed
 from tests import samples
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 N_FILES = 3
 
@@ -79,6 +81,35 @@ def test_resumed_stream_matches_its_sql(run_interrupted, awkward_dir, store, job
     assert_same_rows(table(store).read().select(*expected.column_names), expected)
 
 
+def test_a_long_stream_keeps_few_files_and_skips_most_of_its_ledger(spark, store, tmp_path):
+    (folder := tmp_path / "feed").mkdir()
+    sent = datetime.datetime(2026, 1, 1)
+
+    def deliver(batches):
+        # Every batch has a new update, and repeats the one of half its number.
+        for batch in batches:
+            rows = [(no, sent, False, no % 7, 1, *[None] * 6) for no in (batch, batch // 2)]
+            pq.write_table(samples.as_arrow("result_updates", rows), folder / f"{batch}.parquet")
+            os.utime(folder / f"{batch}.parquet", (time.time() - 100 + batch,) * 2)
+        feed = read_feed(spark, str(folder), TABLES["result_updates"], files_per_batch=1)
+        results.stream_result_upserts(feed, store).awaitTermination()
+
+    deliver(range(20))
+    deliver(range(20, 40))
+    newest = results.newest_results_table(store).read()
+    newest = newest.select("match_id", "update_id", "n_versions")
+    assert rows_of(newest) == [(no, range(no, 40, 7)[-1], len(range(no, 40, 7))) for no in range(7)]
+
+    ledger = store.live("received_updates")
+    assert ledger.latest() == 39 and ledger.read().count() == 40
+    assert len(ledger.read().inputFiles()) == 5
+    assert len(os.listdir(ledger.path)) == 10 and len(ledger.superseded()) == 5
+    keys = spark.createDataFrame([(3,), (38,), (10**6,)], ["update_id"])
+    found = restrict(ledger.read(), keys, ["update_id"])
+    assert "PushedFilters: [Or(And(Greater" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 2
+
+
 def test_a_polling_stream_rates_files_as_they_arrive(spark, store, tmp_path):
     history, folder = samples.results(spark, samples.TEN_MATCHES), tmp_path / "feed"
     folder.mkdir()
