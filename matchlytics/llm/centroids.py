@@ -42,7 +42,8 @@ class CentroidGraph:
         lists = np.full((len(vectors), replicas), -1)
         for first in range(0, len(vectors), _ROWS_AT_ONCE):
             rows = slice(first, first + _ROWS_AT_ONCE)
-            nearest, gaps = _nearest(_lift(vectors[rows], self.longest), self.centroids, 3 * replicas)
+            points = _lift(vectors[rows], self.longest)
+            nearest, gaps = _nearest(points, self.centroids, 3 * replicas)
             chosen = _diverse(self.centroids[nearest], gaps, gaps <= closure * gaps[:, :1])
             order = np.argsort(~chosen, axis=1, kind="stable")[:, :replicas]
             own = np.take_along_axis(np.where(chosen, nearest, -1), order, axis=1)
@@ -90,7 +91,9 @@ def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, height]).astype(np.float32)
 
 
-def _balanced_clusters(points: np.ndarray, count: int, rng: np.random.Generator) -> list[np.ndarray]:
+def _balanced_clusters(
+    points: np.ndarray, count: int, rng: np.random.Generator
+) -> list[np.ndarray]:
     """Split recursively by 2-means in which each side must take its exact share of the points."""
     if count == 1:
         return [points]
@@ -104,7 +107,9 @@ def _balanced_clusters(points: np.ndarray, count: int, rng: np.random.Generator)
     ]
 
 
-def _nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    points: np.ndarray, centroids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroids in order, and their distances."""
     squares = np.square(centroids).sum(axis=1) - 2 * points @ centroids.T
     count = min(count, len(centroids))

@@ -103,7 +103,7 @@ def _vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
 
 
 def _chunks(rows: DataFrame, vocabulary: pa.Array, settings: NgramSettings) -> DataFrame:
-    """One row per run of documents, with their word numbers, each document closed by an end mark."""
+    """One row per run of documents, with their word numbers and an end mark after each."""
     shared = share(rows.sparkSession, vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +165,8 @@ class _Chunk:
 
     def own_counts(self, slot: np.ndarray) -> np.ndarray:
         """How often the n-gram at each token occurs in that token's document."""
-        _, pair, counts = np.unique(self.owner << 32 | slot, return_inverse=True, return_counts=True)
+        pairs = self.owner << 32 | slot
+        _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         return counts[pair]
 
 
@@ -180,12 +181,12 @@ class _Model:
             chunk = _Chunk(row, self.settings.order, self.n_shards)
             slots = np.stack(chunk.slots)
             shards, sizes = np.unique(chunk.shards, return_counts=True)
-            columns = {"ngrams": chunk.ngrams}
+            columns, bounds = {"ngrams": chunk.ngrams}, bounds_of(sizes)
             for name, counted in (("target", slots[:, chunk.in_target]), ("background", slots)):
                 columns[name] = np.bincount(counted.ravel(), None, len(chunk.ngrams)).astype("i4")
             yield pa.record_batch(
                 {"chunk": pa.repeat(row["chunk"][0], len(shards)), "shard": shards.astype(np.int64)}
-                | {name: lists(own[chunk.by_shard], bounds_of(sizes)) for name, own in columns.items()}
+                | {name: lists(own[chunk.by_shard], bounds) for name, own in columns.items()}
             )
 
     def losses(self, row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -205,6 +206,7 @@ class _Model:
         chances = (counts[1] + 0.5) / (counts[0] + 0.5 * self.n_outcomes)
         for n in range(2, len(counts)):
             context = counts[n - 1][chunk.previous]
-            weight = (chunk.place >= n - 2) * self.settings.trust / (context + self.settings.caution)
+            trust = self.settings.trust * (chunk.place >= n - 2)
+            weight = trust / (context + self.settings.caution)
             chances = weight * counts[n] + (1 - weight * context) * chances
         return chances

@@ -115,7 +115,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return verdicts.select("doc_id", "verdict.*")
 
 
-def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25
+) -> DataFrame:
     """The rows, with all their columns, that have a language with at least ``min_score``.
 
     Their ``lang`` becomes the predicted one.

@@ -77,7 +77,9 @@ def _bucket_members(matcher: ShingleMatcher, nodes: DataFrame) -> DataFrame:
     return keys.join(broadcast_if_small(shared, shared.count()), "bucket")
 
 
-def _suspects(matcher: ShingleMatcher, docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+def _suspects(
+    matcher: ShingleMatcher, docs: DataFrame, nodes: DataFrame, members: DataFrame
+) -> DataFrame:
     """The signatures and shingles of the nodes that share a bucket."""
     involved = materialize(nodes.join(members.select("node").distinct(), "node"))
     wanted = broadcast_if_small(involved.select("identity", "node"), involved.count())
@@ -89,7 +91,9 @@ def _suspects(matcher: ShingleMatcher, docs: DataFrame, nodes: DataFrame, member
     )
 
 
-def _links_to_leaders(matcher: ShingleMatcher, members: DataFrame, suspects: DataFrame) -> DataFrame:
+def _links_to_leaders(
+    matcher: ShingleMatcher, members: DataFrame, suspects: DataFrame
+) -> DataFrame:
     own = suspects.select("node", "shingles")
     common = F.size(F.array_intersect("shingles", "other"))
     return (

@@ -123,7 +123,8 @@ def exact_neighbours(vectors: DataFrame, few: pa.Table, k: int) -> DataFrame:
             yield from _shortlists(shared(), pa.table(batch), [everything], k).to_batches()
 
     found = vectors.mapInArrow(scan, _SHORTLISTS)
-    pairs = found.select("query_id", F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score"))
+    entries = F.inline(F.arrays_zip("ids", "scores")).alias("vec_id", "score")
+    pairs = found.select("query_id", entries)
     best = top_rows(pairs, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 

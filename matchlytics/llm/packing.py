@@ -92,7 +92,9 @@ def pack_documents(
             yield from _as_batches(packer.finish())
 
     rows = docs.select(
-        F.col("doc_id").cast("long"), whole_text().alias("text"), F.spark_partition_id().alias("part")
+        F.col("doc_id").cast("long"),
+        whole_text().alias("text"),
+        F.spark_partition_id().alias("part"),
     )
     return rows.mapInArrow(pack, from_arrow_schema(_PIECES))
 
@@ -161,7 +163,7 @@ class _Packer:
                 yield from self._close(self._open.pop(size_class), size_class)
 
     def finish(self) -> Iterator[tuple]:
-        """The sequences still open are half empty on average, so merge them, longest piece first."""
+        """The open sequences are half empty on average, so merge them, longest piece first."""
         leftovers = [piece for pieces in self._open.values() for piece in pieces]
         leftovers.sort(key=lambda piece: -piece.length)
         while leftovers:

@@ -79,7 +79,8 @@ def _prefix_ranks(symbols: DataFrame) -> DataFrame:
 
     def stored(rows: DataFrame, reach: int) -> DataFrame:
         along = Window.partitionBy(F.col("at") + F.col("rest")).orderBy("at")
-        return materialize(rows.withColumn("ahead", F.lead("rank", reach, _PAST_THE_END).over(along)))
+        ahead = F.lead("rank", reach, _PAST_THE_END).over(along)
+        return materialize(rows.withColumn("ahead", ahead))
 
     longest, reach = symbols.agg(F.max("size")).first()[0] or 0, 1
     first = [F.array("symbol").alias("ranks"), F.col("symbol").alias("rank")]

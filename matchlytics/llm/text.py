@@ -61,7 +61,8 @@ def split_ascii_words(texts: pa.Array) -> Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-cased runs of letters, marks and digits of any script."""
-    return split_ascii_words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "))
+    lowered = pc.utf8_lower(texts)
+    return split_ascii_words(pc.replace_substring_regex(lowered, _OTHER_SEPARATORS, " "))
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

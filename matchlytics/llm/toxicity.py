@@ -61,7 +61,7 @@ class ExampleVoter:
     intercept: float = 0.0
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest vectors and their cosines; one more than ``k``, so that one can be left out."""
+        """The nearest ``k + 1`` vectors, so that one can be left out, and their cosines."""
         weights = _tf_idf(terms, counts, np.array([0, len(terms)]), self.idf)
         return self.index.top(terms, weights, self.k + 1)
 
@@ -78,14 +78,17 @@ class ExampleVoter:
         terms, counts, bounds = _bags(texts, self.terms)
         plain = self._verdict(terms[:0], counts[:0])
         parts = map(slice, bounds, bounds[1:])
-        found = [self._verdict(terms[own], counts[own]) if len(terms[own]) else plain for own in parts]
+        found = [
+            self._verdict(terms[own], counts[own]) if len(terms[own]) else plain for own in parts
+        ]
         return pa.array(found, _VERDICT)
 
     def _verdict(self, terms: np.ndarray, counts: np.ndarray) -> tuple:
         near, cosines = (found[: self.k] for found in self.nearest(terms, counts))
         n_examples, n_toxic = self.n_examples[near], self.n_toxic[near]
         odds = self.slope * self.log_odds(cosines, n_examples, n_toxic) + self.intercept
-        evidence = zip(self.doc_ids[near].tolist(), cosines.tolist(), (n_toxic / n_examples).tolist())
+        shares = n_toxic / n_examples
+        evidence = zip(self.doc_ids[near].tolist(), cosines.tolist(), shares.tolist())
         return 1 / (1 + math.exp(-odds)), self.terms.take(terms).to_pylist(), list(evidence)
 
 
@@ -136,7 +139,8 @@ def score_toxicity(docs: DataFrame, voter: ExampleVoter) -> DataFrame:
     repeated rows and null ids pass through.
     """
     shared = share(docs.sparkSession, voter)
-    verdict = over_text(lambda texts: shared().judge(texts), from_arrow_type(_VERDICT).simpleString())
+    layout = from_arrow_type(_VERDICT).simpleString()
+    verdict = over_text(lambda texts: shared().judge(texts), layout)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -157,7 +161,9 @@ def _bag_column(terms: Callable[[], pa.Array]) -> Column:
     return over_text(bags, _BAG)
 
 
-def _tf_idf(terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray) -> np.ndarray:
+def _tf_idf(
+    terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray
+) -> np.ndarray:
     weights = (1 + np.log(counts)) * idf[terms]
     return weights / np.repeat(np.sqrt(run_sums(weights**2, bounds)), np.diff(bounds))
 

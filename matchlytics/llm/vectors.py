@@ -48,7 +48,9 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def inner_products(a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray) -> np.ndarray:
+def inner_products(
+    a: np.ndarray, rows: np.ndarray, b: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """``a[rows] . b[others]``, summed in order, so that equal pairs always give equal results."""
     total = np.zeros(len(rows))
     for left, right in zip(np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)):

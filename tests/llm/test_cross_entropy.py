@@ -34,7 +34,8 @@ def loss(tokens, counts, n_outcomes, order):
 @pytest.mark.parametrize("order", [2, 3])
 def test_matches_brute_force_among_odd_rows(spark, order):
     rows = [(no, prose(no, no % 30, 10 if no % 2 else 60), "en", str(no % 2)) for no in range(150)]
-    rows += [rows[5], (200, None, None, "1"), (None, "w1 w2", "en", None), (201, prose(0, 50_000, 80))]
+    rows += [rows[5], (200, None, None, "1"), (None, "w1 w2", "en", None)]
+    rows.append((201, prose(0, 50_000, 80)))
     words = [(row[1] or "").split() for row in rows]
     in_target = [row[3:] == ("1",) for row in rows]
     seen = Counter(word for own, flag in zip(words, in_target) if flag for word in own)

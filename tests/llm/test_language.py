@@ -41,7 +41,8 @@ def test_held_out_documents_are_identified(spark, data_root):
 
 def test_crowded_filters_are_corrected_for_chance_hits(labelled, filters):
     crowded = fit_language_filters(labelled, n_slots=1024)
-    texts = pa.array([written("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþāăąćĉċčďđēĕėęě", 5000), written("def", 50)])
+    foreign = written("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþāăąćĉċčďđēĕėęě", 5000)
+    texts = pa.array([foreign, written("def", 50)])
     assert crowded.false_positive_rates.min() > 0.3
     assert crowded.coverage(texts)[0][0].mean() == pytest.approx(0, abs=0.05)
     assert crowded.identify(texts)[1]["lang_pred"].as_py() == "B"
@@ -49,7 +50,7 @@ def test_crowded_filters_are_corrected_for_chance_hits(labelled, filters):
 
 
 def test_odd_rows(spark, filters):
-    texts = {None: "und", "": "und", "12 ?! ́": "und", "A": "A", "ΑΒΓ!": "I", "日本語": "K"}
+    texts = {None: "und", "": "und", "12 ?! \u0301": "und", "A": "A", "ΑΒΓ!": "I", "日本語": "K"}
     texts[f"{written('abc', 50_000)} {written('где', 100_000)}"] = "J"
     rows = [*enumerate(texts), (0, None), (None, "def", None, None)]
     found = identify_languages(with_clashes(documents(spark, rows)), filters).collect()

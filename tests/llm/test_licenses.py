@@ -35,9 +35,9 @@ def test_matching_statistics_are_the_longest_matches_with_all_their_places(seque
 
 def test_phrases_match_brute_force(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["Under the", "MIT_license", "apache License", "version 2", "CC-BY", "nc", "é", "cc by nc"]
+    parts = "Under the|MIT_license|apache License|version 2|CC-BY|nc|é|cc by nc".split("|")
     texts = [
-        "".join(rng.choice(parts) + rng.choice("  \n. ") for _ in range(no % 40))
+        "".join(rng.choice(parts) + rng.choice("  \n.\u00a0") for _ in range(no % 40))
         for no in range(300)
     ]
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))

@@ -70,7 +70,8 @@ def test_a_leaf_takes_the_longest_prefix_of_its_seeded_order(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "c", None, None), (4, "x " * 300_000)]
+    rows = [(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "c", None, None)]
+    rows.append((4, "x " * 300_000))
     docs = with_clashes(documents(spark, rows))
     mixed = mix_sources(docs, Recipe(share=2, max_epochs=2), epoch=None)
     assert mixed.columns == docs.columns

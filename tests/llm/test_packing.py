@@ -18,7 +18,7 @@ from matchlytics.llm.packing import assemble_sequences, cut_lengths
 from matchlytics.llm.queries import TOKENIZER, packed_pieces
 from tests.llm.corpus import documents, prose, with_clashes
 
-AWKWARD = [" ", "\n", "\t", " ", "́", "\x1c", "\x00", "'s", "Σ", "İ", "e", "42", "日本", "🦁"]
+AWKWARD = [*" \n\t\u00a0\u0301\x1c\x00", "'s", "Σ", "İ", "e", "42", "日本", "🦁"]
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +42,11 @@ def test_batches_encode_as_whole_texts_do(folder, name, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
     definition = (folder / name).read_text("utf-8")
     plain, encoder = Tokenizer.from_str(definition), tokens.BatchEncoder(definition)
-    pieces = st.sampled_from([*AWKWARD, "<|endoftext|>", "The", "word", ",", "."]) | st.text(max_size=4)
+    common = [*AWKWARD, "<|endoftext|>", "<|EndOfText|>", "J", "\u030c"]
+    common += "The word , . 'S".split() * 4
+    pieces = st.sampled_from(common) | st.text(max_size=2)
 
-    @settings(deadline=None, database=None, max_examples=300)
+    @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.lists(pieces, max_size=12).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, bounds = encoder.encode(pa.array(texts))
@@ -92,7 +94,8 @@ def test_pieces_round_trip_in_full_sequences_of_one_class(spark, folder):
 
 
 def test_repeated_rows_and_null_ids_are_packed_each(spark):
-    pieces = packed_pieces(documents(spark, [(1, "a b"), (1, "a b"), (None, "c", None, None)])).collect()
+    rows = [(1, "a b"), (1, "a b"), (None, "c", None, None)]
+    pieces = packed_pieces(documents(spark, rows)).collect()
     assert Counter((piece.doc_id, piece.length) for piece in pieces) == {(1, 3): 2, (None, 2): 1}
     assert sequences_of(pieces)
 

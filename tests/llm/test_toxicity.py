@@ -51,7 +51,8 @@ def test_evidence_and_odd_rows(spark):
     voter = fit_example_voter(with_clashes(documents(spark, examples)), labels)
     assert sorted(voter.terms.to_pylist()) == ["grok", "zorp"]
 
-    rows = [(1, None), (1, None), (2, ""), (3, prose(999, 50)), (None, f"{prose(5, 200_000)} Zorp!")]
+    rows = [(1, None), (1, None), (2, ""), (3, prose(999, 50))]
+    rows.append((None, f"{prose(5, 200_000)} Zorp!"))
     *clean, toxic = score_toxicity(with_clashes(documents(spark, rows)), voter).collect()
     assert [row[2:] for row in clean] == [([], [])] * 4
     assert all(0 < row.score < 0.01 for row in clean) and toxic.score > 0.95
