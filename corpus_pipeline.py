@@ -27,7 +27,7 @@ SINGLE_EPOCH = replace(RECIPE, share=0.75, max_epochs=1)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are in none of the corpus's languages, and correct the others' ``lang``."""
+    """Drop the texts in none of the corpus's languages, and correct the others' ``lang``."""
     return keep_identified(docs, fit_language_filters(docs))
 
 
