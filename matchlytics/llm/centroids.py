@@ -30,7 +30,9 @@ class CentroidGraph:
     def fit(cls, sample: np.ndarray, n_lists: int, longest: float) -> "CentroidGraph":
         """Cut the sample into equal clusters, and link their centroids."""
         clusters = _balanced_clusters(_lift(sample, longest), n_lists, np.random.default_rng(0))
-        centroids = np.array([cluster.mean(axis=0) for cluster in clusters])
+        means = np.array([cluster.mean(axis=0) for cluster in clusters])
+        # The means of diffuse clusters huddle near the origin, so they are put back on the sphere.
+        centroids = means / np.linalg.norm(means, axis=1, keepdims=True).clip(1e-12)
         return cls(centroids, _link(centroids), longest)
 
     def assign(self, vectors: np.ndarray, replicas: int, closure: float) -> np.ndarray:
