@@ -16,6 +16,7 @@ from matchlytics.operators.matches import (
 )
 from matchlytics.scaling.windows import ranks, row_numbers
 from matchlytics.schemas import MATCH_ORDER, POOL, RESULTS, SIDES, TEAM
+from matchlytics.session import max_group_rows
 
 _POOL_YEAR = ["pool_id", "match_year"]
 
@@ -37,8 +38,15 @@ def yearly_rank(rated: DataFrame, at_most: int | None = None) -> DataFrame:
 def prepare_matches(results: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
     """Rate the whole history, then rank and keep the matches from ``min_year`` on."""
     largest = largest_groups(results)
-    rated = elo_ratings(results, keep=RESULTS.names, at_most=largest.pool)
-    return conform_matches(yearly_rank(since_year(rated, min_year), largest.pool_year))
+    # Tournament names can be long, so they stay out of the one task that sorts a hot pool.
+    is_hot = largest.pool > max_group_rows(results.sparkSession)
+    keep = [name for name in RESULTS.names if not (is_hot and name == "tournament")]
+    rated = elo_ratings(results, keep=keep, at_most=largest.pool)
+    ranked = yearly_rank(since_year(rated, min_year), largest.pool_year)
+    if is_hot:
+        names = since_year(results, min_year).select("match_id", "tournament")
+        ranked = ranked.join(names, "match_id", "left")
+    return conform_matches(ranked)
 
 
 def elo_leaderboard(results: DataFrame) -> DataFrame:

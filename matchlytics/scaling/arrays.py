@@ -6,11 +6,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlytics.scaling.groups import by_group_size
 from matchlytics.schemas import POOL
 from matchlytics.session import max_solver_rows
 
+# A row counts once more for every so many bytes of its names.
+_BYTES_PER_ROW = 128
+# Pools this many times smaller than the limit are not weighed.
+_MARGIN = 16
+
 
 def solve_pools(
     rows: DataFrame,
@@ -24,13 +30,15 @@ def solve_pools(
 
     ``growth`` is the number of rows that ``in_task`` turns each of its input rows into.
     """
+    names = [name for name, kind in rows.dtypes if kind == "string"]
     return by_group_size(
         rows,
         POOL,
         lambda pools: pools.groupBy(*POOL).applyInArrow(in_task, schema),
         by_joins,
-        at_most=at_most,
+        at_most=at_most and _MARGIN * at_most,
         limit=max(1, max_solver_rows(rows.sparkSession) // growth),
+        weight=1 + F.floor(F.octet_length(F.concat_ws("", *names)) / _BYTES_PER_ROW),
     )
 
 

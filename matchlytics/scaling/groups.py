@@ -38,12 +38,14 @@ def by_group_size(
     *,
     at_most: int | None = None,
     limit: int | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Apply ``whole`` to the groups of up to ``limit`` rows and ``split`` to the larger ones.
 
     Both must compute the same thing. Groups are sized by a count over ``df``, which suits a
     plain scan. For a costlier ``df``, pass as ``at_most`` a bound on group size taken from its
     source: nothing is counted if the bound fits, and otherwise ``df`` is computed only once.
+    With a ``weight``, each row counts as that many.
     """
     spark = df.sparkSession
     limit = limit or max_group_rows(spark)
@@ -52,7 +54,8 @@ def by_group_size(
             return whole(df)
         df = materialize(df)
 
-    oversized = df.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    sizes = df.groupBy(*keys).agg(F.sum(F.lit(1) if weight is None else weight).alias("count"))
+    oversized = sizes.where(F.col("count") > limit).select(*keys)
     listed = oversized.take(_MAX_LISTED_KEYS + 1)
     if not listed:
         return whole(df)

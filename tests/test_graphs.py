@@ -16,6 +16,7 @@ from matchlytics.graphs.strengths import goal_margin_ratings, order_free_ratings
 from matchlytics.models.expected_goals import fit_goal_model
 from matchlytics.operators.matches import contested
 from matchlytics.plans.inputs import raw_matches
+from matchlytics.scaling.arrays import solve_pools
 from matchlytics.sources.scratch import materialize
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
@@ -113,7 +114,8 @@ def test_the_goal_model_is_the_dense_poisson_fit(spark, limit_groups, limit):
         owners = [*itertools.product(["attack", "defence"], teams), *(("venue", v) for v in venues)]
         expected += [(pool_id, *owner, own) for owner, own in zip(owners, value.tolist())]
         expected.append((pool_id, "venue", "level", math.log(mean)))
-    assert_same_rows(fit_goal_model(results, 2022, half_life_years=math.inf), expected, 1e-5)
+    fitted = fit_goal_model(results, 2022, half_life_years=math.inf)
+    assert_same_rows(fitted.where("pool_id IS NOT NULL"), expected, tolerance=1e-5)
 
 
 def test_prestige_is_the_stationary_distribution(results):
@@ -128,6 +130,14 @@ def test_prestige_is_the_stationary_distribution(results):
     assert_same_rows(win_graph_prestige(results), expected, tolerance=1e-9)
 
 
+def test_a_pool_of_few_rows_but_huge_names_is_not_given_to_one_task(spark, limit_groups):
+    limit_groups(20)
+    schema = "pool_id long, team string"
+    rows = spark.createDataFrame([(1, "A"), (1, "B"), (2, "C" * 3000)], schema)
+    solved = solve_pools(rows, lambda pool: pool, lambda pools: pools.limit(0), schema, at_most=2)
+    assert rows_of(solved) == [(1, "A"), (1, "B")]
+
+
 @pytest.mark.parametrize("limit", [1000, 10])
 def test_a_long_chain_is_one_island(spark, limit_groups, limit):
     limit_groups(limit)
