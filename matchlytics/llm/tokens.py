@@ -1,7 +1,9 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary file."""
 
+import json
 import os
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,14 @@ _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
+# How CLIP-style vocabularies prepare a text: their normalisation, and their pattern for pieces.
+_LOWER_CASING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_LETTERS_APART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
 
 class BatchEncoder:
     """The ids of whole texts, without special tokens, truncation or padding.
@@ -36,7 +46,7 @@ class BatchEncoder:
             ids = [np.array(encoding.ids, ID) for encoding in whole]
             return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
-        words = split_at_blanks(texts)
+        words = split_at_blanks(self._with_fewer_spellings(texts))
         packed = self._look_up(words.spellings())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID.itemsize
         taken = ranges(bounds_of(sizes)[words.codes], sizes[words.codes])
@@ -54,7 +64,8 @@ class BatchEncoder:
     @cached_property
     def _drops_blanks(self) -> bool:
         probes = ["a", "b", " a\t\n\v\f\r b a "]
-        a, b, both = (own.ids for own in self._load().encode_batch(probes, add_special_tokens=False))
+        encoded = self._load().encode_batch(probes, add_special_tokens=False)
+        a, b, both = (own.ids for own in encoded)
         return both == a + b + a
 
     @cached_property
@@ -68,21 +79,53 @@ class BatchEncoder:
                 tokenizer.model._resize_cache(0)
         return tokenizer
 
+    @cached_property
+    def _ignores_case_and_stops(self) -> bool:
+        definition = json.loads(self._definition)
+        normalizers = (definition["normalizer"] or {}).get("normalizers")
+        [split, *_] = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        return normalizers == _LOWER_CASING and split.get("pattern") == {"Regex": _LETTERS_APART}
+
+    def _with_fewer_spellings(self, texts: pa.Array) -> pa.Array:
+        """Turn "Word," into "word ," where that provably gives the same ids.
+
+        This halves the distinct words. Only ASCII with ASCII after it is touched, which no
+        combining mark can join, and nothing is touched if a special token might be spelt out.
+        """
+        if not self._ignores_case_and_stops:
+            return texts
+        _, offsets, content = pa.concat_arrays([texts]).cast(pa.large_string()).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
+        data = np.frombuffer(content, np.uint8, offsets[-1]).copy()
+        lowered = data.tobytes().lower()
+        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if any(token != "\n" and token.encode().lower() in lowered for token in special):
+            return texts
+
+        np.copyto(data[:-1], np.frombuffer(lowered, np.uint8)[:-1], where=data[1:] < 128)
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+        spaced = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+        return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, spaced))
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
+            # The words seen first tend to be the common ones.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = sum(map(len, self._known.values()))
+        packed = list(map(self._known.get, words))
+        new = [index for index, ids in enumerate(packed) if ids is None]
         for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        return list(map(self._known.__getitem__, words))
+            indexes = new[first : first + _WORDS_PER_CALL]
+            for index, ids in zip(indexes, self._encode([words[i] for i in indexes]), strict=True):
+                packed[index] = self._known[words[index]] = ids
+        return packed
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode(self, words: list[str]) -> list[bytes]:
         joined = "\n".join(words) + "\n"
         [encoding] = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
         ids = np.array(encoding.ids, ID)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * ID.itemsize
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist(), strict=True):
-            self._known[word] = packed[start:end]
-            start = end + ID.itemsize
+        packed, starts = ids.tobytes(), [0, *(ends + ID.itemsize).tolist()]
         self._known_bytes += len(packed)
+        return [packed[start:end] for start, end in zip(starts, ends.tolist())]
