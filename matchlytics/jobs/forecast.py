@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.jobs.prepare import LATEST_FORM
 from matchlytics.jobs.train import stored_model
 from matchlytics.models.forecasts import forecast_brackets, predict_matchups
@@ -15,6 +14,7 @@ from matchlytics.operators.knockout import (
     title_leaderboard,
 )
 from matchlytics.operators.requests import distinct_requests
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import POOL, SIDES
 from matchlytics.sources.csv_files import write_csv
 from matchlytics.sources.scratch import materialize, scratch_scope

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.jobs.concurrency import side_by_side
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.scaling.windows import running_sums
 from matchlytics.schemas import RESULTS
 from matchlytics.sources.scratch import materialize

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.operators.form import latest_form, team_match_log
 from matchlytics.operators.matches import FIRST_YEAR, dataset_summary, is_usable, usable
 from matchlytics.operators.ranks import prepare_matches
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
 from matchlytics.session import max_group_rows
 from matchlytics.sources.csv_files import CsvReading, read_matches, write_csv

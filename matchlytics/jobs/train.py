@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.jobs.prepare import MATCHES, TEAM_FEATURES
 from matchlytics.models.boosting import Boosting
 from matchlytics.models.elo_baseline import elo_baseline
@@ -22,6 +21,7 @@ from matchlytics.models.validation import tune_outcome_model, walk_forward_backt
 from matchlytics.operators.evaluation import classification_report, forecast_scores, predict_outcome
 from matchlytics.operators.features import training_set
 from matchlytics.operators.split import stratified_split
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import PROBABILITIES
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.operators.features import MISSING_FEATURES, assemble_features
 from matchlytics.operators.split import SEED
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import FEATURES, OUTCOMES
 from matchlytics.sources.scratch import materialize
 

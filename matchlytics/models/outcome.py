@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.models.boosting import (
     VECTOR,
     Boosting,
@@ -18,6 +17,7 @@ from matchlytics.models.boosting import (
     fit_ensembles,
     weighted_examples,
 )
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources import folders
 from matchlytics.sources.scratch import scratch_scope

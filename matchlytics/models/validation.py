@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import match_year
-from matchlytics.jobs.concurrency import side_by_side
 from matchlytics.models.boosting import Boosting
 from matchlytics.models.outcome import OutcomeModel, fit_outcome_model, predict_proba
 from matchlytics.operators.evaluation import forecast_scores
 from matchlytics.operators.split import SEED, stratified_split
+from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources.scratch import materialize
 

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.broadcast.blockSize": "256k",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "3g",
     }
     # Started elsewhere, workers cannot import the package, just as on a cluster.

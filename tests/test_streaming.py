@@ -81,7 +81,7 @@ def test_resumed_stream_matches_its_sql(run_interrupted, awkward_dir, store, job
     assert_same_rows(table(store).read().select(*expected.column_names), expected)
 
 
-def test_a_long_stream_keeps_few_files_and_skips_most_of_its_ledger(spark, store, tmp_path):
+def test_a_long_stream_keeps_few_files_and_prunes_its_ledger(spark, store, tmp_path, capsys):
     (folder := tmp_path / "feed").mkdir()
     sent = datetime.datetime(2026, 1, 1)
 
@@ -106,7 +106,8 @@ def test_a_long_stream_keeps_few_files_and_skips_most_of_its_ledger(spark, store
     assert len(os.listdir(ledger.path)) == 10 and len(ledger.superseded()) == 5
     keys = spark.createDataFrame([(3,), (38,), (10**6,)], ["update_id"])
     found = restrict(ledger.read(), keys, ["update_id"])
-    assert "PushedFilters: [Or(And(Greater" in found._jdf.queryExecution().executedPlan().toString()
+    found.explain("formatted")
+    assert "LessThanOrEqual(update_id,38)),And(GreaterThan" in capsys.readouterr().out
     assert found.count() == 2
 
 
