@@ -5,12 +5,16 @@ similarity reaches the threshold. Buckets are never expanded into all their pair
 
 1. Equal texts are collapsed into one node.
 2. Every node is checked against one other, the node that leads most of its buckets. That
-   connects a group of near copies of any size with linear work.
+   connects a group of near copies of any size with linear work. Buckets that stay crowded draw
+   new leaders for as long as that helps.
 3. Buckets that still hold several components are cut into tiles of bounded size. Tasks compare
    signatures across components, then check the plausible pairs exactly, and emit only links that
    join two components. No candidate is left out.
 """
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +27,7 @@ from matchlytics.scaling.windows import top_rows
 from matchlytics.sources.scratch import materialize, settle
 
 _CANDIDATES = "bucket long, low long, high long, node long, component long, partners array<long>"
+_CROWDED_BLOCKS = 4
 
 
 def duplicate_classes(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher()) -> DataFrame:
@@ -54,9 +59,8 @@ def _verdicts(matcher: ShingleMatcher, docs: DataFrame) -> DataFrame:
 
     members = materialize(_bucket_members(matcher, nodes))
     suspects = materialize(_suspects(matcher, docs, nodes, members))
-    stars = find_roots(_links_to_leaders(matcher, members, suspects))
-    tiles = _tiles(matcher, materialize(with_component(members, stars)))
-    links = stars.union(_links_in_tiles(matcher, tiles, suspects))
+    stars, unsettled = _follow_leaders(matcher, members, suspects)
+    links = stars.union(_links_in_tiles(matcher, _tiles(unsettled), suspects))
 
     keepers = with_smallest(nodes.select("node", "digest", "identity"), links, "identity")
     return signed.join(keepers.select("digest", "smallest"), "digest").select(
@@ -91,6 +95,29 @@ def _suspects(
     )
 
 
+def _follow_leaders(
+    matcher: ShingleMatcher, members: DataFrame, suspects: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The links that leaders give, and the members of the buckets that those leave unsettled."""
+    stars, n_tiles = find_roots(_links_to_leaders(matcher, members, suspects)), math.inf
+    for draw in itertools.count():
+        placed = materialize(with_component(members.drop("leader"), stars))
+        unsettled = materialize(_unsettled_buckets(matcher, placed))
+        crowded, before = unsettled.where(F.col("outer") > _CROWDED_BLOCKS), n_tiles
+        [n_tiles] = crowded.agg(F.sum(F.col("outer") * (F.col("outer") + F.col("inner")))).first()
+        if not n_tiles or n_tiles > 0.9 * before:
+            return stars, placed.join(unsettled, "bucket")
+
+        crowds = placed.join(crowded.select("bucket"), "bucket")
+        drawn = F.min_by(F.struct("node", "component"), F.xxhash64(F.lit(draw), "bucket", "node"))
+        followers = (
+            lookup(crowds, crowds.groupBy("bucket").agg(drawn.alias("drawn")), ["bucket"])
+            .where(F.col("component") != F.col("drawn.component"))
+            .select("node", F.col("drawn.node").alias("leader"))
+        )
+        stars = find_roots(stars.union(_links_to_leaders(matcher, followers, suspects)))
+
+
 def _links_to_leaders(
     matcher: ShingleMatcher, members: DataFrame, suspects: DataFrame
 ) -> DataFrame:
@@ -107,15 +134,13 @@ def _links_to_leaders(
     )
 
 
-def _tiles(matcher: ShingleMatcher, placed: DataFrame) -> DataFrame:
-    """Copy the members of unsettled buckets to the pairs of blocks in which they must meet.
-
-    The members of a bucket's heaviest component need not meet each other. They fill the last
-    blocks, which are paired only with the blocks of the others.
+def _unsettled_buckets(matcher: ShingleMatcher, placed: DataFrame) -> DataFrame:
+    """The buckets with several components: the ``inner`` blocks that their ``heaviest`` fills, and
+    the ``outer`` blocks that the others fill.
     """
     inside = F.max("load")
     outer_blocks = F.ceil((F.sum("load") - inside) / matcher.block_load)
-    unsettled = (
+    return (
         placed.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
@@ -126,13 +151,17 @@ def _tiles(matcher: ShingleMatcher, placed: DataFrame) -> DataFrame:
         )
         .where(F.col("outer") > 0)
     )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Copy members to the pairs of blocks in which they must meet; inner blocks need not meet."""
     is_inner, dealt = F.col("component") == F.col("heaviest"), F.xxhash64("node")
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(is_inner, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
     last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
     return (
-        lookup(placed, unsettled, ["bucket"], "inner")
-        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), last_partner))})
+        members.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select(*TILE, "band", "block", "node", "component")
     )

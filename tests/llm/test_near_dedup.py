@@ -7,7 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from matchlytics.llm import near_dedup
 from matchlytics.llm.arrays import bounds_of
 from matchlytics.llm.components import LINKS, find_roots
 from matchlytics.llm.darts import dart_minhash
@@ -75,6 +77,27 @@ def test_matches_brute_force(spark, block_load):
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_a_crowd_with_useless_first_leaders_draws_new_ones(spark, monkeypatch):
+    # Most copies with two edits do not match each other, but they match those with one.
+    rng = random.Random(6)
+    rows = [(no, edited(prose(1, 150), rng, 1 if no % 4 == 0 else 2)) for no in range(400)]
+    members, tiles, outer_blocks = near_dedup._bucket_members, near_dedup._tiles, []
+
+    def leaderless(*arguments):
+        return members(*arguments).withColumn("leader", F.col("node"))
+
+    def recorded(unsettled):
+        outer_blocks.extend(row.outer for row in unsettled.collect())
+        return tiles(unsettled)
+
+    monkeypatch.setattr(near_dedup, "_bucket_members", leaderless)
+    monkeypatch.setattr(near_dedup, "_tiles", recorded)
+    found = duplicate_classes(documents(spark, rows), ShingleMatcher(block_load=8000)).collect()
+    assert {row.class_id for row in found} == {0}
+    # Without new leaders, the largest bucket would be cut into some fifty blocks.
+    assert max(outer_blocks, default=0) <= 4
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     huge = prose(1, 200_000)
     kept = [(1, None), (3, "?!"), (4, "..."), (5, "two words"), (7, huge), (7, "same id")]
