@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.jobs.prepare import build_feature_tables
-from matchlytics.jobs.train import train_model
+from matchlytics.jobs.train import MODEL, train_and_evaluate, train_model
 from matchlytics.operators.brackets import bracket_entrants
 from matchlytics.operators.features import match_features
 from matchlytics.operators.knockout import priced_chances
 from matchlytics.operators.tips import settled_tips
+from matchlytics.sources.folders import copy_folder, fingerprint, is_marked
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table, table_path
 
+# Where this process saved the model of a table of ranked matches, by the table's fingerprint.
+_saved_models: dict[str, str] = {}
+
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results history."""
@@ -35,10 +39,26 @@ def feature_store(spark: SparkSession, data_dir: str) -> Store:
     return store
 
 
+def evaluated_store(spark: SparkSession, data_dir: str) -> Store:
+    """A new ``feature_store`` in which the outcome model has been trained, saved and evaluated."""
+    store = feature_store(spark, data_dir)
+    train_and_evaluate(store)
+    _saved_models[fingerprint(spark, table_path(data_dir, "ranked_matches"))] = store.path(MODEL)
+    return store
+
+
 def model_store(spark: SparkSession, data_dir: str) -> Store:
-    """A new ``feature_store`` in which the outcome model has been trained and saved."""
+    """A new ``feature_store`` with the saved outcome model.
+
+    Training is slow and repeatable, so a model already trained on the same files is copied.
+    """
     store = feature_store(spark, data_dir)
-    train_model(store)
+    source = fingerprint(spark, table_path(data_dir, "ranked_matches"))
+    if source in _saved_models and is_marked(spark, _saved_models[source]):
+        copy_folder(spark, _saved_models[source], store.path(MODEL))
+    else:
+        train_model(store)
+        _saved_models[source] = store.path(MODEL)
     return store
 
 

@@ -9,8 +9,9 @@ from matchlytics.models.per_pool import predict_by_pool
 from matchlytics.operators.features import matchup_features
 from matchlytics.operators.matches import is_since
 from matchlytics.operators.requests import distinct_requests
+from matchlytics.operators.split import stratified_split
 from matchlytics.operators.tips import outcome_breakdown
-from matchlytics.plans.inputs import feature_store, labelled_matches, model_store, raw_matches
+from matchlytics.plans.inputs import evaluated_store, labelled_matches, model_store, raw_matches
 from matchlytics.schemas import PROBABILITIES
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
@@ -21,9 +22,7 @@ FIRST_TEST_YEAR = 2022
 
 def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit, save and evaluate the outcome model; one prediction per match."""
-    store = feature_store(spark, data_dir)
-    train.train_and_evaluate(store)
-    return store.read(train.PREDICTIONS)
+    return evaluated_store(spark, data_dir).read(train.PREDICTIONS)
 
 
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +49,8 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the held-out log-loss suffers when each feature is permuted."""
-    store = feature_store(spark, data_dir)
-    held_out = train.train_model(store).where("is_test")
+    store = model_store(spark, data_dir)
+    held_out = stratified_split(train.stored_training_set(store)).where("is_test")
     return validation.feature_importance(train.stored_model(store), held_out)
 
 

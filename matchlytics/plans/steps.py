@@ -186,8 +186,7 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome model's held-out class report, with its accuracy and log-loss on every line."""
-    store = inputs.feature_store(spark, data_dir)
-    train.train_and_evaluate(store)
+    store = inputs.evaluated_store(spark, data_dir)
 
     def overall(name: str) -> Column:
         return store.read(train.TEST_SCORES).select(name).scalar().alias(name)

@@ -34,6 +34,13 @@ def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
     return not is_file(spark, folder) and files.exists(located)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to an unused path."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = *locate(spark, source), *locate(spark, target)
+    tools.copy(*ends, False, spark._jsc.hadoopConfiguration())
+
+
 def marked_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the subfolders that are marked complete, sorted."""
     markers = _matching(spark, folder, f"*/{COMPLETE}")
