@@ -17,7 +17,7 @@ from matchlytics.operators.tips import outcome_breakdown
 from matchlytics.session import build_session
 from matchlytics.sources.csv_files import DEFAULT_POOL, read_brackets, read_input
 from matchlytics.sources.store import Store
-from matchlytics.sources.uploads import read_upload_folder
+from matchlytics.sources.uploads import numbered_by_name, read_upload_folder
 from matchlytics.streaming import forecasts, results
 from matchlytics.streaming.feeds import read_feed
 
@@ -95,6 +95,15 @@ def _ingest(store: Store, args: argparse.Namespace) -> None:
     ingest.ingest_uploads(uploads, store)
 
 
+def _build(store: Store, args: argparse.Namespace) -> None:
+    """Run ingest, prepare and features over uploaded CSV files."""
+    if args.pool is None:
+        uploads = read_input(store.spark, args.uploads, schemas.RESULT_FILES)
+    else:
+        uploads = numbered_by_name(read_upload_folder(store.spark, args.uploads, args.pool))
+    print(ingest.build_store(uploads, store, args.date_format, args.first_year))
+
+
 def _results(store: Store, args: argparse.Namespace) -> DataFrame:
     return prepare.read_with_quarantine(
         args.results, schemas.RESULTS, store, prepare.UNREADABLE_RESULTS, args.date_format
@@ -154,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in inputs:
             sub.add_argument(name)
         sub.add_argument("--store", required=True, help="folder that holds the jobs' outputs")
-        if run in (_prepare, _features, _refresh, _update, _deliver):
+        if run in (_prepare, _features, _refresh, _build, _update, _deliver):
             sub.add_argument("--date-format", help="of a CSV of matches, such as dd/MM/yyyy")
         return sub.add_argument
 
@@ -173,7 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_teams)("--pool", type=int, default=DEFAULT_POOL)
     command(_predict, "home", "away")("--pool", type=int, default=DEFAULT_POOL)
     command(_score, "matchups")
-    command(_ingest, "uploads")("--pool", type=int, help="uploads is a folder of this pool's files")
+
+    one_pool = {"type": int, "help": "uploads is a folder of this pool's files"}
+    command(_ingest, "uploads")("--pool", **one_pool)
+    option = command(_build, "uploads")
+    option("--pool", **one_pool)
+    option("--first-year", **first_year)
 
     option = command(_update)
     option("--results", help="the history to start from, on the first run")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.jobs.prepare import LATEST_FORM
+from matchlytics.jobs.prepare import LATEST_FORM, TEAM_FEATURES
 from matchlytics.jobs.train import stored_model
 from matchlytics.models.forecasts import forecast_brackets, predict_matchups
 from matchlytics.operators.brackets import ENTRANT, bracket_entrants, validate_brackets
+from matchlytics.operators.form import FORM
 from matchlytics.operators.knockout import (
     STAGES,
     advancement_report,
@@ -15,7 +16,8 @@ from matchlytics.operators.knockout import (
 )
 from matchlytics.operators.requests import distinct_requests
 from matchlytics.scaling.concurrency import side_by_side
-from matchlytics.schemas import POOL, SIDES
+from matchlytics.scaling.windows import row_numbers
+from matchlytics.schemas import POOL, SIDES, TEAM
 from matchlytics.sources.csv_files import write_csv
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
@@ -40,6 +42,18 @@ def known_teams(store: Store, pool_id: int) -> DataFrame:
     return stored_latest_form(store).where(F.col("pool_id") == pool_id).select("team").sort("team")
 
 
+def team_directory(store: Store) -> DataFrame:
+    """Every pool's ``known_teams``, numbered by name, with their match count and latest form."""
+    latest = stored_latest_form(store)
+    once_per_match = F.expr("count_if(is_home = 1 OR team <> opponent) AS n_matches")
+    counts = store.read(TEAM_FEATURES).groupBy(*TEAM).agg(once_per_match)
+    return (
+        row_numbers(latest, POOL, {"list_no": ["team"]}, at_most=latest.count())
+        .join(counts, TEAM)
+        .select(*TEAM, "list_no", "n_matches", "last_match_date", *FORM, "team_rank")
+    )
+
+
 def answer_matchups(matchups: DataFrame, store: Store) -> DataFrame:
     """Score each distinct request with the saved model and the stored form; nothing is fitted."""
     model = stored_model(store)

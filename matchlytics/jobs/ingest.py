@@ -1,16 +1,19 @@
 """Load uploaded results files, keeping good lines as matches and quarantining the rest."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.jobs import prepare
+from matchlytics.operators.matches import FIRST_YEAR
 from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.scaling.windows import running_sums
 from matchlytics.schemas import RESULTS
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
-from matchlytics.sources.uploads import check_uploads
+from matchlytics.sources.uploads import Notation, check_uploads
 
 log = logging.getLogger(__name__)
 
@@ -20,12 +23,22 @@ QUARANTINED_LINES = "quarantined_lines"
 _ID_LANES = 1024
 
 
-def ingest_uploads(uploads: DataFrame, store: Store) -> DataFrame:
+@dataclass(frozen=True)
+class BuildReport:
+    """What became of the uploaded lines: ``matches_kept`` are the loaded ones of recent years."""
+
+    lines_loaded: int
+    lines_quarantined: int
+    matches_kept: int
+
+
+def ingest_uploads(uploads: DataFrame, store: Store, notation: Notation = Notation()) -> DataFrame:
     """Replace both outputs and return every checked line.
 
     Match ids are unique, the same on every run, and unchanged when files with higher ids are added.
+    Within a pool they rise with ``file_id`` and then ``line_no``, which orders same-day matches.
     """
-    lines = materialize(check_uploads(uploads))
+    lines = materialize(check_uploads(uploads, notation))
     refused = lines.where("status <> 'ok'").selectExpr(
         "file_id", "line_no", "pool_id", "status AS reason", "text"
     )
@@ -38,10 +51,26 @@ def ingest_uploads(uploads: DataFrame, store: Store) -> DataFrame:
     return lines
 
 
+def build_store(
+    uploads: DataFrame, store: Store, date_format: str | None = None, first_year: int = FIRST_YEAR
+) -> BuildReport:
+    """Take uploaded files all the way to the tables that training and prediction read.
+
+    Dates may be ISO or in ``date_format``, and scores may be padded like ``3.00``.
+    """
+    with scratch_scope(store.spark):
+        ingest_uploads(uploads, store, Notation(date_format, padded_scores=True))
+    prepared = prepare.prepare_match_file(store.path(UPLOADED_MATCHES), store, first_year)
+    built = prepare.build_feature_tables(store.path(prepare.PREPARED_MATCHES), store)
+    report = BuildReport(prepared.raw_rows, store.read(QUARANTINED_LINES).count(), built.matches)
+    log.info("Built the store: %s", report)
+    return report
+
+
 def _numbered_matches(lines: DataFrame, n_files: int) -> DataFrame:
-    """Files are dealt into lanes; each lane numbers its lines, and the lanes' ids interleave."""
-    lane = F.expr(f"pmod(xxhash64(file_id), {_ID_LANES}) AS lane")
-    files = lines.groupBy("file_id").agg(F.max("line_no").alias("n_lines"), lane)
+    """Pools are dealt into lanes; each lane numbers its lines, and the lanes' ids interleave."""
+    lane = F.expr(f"pmod(xxhash64(pool_id), {_ID_LANES}) AS lane")
+    files = lines.groupBy("file_id", lane).agg(F.max("line_no").alias("n_lines"))
     ends = running_sums(files, ["lane"], ["file_id"], {"so_far": F.col("n_lines")}, n_files)
     return (
         lines.where("status = 'ok'")

@@ -78,8 +78,7 @@ def with_form(rows: DataFrame, at_most: int | None = None) -> DataFrame:
 
 def team_match_log(matches: DataFrame, at_most: int | None = None) -> DataFrame:
     """The team feature table: two rows per ranked match, each with that side's form."""
-    log = with_form(team_results(matches), at_most)
-    return log.withColumn("goal_diff", F.col("goal_diff").try_cast("int")).select(*LOG_COLUMNS)
+    return with_form(team_results(matches), at_most).select(*LOG_COLUMNS)
 
 
 def recent_results(rows: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def elo(
   SELECT *, away_team, away_elo - k * (s - e) FROM {name})"""
 
 
-PREPARED = f"""{elo()},
+def prepared(source: str) -> str:
+    """``ranked`` has the results with their yearly ranks, and ``prepared`` those from 2002 on."""
+    return f"""{elo(source=source)},
 ranked AS (
   SELECT match_id, pool_id, match_date, home_team, away_team,
          home_score AS home_goals, away_score AS away_goals,
@@ -93,6 +95,9 @@ ranked AS (
 prepared AS (SELECT * FROM ranked WHERE year(match_date) >= 2002)"""
 
 
+PREPARED = prepared("raw_matches")
+
+
 def team_log(name: str = "log", source: str = "ranked_matches") -> str:
     """``name`` has both sides of every match with form, and ``name_last`` each team's last row."""
     return f"""{name}_sides AS (
@@ -108,8 +113,7 @@ def team_log(name: str = "log", source: str = "ranked_matches") -> str:
                away_rank, home_rank, tournament
         FROM {source} WHERE {USABLE})),
 {name} AS (
-  SELECT * REPLACE (try_cast(goal_diff AS INT) AS goal_diff),
-         avg(points::DOUBLE) OVER recent AS form_pts_last5,
+  SELECT *, avg(points::DOUBLE) OVER recent AS form_pts_last5,
          avg(goal_diff::DOUBLE) OVER recent AS avg_goal_diff_last5
   FROM {name}_sides
   WINDOW recent AS (PARTITION BY pool_id, team ORDER BY match_date, is_home DESC, match_id

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs import ingest, maintain
+from matchlytics.jobs import forecast, ingest, maintain
 from matchlytics.operators import matches, names, quality, records
 from matchlytics.operators.updates import standing_results
 from matchlytics.plans.inputs import raw_matches
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
 
+# How uploads write the dates that are not ISO.
+UPLOAD_DATE_FORMAT = "dd/MM/yyyy"
+
 
 def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploaded CSV files; one row per line, typed if it is ok, else with its fault."""
@@ -16,6 +19,13 @@ def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_uploads(uploads, Store.temporary(spark)).drop("text")
 
 
+def build_store_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a forecasting store from the uploaded CSV files; one row per team that it knows."""
+    store = Store.temporary(spark)
+    ingest.build_store(load_table(spark, data_dir, "result_files"), store, UPLOAD_DATE_FORMAT)
+    return forecast.team_directory(store)
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of the history, per pool and overall."""
     return matches.dataset_summary(raw_matches(spark, data_dir))

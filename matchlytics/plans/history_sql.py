@@ -1,9 +1,8 @@
 """The history queries in DuckDB SQL, for checking the Spark versions."""
 
-from matchlytics.plans.common_sql import CONTESTED, MERGED, USABLE
+from matchlytics.plans.common_sql import CONTESTED, MERGED, USABLE, prepared, team_log
 
-INGEST_RESULT_FILES = r"""
-WITH files AS (
+_UPLOADED_CELLS = r"""files AS (
   SELECT file_id, pool_id,
          regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n') AS lines
   FROM result_files),
@@ -22,11 +21,14 @@ cells AS (
            lambda name: list_position(h.fields, name)) AS places,
          list_transform(places, lambda i: nullif(nullif(r.fields[i], ''), 'NA')) AS v
   FROM records r JOIN records h ON h.file_id = r.file_id AND h.line_no = 1
-  WHERE r.line_no > 1 AND r.line <> ''),
+  WHERE r.line_no > 1 AND r.line <> '')"""
+
+INGEST_RESULT_FILES = rf"""
+WITH {_UPLOADED_CELLS},
 typed AS (
   SELECT *,
-    if(regexp_full_match(v[1], '\d{4}-\d\d-\d\d') AND v[1] >= '0001', try_cast(v[1] AS DATE), NULL)
-      AS played_on,
+    if(regexp_full_match(v[1], '\d\d\d\d-\d\d-\d\d') AND v[1] >= '0001',
+       try_cast(v[1] AS DATE), NULL) AS played_on,
     if(regexp_full_match(v[4], '-?\d+(\.0)?'), try_cast(v[4] AS INT), NULL) AS home_goals,
     if(regexp_full_match(v[5], '-?\d+(\.0)?'), try_cast(v[5] AS INT), NULL) AS away_goals,
     CASE WHEN list_count(places) < 6 THEN 'missing_column'
@@ -44,6 +46,26 @@ SELECT file_id, line_no, pool_id, status, if(ok, played_on, NULL) AS match_date,
        if(ok, v[6], NULL) AS tournament
 FROM typed"""
 
+BUILD_STORE_FROM_UPLOADS = rf"""
+WITH RECURSIVE {_UPLOADED_CELLS},
+dated AS (
+  SELECT *, regexp_replace(v[1], '^(\d\d)/(\d\d)/(\d\d\d\d)$', '\3-\2-\1') AS iso FROM cells
+  WHERE list_count(places) = 6 AND len(fields) = len(header)),
+uploaded AS (
+  SELECT row_number() OVER (ORDER BY file_id, line_no) AS match_id, pool_id,
+         try_cast(iso AS DATE) AS match_date, v[2] AS home_team, v[3] AS away_team,
+         if(regexp_full_match(v[4], '-?\d+(\.0+)?'), try_cast(v[4] AS INT), NULL) AS home_score,
+         if(regexp_full_match(v[5], '-?\d+(\.0+)?'), try_cast(v[5] AS INT), NULL) AS away_score,
+         v[6] AS tournament
+  FROM dated
+  WHERE regexp_full_match(iso, '\d\d\d\d-\d\d-\d\d') AND iso >= '0001'
+    AND (v[4] IS NULL) = (home_score IS NULL) AND (v[5] IS NULL) = (away_score IS NULL)),
+{prepared("uploaded")}, {team_log(source="prepared")},
+counts AS (SELECT pool_id, team, count(DISTINCT match_id) AS n_matches FROM log_sides GROUP BY ALL)
+SELECT pool_id, team, row_number() OVER (PARTITION BY pool_id ORDER BY team) AS list_no, n_matches,
+       match_date AS last_match_date, form_pts_last5, avg_goal_diff_last5, team_rank
+FROM log_last JOIN counts USING (pool_id, team)"""
+
 DATASET_SUMMARY = f"""
 SELECT pool_id, count(*) AS n_rows, count(*) FILTER ({USABLE}) AS n_usable,
        count(*) FILTER ({USABLE} AND year(match_date) >= 2002) AS n_since_2002,

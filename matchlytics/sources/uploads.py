@@ -4,10 +4,15 @@ Every upload has its own header, and a bad line must be reported with its number
 Spark's CSV reader offers neither, so lines are split and checked with string expressions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.scaling.groups import spread
+from matchlytics.scaling.windows import row_numbers
+from matchlytics.schemas import POOL
+from matchlytics.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "tournament"]
 
@@ -15,6 +20,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SCORE = r"\A(-?[0-9]+)(?:\.0)?\z"
+_PADDED_SCORE = r"\A(-?[0-9]+)(?:\.0+)?\z"
 _LINES_PER_BLOCK = 1024
 
 _STATUS = """
@@ -37,16 +43,47 @@ _TYPED = {
 }
 
 
+@dataclass(frozen=True)
+class Notation:
+    """The spellings that uploads may use besides ISO dates and scores like ``3`` or ``3.0``.
+
+    ``date_format`` is a Spark pattern such as ``dd/MM/yyyy``; ``padded_scores`` admits ``3.00``.
+    """
+
+    date_format: str | None = None
+    padded_scores: bool = False
+
+    def date(self, text: Column) -> Column:
+        """The day that the text names, or null if it is no real day of the years 1 to 9999."""
+        iso = F.when(text.rlike(_DATE), text.try_cast("date"))
+        if not self.date_format:
+            return iso
+        day = F.try_to_date(text, self.date_format)
+        return F.when(F.year(day).between(1, 9999) & ~text.contains("+"), day).otherwise(iso)
+
+    def score(self, text: Column) -> Column:
+        """The whole number that the text names, or null if there is none of 32 bits."""
+        pattern = _PADDED_SCORE if self.padded_scores else _SCORE
+        return F.regexp_extract(text, pattern, 1).try_cast("int")
+
+
 def read_upload_folder(spark: SparkSession, path: str, pool_id: int) -> DataFrame:
     """A folder of one pool's CSV files as an uploads table; ids follow from the file paths."""
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(pool_id).cast("long").alias("pool_id"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("body"),
     )
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
+def numbered_by_name(uploads: DataFrame) -> DataFrame:
+    """One pool's uploads with new ids, which rise with the files' distinct names."""
+    names = row_numbers(uploads.select(*POOL, "file_name"), POOL, {"file_id": ["file_name"]})
+    return uploads.drop("file_id").join(materialize(names), [*POOL, "file_name"])
+
+
+def check_uploads(uploads: DataFrame, notation: Notation = Notation()) -> DataFrame:
     """One row per non-empty line after a header, with its ``text`` and ``status``.
 
     The status is the first fault among ``missing_column``, ``malformed``, ``bad_date``,
@@ -62,11 +99,11 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("fields", _fields("text"))
         .selectExpr("*", *raw)
         .selectExpr("*", *values)
-        .selectExpr(
+        .select(
             "*",
-            f"if(date RLIKE r'{_DATE}', try_cast(date AS DATE), NULL) AS day",
-            f"try_cast(regexp_extract(home_score, r'{_SCORE}') AS INT) AS home_goals",
-            f"try_cast(regexp_extract(away_score, r'{_SCORE}') AS INT) AS away_goals",
+            notation.date(F.col("date")).alias("day"),
+            notation.score(F.col("home_score")).alias("home_goals"),
+            notation.score(F.col("away_score")).alias("away_goals"),
         )
         .withColumn("status", F.expr(_STATUS))
         .selectExpr(

@@ -188,6 +188,39 @@ def test_commands_lead_from_a_results_file_to_a_prediction(run, store, tmp_path,
     assert rows_of(entrants) == expected
 
 
+def test_commands_lead_from_a_folder_of_uploads_to_a_forecast(run, store, tmp_path, capsys):
+    faulty = ["30/02/2020", "1/2/2020", "01/02/20", "01/02/0000", "01/02/+02020", "01/02/2020 "]
+    files = {
+        "a.csv": ["01/02/1999,Old,A,1,0,Cup", "01/02/2020,A,B,3.00,0,Cup"],
+        "b.csv": ["2020-02-01,A,C,0,1,Cup", *(f"{day},A,D,1,0,Cup" for day in faulty)],
+        "c.csv": ["02/02/2020,C,C,NA,NA,Cup", "02/02/2020,A,D,3.01,0,Cup"],
+    }
+    (tmp_path / "uploads").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "uploads" / name).write_text("\n".join([samples.HEADER, *lines]))
+    run("build", tmp_path / "uploads", "--pool", 1, "--date-format", "dd/MM/yyyy")
+    assert capsys.readouterr().out.strip() == str(ingest.BuildReport(4, 7, 3))
+    reasons = store.read(ingest.QUARANTINED_LINES).groupBy("reason").count()
+    assert rows_of(reasons) == [("bad_date", 6), ("bad_score", 1)]
+
+    first, second = datetime.date(2020, 2, 1), datetime.date(2020, 2, 2)
+    assert rows_of(forecast.team_directory(store).drop("pool_id", "team_rank")) == [
+        ("A", 1, 2, first, 3.0, 3.0),
+        ("B", 2, 1, first, None, None),
+        ("C", 3, 2, second, 1.5, 1.0),
+    ]
+    run("teams")
+    assert capsys.readouterr().out.split() == ["A", "B", "C"]
+
+    run("train", "--rounds", 2)
+    with pytest.raises(SystemExit, match="unknown_team"):
+        run("predict", "A", "Old")
+    (tmp_path / "bracket.csv").write_text("team_a,team_b\nC,Old\nA,B")
+    run("forecast", tmp_path / "bracket.csv")
+    known = store.read(forecast.FORECAST).where("known").select("slot", "team")
+    assert rows_of(known) == [(0, "C"), (2, "A"), (3, "B")]
+
+
 def test_stored_latest_form_is_that_of_the_matches(spark, awkward_dir, store):
     prepare.build_feature_tables(table_path(awkward_dir, "ranked_matches"), store)
     assert_matches_sql(forecast.stored_latest_form(store), features_sql.LATEST_FORM, awkward_dir)
