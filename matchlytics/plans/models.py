@@ -1,11 +1,16 @@
 """Training, validating and applying models."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.jobs import forecast, train
 from matchlytics.models import forecasts, validation
+from matchlytics.models.elo_baseline import elo_baseline
 from matchlytics.models.expected_goals import expected_goals
+from matchlytics.models.lift import lift_over_elo
 from matchlytics.models.per_pool import predict_by_pool
+from matchlytics.operators import group_stage
 from matchlytics.operators.features import matchup_features
 from matchlytics.operators.matches import is_since
 from matchlytics.operators.requests import distinct_requests
@@ -19,6 +24,9 @@ from matchlytics.sources.tables import load_table
 # Models that are tested on later matches learn from those before this year.
 FIRST_TEST_YEAR = 2022
 
+# From this day on, a match without scores is still to be played rather than abandoned.
+FIXTURES_FROM = datetime.date(2026, 6, 1)
+
 
 def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, fit, save and evaluate the outcome model; one prediction per match."""
@@ -79,6 +87,18 @@ def elo_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.score_elo_baseline(results, Store.temporary(spark), FIRST_TEST_YEAR)
 
 
+def model_lift_over_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much log-loss the outcome model saves on later matches, against the Elo gap alone."""
+    return lift_over_elo(raw_matches(spark, data_dir), FIRST_TEST_YEAR)
+
+
+def group_stage_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected points and chances of the first two places, in unfinished groups."""
+    results = raw_matches(spark, data_dir)
+    odds = elo_baseline(results, FIRST_TEST_YEAR)
+    return group_stage.group_stage_odds(results, odds, FIXTURES_FROM)
+
+
 def expected_goals_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals expected from both sides of later matches."""
     return expected_goals(raw_matches(spark, data_dir), FIRST_TEST_YEAR)

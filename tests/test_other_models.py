@@ -5,7 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.jobs import train
+from matchlytics.models.boosting import Boosting
+from matchlytics.models.elo_baseline import elo_baseline
 from matchlytics.models.expected_goals import expected_goals
+from matchlytics.models.lift import lift_over_elo
 from matchlytics.models.per_pool import fit_pool_models, load_pool_models, predict_by_pool
 from matchlytics.operators.elo import elo_ratings
 from matchlytics.operators.matches import usable
@@ -19,6 +22,33 @@ from tests.scoring import assert_beats_class_shares, assert_probabilities, to_pa
 GOALS = ["home_expected_goals", "away_expected_goals"]
 
 
+def test_lift_compares_the_models_on_the_same_played_matches(spark, mixed_dir):
+    results = raw_matches(spark, mixed_dir)
+    report = lift_over_elo(results, 2022, Boosting(rounds=3, depth=2))
+    lifts = to_pandas(report).set_index("model")
+
+    earlier = usable(results).where("year(match_date) BETWEEN 2002 AND 2021").dropna(subset=SCORES)
+    margins = np.array([home - away for home, away in earlier.select(*SCORES).collect()])
+    later = to_pandas(elo_baseline(results, 2022).where("played"))
+    shares = np.tile(np.bincount(np.sign(margins) + 1) / len(margins), (len(later), 1))
+    chances = {"class_shares": shares, "elo_only": later[PROBABILITIES].to_numpy()}
+    losses = {name: -np.log(own[range(len(later)), later.result]) for name, own in chances.items()}
+    for name, loss in losses.items():
+        saved, hits = losses["elo_only"] - loss, chances[name].argmax(axis=1) == later.result
+        expected = [hits.mean(), loss.mean(), saved.mean(), saved.std() / len(later) ** 0.5]
+        assert lifts.loc[name].tolist() == pytest.approx([len(margins), len(later), *expected])
+
+    full = lifts.loc["full"]
+    assert len(lifts) == 3 and (full.n_train, full.n_test) == (len(margins), len(later))
+    assert full.lift == pytest.approx(lifts.log_loss["elo_only"] - full.log_loss)
+    assert full.log_loss != lifts.log_loss["class_shares"] and full.lift_error > 0
+
+
+@pytest.mark.parametrize("from_year", [2002, 2030])
+def test_lift_needs_matches_on_both_sides_of_the_cut(spark, from_year):
+    assert lift_over_elo(samples.results(spark, samples.TEN_MATCHES), from_year).collect() == []
+
+
 def test_elo_baseline_is_the_maximum_likelihood_fit(spark, mixed_dir):
     rated = to_pandas(
         elo_ratings(raw_matches(spark, mixed_dir))
