@@ -7,6 +7,7 @@ predicts better than the background model resembles the target.
 Neither model is pruned or held in one place. Chunks of documents send their distinct n-grams to
 hashed shards, each shard adds up the counts and answers every chunk in the order asked, and each
 chunk then scores its own tokens. A common n-gram costs one entry per chunk, not one per use.
+Where even that is too many for a task, relays merge the requests of many chunks into one.
 """
 
 import math
@@ -26,8 +27,10 @@ from matchlytics.sources.scratch import materialize, settle
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _ID_BITS = 21
+_MODELS = ("target", "background")
 _CHUNKS = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_tokens long"
 _REQUESTS = "chunk long, shard long, ngrams array<long>, target array<int>, background array<int>"
+_RELAYED = _REQUESTS.replace("<int>", "<long>")
 _ANSWERS = "chunk long, shard long, target array<long>, background array<long>"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
@@ -39,7 +42,8 @@ class NgramSettings:
     That bounds it at ``1 / min_rate`` words; all others are counted as one unknown word. Unigrams
     get half a count extra. A context seen ``c`` times gives its own estimate the weight
     ``trust * c / (c + caution)``, and the next lower order the rest. A task holds a chunk of
-    ``chunk_bytes`` of text, or a shard of about ``shard_entries`` counts at most.
+    ``chunk_bytes`` of text, or a shard of about ``shard_entries`` counts at most, which
+    come from about ``fan_in`` chunks or relays at most. None of these three changes a score.
     """
 
     order: int = 2
@@ -48,12 +52,15 @@ class NgramSettings:
     caution: float = 100.0
     chunk_bytes: int = 4 << 20
     shard_entries: int = 2_000_000
+    fan_in: int = 50_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.order <= 63 // _ID_BITS or self.min_rate < 5e-7:
             raise ValueError("An n-gram must fit 63 bits: order <= 3 and min_rate >= 5e-7.")
         if not 0 <= self.trust < 1 or self.caution <= 0:
             raise ValueError("trust must lie in [0, 1), and caution must be positive")
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
 
 
 def cross_entropy_difference(
@@ -75,12 +82,13 @@ def cross_entropy_difference(
     def compute() -> DataFrame:
         vocabulary = _vocabulary(rows.where("in_target").select("text"), settings)
         chunks = materialize(_chunks(rows, vocabulary, settings))
-        entries = settings.order * (chunks.agg(F.sum("n_tokens")).first()[0] or 1)
+        n_chunks, n_tokens = chunks.agg(F.count("*"), F.sum("n_tokens")).first()
+        entries = settings.order * (n_tokens or 1)
         # The models can predict each word, the unknown word and the end mark.
         model = _Model(settings, math.ceil(entries / settings.shard_entries), len(vocabulary) + 2)
 
         requests = chunks.mapInArrow(lambda batches: model.requests(batches), _REQUESTS)
-        answers = materialize(requests.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+        answers = _answers(requests, n_chunks, settings.fan_in)
         answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         losses = answered.applyInArrow(lambda chunk, counts: model.losses(chunk, counts), _LOSSES)
         return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -125,16 +133,47 @@ def _chunks(rows: DataFrame, vocabulary: pa.Array, settings: NgramSettings) -> D
     return rows.mapInArrow(encode, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
 
 
+def _answers(requests: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
+    """The corpus counts for every request. A relay asks for its chunks as if it were one."""
+    if n_askers <= fan_in:
+        return materialize(requests.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+    n_relays = math.ceil(n_askers / fan_in)
+    routed = materialize(requests.withColumn("relay", F.pmod(F.xxhash64("chunk"), F.lit(n_relays))))
+    relays = routed.groupBy("shard", "relay")
+    replies = _answers(relays.applyInArrow(_merged, _RELAYED), n_relays, fan_in)
+    replied = relays.cogroup(replies.groupBy("shard", "chunk"))
+    return materialize(replied.applyInArrow(_passed_down, _ANSWERS))
+
+
 def _add_up(requests: pa.Table) -> pa.Table:
     """The corpus counts of one shard's n-grams, laid out as they were asked for."""
-    ngrams = requests["ngrams"].combine_chunks()
-    slot = ngrams.flatten().dictionary_encode().indices.to_numpy()
-    bounds = bounds_of(ngrams.value_lengths().to_numpy())
-    answers = requests.select(["chunk", "shard"])
-    for name in ("target", "background"):
-        totals = np.bincount(slot, flat(requests[name])).astype(np.int64)
-        answers = answers.append_column(name, lists(totals[slot], bounds))
-    return answers
+    slot = requests["ngrams"].combine_chunks().flatten().dictionary_encode().indices.to_numpy()
+    return _as_asked(requests, slot, _totals(requests, slot))
+
+
+def _merged(requests: pa.Table) -> pa.Table:
+    """One request for all the n-grams that a relay is asked about, in ascending order."""
+    ngrams, slot = np.unique(flat(requests["ngrams"]), return_inverse=True)
+    columns = {"ngrams": ngrams, **_totals(requests, slot)}
+    return pa.table(
+        {"chunk": requests["relay"][:1], "shard": requests["shard"][:1]}
+        | {name: lists(own, [0, len(own)]) for name, own in columns.items()}
+    )
+
+
+def _passed_down(requests: pa.Table, reply: pa.Table) -> pa.Table:
+    slot = np.unique(flat(requests["ngrams"]), return_inverse=True)[1]
+    return _as_asked(requests, slot, {name: flat(reply[name]) for name in _MODELS})
+
+
+def _totals(requests: pa.Table, slot: np.ndarray) -> dict[str, np.ndarray]:
+    return {name: np.bincount(slot, flat(requests[name])).astype(np.int64) for name in _MODELS}
+
+
+def _as_asked(requests: pa.Table, slot: np.ndarray, totals: dict[str, np.ndarray]) -> pa.Table:
+    bounds = bounds_of(pc.list_value_length(requests["ngrams"]).to_numpy())
+    counts = {name: lists(own[slot], bounds) for name, own in totals.items()}
+    return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **counts})
 
 
 class _Chunk:

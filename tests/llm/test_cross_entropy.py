@@ -31,8 +31,8 @@ def loss(tokens, counts, n_outcomes, order):
     return bits / len(tokens)
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_matches_brute_force_among_odd_rows(spark, order):
+@pytest.mark.parametrize("order, fan_in", [(2, 1000), (3, 1000), (3, 3)])
+def test_matches_brute_force_among_odd_rows(spark, order, fan_in):
     rows = [(no, prose(no, no % 30, 10 if no % 2 else 60), "en", str(no % 2)) for no in range(150)]
     rows += [rows[5], (200, None, None, "1"), (None, "w1 w2", "en", None)]
     rows.append((201, prose(0, 50_000, 80)))
@@ -50,7 +50,7 @@ def test_matches_brute_force_among_odd_rows(spark, order):
         models = target - own if flag else target, background - own
         a, b = (loss(stream, model, len(known) + 2, order) for model in models)
         expected.append((row[0], len(stream), a, b, a - b))
-    settings = NgramSettings(order, chunk_bytes=1000, shard_entries=20_000)
+    settings = NgramSettings(order, chunk_bytes=1000, shard_entries=20_000, fan_in=fan_in)
     docs = with_clashes(documents(spark, rows))
     assert_same_rows(cross_entropy_difference(docs, F.col("source") == "1", settings), expected)
 
