@@ -187,10 +187,13 @@ def search(index: PostingIndex, queries: DataFrame, k: int, ratio: float) -> Dat
         lambda own, held: _search_shard(own, held, k), _SHORTLISTS
     )
 
+    # A vector heads at most ``replicas`` shortlists, so those with the best heads suffice.
+    by_head = [F.get("scores", 0).desc(), F.get("ids", 0)]
+    leading = top_rows(found, ["query_id"], by_head, k * settings.replicas)
     entries = F.zip_with("scores", "ids", lambda score, own: F.struct((0 - score).alias("x"), own))
     best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(entries)))), 1, k)
     return (
-        found.groupBy("query_id")
+        leading.groupBy("query_id")
         .agg(best.cast("array<struct<negated: double, vec_id: long>>").alias("best"))
         .select("query_id", F.posexplode("best").alias("place", "entry"))
         .selectExpr("query_id", "place + 1 AS rank", "entry.vec_id", "0 - entry.negated AS score")

@@ -65,9 +65,10 @@ def test_neighbours_of_odd_rows(spark):
     assert sorted(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
-def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark):
+@pytest.mark.parametrize("shard_rows", [100, 5])
+def test_ties_among_many_equal_vectors_go_to_the_smallest_ids(spark, shard_rows):
     rows = table(spark, np.tile([0.1, 0.7, 0.3], (500, 1)))
-    settings = IndexSettings(shard_rows=100)
+    settings = IndexSettings(shard_rows=shard_rows)
     found = nearest_neighbours(rows, rows.where("vec_id = 1"), 3, settings).collect()
     assert [row.vec_id for row in sorted(found)] == [0, 2, 3]
 
