@@ -62,8 +62,13 @@ def weighted_examples(labelled: DataFrame) -> DataFrame:
 
 
 def fit_ensembles(examples: DataFrame, settings: Boosting) -> list[GBTClassificationModel]:
-    """Fit the three results' ensembles side by side, on ``weighted_examples``."""
-    size, row = examples.count(), [*FEATURES, "result"]
+    """Fit the three results' ensembles side by side, on ``weighted_examples``.
+
+    Of n matches, a leaf holds at least sqrt(n). MLlib neither penalises leaf values nor scales
+    the first tree by the rate, so smaller leaves would turn flukes into confident forecasts.
+    """
+    size, n_matches = examples.agg(F.count("*"), F.sum("weight")).first()
+    least_share, row = min(0.25, n_matches**-0.5), [*FEATURES, "result"]
     sample = examples.where(F.pmod(F.xxhash64(F.lit(SEED), *row), F.lit(size)) < settings.max_rows)
     # MLlib samples its split candidates by position, so a fixed layout makes the fit repeatable.
     tasks = math.ceil(min(size, settings.max_rows) / _ROWS_PER_TASK)
@@ -78,6 +83,7 @@ def fit_ensembles(examples: DataFrame, settings: Boosting) -> list[GBTClassifica
             maxDepth=settings.depth,
             stepSize=settings.rate,
             maxBins=_MAX_BINS,
+            minWeightFractionPerNode=least_share,
             seed=SEED,
         ).fit(laid_out.select(feature_vector(), label, "weight"))
 

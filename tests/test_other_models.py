@@ -44,6 +44,12 @@ def test_lift_compares_the_models_on_the_same_played_matches(spark, mixed_dir):
     assert full.log_loss != lifts.log_loss["class_shares"] and full.lift_error > 0
 
 
+def test_the_full_model_beats_class_shares_on_later_years(spark, data_root):
+    lifts = to_pandas(models.model_lift_over_elo(spark, f"{data_root}/sf0.01")).set_index("model")
+    assert lifts.n_train["full"] >= 10_000
+    assert lifts.log_loss["full"] <= 0.98 * lifts.log_loss["class_shares"]
+
+
 @pytest.mark.parametrize("from_year", [2002, 2030])
 def test_lift_needs_matches_on_both_sides_of_the_cut(spark, from_year):
     assert lift_over_elo(samples.results(spark, samples.TEN_MATCHES), from_year).collect() == []
