@@ -8,11 +8,14 @@ Neither model is pruned or held in one place. Chunks of documents send their dis
 hashed shards, each shard adds up the counts and answers every chunk in the order asked, and each
 chunk then scores its own tokens. A common n-gram costs one entry per chunk, not one per use.
 Where even that is too many for a task, relays merge the requests of many chunks into one.
+
+The vocabulary is decided by the same exchange, run first on single words, so it grows with the
+corpus. Words and n-grams are keyed by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.llm.arrays import bounds_of, expand, flat, lists, run_sums, scramble
-from matchlytics.llm.sharing import share
 from matchlytics.llm.text import slices, split_words, whole_text
 from matchlytics.sources.scratch import materialize, settle
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_ID_BITS = 21
+_KNOWN_FROM = 2
 _MODELS = ("target", "background")
-_CHUNKS = "doc_ids array<long>, in_target array<boolean>, tokens binary, n_tokens long"
+_CHUNKS = (
+    "doc_ids array<long>, in_target array<boolean>, words binary, tokens binary, n_tokens long"
+)
 _REQUESTS = "chunk long, shard long, ngrams array<long>, target array<int>, background array<int>"
 _RELAYED = _REQUESTS.replace("<int>", "<long>")
 _ANSWERS = "chunk long, shard long, target array<long>, background array<long>"
@@ -37,17 +41,16 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The vocabulary is the words that the target has at least twice and at ``min_rate`` or more.
+    """The vocabulary is all words that the target has at least twice, however large it is.
 
-    That bounds it at ``1 / min_rate`` words; all others are counted as one unknown word. Unigrams
-    get half a count extra. A context seen ``c`` times gives its own estimate the weight
+    All others are counted as one unknown word. Unigrams get half a count extra.
+    A context seen ``c`` times gives its own estimate the weight
     ``trust * c / (c + caution)``, and the next lower order the rest. A task holds a chunk of
     ``chunk_bytes`` of text, or a shard of about ``shard_entries`` counts at most, which
     come from about ``fan_in`` chunks or relays at most. None of these three changes a score.
     """
 
     order: int = 2
-    min_rate: float = 1e-6
     trust: float = 0.7
     caution: float = 100.0
     chunk_bytes: int = 4 << 20
@@ -55,8 +58,8 @@ class NgramSettings:
     fan_in: int = 50_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 63 // _ID_BITS or self.min_rate < 5e-7:
-            raise ValueError("An n-gram must fit 63 bits: order <= 3 and min_rate >= 5e-7.")
+        if self.order < 1:
+            raise ValueError("order must be positive")
         if not 0 <= self.trust < 1 or self.caution <= 0:
             raise ValueError("trust must lie in [0, 1), and caution must be positive")
         if self.fan_in < 2:
@@ -80,12 +83,13 @@ def cross_entropy_difference(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), flag)
 
     def compute() -> DataFrame:
-        vocabulary = _vocabulary(rows.where("in_target").select("text"), settings)
-        chunks = materialize(_chunks(rows, vocabulary, settings))
-        n_chunks, n_tokens = chunks.agg(F.count("*"), F.sum("n_tokens")).first()
+        chunks = settle(docs.sparkSession, lambda: _known_chunks(rows, settings))
+        n_chunks, n_tokens, n_known = chunks.agg(
+            F.count("*"), F.sum("n_tokens"), F.max("n_known")
+        ).first()
         entries = settings.order * (n_tokens or 1)
         # The models can predict each word, the unknown word and the end mark.
-        model = _Model(settings, math.ceil(entries / settings.shard_entries), len(vocabulary) + 2)
+        model = _Model(settings, math.ceil(entries / settings.shard_entries), (n_known or 0) + 2)
 
         requests = chunks.mapInArrow(lambda batches: model.requests(batches), _REQUESTS)
         answers = _answers(requests, n_chunks, settings.fan_in)
@@ -96,41 +100,64 @@ def cross_entropy_difference(
     return settle(docs.sparkSession, compute)
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> pa.Array:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], 2 * settings.chunk_bytes):
-                words = split_words(batch["text"][part])
-                yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
-
-    partial = target.mapInArrow(count, "word string, n long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    least = max(2, settings.min_rate * (counts.agg(F.sum("n")).first()[0] or 0))
-    frequent = counts.where(F.col("n") >= least).toArrow()
-    return frequent.sort_by([("n", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
-def _chunks(rows: DataFrame, vocabulary: pa.Array, settings: NgramSettings) -> DataFrame:
-    """One row per run of documents, with their word numbers and an end mark after each."""
-    shared = share(rows.sparkSession, vocabulary)
+def _chunks(rows: DataFrame, settings: NgramSettings) -> DataFrame:
+    """One stored row per run of documents, with their words and an end mark after each."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in (batch[part] for part in slices(batch["text"], settings.chunk_bytes)):
                 words = split_words(own["text"])
-                numbers = pc.add(pc.index_in(words.vocabulary, shared()), _FIRST_WORD)
-                numbers = numbers.fill_null(_UNKNOWN).to_numpy().astype("<u4")
-                tokens = np.insert(numbers[words.codes], words.bounds[1:], _END)
+                keys = np.append(words.hashes().clip(_FIRST_WORD), np.uint64(_END))
+                codes = np.insert(words.codes, words.bounds[1:], len(keys) - 1)
                 yield pa.record_batch(
                     {
                         "doc_ids": lists(own["doc_id"], [0, len(own)]),
                         "in_target": lists(own["in_target"], [0, len(own)]),
-                        "tokens": [tokens.tobytes()],
-                        "n_tokens": [len(tokens)],
+                        **_packed(keys, codes),
                     }
                 )
 
-    return rows.mapInArrow(encode, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id())
+    chunks = rows.mapInArrow(encode, _CHUNKS)
+    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+
+
+def _packed(keys: np.ndarray, codes: np.ndarray) -> dict[str, list]:
+    """The tokens ``keys[codes]``, as their distinct ``words`` and places among those.
+
+    Common words come first and the places are stored byte by byte, which compresses well.
+    """
+    words, slot = np.unique(keys, return_inverse=True)
+    by_count = np.argsort(-np.bincount(slot[codes]), kind="stable")
+    places = np.argsort(by_count).astype("<u4")[slot][codes]
+    tokens = pa.compress(places.view("u1").reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return {"words": [words[by_count].tobytes()], "tokens": [tokens], "n_tokens": [len(codes)]}
+
+
+def _unpacked(row: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    planes = pa.decompress(row["tokens"][0].as_buffer(), 4 * row["n_tokens"][0].as_py(), "zstd")
+    places = np.frombuffer(planes, "u1").reshape(4, -1).T.ravel().view("<u4")
+    return np.frombuffer(row["words"][0].as_buffer(), np.uint64), places
+
+
+def _known_chunks(rows: DataFrame, settings: NgramSettings) -> DataFrame:
+    """The chunks, with the unknown word for all but the ``n_known`` words of the vocabulary."""
+    chunks = _chunks(rows, settings)
+    n_chunks, n_tokens = chunks.agg(F.count("*"), F.sum("n_tokens")).first()
+    n_shards = math.ceil((n_tokens or 1) / settings.shard_entries)
+    counter = _Counter(replace(settings, order=1), n_shards)
+    n_known = (
+        chunks.mapInArrow(lambda batches: counter.target_words(batches), "word long, n long")
+        .groupBy("word")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= _KNOWN_FROM)
+        .count()
+    )
+    requests = chunks.mapInArrow(lambda batches: counter.requests(batches), _REQUESTS)
+    answers = _answers(requests, n_chunks, settings.fan_in).drop("background")
+    answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    layout = f"chunk long, {_CHUNKS}"
+    known = answered.applyInArrow(lambda chunk, counts: counter.known(chunk, counts), layout)
+    return known.withColumn("n_known", F.lit(n_known))
 
 
 def _answers(requests: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
@@ -183,7 +210,8 @@ class _Chunk:
     """
 
     def __init__(self, row: pa.Table | pa.RecordBatch, order: int, n_shards: int) -> None:
-        tokens = np.frombuffer(row["tokens"][0].as_buffer(), "<u4").astype(np.int64)
+        self.words, self.codes = _unpacked(row)
+        tokens = self.words[self.codes]
         self.bounds = np.append(0, np.flatnonzero(tokens == _END) + 1)
         self.owner, self.place = expand(np.diff(self.bounds))
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)[self.owner]
@@ -191,14 +219,15 @@ class _Chunk:
         self.previous = np.arange(-1, len(tokens) - 1)
         self.previous[self.bounds[:-1]] = self.bounds[1:] - 1
 
-        keys = np.zeros_like(tokens)
-        self.ngrams, self.slots = keys[:1], [keys]
-        for _ in range(order):
-            keys = keys[self.previous] << _ID_BITS | tokens
+        keys = tokens
+        self.ngrams = np.append(np.uint64(0), self.words)
+        self.slots = [np.zeros(len(tokens), np.int64), self.codes.astype(np.int64) + 1]
+        for _ in range(1, order):
+            keys = scramble(keys[self.previous]) + tokens
             distinct, slot = np.unique(keys, return_inverse=True)
             self.slots.append(slot + len(self.ngrams))
             self.ngrams = np.append(self.ngrams, distinct)
-        shards = scramble(self.ngrams.view(np.uint64)) % np.uint64(n_shards)
+        shards = scramble(self.ngrams) % np.uint64(n_shards)
         self.shards = shards.astype(np.min_scalar_type(n_shards))
         self.by_shard = np.argsort(self.shards, kind="stable")
 
@@ -210,17 +239,19 @@ class _Chunk:
 
 
 @dataclass(frozen=True)
-class _Model:
+class _Counter:
     settings: NgramSettings
     n_shards: int
-    n_outcomes: int
 
-    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Chunk]]:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            chunk = _Chunk(row, self.settings.order, self.n_shards)
+            yield row, _Chunk(row, self.settings.order, self.n_shards)
+
+    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in self.chunks(batches):
             slots = np.stack(chunk.slots)
             shards, sizes = np.unique(chunk.shards, return_counts=True)
-            columns, bounds = {"ngrams": chunk.ngrams}, bounds_of(sizes)
+            columns, bounds = {"ngrams": chunk.ngrams.view(np.int64)}, bounds_of(sizes)
             for name, counted in (("target", slots[:, chunk.in_target]), ("background", slots)):
                 columns[name] = np.bincount(counted.ravel(), None, len(chunk.ngrams)).astype("i4")
             yield pa.record_batch(
@@ -228,6 +259,25 @@ class _Model:
                 | {name: lists(own[chunk.by_shard], bounds) for name, own in columns.items()}
             )
 
+    def target_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunk in self.chunks(batches):
+            counts = np.bincount(chunk.codes[chunk.in_target], None, len(chunk.words))
+            seen = (counts > 0) & (chunk.words != _END)
+            yield pa.record_batch({"word": chunk.words[seen].view(np.int64), "n": counts[seen]})
+
+    def known(self, row: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(row, 1, self.n_shards)
+        totals = np.empty(len(chunk.ngrams), np.int64)
+        totals[chunk.by_shard] = flat(answers.sort_by("shard")["target"])
+        known = (totals[1:] >= _KNOWN_FROM) | (chunk.words == _END)
+        packed = _packed(np.where(known, chunk.words, np.uint64(_UNKNOWN)), chunk.codes)
+        return pa.table({name: row[name] for name in ("chunk", "doc_ids", "in_target")} | packed)
+
+
+@dataclass(frozen=True)
+class _Model(_Counter):
+    n_outcomes: int
+
     def losses(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, answers = _Chunk(row, self.settings.order, self.n_shards), answers.sort_by("shard")
         result = {"doc_id": row["doc_ids"][0].values, "n_tokens": np.diff(chunk.bounds)}

@@ -55,6 +55,21 @@ def test_matches_brute_force_among_odd_rows(spark, order, fan_in):
     assert_same_rows(cross_entropy_difference(docs, F.col("source") == "1", settings), expected)
 
 
+def test_a_word_seen_twice_stays_known_in_a_target_of_millions(spark):
+    texts = ["a " * 2_100_000, "rare a rare once", "a rare", "a unseen"]
+    known = {"a": "a", "rare": "rare"}
+    tokens = [[*(known.get(word, "<unk>") for word in text.split()), "</s>"] for text in texts]
+    counts = [ngrams_of(own) for own in tokens]
+    target, background = counts[0] + counts[1], sum(counts, Counter())
+
+    expected = []
+    for no in (2, 3):
+        a, b = (loss(tokens[no], model, 4, 2) for model in (target, background - counts[no]))
+        expected.append((no, 3, a, b, a - b))
+    scored = cross_entropy_difference(documents(spark, enumerate(texts)), F.col("doc_id") < 2)
+    assert_same_rows(scored.where("doc_id >= 2"), expected)
+
+
 def test_unmarked_documents_in_the_targets_style_score_lowest(spark):
     orderly = " ".join(f"w{no % 20}" for no in range(100))
     rows = [(no, orderly if no < 30 else prose(no, 100, 20)) for no in range(100)]
