@@ -15,6 +15,8 @@ from matchlytics.sources.scratch import materialize, settle
 
 MIN_LINES = 2
 MIN_CHARS = 50
+MIN_WORDS = 2
+MIN_DOCS = 3
 
 _DOC = ["doc", "digest"]
 _LAST_ID = 2**63 - 1
@@ -22,11 +24,18 @@ _BLANKS = " \t\r"
 
 
 def dedup_lines(
-    docs: DataFrame, *, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    *,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_words: int = MIN_WORDS,
+    min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, its ``repeats`` and what was ``removed``.
 
-    A run of lines counts if it has ``min_lines`` lines or ``min_chars`` characters. It is deleted
+    A run of lines counts if it has ``min_lines`` lines, ``min_chars`` characters or a boilerplate
+    line, however short: one of ``min_words`` blank-separated words that ``min_docs`` documents
+    hold. A chance repeat such as ``The.`` has none of these. A run that counts is deleted
     if it also starts at an earlier place, in order of ``doc_id`` and line, in this document or
     another. Lines are compared without surrounding blanks. Blank lines are ignored, and go only
     if they lie inside a deleted stretch. ``repeats`` lists the maximal repeated runs, first copies
@@ -35,22 +44,29 @@ def dedup_lines(
     A null or empty text stays as it is. Rows equal in id and text are one document, and are
     cleaned alike. A null id ranks last, and texts that share an id rank by their hash.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_chars)
+    cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_chars, min_words, min_docs)
     return cleaned.select("row.doc_id", "text", "repeats", "removed")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, *, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    *,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_words: int = MIN_WORDS,
+    min_docs: int = MIN_DOCS,
 ) -> DataFrame:
     """The rows with all their columns and the text of ``dedup_lines``, less those it emptied."""
     emptied = (F.size("removed") > 0) & (F.btrim("text", F.lit(_BLANKS + "\n")) == "")
-    left = _cleaned(docs, min_lines, min_chars).where(~emptied)
+    left = _cleaned(docs, min_lines, min_chars, min_words, min_docs).where(~emptied)
     return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
+def _cleaned(
+    docs: DataFrame, min_lines: int, min_chars: int, min_words: int, min_docs: int
+) -> DataFrame:
+    if min_lines < 1 or min_docs < 1:
+        raise ValueError("min_lines and min_docs must be positive")
     keyed = docs.select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
@@ -58,7 +74,8 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
     def find() -> DataFrame:
-        symbols = materialize(_sequences(_repeated_lines(keyed), min_lines, min_chars))
+        lines = _repeated_lines(keyed, min_chars, min_words, min_docs)
+        symbols = materialize(_sequences(lines, min_lines, min_chars))
         return _findings(symbols, suffix_array(symbols), min_lines)
 
     text = F.col("row.text")
@@ -70,8 +87,13 @@ def _cleaned(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     )
 
 
-def _repeated_lines(keyed: DataFrame) -> DataFrame:
-    """The lines that occur more than once, with their ``slot`` among a text's filled lines."""
+def _repeated_lines(keyed: DataFrame, min_chars: int, min_words: int, min_docs: int) -> DataFrame:
+    """The lines that occur more than once, with their ``slot`` among a text's filled lines.
+
+    A short boilerplate line is given ``min_chars`` as its ``chars``, so that it counts alone.
+    """
+    content = F.col("line.content")
+    is_phrase = (F.length(content) < min_chars) & (F.size(F.split(content, r"\s+")) >= min_words)
     numbered = F.transform(
         F.split("row.text", "\n"),
         lambda line, no: F.struct(no.alias("no"), F.btrim(line, F.lit(_BLANKS)).alias("content")),
@@ -84,10 +106,22 @@ def _repeated_lines(keyed: DataFrame) -> DataFrame:
             F.col("line.no").alias("line_no"),
             F.length("line.content").alias("chars"),
             F.unhex(F.md5("line.content")).alias("line_id"),
+            is_phrase.alias("is_phrase"),
         )
     )
-    repeated = lines.groupBy("line_id").count().where(F.col("count") > 1).select("line_id")
-    return lines.join(ranked(repeated, "symbol"), "line_id").drop("line_id").distinct()
+    # One document may hold a line many times, and may itself be given in many rows.
+    holders = lines.where("is_phrase").select("line_id", *_DOC).distinct()
+    repeated = (
+        lines.select("line_id", F.lit(False).alias("holder"))
+        .union(holders.select("line_id", F.lit(True)))
+        .groupBy("line_id")
+        .agg(F.count_if(~F.col("holder")).alias("n"), F.count_if("holder").alias("n_docs"))
+        .where(F.col("n") > 1)
+        .select("line_id", (F.col("n_docs") >= min_docs).alias("boilerplate"))
+    )
+    chars = F.when(F.col("boilerplate"), min_chars).otherwise(F.col("chars")).alias("chars")
+    numbered_lines = lines.drop("is_phrase").join(ranked(repeated, "symbol"), "line_id")
+    return numbered_lines.select(*_DOC, "slot", "line_no", chars, "symbol").distinct()
 
 
 def _sequences(lines: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

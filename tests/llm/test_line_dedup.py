@@ -1,6 +1,7 @@
 """Line dedup and its suffix array, against brute force."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -24,10 +25,13 @@ def brute_force(rows, min_lines, min_chars):
         for doc_id, lines in numbered.items()
         for slot in range(len(lines))
     }
+    holders = Counter(line for own in numbered.values() for line in {line for _, line in own})
+    boilerplate = {line for line, n in holders.items() if n >= 3 and len(line.split()) >= 2}
 
     def longest(own, others):
         run = max((commonprefix([suffixes[own], suffixes[x]]) for x in others), key=len, default=[])
-        return len(run) if len(run) >= min_lines or sum(map(len, run)) >= min_chars else 0
+        is_long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+        return len(run) if is_long or boilerplate.intersection(run) else 0
 
     expected = {}
     for doc_id, text in rows:
@@ -86,6 +90,16 @@ def test_matches_brute_force(spark, limit_groups, min_lines, min_chars):
     )
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    # The pages are made up for the test.
+    pages = [(no, f"Sign in\ntop {no}\nThe.\nend {no}\nAll rights reserved.") for no in range(3)]
+    in_two = [(3, "I agree.\nx\nI agree.\ny\nI agree."), *[(4, "I agree.")] * 3]
+    found = dedup_lines(documents(spark, pages + in_two)).collect()
+    cut = [(no, f"top {no}\nThe.\nend {no}") for no in (1, 2)]
+    assert sorted(row[:2] for row in found) == [pages[0], *cut, *in_two]
+    assert [row.repeats for row in found if row.doc_id < 3] == [[(0, 1), (4, 1)]] * 3
+
+
 def test_odd_rows(spark):
     huge = "\n".join(f"line {no}" for no in range(30_000))
     rows = [
