@@ -1,54 +1,113 @@
 """Exact top-k inner products of sparse vectors, by a block-max inverted index (Ding & Suel, 2011).
 
-The indexed vectors are cut into blocks, and every posting list records its greatest weight in
-each block. Those maxima bound what any vector of a block can score. Blocks are opened in order of
-their bounds, until none that is left can reach the k-th score so far.
+The indexed vectors are cut into blocks, and every common term records its greatest weight in each
+block. The short posting lists of the rare terms are added up in full. The maxima, and the length
+of a vector's common part, bound what the common terms can add to that. Vectors are scored in order
+of their bounds, until none that is left can reach the k-th score so far.
 """
 
 import numpy as np
 
-from matchlytics.llm.arrays import expand, ranges
+from matchlytics.llm.arrays import bounds_of, expand, ranges
+
+_BUILD_VECTORS = 2048
+# Keeps rounding from pushing a bound below the score that it bounds.
+_SLACK = 1 - 1e-6
 
 
 class BlockMaxIndex:
-    """Vector ``i`` has the ``terms`` and positive ``weights`` between its ``bounds``."""
+    """Vector ``i`` has the ascending ``terms`` and positive ``weights`` between its ``bounds``.
+
+    Terms below ``common_from`` are treated as rare. That changes the speed, and no result.
+    """
 
     def __init__(
-        self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, block_size: int = 64
+        self,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        bounds: np.ndarray,
+        block_size: int = 64,
+        common_from: int = 0,
     ) -> None:
-        order = np.argsort(terms, kind="stable")
-        self._vectors, self._weights = expand(np.diff(bounds))[0][order], weights[order]
-        terms, blocks = terms[order], self._vectors // block_size
+        n_vectors, common = len(bounds) - 1, np.flatnonzero(terms >= common_from)
+        n_blocks, n_common = -(-n_vectors // block_size), terms.max(initial=-1) + 1 - common_from
+        self._common_from, self._bounds = common_from, np.searchsorted(common, bounds)
+        self._terms = (terms[common] - common_from).astype(np.min_scalar_type(n_common))
+        self._weights = weights[common]
+        self._maxima = np.zeros((max(n_common, 0), n_blocks), weights.dtype)
+        squares = np.zeros(n_blocks * block_size)
 
-        # A run is the part of one posting list that lies in one block.
-        self._starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(blocks, prepend=-1))
-        self._sizes = np.diff(self._starts, append=len(terms))
-        self._terms, self._blocks = terms[self._starts], blocks[self._starts]
-        self._maxima = np.maximum.reduceat(self._weights, self._starts)
+        sizes = np.zeros(common_from + len(self._maxima), np.int64)
+        np.add.at(sizes, terms, 1)
+        self._starts = bounds_of(sizes[:common_from])
+        self._rare_vectors = np.empty(self._starts[-1], np.int32)
+        self._rare_weights = np.empty(self._starts[-1], weights.dtype)
+
+        # Filing a few vectors at a time needs no working copy of all postings.
+        filled = self._starts[:-1].copy()
+        for first in range(0, n_vectors, _BUILD_VECTORS):
+            own = bounds[first : first + _BUILD_VECTORS + 1]
+            order = np.argsort(terms[own[0] : own[-1]], kind="stable")
+            vector = first + expand(np.diff(own))[0][order]
+            term, weight = terms[own[0] + order], weights[own[0] + order]
+            n_rare = np.searchsorted(term, common_from)
+            rare, counts = np.unique(term[:n_rare], return_counts=True)
+            places = ranges(filled[rare], counts)
+            self._rare_vectors[places] = vector[:n_rare]
+            self._rare_weights[places] = weight[:n_rare]
+            filled[rare] += counts
+            vector, term, weight = vector[n_rare:], term[n_rare:] - common_from, weight[n_rare:]
+            np.maximum.at(self._maxima, (term, vector // block_size), weight)
+            np.add.at(squares, vector, weight.astype(float) ** 2)
+        self._lengths = np.sqrt(squares).astype(np.float32).reshape(n_blocks, block_size)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` vectors that share a term, and their scores; ties go to the first."""
-        first, last = np.searchsorted(self._terms, [terms, terms + 1])
-        runs, factors = ranges(first, last - first), np.repeat(weights, last - first)
-        ceilings = np.bincount(self._blocks[runs], factors * self._maxima[runs])
-        order = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
-        turn = np.zeros(len(ceilings), np.int64)
-        turn[order] = np.arange(len(order))
-        turn = turn[self._blocks[runs]]
-
-        best, scores, opened = np.zeros(0, np.int64), np.zeros(0), 0
-        while opened < len(order) and (len(best) < k or ceilings[order[opened]] >= scores[-1]):
-            # Opening more blocks each time keeps the number of array operations small.
-            until = 4 * opened + 8
-            now = (turn >= opened) & (turn < until)
-            found, totals = self._score(runs[now], factors[now])
+        rare = terms < self._common_from
+        partial = self._rare_sums(terms[rare], weights[rare])
+        common = ~rare & (terms < self._common_from + len(self._maxima))
+        own, query = terms[common] - self._common_from, np.zeros(len(self._maxima))
+        query[own] = weights[common]
+
+        by_maxima = (query[own, None] * self._maxima[own]).sum(axis=0).astype(np.float32)
+        ceilings = self._lengths * np.float32(np.linalg.norm(query))
+        np.minimum(ceilings, by_maxima[:, None], out=ceilings)
+        ceilings += partial.reshape(ceilings.shape).astype(np.float32)
+        by_block = ceilings.max(axis=1)
+
+        # The most promising vector of each of the best blocks gives a score to beat.
+        blocks = np.argsort(-by_block)[: min(2 * k, np.count_nonzero(by_block))]
+        trial = blocks * ceilings.shape[1] + ceilings[blocks].argmax(axis=1)
+        floor = np.sort(self._score(trial, query, partial)[1])[-k] if len(trial) >= k else 0
+        ceilings = ceilings.ravel()
+        left = np.flatnonzero(ceilings > np.float32(floor * _SLACK))
+        left = left[np.argsort(-ceilings[left])]
+
+        best, scores, step = np.zeros(0, np.int64), np.zeros(0), 4 * k
+        while len(left):
+            found, totals = self._score(left[:step], query, partial)
             best, scores = np.append(best, found), np.append(scores, totals)
             kept = np.lexsort((best, -scores))[:k]
-            best, scores, opened = best[kept], scores[kept], until
-        return best, scores
-
-    def _score(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        postings = ranges(self._starts[runs], self._sizes[runs])
-        found, slot = np.unique(self._vectors[postings], return_inverse=True)
-        products = np.repeat(factors, self._sizes[runs]) * self._weights[postings]
-        return found, np.bincount(slot, products)
+            best, scores, left = best[kept], scores[kept], left[step:]
+            # Scoring more vectors each time keeps the number of array operations small.
+            left, step = left[ceilings[left] > scores[-1] * _SLACK], 4 * step
+        return best[scores > 0], scores[scores > 0]
+
+    def _rare_sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if not len(terms):
+            return np.zeros(self._lengths.size)
+        starts, stops = self._starts[terms], self._starts[terms + 1]
+        lists = list(map(slice, starts.tolist(), stops.tolist()))
+        vectors = np.concatenate([self._rare_vectors[own] for own in lists], dtype=np.intp)
+        products = np.concatenate([self._rare_weights[own] for own in lists], dtype=float)
+        products *= np.repeat(weights, stops - starts)
+        return np.bincount(vectors, products, self._lengths.size)
+
+    def _score(
+        self, vectors: np.ndarray, query: np.ndarray, partial: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self._bounds[vectors + 1] - self._bounds[vectors]
+        postings = ranges(self._bounds[vectors], sizes)
+        products = query[self._terms[postings]] * self._weights[postings]
+        slot = np.repeat(np.arange(len(vectors)), sizes)
+        return vectors, partial[vectors] + np.bincount(slot, products, len(vectors))

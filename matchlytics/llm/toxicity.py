@@ -1,14 +1,14 @@
 """Toxicity scores from the votes of a text's nearest labelled examples.
 
-A toxic text differs from a clean one in a handful of words, which a cosine over all words would
-drown in topic. The TF-IDF space is therefore spanned by the words that the labels single out.
-Within it, the nearest examples are found exactly, with a block-max inverted index. Their votes
-are weighted by distance, and a logistic curve fitted to leave-one-out votes turns the vote into a
-probability.
+The TF-IDF space is spanned by all words of the examples. A toxic text differs from a clean one in
+a handful of words, which a plain cosine would drown in topic, so the words that the labels single
+out are weighted up. The nearest examples are found exactly, with a block-max inverted index. Their
+votes are weighted by distance, and a logistic curve fitted to leave-one-out votes turns the vote
+into a probability.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,37 +20,79 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from matchlytics.llm.arrays import bounds_of, flat, lists, run_sums
 from matchlytics.llm.block_max import BlockMaxIndex
-from matchlytics.llm.sharing import share
+from matchlytics.llm.sharing import MAX_MODEL_BYTES, share
 from matchlytics.llm.text import over_text, slices, split_words, whole_text
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.windows import top_rows
 from matchlytics.sources.scratch import materialize, scratch_scope
 
-MAX_POSTINGS = 10_000_000
+# A posting takes up to eight bytes of the model that every worker gets.
+MAX_POSTINGS = MAX_MODEL_BYTES // 8
 
 # One-sided 99% confidence.
 _CONFIDENCE_Z = 2.33
 _MIN_LIFT = 0.25
-_NOMINEES = 3
-_MIN_NOMINATIONS = 2
+_EMPHASIS = 4.0
+# The index bounds the words in a larger share of the examples, instead of reading their postings.
+_COMMON_SHARE = 1 / 4
 _LEAST_DISTANCE = 0.05
 _PRIOR_VOTES = 0.5
-_BAG = "struct<terms: array<long>, counts: array<long>>"
+_VECTOR = "struct<terms: array<int>, weights: array<float>>"
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
 _VERDICT = pa.struct(
     {"score": pa.float64(), "terms": pa.list_(pa.string()), "evidence": pa.list_(_EVIDENCE)}
 )
 
 
+@dataclass(frozen=True)
+class WordSpace:
+    """All words of the examples, as sorted 64-bit ``hashes`` with their term ``numbers``.
+
+    The ``telling`` words are numbered first, and each has a ``strength`` up to 1. The others
+    follow from rare to common.
+    """
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    idf: np.ndarray
+    telling: pa.Array
+    strength: np.ndarray
+    common_from: int
+
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's terms, ascending, their weights of unit length, and the texts' bounds.
+
+        The telling words are added once more, as a vector whose length depends only on the
+        strongest of them. No amount of other text can thus drown them.
+        """
+        terms, counts, bounds = self._bags(texts)
+        weights = _unit((1 + np.log(counts)) * self.idf[terms], bounds)
+        at = np.flatnonzero(terms < len(self.telling))
+        strength, own = self.strength[terms[at]], np.searchsorted(at, bounds)
+        strongest = strength[np.repeat(own[:-1], np.diff(own))]
+        weights[at] += _EMPHASIS * strongest * _unit(weights[at] * strength, own)
+        return terms, _unit(weights, bounds).astype(np.float32), bounds
+
+    def _bags(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        hashes, slot = np.unique(words.hashes(), return_inverse=True)
+        first, last = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        numbers = np.full(len(hashes), -1, np.int32)
+        numbers[first < last] = self.numbers[first[first < last]]
+        term = numbers[slot][words.codes]
+        pairs, counts = np.unique((words.owners() << 32 | term)[term >= 0], return_counts=True)
+        bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        return (pairs & 0xFFFFFFFF).astype(np.int32), counts, bounds
+
+
 @dataclass(frozen=True)
 class ExampleVoter:
     """Examples with equal vectors are indexed once, under their least id, with their counts.
 
-    ``base_rate`` is the toxic share of the examples that have none of the ``terms``.
+    ``base_rate`` is the toxic share of the examples that have none of the telling ``terms``.
     """
 
-    terms: pa.Array
-    idf: np.ndarray
+    space: WordSpace
     index: BlockMaxIndex
     doc_ids: np.ndarray
     n_examples: np.ndarray
@@ -60,9 +102,13 @@ class ExampleVoter:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    @property
+    def terms(self) -> pa.Array:
+        """The telling words, strongest first."""
+        return self.space.telling
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest ``k + 1`` vectors, so that one can be left out, and their cosines."""
-        weights = _tf_idf(terms, counts, np.array([0, len(terms)]), self.idf)
         return self.index.top(terms, weights, self.k + 1)
 
     def log_odds(self, cosines: np.ndarray, n_examples: np.ndarray, n_toxic: np.ndarray) -> float:
@@ -75,21 +121,18 @@ class ExampleVoter:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """The verdict on each text, as ``score_toxicity`` describes it."""
-        terms, counts, bounds = _bags(texts, self.terms)
-        plain = self._verdict(terms[:0], counts[:0])
+        terms, weights, bounds = self.space.vectors(texts)
         parts = map(slice, bounds, bounds[1:])
-        found = [
-            self._verdict(terms[own], counts[own]) if len(terms[own]) else plain for own in parts
-        ]
-        return pa.array(found, _VERDICT)
+        return pa.array([self._verdict(terms[own], weights[own]) for own in parts], _VERDICT)
 
-    def _verdict(self, terms: np.ndarray, counts: np.ndarray) -> tuple:
-        near, cosines = (found[: self.k] for found in self.nearest(terms, counts))
+    def _verdict(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
+        near, cosines = (found[: self.k] for found in self.nearest(terms, weights))
         n_examples, n_toxic = self.n_examples[near], self.n_toxic[near]
         odds = self.slope * self.log_odds(cosines, n_examples, n_toxic) + self.intercept
         shares = n_toxic / n_examples
         evidence = zip(self.doc_ids[near].tolist(), cosines.tolist(), shares.tolist())
-        return 1 / (1 + math.exp(-odds)), self.terms.take(terms).to_pylist(), list(evidence)
+        telling = self.terms.take(terms[terms < len(self.terms)]).to_pylist()
+        return 1 / (1 + math.exp(-odds)), telling, list(evidence)
 
 
 def fit_example_voter(
@@ -98,14 +141,12 @@ def fit_example_voter(
     *,
     k: int = 15,
     max_examples: int = 200_000,
-    max_terms: int = 50_000,
 ) -> ExampleVoter:
     """Index the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
-    The index is held in memory, so it takes the ``max_examples`` labelled ids of least hash, and
-    at most ``max_terms`` words. Other labels and null ids are ignored. An id with conflicting
-    labels is toxic, and equal texts with equal labels are one example. Without any example, every
-    text scores 0.5.
+    The index is held in memory, so it takes the ``max_examples`` labelled ids of least hash, with
+    all their words. Other labels and null ids are ignored. An id with conflicting labels is toxic,
+    and equal texts with equal labels are one example. Without any example, every text scores 0.5.
     """
     marks = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
@@ -121,12 +162,10 @@ def fit_example_voter(
         examples = materialize(top_rows(marked, ["digest", "toxic"], ["doc_id"]).drop("digest"))
         size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
 
-        telling = _telling_terms(examples, toxic / max(size, 1), max_terms)
-        terms, idf = telling["term"].combine_chunks(), np.log((1 + size) / telling["n"].to_numpy())
-        vectors = materialize(_example_vectors(examples, terms))
-        if (vectors.agg(F.sum(F.size("terms"))).first()[0] or 0) > MAX_POSTINGS:
-            raise ValueError("The examples do not fit in memory; lower max_examples or max_terms.")
-        voter = _indexed(vectors.toArrow(), terms, idf, k)
+        space = _word_space(examples, size, toxic / max(size, 1))
+        vectors = materialize(_example_vectors(examples, space))
+        voter = _indexed(vectors, space, k)
+        pa.default_memory_pool().release_unused()
         return _calibrated(voter, vectors)
 
 
@@ -134,9 +173,9 @@ def score_toxicity(docs: DataFrame, voter: ExampleVoter) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, the telling ``terms`` found, and ``evidence``.
 
     The evidence lists the nearest examples as ``(doc_id, cosine, toxic)``; ties go to the earlier
-    in the index. A text without a telling term, such as a null or empty one, has no neighbours
-    and gets the rate of such examples. Whole texts are scored one by one without a shuffle, so
-    repeated rows and null ids pass through.
+    in the index. Only a text that shares no word with any example, such as a null or empty one,
+    has no neighbours; it gets the rate of the examples without a telling word. Whole texts are
+    scored one by one without a shuffle, so repeated rows and null ids pass through.
     """
     shared = share(docs.sparkSession, voter)
     layout = from_arrow_type(_VERDICT).simpleString()
@@ -144,27 +183,7 @@ def score_toxicity(docs: DataFrame, voter: ExampleVoter) -> DataFrame:
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def _bags(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of the terms in each text, ascending, their counts, and the texts' bounds."""
-    words = split_words(texts)
-    term = pc.index_in(words.vocabulary, terms).fill_null(-1).to_numpy()[words.codes]
-    pairs, counts = np.unique(words.owners()[term >= 0] << 32 | term[term >= 0], return_counts=True)
-    return pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-
-
-def _bag_column(terms: Callable[[], pa.Array]) -> Column:
-    def bags(texts: pa.Array) -> pa.Array:
-        found, counts, bounds = _bags(texts, terms())
-        columns = [lists(found, bounds), lists(counts, bounds)]
-        return pa.StructArray.from_arrays(columns, ["terms", "counts"])
-
-    return over_text(bags, _BAG)
-
-
-def _tf_idf(
-    terms: np.ndarray, counts: np.ndarray, bounds: np.ndarray, idf: np.ndarray
-) -> np.ndarray:
-    weights = (1 + np.log(counts)) * idf[terms]
+def _unit(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return weights / np.repeat(np.sqrt(run_sums(weights**2, bounds)), np.diff(bounds))
 
 
@@ -175,43 +194,56 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             pairs = pc.unique(words.owners() << 32 | words.codes).to_numpy()
             term, toxic = pairs & 0xFFFFFFFF, batch["toxic"][part].to_numpy()[pairs >> 32]
             counts = {"n": np.bincount(term), "n_toxic": np.bincount(term, toxic).astype(np.int64)}
-            yield pa.record_batch({"term": words.vocabulary, **counts})
+            hashes = words.hashes().view(np.int64)
+            yield pa.record_batch({"term": words.vocabulary, "hash": hashes, **counts})
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Table:
-    """The words that mark toxic examples, with the number ``n`` of examples that have each.
+def _word_space(examples: DataFrame, size: int, toxic_share: float) -> WordSpace:
+    """Number and weigh every word of the examples.
 
-    A word is a candidate if even the Wilson lower bound of its toxic share is well above the
-    overall share. Each toxic example then nominates its strongest candidates. That removes the
-    many rare words which merely happen to stand beside them.
+    A word is telling if even the Wilson lower bound of its toxic share is well above the overall
+    share. Its strength is the square of that lift, so the many rare words which merely happen to
+    stand beside an insult count for little.
     """
     n, hits, z = F.col("n"), F.col("n_toxic"), _CONFIDENCE_Z
     at_least = (hits + z**2 / 2 - z * F.sqrt(hits * (n - hits) / n + z**2 / 4)) / (n + z**2)
-    candidates = (
-        examples.mapInArrow(_document_counts, "term string, n long, n_toxic long")
-        .groupBy("term")
+    is_telling = at_least > toxic_share + _MIN_LIFT * (1 - toxic_share)
+    is_telling &= F.lit(toxic_share < 1)
+    counts = materialize(
+        examples.mapInArrow(_document_counts, "term string, hash long, n long, n_toxic long")
+        .groupBy("term", "hash")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where(at_least > toxic_share + _MIN_LIFT * (1 - toxic_share))
-        .orderBy(at_least.desc(), "term")
-        .limit(max_terms)
-        .toArrow()
     )
-    bag = _bag_column(share(examples.sparkSession, candidates["term"].combine_chunks()))
-    nominated = (
-        examples.where(F.col("toxic") == 1)
-        .select(F.explode(F.slice(bag["terms"], 1, _NOMINEES)).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _MIN_NOMINATIONS)
+    if (counts.agg(F.sum("n")).first()[0] or 0) > MAX_POSTINGS:
+        raise ValueError("The examples do not fit in memory; lower max_examples.")
+
+    telling = counts.where(is_telling).withColumn("at_least", at_least).toArrow()
+    telling = telling.sort_by([("at_least", "descending"), ("term", "ascending")])
+    others = counts.where(~is_telling).select("hash", "n").toArrow()
+    others = others.sort_by([("n", "ascending"), ("hash", "ascending")])
+    hashes, found_in = (np.append(telling[name], others[name]) for name in ("hash", "n"))
+    numbers = np.argsort(hashes.view(np.uint64)).astype(np.int32)
+    return WordSpace(
+        hashes.view(np.uint64)[numbers],
+        numbers,
+        np.log((1 + size) / found_in).astype(np.float32),
+        telling["term"].combine_chunks(),
+        ((telling["at_least"].to_numpy() - toxic_share) / (1 - toxic_share)) ** 2,
+        len(telling) + int((others["n"].to_numpy() <= _COMMON_SHARE * size).sum()),
     )
-    return candidates.take(nominated.toArrow()["term"].sort())
 
 
-def _example_vectors(examples: DataFrame, terms: pa.Array) -> DataFrame:
-    bag = _bag_column(share(examples.sparkSession, terms))
+def _example_vectors(examples: DataFrame, space: WordSpace) -> DataFrame:
+    shared = share(examples.sparkSession, space)
+
+    def vectors(texts: pa.Array) -> pa.Array:
+        terms, weights, bounds = shared().vectors(texts)
+        columns = [lists(terms, bounds), lists(weights, bounds)]
+        return pa.StructArray.from_arrays(columns, ["terms", "weights"])
+
     return (
-        examples.select("doc_id", "toxic", bag.alias("bag"))
-        .groupBy("bag.terms", "bag.counts")
+        examples.select("doc_id", "toxic", over_text(vectors, _VECTOR).alias("vector"))
+        .groupBy("vector.terms", "vector.weights")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("n_examples"),
@@ -220,16 +252,18 @@ def _example_vectors(examples: DataFrame, terms: pa.Array) -> DataFrame:
     )
 
 
-def _indexed(vectors: pa.Table, terms: pa.Array, idf: np.ndarray, k: int) -> ExampleVoter:
+def _indexed(vectors: DataFrame, space: WordSpace, k: int) -> ExampleVoter:
     # Vectors with few terms have the large weights. Keeping them together tightens the bounds.
-    vectors = vectors.append_column("size", pc.list_value_length(vectors["terms"]))
-    vectors = vectors.sort_by([("size", "ascending"), ("doc_id", "ascending")])
-    columns = "size", "doc_id", "n_examples", "n_toxic"
-    sizes, doc_ids, n_examples, n_toxic = (vectors[name].to_numpy() for name in columns)
-    found, bounds = flat(vectors["terms"]), bounds_of(sizes)
-    index = BlockMaxIndex(found, _tf_idf(found, flat(vectors["counts"]), bounds, idf), bounds)
-    base_rate = (n_toxic[sizes == 0].sum() + 0.5) / (n_examples[sizes == 0].sum() + 1)
-    return ExampleVoter(terms, idf, index, doc_ids, n_examples, n_toxic, base_rate, k)
+    plain = F.forall("terms", lambda term: term >= len(space.telling))
+    described = vectors.withColumns({"size": F.size("terms"), "plain": plain})
+    table = described.orderBy("size", "doc_id").toArrow()
+    columns = "size", "plain", "doc_id", "n_examples", "n_toxic"
+    sizes, plain, doc_ids, n_examples, n_toxic = (table[name].to_numpy() for name in columns)
+    terms, weights = flat(table["terms"]), flat(table["weights"])
+    del table
+    index = BlockMaxIndex(terms, weights, bounds_of(sizes), common_from=space.common_from)
+    base_rate = (n_toxic[plain].sum() + 0.5) / (n_examples[plain].sum() + 1)
+    return ExampleVoter(space, index, doc_ids, n_examples, n_toxic, base_rate, k)
 
 
 def _calibrated(voter: ExampleVoter, vectors: DataFrame) -> ExampleVoter:
@@ -240,8 +274,9 @@ def _calibrated(voter: ExampleVoter, vectors: DataFrame) -> ExampleVoter:
         model = shared()
         for batch in batches:
             votes = []
-            for row in batch.to_pylist():
-                near, cosines = model.nearest(np.array(row["terms"], int), np.array(row["counts"]))
+            rows = batch.drop_columns(["terms", "weights"]).to_pylist()
+            for row, terms, weights in zip(rows, batch["terms"], batch["weights"]):
+                near, cosines = model.nearest(terms.values.to_numpy(), weights.values.to_numpy())
                 own = model.doc_ids[near] == row["doc_id"]
                 for label, n in enumerate([row["n_examples"] - row["n_toxic"], row["n_toxic"]]):
                     others = model.n_examples[near] - own

@@ -1,5 +1,7 @@
 """Block-max search against brute force, and toxicity on held-out and made-up documents."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -12,6 +14,27 @@ from tests.llm.corpus import documents, prose, with_clashes
 LABELS = "doc_id long, toxic int"
 
 
+def nearest_by_brute_force(text, examples, voter):
+    """The evidence for a text, from its cosine over all words with each ``(id, text, toxic)``."""
+    found_in = Counter(word for _, own, _ in examples for word in set(own.split()))
+    idf = np.log((1 + len(examples)) / np.array(list(found_in.values())))
+    telling = dict(zip(voter.terms.to_pylist(), voter.space.strength))
+    strength = np.array([telling.get(word, 0) for word in found_in])
+
+    def unit(vector):
+        return vector / (np.linalg.norm(vector) or 1)
+
+    def vector(own):
+        bag = Counter(own.split())
+        counts = np.array([bag[word] for word in found_in])
+        plain = unit((counts > 0) * (1 + np.log(counts.clip(1))) * idf)
+        return unit(plain + 4 * (strength * (counts > 0)).max() * unit(plain * strength))
+
+    query = vector(text)
+    ranked = sorted((-query @ vector(own), no, toxic) for no, own, toxic in examples)[: voter.k]
+    return [(no, pytest.approx(-cosine), toxic) for cosine, no, toxic in ranked if cosine]
+
+
 def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     rng = np.random.default_rng(0)
     dense = rng.integers(1, 4, (3000, 40)) * (rng.random((3000, 40)) < 1 / np.arange(2, 42))
@@ -32,6 +55,20 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     assert sum(len(found) for found, _ in scored) < reachable / 2
 
 
+@pytest.mark.parametrize("common_from", [25, 40])
+def test_rare_terms_change_no_result(common_from):
+    rng = np.random.default_rng(1)
+    dense = rng.random((5000, 40)) * (rng.random((5000, 40)) < 1 / np.arange(41, 1, -1))
+    rows, terms = np.nonzero(dense)
+    bounds = bounds_of((dense > 0).sum(axis=1))
+    index = BlockMaxIndex(terms, dense[rows, terms], bounds, common_from=common_from)
+    for query in dense[:200]:
+        own, truth = np.flatnonzero(query), dense @ query
+        best = np.argsort(-truth, kind="stable")[: min(10, np.count_nonzero(truth))]
+        found, scores = index.top(own, query[own], 10)
+        assert (found.tolist(), scores) == (best.tolist(), pytest.approx(truth[best]))
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scores = toxicity_scores(spark, folder).where("held_out").drop("terms", "evidence")
@@ -54,10 +91,26 @@ def test_evidence_and_odd_rows(spark):
     rows = [(1, None), (1, None), (2, ""), (3, prose(999, 50))]
     rows.append((None, f"{prose(5, 200_000)} Zorp!"))
     *clean, toxic = score_toxicity(with_clashes(documents(spark, rows)), voter).collect()
-    assert [row[2:] for row in clean] == [([], [])] * 4
+    indexed = [(no, text, no < 30) for no, text in examples[:200]] + [(200, "", False)]
+    assert [row[2:] for row in clean[:3]] == [([], [])] * 3
+    assert clean[3][2:] == ([], nearest_by_brute_force(rows[3][1], indexed, voter))
     assert all(0 < row.score < 0.01 for row in clean) and toxic.score > 0.95
     assert toxic.terms == ["zorp"]
-    assert toxic.evidence == [(1, pytest.approx(1), 1.0), (2, pytest.approx(0.5**0.5), 1.0)]
+    assert toxic.evidence == nearest_by_brute_force(f"{prose(5, 200_000)} zorp", indexed, voter)
+    assert [found.toxic for found in toxic.evidence] == [1.0] * voter.k
+
+
+def test_every_word_of_the_examples_counts(spark):
+    # The insults are made up for the test. "snib" is too rare to be a telling word.
+    insults = ["blarg grok vump zorp"] * 20 + ["snib"] * 2 + [""] * 178
+    examples = [(no, f"{prose(no, 30)} {insult}") for no, insult in enumerate(insults)]
+    labels = spark.createDataFrame([(no, int(no < 22)) for no in range(200)], LABELS)
+    voter = fit_example_voter(documents(spark, examples), labels)
+    texts = documents(spark, [(1, "zorp"), (2, "snib"), (3, "")])
+    fourth, rare, empty = score_toxicity(texts, voter).collect()
+    assert fourth.terms == ["zorp"] and fourth.score > 0.5
+    assert sorted(found.doc_id for found in rare.evidence) == [20, 21]
+    assert rare.terms == [] and rare.score > empty.score
 
 
 def test_no_examples_and_no_documents(spark):
