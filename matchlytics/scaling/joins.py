@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from matchlytics.session import max_group_rows
+from matchlytics.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 
 _MAX_RANGES = 64
@@ -58,3 +61,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     its true size, so that a small one is broadcast instead.
     """
     return rows.join(table.hint("rebalance"), list(on), how)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    uses: str,
+    scatter: Sequence[str],
+    at_most: int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a stored ``table`` so that no task gets all the rows of a common key.
+
+    The table's column ``uses`` says how many of ``rows`` have each key. A table of few rows, going
+    by ``at_most``, is broadcast. Otherwise the rows of a common key are dealt into lanes by a hash
+    of their ``scatter`` columns, and that key's part of the table is copied into each lane. Null
+    keys match each other.
+    """
+    theirs = {name: f"_{name}" for name in on}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    table = table.withColumnsRenamed(theirs)
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), same_key, how).drop(*theirs.values())
+
+    n_lanes = F.ceil(F.col(uses) / max_group_rows(rows.sparkSession))
+    common = table.where(n_lanes > 1).select(*theirs.values(), n_lanes.alias("_lanes")).distinct()
+    common = materialize(common)
+    lane = F.pmod(F.xxhash64(*(rows[name] for name in scatter)), F.coalesce("_lanes", F.lit(1)))
+    # Where even the common keys are too many to broadcast, adaptive execution splits this join.
+    dealt = rows.join(broadcast_if_small(common, common.count()), same_key, "left")
+    dealt = dealt.withColumn("_lane", lane).drop(*common.columns)
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    joined = dealt.join(copies, [*same_key, F.col("_lane") == F.col("_copy")], how)
+    return joined.drop(*theirs.values(), "_lane", "_copy")

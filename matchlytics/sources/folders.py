@@ -16,6 +16,18 @@ def locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    files, located = locate(spark, path)
+    return files.exists(located)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes the path to mean."""
+    files, located = locate(spark, path)
+    return files.makeQualified(located).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
     files, located = locate(spark, path)
