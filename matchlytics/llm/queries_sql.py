@@ -1,4 +1,4 @@
-"""The duplicate-class queries in brute-force DuckDB SQL, for checking the Spark versions.
+"""The duplicate-class and search queries in brute-force DuckDB SQL, to check the Spark versions.
 
 They compare all pairs, and take ids to be unique and not null.
 """
@@ -43,3 +43,27 @@ links AS MATERIALIZED (
 SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links,
        min(other) AS component_id, id = component_id AS kept
 FROM reach GROUP BY id"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+  translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+  '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"""
+
+BENCHMARK_MATCHES = f"""
+WITH
+uses AS MATERIALIZED (SELECT doc_id, {_TERMS} FROM documents),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM uses),
+norms AS (
+  SELECT doc_id, 25 + 75 * count(*) * n_docs // n_terms AS norm
+  FROM uses, corpus GROUP BY doc_id, n_docs, n_terms),
+postings AS MATERIALIZED (SELECT term, doc_id, count(*) AS tf FROM uses GROUP BY term, doc_id),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+  FROM postings, corpus GROUP BY term, n_docs),
+scores AS (
+  SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+  FROM (SELECT item_id, {_TERMS} FROM benchmark)
+  JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+  GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
