@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from matchlytics.llm.cross_entropy import cross_entropy_difference
 from matchlytics.llm.embedding_dedup import embedding_classes
 from matchlytics.llm.language import fit_language_filters, identify_languages
+from matchlytics.llm.lexical_index import build_index
+from matchlytics.llm.lexical_search import search
 from matchlytics.llm.licenses import scan_licenses
 from matchlytics.llm.line_dedup import dedup_lines
 from matchlytics.llm.mixing import Recipe, mix_sources, word_tokens
 from matchlytics.llm.near_dedup import duplicate_classes
 from matchlytics.llm.neighbours import nearest_neighbours
 from matchlytics.llm.packing import pack_documents
+from matchlytics.llm.token_store import read_token_store, write_token_store
 from matchlytics.llm.toxicity import fit_example_voter, score_toxicity
 from matchlytics.scaling.joins import broadcast_if_small
+from matchlytics.sources.scratch import new_folder, settle
 from matchlytics.sources.tables import scan_table, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+END_OF_STORED_DOCUMENT = 2
 TOXIC_FROM = 0.3
 
 # The training mixture. The first ten sources, and any new one, count as web text.
@@ -37,13 +42,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, name))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of 2048-token sequences with their ids, and a checksum of those.
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """The queries' vocabulary, in the given folder or in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
-    The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names.
-    """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return pack_documents(docs, tokenizer_file, end_id=END_OF_DOCUMENT).select(
+
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of 2048-token sequences with their ids, and a checksum of those."""
+    return pack_documents(docs, tokenizer_file(tokenizer_dir), end_id=END_OF_DOCUMENT).select(
         "doc_id",
         "start",
         "length",
@@ -142,6 +148,20 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_classes(read(spark, data_dir, "embeddings"), 0.9)
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return settle(spark, lambda: search(build_index(docs), items, 10))
+
+
+def stored_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store; each one's place and checksum as read back from it."""
+    docs, path = read(spark, data_dir, "documents"), new_folder(spark, "tokens")
+    write_token_store(docs, path, tokenizer_file(), end_id=END_OF_STORED_DOCUMENT)
+    stored = read_token_store(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls in this fold; a null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
