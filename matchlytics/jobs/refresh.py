@@ -67,12 +67,11 @@ def refresh_all(
     for stage in stages:
         digest.update(repr(stage.inputs).encode())
         stamp = f"_BUILT_FROM_{digest.hexdigest()}"
-        paths = [store.path(output) for output in stage.outputs]
-        if all(folders.is_marked(spark, path, stamp) for path in paths):
+        if all(folders.is_marked(spark, store.location(name), stamp) for name in stage.outputs):
             log.info("Stage %s is up to date", stage.name)
             continue
         stage.run()
-        for path in paths:
-            folders.mark(spark, path, stamp)
+        for name in stage.outputs:
+            folders.mark(spark, store.location(name), stamp)
         ran.append(stage.name)
     return ran

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE = "_COMPLETE"
+EDITION = "edition-"
 
 
 def locate(spark: SparkSession, path: str):
@@ -22,8 +23,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    files, located = locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
-    """The absolute URI that Spark takes the path to mean."""
+    """The path in full, escaped for libraries that take URIs."""
     files, located = locate(spark, path)
     return files.makeQualified(located).toUri().toASCIIString()
 
@@ -46,6 +53,20 @@ def is_marked(spark: SparkSession, folder: str, marker: str = COMPLETE) -> bool:
     return not is_file(spark, folder) and files.exists(located)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    files, located = locate(spark, path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, located = locate(spark, path)
+    with closing(files.open(located)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     """Copy a small folder to an unused path."""
     tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
@@ -53,49 +74,68 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     tools.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
-def marked_children(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that are marked complete, sorted."""
-    markers = _matching(spark, folder, f"*/{COMPLETE}")
+def children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names in a folder that begin with ``prefix``, sorted."""
+    return sorted(child.getPath().getName() for child in _matching(spark, folder, f"{prefix}*"))
+
+
+def marked_children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """Those of the ``children`` that are folders marked complete."""
+    markers = _matching(spark, folder, f"{prefix}*/{COMPLETE}")
     return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to go on unless the path is unused or holds nothing but an earlier Spark output."""
+def require_replaceable(spark: SparkSession, path: str, also: Sequence[str] = ()) -> None:
+    """Refuse to go on unless the path is unused or holds nothing but an earlier output.
+
+    ``also`` names what this kind of output holds besides Spark's own files.
+    """
     files, located = locate(spark, path)
     if not files.exists(located):
         return
-    everything, from_spark = (len(_matching(spark, path, name)) for name in ("*", "{part-,_,.}*"))
-    if files.isFile(located) or everything != from_spark:
+    outputs = "{" + ",".join(["part-*", "_*", ".*", f"{EDITION}*", *also]) + "}"
+    everything, expected = (len(_matching(spark, path, name)) for name in ("*", outputs))
+    if files.isFile(located) or everything != expected:
         raise FileExistsError(f"{path} holds something other than an earlier output")
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, also: Sequence[str] = ()) -> Iterator[str]:
     """Give a spare folder to overwrite, and swap it with ``path`` if the block succeeds.
 
-    A failed write thus leaves the earlier output untouched. After a swap, the earlier output is
-    the spare, ``<path>.spare``, until the next write. There must be one writer per path.
+    This is for outputs that other tools open at a fixed path. A failed write leaves the earlier
+    output untouched, and ``last_good`` finds it during a swap. After the swap it is the spare,
+    ``<path>.spare``, until the next write. There must be one writer per path.
     """
     path = path.rstrip("/")
-    spare, between = f"{path}.spare", f"{path}.swapping"
-
-    def exists(name: str) -> bool:
-        files, located = locate(spark, name)
-        return files.exists(located)
-
-    def move(source: str, target: str) -> None:
-        files, located = locate(spark, source)
-        if exists(source) and not files.rename(located, locate(spark, target)[1]):
-            raise OSError(f"Could not rename {source} to {target}")
-
+    spare, between = f"{path}.spare", _set_aside(path)
     for name in (path, spare, between):
-        require_replaceable(spark, name)
+        require_replaceable(spark, name, also)
     # A swap that was stopped half way is first finished or undone.
-    move(between, spare if exists(path) else path)
+    _move(spark, between, spare if exists(spark, path) else path)
     yield spare
-    move(path, between)
-    move(spare, path)
-    move(between, spare)
+    _move(spark, path, between)
+    _move(spark, spare, path)
+    _move(spark, between, spare)
+
+
+def last_good(spark: SparkSession, path: str) -> str:
+    """Where to read an output of ``replacing``: at ``path``, unless a swap has left that empty.
+
+    Nothing is moved, so readers need no right to write and cannot disturb a writer.
+    """
+    is_half_swapped = not exists(spark, path) and exists(spark, _set_aside(path))
+    return _set_aside(path) if is_half_swapped else path
+
+
+def _set_aside(path: str) -> str:
+    return f"{path.rstrip('/')}.swapping"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, located = locate(spark, source)
+    if files.exists(located) and not files.rename(located, locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
 
 
 def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.sources.editions import current_folder
 from matchlytics.sources.scratch import new_folder
 from matchlytics.sources.tables import replace_table, scan_table
 from matchlytics.sources.versioned import VersionedTable
@@ -12,10 +13,14 @@ from matchlytics.sources.versioned import VersionedTable
 
 @dataclass(frozen=True)
 class Store:
-    """A folder in which every output has a subfolder of a fixed name; nothing else is touched."""
+    """A folder in which every output has a subfolder of a fixed name; nothing else is touched.
+
+    With a ``database``, which must exist, replaced tables are also published in the catalog.
+    """
 
     spark: SparkSession
     root: str
+    database: str | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -26,13 +31,18 @@ class Store:
         """Where the named output lies."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder that holds the files of the named output just now."""
+        return current_folder(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         """A table stored by ``replace``."""
         return scan_table(self.spark, self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table in place of its earlier contents, and return a scan of it."""
-        return replace_table(rows, self.path(name))
+        catalog_name = self.database and f"{self.database}.{name.replace('/', '_')}"
+        return replace_table(rows, self.path(name), catalog_name)
 
     def versioned(self, name: str, *key: str) -> VersionedTable:
         """A table that is updated by key, or only appended to if there is none."""

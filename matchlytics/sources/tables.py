@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlytics.schemas import TABLES
-from matchlytics.sources.folders import replacing
+from matchlytics.sources import editions
 
 
 class MissingColumnsError(ValueError):
@@ -22,8 +22,11 @@ def require_columns(df: DataFrame, names: Iterable[str], source: str) -> None:
 
 
 def scan_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a stored table; with ``schema``, exactly those columns in those types."""
-    table = spark.read.parquet(path)
+    """Read plain Parquet, or the current edition of a table that ``replace_table`` keeps.
+
+    With ``schema``, the result has exactly those columns in those types.
+    """
+    table = spark.read.parquet(editions.current_folder(spark, path))
     if schema is None:
         return table
     require_columns(table, schema.names, path)
@@ -42,8 +45,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, name), TABLES[name])
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store a table in place of its earlier contents, and return a scan of what was stored."""
-    with replacing(df.sparkSession, path) as aside:
-        df.write.mode("overwrite").parquet(aside)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def replace_table(df: DataFrame, path: str, catalog_name: str | None = None) -> DataFrame:
+    """Publish a table in place of its earlier contents, and return a scan of what was stored.
+
+    Readers always find a whole table, and ``df`` may itself read the earlier one. With a
+    ``catalog_name``, SQL finds it under that name too.
+    """
+    spark = df.sparkSession
+    if catalog_name:
+        editions.require_switchable(spark, catalog_name, path, df.schema)
+    with editions.new_edition(spark, path) as folder:
+        df.write.parquet(folder)
+    if catalog_name:
+        editions.switch_location(spark, catalog_name, folder, df.schema)
+    return spark.read.schema(df.schema).parquet(folder)
