@@ -1,16 +1,21 @@
 """CSV at the edges: files from outside, and exports that read back unchanged."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
+from matchlytics.scaling.windows import row_numbers
 from matchlytics.schemas import BRACKETS
 from matchlytics.sources import folders
-from matchlytics.sources.scratch import materialize
-from matchlytics.sources.tables import require_columns, scan_table
+from matchlytics.sources.csv_lines import Header, file_lines
+from matchlytics.sources.csv_records import MAX_RECORD_LINES, split_records
+from matchlytics.sources.csv_syntax import MISSING, value_of
+from matchlytics.sources.scratch import materialize, settle
+from matchlytics.sources.tables import MissingColumnsError, scan_table
 
 # Header names used by public results files, and our names for the same columns.
 HEADER_ALIASES = {
@@ -32,8 +37,7 @@ _DIALECT = {
 }
 # Exports write null as nothing and the empty string as "". Naming a null token that never occurs
 # stops the reader from confusing the two.
-_EXPORT_READING = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff\uffff"}
-_MALFORMED = "_malformed"
+_EXPORT_READING = {"multiLine": True, "lineSep": "\n", "nullValue": "￿￿"}
 
 
 @dataclass(frozen=True)
@@ -41,14 +45,26 @@ class CsvReading:
     """How to read a file from outside.
 
     ``date_format`` is a Spark pattern such as ``dd/MM/yyyy``; dates are ISO without one.
-    ``quarantine`` is handed the rows that cannot be read, with their ``file``, ``reason`` and
-    ``text``. Without it such a row is an error. With ``line_breaks``, a quoted field may hold one,
-    but each file is then read by a single task; turn it off for one huge file that has none.
+    ``quarantine`` is handed the rows that cannot be read, with their ``file``, ``line_no``,
+    ``reason`` and ``text``. Without it such a row is an error. The default ``line_end`` covers both
+    LF and CRLF. A quoted field may hold line breaks, up to ``max_record_lines`` lines per row.
     """
 
     date_format: str | None = None
     quarantine: Callable[[DataFrame], object] | None = None
-    line_breaks: bool = True
+    line_end: str = "\n"
+    max_record_lines: int = MAX_RECORD_LINES
+
+
+class _Omissions(NamedTuple):
+    """What a file may leave out: columns with ``defaults``, and one that is ``numbered`` in order.
+
+    Numbers may have gaps, unless they are to start afresh ``within`` each value of a column.
+    """
+
+    defaults: Mapping[str, int]
+    numbered: str | None = None
+    within: str | None = None
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -62,13 +78,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, reading: CsvReading = CsvReading()
 ) -> DataFrame:
-    """Read the schema's columns by header name; other columns are ignored.
+    """Read the schema's columns by each file's own header; other columns are ignored.
 
-    A folder made by ``write_csv`` comes back exactly as written. In any other file, empty and
-    ``NA`` fields are null, and whole numbers may be written ``2.00``. A row is unreadable if it
-    has too few or too many fields, or a value that does not fit its type.
+    A folder made by ``write_csv`` comes back exactly as written, even if a later export was stopped
+    while taking its place. In any other file, empty and ``NA`` fields are null, and whole numbers
+    may be written ``2.00``. A row is unreadable if its quoting is broken, if it has too few or too
+    many fields, or if a value does not fit its type. A broken quote costs only its own line, and a
+    file of any size is read in parallel.
     """
-    return _read(spark, path, schema, reading, {}, None)
+    return _read(spark, path, schema, reading, _Omissions({}))
 
 
 def read_matches_csv(
@@ -76,10 +94,10 @@ def read_matches_csv(
 ) -> DataFrame:
     """Like ``read_csv``, for match files that may use ``HEADER_ALIASES`` or carry no ids.
 
-    Without ``pool_id`` all matches form one pool. Without ``match_id`` they are numbered from 0 by
-    file path and then position, which settles the order of same-day matches.
+    Without ``pool_id`` all matches form one pool. Without ``match_id`` they get ids that rise from
+    0 by file path and then position, which settles the order of same-day matches.
     """
-    return _read(spark, path, schema, reading, {"pool_id": DEFAULT_POOL}, "match_id")
+    return _read(spark, path, schema, reading, _Omissions({"pool_id": DEFAULT_POOL}, "match_id"))
 
 
 def read_matches(
@@ -89,7 +107,8 @@ def read_matches(
     if not _is_csv(path):
         return scan_table(spark, path, schema)
     matches = read_matches_csv(spark, path, schema, reading)
-    return materialize(matches) if folders.is_marked(spark, path) else matches
+    is_export = folders.is_marked(spark, folders.last_good(spark, path))
+    return materialize(matches) if is_export else matches
 
 
 def read_brackets(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +116,7 @@ def read_brackets(spark: SparkSession, path: str) -> DataFrame:
     if not _is_csv(path):
         return scan_table(spark, path, BRACKETS)
     defaults = {"bracket_id": DEFAULT_BRACKET, "pool_id": DEFAULT_POOL}
-    return _read(spark, path, BRACKETS, CsvReading(), defaults, "pair_no")
+    return _read(spark, path, BRACKETS, CsvReading(), _Omissions(defaults, "pair_no", "bracket_id"))
 
 
 def read_input(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -110,41 +129,67 @@ def _is_csv(path: str) -> bool:
 
 
 def _read(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    reading: CsvReading,
-    defaults: dict[str, int],
-    numbered: str | None,
+    spark: SparkSession, path: str, schema: StructType, reading: CsvReading, omissions: _Omissions
 ) -> DataFrame:
-    """``defaults`` and ``numbered`` name the columns that the file may leave out."""
-    reader = spark.read.options(**_DIALECT, enforceSchema=False)
-    if is_export := folders.is_marked(spark, path):
-        text = reader.csv(path, **_EXPORT_READING).withColumn(_MALFORMED, F.lit(None))
-    else:
-        reader = reader.options(multiLine=reading.line_breaks, nullValue="NA", columnPruning=False)
-        layout = reader.csv(path).schema.add(_MALFORMED, StringType())
-        text = reader.csv(path, layout, columnNameOfCorruptRecord=_MALFORMED).replace("", None)
-
-    text = text.withColumnsRenamed(
-        {alias: name for alias, name in HEADER_ALIASES.items() if name not in text.columns}
-    )
-    text = text.select(
-        "*",
-        *(F.lit(str(n)).alias(name) for name, n in defaults.items() if name not in text.columns),
+    path, missing = folders.last_good(spark, path), MISSING
+    if folders.is_marked(spark, path):
+        text = spark.read.csv(path, **_DIALECT, **_EXPORT_READING, enforceSchema=False)
+        if set(schema.names) <= set(text.columns):
+            return text.select(*(_parse(field, None) for field in schema))
+        missing, reading = [""], CsvReading(quarantine=reading.quarantine)
+
+    header = Header(schema.names, [*omissions.defaults, omissions.numbered], HEADER_ALIASES)
+
+    def parse() -> DataFrame:
+        lines = file_lines(spark, path, header, reading.line_end)
+        _require_headers(lines.files, header, path)
+        entries = split_records(lines, reading.max_record_lines).where("line_no > 1 AND text <> ''")
+        rows = _typed(_cells(entries, header, omissions, missing), schema, reading.date_format)
+        return _numbered(rows, lines.files, header, omissions)
+
+    rows = settle(spark, parse)
+    _set_aside(rows.where("_fault IS NOT NULL").select("_fault.*"), reading, path)
+    return rows.where("_fault IS NULL").select(*schema.names)
+
+
+def _require_headers(files: DataFrame, header: Header, path: str) -> None:
+    """Files without any line are passed over, unless there are no others."""
+    worst = files.orderBy(F.isnull("positions"), F.isnotnull("width"), "file").first()
+    if not worst or worst.width is None:
+        positions = worst and worst.positions or [-1] * len(header.columns)
+        absent = [name for name, place in zip(header.columns, positions) if place < 0]
+        names = ", ".join(name for name in absent if name not in header.optional)
+        source = worst.file if worst else path
+        raise MissingColumnsError(f"{source} lacks required columns: {names}")
+
+
+def _cells(
+    entries: DataFrame, header: Header, omissions: _Omissions, missing: Sequence[str]
+) -> DataFrame:
+    """The text of each wanted column, beside the ``_entry`` that it comes from."""
+    raw, cells = [], []
+    for index, name in enumerate(header.columns):
+        raw.append(f"get(fields, positions[{index}]) AS _{index}")
+        cell = value_of(f"_{index}", missing)
+        if name in omissions.defaults:
+            cell = f"if(_{index} IS NULL, '{omissions.defaults[name]}', {cell})"
+        cells.append(F.expr(cell).alias(name))
+    entry = "struct(file, line_no, ordinal, kind, text) AS _entry"
+    return entries.selectExpr(entry, *raw).select("_entry", *cells)
+
+
+def _typed(cells: DataFrame, schema: StructType, date_format: str | None) -> DataFrame:
+    """The values of each row, its ``_ordinal``, and its ``_fault`` if it is unreadable."""
+    values = [_parse(field, date_format) for field in schema]
+    reason = F.when(F.col("_entry.kind") != "record", F.col("_entry.kind"))
+    for field, value in zip(schema, values):
+        reason = reason.when(F.col(field.name).isNotNull() & value.isNull(), f"bad_{field.name}")
+    fault = "struct(_entry.file, _entry.line_no, _reason AS reason, _entry.text)"
+    return cells.select(*values, "_entry", reason.alias("_reason")).select(
+        *schema.names,
+        F.expr("_entry.ordinal AS _ordinal"),
+        F.expr(f"if(_reason IS NULL, NULL, {fault}) AS _fault"),
     )
-    given = [field for field in schema if field.name != numbered or numbered in text.columns]
-    require_columns(text, [field.name for field in given], path)
-    values = [_parse(field, None if is_export else reading.date_format) for field in given]
-    if is_export and len(given) == len(schema):
-        return text.select(*values)
-
-    rows = materialize(text.select(*values, *_provenance(given, values)))
-    unreadable = rows.where("_reason IS NOT NULL")
-    _set_aside(unreadable.selectExpr("_file file", "_reason reason", "_text text"), reading, path)
-    if len(given) < len(schema):
-        rows = _in_file_order(rows, schema[numbered])
-    return rows.where("_reason IS NULL").select(*schema.names)
 
 
 def _parse(field: StructField, date_format: str | None) -> Column:
@@ -159,38 +204,28 @@ def _parse(field: StructField, date_format: str | None) -> Column:
     return value.try_cast(field.dataType).alias(field.name)
 
 
-def _provenance(fields: list[StructField], values: list[Column]) -> list[Column]:
-    """Where each row stands and, if it is unreadable, why and what it says."""
-    reason = F.when(F.col(_MALFORMED).isNotNull(), "malformed")
-    for field, value in zip(fields, values):
-        reason = reason.when(F.col(field.name).isNotNull() & value.isNull(), f"bad_{field.name}")
-    written = F.coalesce(_MALFORMED, F.to_json(F.struct(*(field.name for field in fields))))
-    return [
-        F.input_file_name().alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.input_file_block_start().alias("_block"),
-        reason.alias("_reason"),
-        F.when(reason.isNotNull(), written).alias("_text"),
-    ]
+def _numbered(
+    rows: DataFrame, files: DataFrame, header: Header, omissions: _Omissions
+) -> DataFrame:
+    """Fill in the numbered column, if the files leave it out."""
+    if not (name := omissions.numbered):
+        return rows
+    is_given = F.col("positions")[header.columns.index(name)] >= 0
+    in_all, in_any = files.agg(F.every(is_given), F.some(is_given)).first()
+    if in_all:
+        return rows
+    if in_any:
+        raise MissingColumnsError(f"Some files have {name} and others lack it")
+    number, kind = F.col("_ordinal"), rows.schema[name].dataType
+    if omissions.within:
+        rows = row_numbers(materialize(rows), [omissions.within], {"_place": ["_ordinal"]})
+        number = F.col("_place") - 1
+    return rows.withColumn(name, number.cast(kind))
 
 
 def _set_aside(unreadable: DataFrame, reading: CsvReading, path: str) -> None:
     if reading.quarantine:
         reading.quarantine(unreadable)
-    elif example := unreadable.first():
-        count = unreadable.count()
-        first = f"{example.reason}: {example.text:.200}"
-        raise ValueError(f"{path} has {count} unreadable rows; {first}")
-
-
-def _in_file_order(rows: DataFrame, field: StructField) -> DataFrame:
-    """Number the rows. A task reads each block of a file in order, so only blocks need sorting."""
-    block = ["_file", "_block"]
-    before = F.sum("size").over(Window.orderBy(F.url_decode("_file"), *block)) - F.col("size")
-    offsets = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-        .select(*block, (before - F.col("first")).alias("_offset"))
-    )
-    number = (F.col("_row") + F.col("_offset")).cast(field.dataType)
-    return rows.join(materialize(offsets), block).withColumn(field.name, number)
+    elif row := unreadable.orderBy("file", "line_no").first():
+        first = f"{row.reason} on line {row.line_no} of {row.file}: {row.text:.200}"
+        raise ValueError(f"{path} has {unreadable.count()} unreadable rows; {first}")

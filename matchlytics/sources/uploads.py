@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.windows import row_numbers
 from matchlytics.schemas import POOL
+from matchlytics.sources.csv_syntax import fields_of, names_in, value_of
 from matchlytics.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "tournament"]
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _SCORE = r"\A(-?[0-9]+)(?:\.0)?\z"
 _PADDED_SCORE = r"\A(-?[0-9]+)(?:\.0+)?\z"
@@ -90,13 +89,10 @@ def check_uploads(uploads: DataFrame, notation: Notation = Notation()) -> DataFr
     ``missing_team`` and ``bad_score``, or ``ok``. Only ok lines have typed match columns.
     """
     raw = (f"get(fields, positions[{i}]) AS raw_{name}" for i, name in enumerate(REQUIRED_COLUMNS))
-    values = (
-        f"""if(raw_{name} IN ('', 'NA', '""', '"NA"'), NULL, {_unquote("raw_" + name)}) AS {name}"""
-        for name in REQUIRED_COLUMNS
-    )
+    values = (f"{value_of('raw_' + name)} AS {name}" for name in REQUIRED_COLUMNS)
     return (
         _lines(uploads)
-        .withColumn("fields", _fields("text"))
+        .withColumn("fields", F.expr(fields_of("text")))
         .selectExpr("*", *raw)
         .selectExpr("*", *values)
         .select(
@@ -122,8 +118,7 @@ def _lines(uploads: DataFrame) -> DataFrame:
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in REQUIRED_COLUMNS)
     lines = (
         uploads.withColumn("lines", F.split(F.regexp_replace("body", r"\A\uFEFF", ""), r"\r?\n"))
-        .withColumn("header", _fields("lines[0]"))
-        .withColumn("header", F.expr(f"transform(header, name -> {_unquote('name')})"))
+        .withColumn("header", F.expr(names_in("lines[0]")))
         .selectExpr("*", f"array({positions}) AS positions", "array_size(header) AS width")
         .selectExpr("*", "posexplode_outer(lines) AS (line_index, text)")
         .where("line_index > 0 AND text <> ''")
@@ -131,17 +126,3 @@ def _lines(uploads: DataFrame) -> DataFrame:
     )
     # Blocks of lines are spread out, so that one huge upload is checked by many tasks.
     return spread(lines, ["file_id", F.expr(f"line_no div {_LINES_PER_BLOCK}")])
-
-
-def _fields(line: str) -> Column:
-    """A line's fields with their quotes still on; null if the quoting is broken."""
-    return F.expr(
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                 WHEN {line} RLIKE r'{_RECORD}'
-                 THEN regexp_extract_all({line} || ',', r'({_FIELD}),') END"""
-    )
-
-
-def _unquote(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""if(startswith({field}, '"'), {inner}, {field})"""

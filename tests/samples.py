@@ -158,6 +158,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         '"tournament",x,away_score,home_score,away_team,home_team,date\nCup,,0,1,B,A,2020-01-05',
         "date,home_team,away_team\n2020-01-05,A,B",
         f"\n{HEADER}\n2020-01-05,A,B,1,0,Cup",
+        f'{HEADER}\n2020-01-05,"Two\r\n\nLines",B,1,0,"A\nCup"\n2020-01-05,A,B,1,0,"Cup\n',
+        "\ufeff",
     ]
     brackets = _awkward_brackets()
     ties = itertools.product(sorted({row[0] for row in brackets}), range(-1, 17), range(17))

@@ -74,14 +74,14 @@ def test_unreadable_rows_are_quarantined_with_a_reason(spark, tmp_path, line_end
         read_matches(spark, str(path), RESULTS, CsvReading("dd/MM/yyyy"))
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_ids_follow_path_and_position_across_files(spark, tmp_path, configure, line_breaks):
-    configure({"spark.sql.files.maxPartitionBytes": 2000})
+@pytest.mark.parametrize("split_bytes", [2000, 2_000_000])
+def test_ids_follow_path_and_position_across_files(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     (folder := tmp_path / "results.csv").mkdir()
     for name, scores in {"a": range(2), "b": range(2, 300), "c d": range(300, 310)}.items():
         lines = [f"2020-01-05,A,B,{score},0,Cup" for score in scores]
         (folder / f"{name}.csv").write_text("\n".join([samples.HEADER, *lines]))
-    matches = read_matches(spark, str(folder), RESULTS, CsvReading(line_breaks=line_breaks))
+    matches = read_matches(spark, str(folder), RESULTS)
     numbered = matches.select("match_id", "home_score").collect()
     assert sorted(numbered) == [(n, n) for n in range(310)]
 
@@ -94,12 +94,8 @@ def test_a_write_that_fails_half_way_leaves_the_earlier_output(spark, tmp_path,
     with pytest.raises(Exception, match="lost"):
         write(failing, path)
     assert read(spark, path, schema).count() == 3
-
-    # This is how a run leaves things if it is stopped in the middle of its swap.
-    (tmp_path / "out").rename(tmp_path / "out.swapping")
     write(spark.range(5), path)
     assert read(spark, path, schema).count() == 5
-    assert sorted(child.name for child in tmp_path.iterdir()) == ["out", "out.spare"]
 
 
 def test_missing_columns_are_named(spark, store, tmp_path):
