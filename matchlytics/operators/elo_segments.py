@@ -6,24 +6,25 @@ they stop moving (the parareal method of Lions, Maday and Turinici, 2001). Every
 least one more segment exact, and because Elo forgets old errors, the passes needed follow the
 matches per team rather than the size of the pool.
 
-The matches are sorted, numbered and partitioned once. A trial pass replays only the segments
-whose openings have moved, for all step sizes together, and shuffles nothing but one row per team,
-segment and step size: its *account*.
+The matches are sorted once and packed into nine bytes each. A trial pass replays only the
+segments whose openings have moved, for all step sizes together. Its task holds one *account* per
+team of the segment and step size, and streams the packets past them, so its memory does not grow
+with the segment's matches. Every pass is stored, and nothing lives on an executor between passes.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import ELO_SCALE
 from matchlytics.operators.elo_replay import AMOUNT, Replay, play, tuples
+from matchlytics.scaling.cogroup import stream_cogroups
 from matchlytics.scaling.groups import SEGMENT, SEQUENCE, cut_segments
 from matchlytics.schemas import SIDES
 from matchlytics.session import max_replay_rows
@@ -33,7 +34,9 @@ log = logging.getLogger(__name__)
 
 # Opening ratings that move by less than this between passes are final.
 _SETTLED = 1e-10
-_MATCHES_AT_ONCE = 100_000
+# A match within a segment: its teams' numbers, and twice the home side's score.
+_MATCH = np.dtype([("home", "<i4"), ("away", "<i4"), ("halves", "u1")])
+_MATCHES_PER_PACKET = 1024
 
 
 def replay_in_segments(replay: Replay, rows: DataFrame, saved: DataFrame | None) -> DataFrame:
@@ -45,14 +48,8 @@ def replay_in_segments(replay: Replay, rows: DataFrame, saved: DataFrame | None)
     number = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*team)) - 1
     teams = materialize(split.openings(segments, saved).withColumn("team_no", number))
 
-    # The cache only saves work: whatever an executor loses is rebuilt from the stored segments.
-    matches = _numbered(segments, teams, split.ladder).repartitionById(count, SEGMENT)
-    matches = matches.sortWithinPartitions(SEGMENT, SEQUENCE).persist(StorageLevel.DISK_ONLY)
-    try:
-        matches.count()
-        accounts = _settle(matches, teams, team, replay.steps, count)
-    finally:
-        matches.unpersist()
+    packets = materialize(_packets(_numbered(segments, teams, split.ladder), count))
+    accounts = _settle(packets, teams, team, replay.steps, count)
 
     by_step = F.sort_array(F.collect_list(F.struct("step_no", "rating")))["rating"]
     openings = accounts.groupBy(*team, SEGMENT).agg(by_step.alias("ratings"))
@@ -68,8 +65,23 @@ def _numbered(segments: DataFrame, teams: DataFrame, ladder: Sequence[str]) -> D
     return segments.select(SEGMENT, SEQUENCE, "home_team_no", "away_team_no", AMOUNT)
 
 
+def _packets(matches: DataFrame, count: int) -> DataFrame:
+    """Consecutive matches of a segment in one row each, under the place of the first."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home, away, amount = (column.to_numpy() for column in batch.columns[2:])
+            packed = np.rec.fromarrays([home, away, 2 * amount], _MATCH)
+            firsts = np.arange(0, len(batch), _MATCHES_PER_PACKET)
+            packets = pa.array([own.tobytes() for own in np.split(packed, firsts[1:])])
+            yield batch.select([SEGMENT, SEQUENCE]).take(firsts).append_column("packet", packets)
+
+    in_order = matches.repartitionById(count, SEGMENT).sortWithinPartitions(SEQUENCE)
+    return in_order.mapInArrow(pack, f"{SEGMENT} int, {SEQUENCE} long, packet binary")
+
+
 def _settle(
-    matches: DataFrame, teams: DataFrame, team: list[str], steps: Sequence[float], count: int
+    packets: DataFrame, teams: DataFrame, team: list[str], steps: Sequence[float], count: int
 ) -> DataFrame:
     """The accounts once their ``rating`` is the true opening of their segment.
 
@@ -84,9 +96,9 @@ def _settle(
     schema = accounts.schema.toNullable()
     for done in range(1, count + 1):
         is_stale = F.col(SEGMENT).isin(stale)
-        due = accounts.where(is_stale).repartitionById(count, SEGMENT)
-        together = matches.where(is_stale).groupBy(SEGMENT).cogroup(due.groupBy(SEGMENT))
-        current = together.applyInArrow(_close_accounts, schema).union(accounts.where(~is_stale))
+        due = accounts.where(is_stale), packets.where(is_stale)
+        closed = stream_cogroups(*due, SEGMENT, count, [SEQUENCE], close_accounts, schema)
+        current = closed.union(accounts.where(~is_stale))
         in_order = current.repartition(*team).sortWithinPartitions(*team, "step_no", SEGMENT)
         accounts = state.store(in_order.mapInArrow(lambda rows: _correct(rows, team), schema))
 
@@ -101,34 +113,36 @@ def _settle(
     return accounts
 
 
-def _close_accounts(matches: pa.Table, accounts: pa.Table) -> pa.Table:
-    """Replay one segment from its accounts' ratings, once per step size."""
+def close_accounts(accounts: pa.Table, packets: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Replay one segment's packets from its accounts' ratings, once per step size."""
     accounts = accounts.sort_by([("step_no", "ascending"), ("team_no", "ascending")])
     n_teams = accounts["team_no"][-1].as_py() + 1
     steps = accounts["elo_k"].to_numpy()[::n_teams].tolist()
     openings = accounts["rating"].to_numpy().reshape(-1, n_teams)
     ratings = [dict(enumerate(own)) for own in openings.tolist()]
-    home, away, amount = (matches[name].to_numpy() for name in matches.column_names[-3:])
 
-    forgotten, order = np.zeros(openings.shape), np.argsort(matches[SEQUENCE], kind="stable")
-    for part in np.array_split(order, math.ceil(len(order) / _MATCHES_AT_ONCE)):
-        rows = list(zip(home[part].tolist(), away[part].tolist(), amount[part].tolist()))
+    forgotten, hosted = np.zeros(openings.shape), np.zeros(n_teams, np.int64)
+    for packet in (packet for batch in packets for packet in batch["packet"]):
+        matches = np.frombuffer(packet.as_buffer(), _MATCH)
+        home, away = matches["home"].astype(np.intp), matches["away"].astype(np.intp)
+        rows = list(zip(home.tolist(), away.tolist(), (matches["halves"] / 2).tolist()))
+        np.add.at(hosted, home, 1)
         for k, own, lost in zip(steps, ratings, forgotten):
             host, guest, _ = np.array(play(rows, own, k, math.nan)).reshape(-1, 3).T
             # How fast the shift falls as the host's rating rises; a self-match feels no rating.
             steepness = math.log(10) / ELO_SCALE
             slope = k * steepness / 4 * (1 - np.tanh(steepness * (host - guest) / 2) ** 2)
-            slope[home[part] == away[part]] = 0
-            np.add.at(lost, home[part], slope)
-            np.add.at(lost, away[part], slope)
+            slope[home == away] = 0
+            np.add.at(lost, home, slope)
+            np.add.at(lost, away, slope)
 
     results = {
         "opened": accounts["rating"],
         "closed": [rating for own in ratings for rating in own.values()],
         "survives": np.exp(-forgotten).ravel(),
-        "hosted": np.tile(np.bincount(home, minlength=n_teams), len(steps)),
+        "hosted": np.tile(hosted, len(steps)),
     }
-    return pa.table({**dict(zip(accounts.column_names, accounts.columns)), **results})
+    return pa.table({**dict(zip(accounts.column_names, accounts.columns)), **results}).to_batches()
 
 
 def _correct(batches: Iterator[pa.RecordBatch], team: list[str]) -> Iterator[pa.RecordBatch]:

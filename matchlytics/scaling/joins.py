@@ -89,7 +89,7 @@ def salted_lookup(
     n_lanes = F.ceil(F.col(uses) / max_group_rows(rows.sparkSession))
     common = table.where(n_lanes > 1).select(*theirs.values(), n_lanes.alias("_lanes")).distinct()
     common = materialize(common)
-    lane = F.pmod(F.xxhash64(*(rows[name] for name in scatter)), F.coalesce("_lanes", F.lit(1)))
+    lane = F.pmod(F.xxhash64(*scatter), F.coalesce("_lanes", F.lit(1)))
     # Where even the common keys are too many to broadcast, adaptive execution splits this join.
     dealt = rows.join(broadcast_if_small(common, common.count()), same_key, "left")
     dealt = dealt.withColumn("_lane", lane).drop(*common.columns)

@@ -43,9 +43,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_solver_rows(spark: SparkSession) -> int:
     """The most rows of one pool that a task may hold as arrays; larger pools use joins."""
-    return int(spark.conf.get(MAX_SOLVER_ROWS, "5000000"))
+    return int(spark.conf.get(MAX_SOLVER_ROWS, "1000000"))
 
 
 def max_replay_rows(spark: SparkSession) -> int:
     """The most matches of one pool that a task may stream through the Elo update."""
-    return int(spark.conf.get(MAX_REPLAY_ROWS, "20000000"))
+    return int(spark.conf.get(MAX_REPLAY_ROWS, "2000000"))

@@ -1,11 +1,14 @@
 """Ratings, ranks and form on a history small enough to work out by hand."""
 
 import datetime
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchlytics.operators import features, form, matches
+from matchlytics.operators import elo_segments, features, form, matches
 from matchlytics.operators.elo import current_ratings, elo_ratings
 from matchlytics.operators.ranks import prepare_matches
 from matchlytics.plans import history, ratings
@@ -77,6 +80,28 @@ def test_many_segments_settle_on_the_sequential_ratings(spark, data_root, limit_
     assert replayed[-1] < replayed[0] / 10
 
 
+def test_a_trial_pass_holds_no_more_for_a_longer_segment():
+    accounts = pa.Table.from_pylist(
+        [{"step_no": 0, "team_no": no, "elo_k": 20.0, "rating": 1500.0} for no in range(50)]
+    )
+    rng = np.random.default_rng(0)
+
+    def packet():
+        columns = rng.integers(0, [[50], [50], [3]], (3, 1024))
+        packed = np.rec.fromarrays(columns, elo_segments._MATCH)
+        return pa.record_batch({"packet": [packed.tobytes()]})
+
+    def peak(n_packets):
+        tracemalloc.start()
+        [closed] = elo_segments.close_accounts(accounts, (packet() for _ in range(n_packets)))
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert sum(closed["hosted"].to_pylist()) == 1024 * n_packets
+        return most
+
+    assert 1.5 * peak(2) > peak(100)
+
+
 def test_copies_of_one_match_multiply_across_many_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     day = datetime.date(2020, 1, 1)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,8 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchlytics.plans import features, ratings, steps
-from matchlytics.scaling import dominance, groups, windows
+from matchlytics.scaling import dominance, groups, joins, windows
+from matchlytics.scaling.cogroup import stream_cogroups
 from matchlytics.scaling.joins import lookup
+from matchlytics.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
 
@@ -123,3 +126,31 @@ def test_latest_form_trims_each_team_before_its_only_shuffle(spark, awkward_dir,
 def test_year_filter_reaches_the_scan(spark, awkward_dir, capsys):
     plan = executed_plan(steps.since_year(spark, awkward_dir), capsys)
     assert "GreaterThanOrEqual(match_date,2002-01-01)" in plan
+
+
+def test_a_cogroup_streams_its_second_side_in_order(spark):
+    def describe(held, batches):
+        ids = [batch["id"].to_pylist() for batch in batches]
+        row = {"held": len(held), "most": max(map(len, ids), default=0), "ids": sum(ids, [-1])}
+        yield pa.RecordBatch.from_pylist([row])
+
+    held = spark.range(500).selectExpr("int(id % 2) AS key")
+    streamed = spark.range(999, -1, -1).selectExpr("id", "int(1 + id % 2) AS key")
+    layout = "held long, most long, ids array<long>"
+    found = stream_cogroups(held, streamed, "key", 4, ["id"], describe, layout)
+    even, odd = ([-1, *range(first, 1000, 2)] for first in (0, 1))
+    assert found.collect() == [(250, 0, [-1]), (250, 97, even), (0, 97, odd)]
+
+
+def test_a_salted_lookup_spreads_common_keys(spark, configure, limit_groups, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    limit_groups(20)
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, NULL, if(id < 2900, 0, id)) AS key")
+    table = materialize(rows.where("id < 2950").groupBy("key").count())
+    joined = joins.salted_lookup(
+        rows, table, ["key"], uses="count", scatter=["id"], at_most=52, how="left"
+    )
+    counts = [2000] * 2000 + [900] * 900 + [1] * 50 + [None] * 50
+    assert_same_rows(joined.drop("key"), list(enumerate(counts)))
+    assert max(dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()) < 1200
