@@ -4,11 +4,11 @@ import datetime
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
 from matchlytics.operators.form import latest_form, team_match_log
-from matchlytics.operators.matches import FIRST_YEAR, dataset_summary, is_usable, usable
+from matchlytics.operators.matches import FIRST_YEAR, is_usable, summary_metrics, usable
 from matchlytics.operators.ranks import prepare_matches
 from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
@@ -67,18 +67,20 @@ def read_with_quarantine(
 def prepare_match_file(
     source: str, store: Store, first_year: int = FIRST_YEAR, date_format: str | None = None
 ) -> PrepareReport:
-    """Rate and rank the results at ``source`` and replace the store's prepared match CSV."""
+    """Rate and rank the results at ``source`` and replace the store's prepared match CSV.
+
+    The report is observed while the unusable rows are set aside. That pass has no shuffle, so Spark
+    counts each task once, however often it is retried.
+    """
     with scratch_scope(store.spark):
         results, n_unreadable = read_with_quarantine(
             source, RESULTS, store, UNREADABLE_RESULTS, date_format
         )
-        *_, overall = side_by_side(
-            store.spark,
-            lambda: write_csv(prepare_matches(results, first_year), store.path(PREPARED_MATCHES)),
-            lambda: store.replace(UNUSABLE_RESULTS, results.where(~is_usable())),
-            lambda: dataset_summary(results, first_year).where("pool_id IS NULL").first(),
-        )
-    _, n_rows, n_usable, n_kept, first_date, last_date = overall
+        seen = Observation()
+        observed = results.observe(seen, *summary_metrics(first_year))
+        store.replace(UNUSABLE_RESULTS, observed.where(~is_usable()))
+        n_rows, n_usable, n_kept, first_date, last_date = seen.get.values()
+        write_csv(prepare_matches(results, first_year, n_usable), store.path(PREPARED_MATCHES))
     report = PrepareReport(n_rows, n_rows - n_usable, n_kept, first_date, last_date, n_unreadable)
     log.info("Prepared the match file: %s", report)
     return report

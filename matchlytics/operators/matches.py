@@ -111,18 +111,21 @@ def team_list(matches: DataFrame) -> DataFrame:
     return row_numbers(teams, POOL, {"list_no": ["team"]}, at_most=2 * largest_pool(matches))
 
 
-def dataset_summary(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
-    """Row counts and date range per pool, and overall in the row without a pool."""
-    counts = {
-        "n_rows": F.count("*"),
-        "n_usable": F.count_if(is_usable()),
-        f"n_since_{min_year}": F.count_if(is_usable() & is_since(min_year)),
-    }
-    pools = matches.groupBy(*POOL).agg(
-        *(count.alias(name) for name, count in counts.items()),
+def summary_metrics(min_year: int = FIRST_YEAR) -> list[Column]:
+    """Aggregates: all rows, the usable ones, those from ``min_year`` on, and the date range."""
+    return [
+        F.count("*").alias("n_rows"),
+        F.count(F.when(is_usable(), 1)).alias("n_usable"),
+        F.count(F.when(is_usable() & is_since(min_year), 1)).alias(f"n_since_{min_year}"),
         F.min("match_date").alias("first_date"),
         F.max("match_date").alias("last_date"),
-    )
+    ]
+
+
+def dataset_summary(matches: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
+    """Row counts and date range per pool, and overall in the row without a pool."""
+    pools = matches.groupBy(*POOL).agg(*summary_metrics(min_year))
+    counts = [name for name in pools.columns if name.startswith("n_")]
     # A rollup of nothing has no total, so an empty row is added that counts only there.
     zeros = (F.lit(0).alias(name) for name in counts)
     nothing = matches.sparkSession.range(1, numPartitions=1).select(*zeros)

@@ -35,14 +35,22 @@ def yearly_rank(rated: DataFrame, at_most: int | None = None) -> DataFrame:
     return ranked.withColumns({name: F.col(name).cast("double") for name in orders})
 
 
-def prepare_matches(results: DataFrame, min_year: int = FIRST_YEAR) -> DataFrame:
-    """Rate the whole history, then rank and keep the matches from ``min_year`` on."""
-    largest = largest_groups(results)
+def prepare_matches(
+    results: DataFrame, min_year: int = FIRST_YEAR, n_usable: int | None = None
+) -> DataFrame:
+    """Rate the whole history, then rank and keep the matches from ``min_year`` on.
+
+    The pools are first sized by a scan of two columns, unless ``n_usable``, the number of usable
+    results, shows that all of them together fit a task.
+    """
+    limit = max_group_rows(results.sparkSession)
+    fits = n_usable is not None and n_usable <= limit
+    pool, pool_year = (n_usable, n_usable) if fits else largest_groups(results)
     # Tournament names can be long, so they stay out of the one task that sorts a hot pool.
-    is_hot = largest.pool > max_group_rows(results.sparkSession)
+    is_hot = pool > limit
     keep = [name for name in RESULTS.names if not (is_hot and name == "tournament")]
-    rated = elo_ratings(results, keep=keep, at_most=largest.pool)
-    ranked = yearly_rank(since_year(rated, min_year), largest.pool_year)
+    rated = elo_ratings(results, keep=keep, at_most=pool)
+    ranked = yearly_rank(since_year(rated, min_year), pool_year)
     if is_hot:
         names = since_year(results, min_year).select("match_id", "tournament")
         ranked = ranked.join(names, "match_id", "left")

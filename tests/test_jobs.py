@@ -69,6 +69,33 @@ def test_prepare_reports_and_sets_aside(spark, store, tmp_path):
     assert set(shared.glob("*/table-*")) == scratch_before
 
 
+@pytest.mark.parametrize(("group_limit", "n_scans"), [(1000, 2), (240, 3)])
+def test_the_prepare_report_needs_no_scan_of_its_own(
+    spark, awkward_dir, store, monkeypatch, limit_groups, group_limit, n_scans
+):
+    results, n_read = raw_matches(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counted = results.mapInArrow(counting, results.schema)
+    monkeypatch.setattr(prepare, "read_matches", lambda *_: counted)
+    limit_groups(group_limit)
+    report = prepare.prepare_match_file("results", store)
+    totals = run_sql(f"FROM ({history_sql.DATASET_SUMMARY}) WHERE pool_id IS NULL", awkward_dir)
+    [(_, n_rows, n_usable, *rest)] = rows_of(totals)
+    assert report == prepare.PrepareReport(n_rows, n_rows - n_usable, *rest)
+    assert n_read.value == n_scans * n_rows
+
+
+def test_preparing_no_results_reports_none(store, tmp_path):
+    (tmp_path / "results.csv").write_text(samples.HEADER)
+    report = prepare.prepare_match_file(str(tmp_path / "results.csv"), store)
+    assert report == prepare.PrepareReport(0, 0, 0, None, None)
+
+
 def test_leaderboard_file_is_ordered(spark, mixed_dir, store):
     brackets, prices = (load_table(spark, mixed_dir, name) for name in ("brackets", "tie_odds"))
     board = forecast.publish_leaderboard(brackets, prices, store)
