@@ -1,7 +1,7 @@
 """Gradient-boosted trees from Spark MLlib, one ensemble per result against the other two."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -28,16 +28,18 @@ class Boosting:
     """Each of ``rounds`` adds one tree per result, ``depth`` splits deep and scaled by ``rate``.
 
     The trees are fitted on a seeded sample of about ``max_rows`` distinct labelled rows, or on all
-    if there are no more than that.
+    if there are no more than that. A leaf holds at least ``min_leaf`` matches, or a quarter of all.
+    Left unset, it is chosen by validation, and the fitted model's settings record the choice.
     """
 
     rounds: int = 200
     depth: int = 4
     rate: float = 0.05
     max_rows: int = 50_000_000
+    min_leaf: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.rounds, self.depth, self.rate, self.max_rows) <= 0:
+        if any(value is not None and value <= 0 for value in astuple(self)):
             raise ValueError(f"Boosting settings must be positive: {self}")
 
 
@@ -62,13 +64,13 @@ def weighted_examples(labelled: DataFrame) -> DataFrame:
 
 
 def fit_ensembles(examples: DataFrame, settings: Boosting) -> list[GBTClassificationModel]:
-    """Fit the three results' ensembles side by side, on ``weighted_examples``.
+    """Fit the results' ensembles side by side, on ``weighted_examples`` and with a ``min_leaf``.
 
-    Of n matches, a leaf holds at least sqrt(n). MLlib neither penalises leaf values nor scales
-    the first tree by the rate, so smaller leaves would turn flukes into confident forecasts.
+    MLlib neither penalises leaf values nor scales the first tree by the rate, so leaves that are
+    too small turn flukes into confident forecasts.
     """
     size, n_matches = examples.agg(F.count("*"), F.sum("weight")).first()
-    least_share, row = min(0.25, n_matches**-0.5), [*FEATURES, "result"]
+    least_share, row = min(0.25, settings.min_leaf / n_matches), [*FEATURES, "result"]
     sample = examples.where(F.pmod(F.xxhash64(F.lit(SEED), *row), F.lit(size)) < settings.max_rows)
     # MLlib samples its split candidates by position, so a fixed layout makes the fit repeatable.
     tasks = math.ceil(min(size, settings.max_rows) / _ROWS_PER_TASK)

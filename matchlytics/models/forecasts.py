@@ -9,16 +9,32 @@ from matchlytics.operators.brackets import tie_features
 from matchlytics.operators.features import assemble_features, check_matchups, form_with_defaults
 from matchlytics.operators.knockout import advancement_report
 from matchlytics.scaling.groups import spread
-from matchlytics.scaling.joins import lookup
-from matchlytics.schemas import FEATURES, PROBABILITIES
+from matchlytics.scaling.joins import lookup, salted_lookup
+from matchlytics.schemas import FEATURES, POOL, PROBABILITIES, SIDES
 from matchlytics.sources.scratch import materialize
 
+_PAIRING = [*POOL, *SIDES]
+
 
 def predict_matchups(model: OutcomeModel, pairs: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every pairing with its ``status`` and, if that is ok, its rank gap and probabilities."""
-    scored = predict_proba(model, check_matchups(pairs, latest))
-    answers = (F.expr(f"if(status = 'ok', {name}, NULL) AS {name}") for name in PROBABILITIES)
-    return scored.select(*pairs.columns, "status", "rank_gap", *answers)
+    """Every pairing with its ``status`` and, if that is ok, its rank gap and probabilities.
+
+    Each distinct pairing is looked up once, and only those that are ok reach the trees. The answers
+    are then joined back, with a much requested pairing spread over many tasks.
+    """
+    asked = pairs.groupBy(*_PAIRING).agg(F.count("*").alias("_requests"))
+    checked = materialize(check_matchups(asked, latest))
+    scored = predict_proba(model, spread(checked.where("status = 'ok'"), _PAIRING))
+    answers = scored.unionByName(checked.where("status <> 'ok'"), allowMissingColumns=True)
+    answer = F.struct("status", "rank_gap", *PROBABILITIES).alias("_answer")
+    return salted_lookup(
+        pairs,
+        answers.select(*_PAIRING, "_requests", answer),
+        _PAIRING,
+        uses="_requests",
+        scatter=pairs.columns,
+        at_most=checked.count(),
+    ).select(*pairs.columns, "_answer.*")
 
 
 def forecast_brackets(model: OutcomeModel, entrants: DataFrame, latest: DataFrame) -> DataFrame:

@@ -1,14 +1,19 @@
 """The home win, draw or away win model."""
 
 import json
+import logging
+import math
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.functions.probability import surprise
 from matchlytics.models.boosting import (
     VECTOR,
     Boosting,
@@ -17,11 +22,25 @@ from matchlytics.models.boosting import (
     fit_ensembles,
     weighted_examples,
 )
+from matchlytics.operators.features import model_input
 from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import FEATURES, PROBABILITIES
 from matchlytics.sources import folders
 from matchlytics.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
+# The leaf sizes that are tried, as multiples of the square root of the number of matches.
+_LEAF_FACTORS = (0.5, 2, 8)
+_VALIDATION_SLICES = 5
+# A trial fit covers the distance of the real one in steps this many times as long.
+_TRIAL_STRIDE = 10
+_MAX_TRIAL_RATE = 0.5
+
+_DESCRIPTION = "_description.json"
+_PIPELINE_FOLDERS = ("metadata", "stages")
+_FIRST_ENSEMBLE_STAGE = 2
+
 
 @dataclass(frozen=True)
 class OutcomeModel:
@@ -45,40 +64,91 @@ def fit_outcome_model(train: DataFrame, settings: Boosting = Boosting()) -> Outc
         examples = weighted_examples(train)
         medians = (F.percentile_approx(name, 0.5) for name in FEATURES)
         typical = list(examples.agg(*medians).first())
+        if settings.min_leaf is None:
+            settings = replace(settings, min_leaf=choose_min_leaf(examples, settings))
         return OutcomeModel(fit_ensembles(examples, settings), settings, typical)
 
 
+def choose_min_leaf(examples: DataFrame, settings: Boosting = Boosting()) -> int:
+    """The leaf size whose short trial fit has the least log-loss on a validation slice.
+
+    The slice is a seeded fifth of the training ``weighted_examples``, so test rows play no part.
+    Matches with equal features are on the same side of it. Ties go to the larger leaves, as does a
+    table too small to have such a slice.
+    """
+    slice_no = F.pmod(F.xxhash64(F.lit("validation"), *FEATURES), F.lit(_VALIDATION_SLICES))
+    # The imaginary matches, whose weights are fractions, stay with the fit, so it is never empty.
+    is_held = (slice_no == 0) & (F.col("weight") % 1 == 0)
+    n_matches, n_held = examples.agg(F.sum("weight"), F.count_if(is_held)).first()
+    sizes = sorted({math.ceil(factor * n_matches**0.5) for factor in _LEAF_FACTORS}, reverse=True)
+    if not n_held:
+        return sizes[0]
+
+    rounds = math.ceil(settings.rounds / _TRIAL_STRIDE)
+    rate = min(_MAX_TRIAL_RATE, settings.rate * settings.rounds / rounds)
+
+    def loss(size: int) -> float:
+        trial = replace(settings, rounds=rounds, rate=rate, min_leaf=size)
+        model = OutcomeModel(fit_ensembles(examples.where(~is_held), trial), trial, [])
+        mean = F.sum(surprise("result") * F.col("weight")) / F.sum("weight")
+        return round(predict_proba(model, examples.where(is_held)).agg(mean).first()[0], 9)
+
+    trials = side_by_side(examples.sparkSession, *(partial(loss, size) for size in sizes))
+    log.info("Validation log-loss by least leaf size: %s", dict(zip(sizes, trials)))
+    return sizes[trials.index(min(trials))]
+
+
 def predict_proba(model: OutcomeModel, features: DataFrame) -> DataFrame:
     """Add ``p_away``, ``p_draw`` and ``p_home``: each ensemble's chance, rescaled to sum to 1."""
     scored = features.select("*", feature_vector())
     for name, ensemble in zip(PROBABILITIES, model.ensembles):
-        outputs = {ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
-        scored = ensemble.transform(scored, {**outputs, ensemble.probabilityCol: name})
+        scored = _writing(ensemble, name).transform(scored)
     chances = {name: vector_to_array(F.col(name))[1] for name in PROBABILITIES}
     total = sum(map(F.col, PROBABILITIES))
     shares = {name: F.col(name) / total for name in PROBABILITIES}
     return scored.drop(VECTOR).withColumns(chances).withColumns(shares)
 
 
+def as_pipeline(model: OutcomeModel) -> PipelineModel:
+    """``predict_proba`` as built-in Spark ML stages, which need nothing from this library."""
+    inputs, pairs = ([f"_{name}" for name in names] for names in (FEATURES, PROBABILITIES))
+    filled = ", ".join(f"{model_input(name)} AS _{name}" for name in FEATURES)
+    # SQL cannot index a vector, but it can read the vector's text, which loses no digit.
+    chances = ", ".join(f"from_json(string({pair}), 'array<double>')[1]" for pair in pairs)
+    unpacked = f"SELECT *, array({chances}) AS _c FROM __THIS__"
+    shares = (f"_c[{i}] / (_c[0] + _c[1] + _c[2]) AS {p}" for i, p in enumerate(PROBABILITIES))
+    helpers = ", ".join([*inputs, VECTOR, *pairs, "_c"])
+    rescaled = f"SELECT * EXCEPT ({helpers}), {', '.join(shares)} FROM ({unpacked})"
+    return PipelineModel(
+        [
+            SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+            VectorAssembler(inputCols=inputs, outputCol=VECTOR),
+            *map(_writing, model.ensembles, pairs),
+            SQLTransformer(statement=rescaled),
+        ]
+    )
+
+
 def save_model(model: OutcomeModel, path: str) -> None:
-    """Replace ``path`` with the trees in MLlib's format, once all of them are written."""
+    """Replace ``path`` with the model, once all of it is written.
+
+    ``PipelineModel.load(path)`` reads it too, and turns the five features into the probabilities.
+    """
     spark = SparkSession.active()
-    with folders.replacing(spark, path) as aside:
+    with folders.replacing(spark, path, _PIPELINE_FOLDERS) as aside:
+        as_pipeline(model).write().overwrite().save(aside)
         description = json.dumps({"settings": asdict(model.settings), "typical": model.typical})
-        line = spark.range(1, numPartitions=1).select(F.lit(description))
-        line.write.mode("overwrite").text(aside)
-        writers = zip(model.ensembles, _parts(aside))
-        side_by_side(spark, *(partial(ensemble.save, part) for ensemble, part in writers))
+        folders.write_note(spark, f"{aside}/{_DESCRIPTION}", description)
         folders.mark(spark, aside)
 
 
 def load_model(spark: SparkSession, path: str) -> OutcomeModel:
-    """Read a model written by ``save_model`` into memory."""
-    if not folders.is_marked(spark, path):
+    """Read the last model that ``save_model`` completed into memory."""
+    path = folders.last_good(spark, path)
+    if not (folders.is_marked(spark, path) and folders.exists(spark, f"{path}/{_DESCRIPTION}")):
         raise FileNotFoundError(f"{path} holds no completely saved model")
-    saved = json.loads(spark.read.text(f"{folders.as_pattern(path)}/*.txt").first().value)
-    loaders = (partial(GBTClassificationModel.load, part) for part in _parts(path))
-    ensembles = side_by_side(spark, *loaders)
+    saved = json.loads(folders.read_note(spark, f"{path}/{_DESCRIPTION}"))
+    ensembles = PipelineModel.load(path).stages[_FIRST_ENSEMBLE_STAGE:-1]
     return OutcomeModel(ensembles, Boosting(**saved["settings"]), saved["typical"])
 
 
@@ -86,9 +156,11 @@ def saved_trees(spark: SparkSession, path: str) -> DataFrame:
     """Every node of a saved model. A row goes to ``left_node`` if its feature is at most the
     ``threshold``; a leaf has only a ``value``.
     """
-    nodes = spark.read.parquet(*(f"{part}/data" for part in _parts(path)))
+    stages = f"{folders.as_pattern(folders.last_good(spark, path))}/stages"
+    nodes = spark.read.parquet(f"{stages}/*/data")
+    stage = F.regexp_extract("_metadata.file_path", r"/(\d+)_[^/]+/data/[^/]+$", 1).cast("int")
     return nodes.select(
-        F.regexp_extract("_metadata.file_path", r"part-(\w+)/data/[^/]+$", 1).alias("ensemble"),
+        F.get(F.lit(PROBABILITIES), stage - _FIRST_ENSEMBLE_STAGE).alias("ensemble"),
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("node_no"),
         F.get(F.lit(FEATURES), "nodeData.split.featureIndex").alias("feature"),
@@ -99,5 +171,7 @@ def saved_trees(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _parts(path: str) -> list[str]:
-    return [f"{path}/part-{name}" for name in PROBABILITIES]
+def _writing(ensemble: GBTClassificationModel, name: str) -> GBTClassificationModel:
+    """A copy whose only output is its pair of chances, in the named column."""
+    unwanted = {ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
+    return ensemble.copy({**unwanted, ensemble.probabilityCol: name})

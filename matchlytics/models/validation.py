@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import match_year
-from matchlytics.models.boosting import Boosting
-from matchlytics.models.outcome import OutcomeModel, fit_outcome_model, predict_proba
+from matchlytics.models.boosting import Boosting, weighted_examples
+from matchlytics.models.outcome import (
+    OutcomeModel,
+    choose_min_leaf,
+    fit_outcome_model,
+    predict_proba,
+)
 from matchlytics.operators.evaluation import forecast_scores
 from matchlytics.operators.split import SEED, stratified_split
 from matchlytics.scaling.concurrency import side_by_side
@@ -54,13 +59,16 @@ def tune_outcome_model(
 ) -> tuple[DataFrame, OutcomeModel]:
     """Held-out scores for every depth and number of rounds, and the model with the least loss.
 
-    Each depth is fitted once, since a shorter run is the start of a longer one.
+    Each depth is fitted once, since a shorter run is the start of a longer one. All candidates have
+    the leaf size that ordinary training would choose, which the held-out matches do not affect.
     """
     split = stratified_split(labelled)
     train, held_out = split.where("NOT is_test"), split.where("is_test")
     if held_out.isEmpty():
         raise ValueError("There are too few matches to hold any out.")
-    fits = (partial(fit_outcome_model, train, Boosting(max(rounds), depth)) for depth in depths)
+    min_leaf = choose_min_leaf(weighted_examples(train))
+    longest_runs = (Boosting(max(rounds), depth, min_leaf=min_leaf) for depth in depths)
+    fits = (partial(fit_outcome_model, train, settings) for settings in longest_runs)
     candidates = {
         (longest.settings.depth, n_rounds): longest.after(n_rounds)
         for longest in side_by_side(labelled.sparkSession, *fits)

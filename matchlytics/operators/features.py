@@ -50,12 +50,15 @@ def fill_cold_start(features: DataFrame) -> DataFrame:
     return features.fillna(COLD_START)
 
 
+def model_input(name: str) -> str:
+    """The SQL for what the model sees of a feature: never missing, and always finite."""
+    filled = f"coalesce(nanvl({name}, NULL), {MISSING_FEATURES[name]}D)"
+    return f"greatest(-1e300, least(1e300, {filled}))"
+
+
 def assemble_features() -> list[Column]:
     """The model's five inputs in order, with missing values filled and all of them finite."""
-    return [
-        F.expr(f"greatest(-1e300, least(1e300, coalesce(nanvl({name}, NULL), {missing}D))) {name}")
-        for name, missing in MISSING_FEATURES.items()
-    ]
+    return [F.expr(f"{model_input(name)} AS {name}") for name in FEATURES]
 
 
 def side_features(log: DataFrame, side: str) -> DataFrame:

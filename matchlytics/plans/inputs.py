@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs.prepare import build_feature_tables
+from matchlytics.jobs.prepare import LATEST_FORM, build_feature_tables
 from matchlytics.jobs.train import MODEL, train_and_evaluate, train_model
 from matchlytics.operators.brackets import bracket_entrants
 from matchlytics.operators.features import match_features
@@ -13,8 +13,8 @@ from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table, table_path
 
-# Where this process saved the model of a table of ranked matches, by the table's fingerprint.
-_saved_models: dict[str, str] = {}
+# The store in which this process trained on a table of ranked matches, by the table's fingerprint.
+_trained_stores: dict[str, str] = {}
 
 
 def raw_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +43,29 @@ def evaluated_store(spark: SparkSession, data_dir: str) -> Store:
     """A new ``feature_store`` in which the outcome model has been trained, saved and evaluated."""
     store = feature_store(spark, data_dir)
     train_and_evaluate(store)
-    _saved_models[fingerprint(spark, table_path(data_dir, "ranked_matches"))] = store.path(MODEL)
+    _trained_stores[fingerprint(spark, table_path(data_dir, "ranked_matches"))] = store.root
     return store
 
 
-def model_store(spark: SparkSession, data_dir: str) -> Store:
-    """A new ``feature_store`` with the saved outcome model.
+def trained_store(spark: SparkSession, data_dir: str) -> Store:
+    """A ``feature_store`` with the saved outcome model, shared by the queries that only apply it.
 
-    Training is slow and repeatable, so a model already trained on the same files is copied.
+    Training is slow and repeatable, so a process does it once for the same files.
     """
-    store = feature_store(spark, data_dir)
     source = fingerprint(spark, table_path(data_dir, "ranked_matches"))
-    if source in _saved_models and is_marked(spark, _saved_models[source]):
-        copy_folder(spark, _saved_models[source], store.path(MODEL))
-    else:
+    root = _trained_stores.get(source)
+    if not (root and is_marked(spark, Store(spark, root).path(MODEL))):
+        store = feature_store(spark, data_dir)
         train_model(store)
-        _saved_models[source] = store.path(MODEL)
+        root = _trained_stores[source] = store.root
+    return Store(spark, root)
+
+
+def model_store(spark: SparkSession, data_dir: str) -> Store:
+    """A new store with the model and the latest form of the ``trained_store``, for a stream."""
+    trained, store = trained_store(spark, data_dir), Store.temporary(spark)
+    store.replace(LATEST_FORM, trained.read(LATEST_FORM))
+    copy_folder(spark, trained.path(MODEL), store.path(MODEL))
     return store
 
 

@@ -16,7 +16,7 @@ from matchlytics.operators.matches import is_since
 from matchlytics.operators.requests import distinct_requests
 from matchlytics.operators.split import stratified_split
 from matchlytics.operators.tips import outcome_breakdown
-from matchlytics.plans.inputs import evaluated_store, labelled_matches, model_store, raw_matches
+from matchlytics.plans.inputs import evaluated_store, labelled_matches, raw_matches, trained_store
 from matchlytics.schemas import PROBABILITIES
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
@@ -36,7 +36,7 @@ def train_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome probabilities for every requested pairing, or the reason it is refused."""
     matchups = load_table(spark, data_dir, "matchups")
-    return forecast.answer_matchups(matchups, model_store(spark, data_dir))
+    return forecast.answer_matchups(matchups, trained_store(spark, data_dir))
 
 
 def matchup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def matchup_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature moved each answerable request's probabilities."""
-    store = model_store(spark, data_dir)
+    store = trained_store(spark, data_dir)
     pairs = distinct_requests(load_table(spark, data_dir, "matchups"))
     features = matchup_features(pairs, forecast.stored_latest_form(store))
     return forecasts.explain_predictions(train.stored_model(store), features)
@@ -57,7 +57,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the held-out log-loss suffers when each feature is permuted."""
-    store = model_store(spark, data_dir)
+    store = trained_store(spark, data_dir)
     held_out = stratified_split(train.stored_training_set(store)).where("is_test")
     return validation.feature_importance(train.stored_model(store), held_out)
 

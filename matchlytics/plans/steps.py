@@ -174,8 +174,12 @@ def fit_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tree node of the model that the training job saves."""
-    return outcome.saved_trees(spark, inputs.model_store(spark, data_dir).path(train.MODEL))
+    """Save the trained model anew and check that it reloads; every tree node of what was saved."""
+    model = train.stored_model(inputs.trained_store(spark, data_dir))
+    path = new_folder(spark, "model")
+    outcome.save_model(model, path)
+    outcome.load_model(spark, path)
+    return outcome.saved_trees(spark, path)
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:

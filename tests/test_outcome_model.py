@@ -2,22 +2,27 @@
 
 import itertools
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from matchlytics.jobs import forecast, train
-from matchlytics.models import forecasts, validation
-from matchlytics.models.boosting import Boosting
+from matchlytics.models import forecasts, outcome, validation
+from matchlytics.models.boosting import Boosting, weighted_examples
 from matchlytics.models.outcome import fit_outcome_model, load_model, predict_proba, save_model
 from matchlytics.operators.evaluation import forecast_scores, log_loss
+from matchlytics.operators.features import check_matchups
 from matchlytics.operators.knockout import STAGES
 from matchlytics.operators.split import stratified_split
 from matchlytics.plans import inputs, models, steps
 from matchlytics.plans.brackets_sql import ENTRANT_FORM
+from matchlytics.scaling import joins
 from matchlytics.schemas import FEATURES, PROBABILITIES
+from matchlytics.sources import folders
 from matchlytics.sources.tables import load_table
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.scoring import assert_beats_class_shares, assert_probabilities, to_pandas
@@ -53,7 +58,7 @@ def test_trees_find_a_narrow_band_of_a_feature(spark):
     scored = to_pandas(predict_proba(fitted, rows))
     assert (scored[PROBABILITIES].to_numpy().argmax(axis=1) == results).all()
 
-    shorter = fit_outcome_model(rows, Boosting(rounds=2, rate=0.3))
+    shorter = fit_outcome_model(rows, replace(fitted.settings, rounds=2))
     assert_same_rows(predict_proba(fitted.after(2), rows), predict_proba(shorter, rows))
     sampled = fit_outcome_model(rows, Boosting(rounds=2, max_rows=2000))
     guesses = to_pandas(predict_proba(sampled, rows))[PROBABILITIES].to_numpy().argmax(axis=1)
@@ -77,11 +82,11 @@ def test_saving_replaces_a_model_only_when_complete(spark, split, model, tmp_pat
     save_model(model.after(1), path)
     save_model(other, path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        broken = model.after(2)
-        patch.setattr(broken.ensembles[2], "save", lambda _: 1 / 0)
-        save_model(broken, path)
+        patch.setattr(folders, "write_note", lambda *_: 1 / 0)
+        save_model(model.after(2), path)
     loaded = load_model(spark, path)
-    assert (loaded.typical, loaded.settings) == (other.typical, Boosting(rounds=20))
+    assert loaded.typical == other.typical and model.settings.min_leaf
+    assert loaded.settings == Boosting(rounds=20, min_leaf=model.settings.min_leaf)
 
     held_out = split.where("is_test")
     fitted, reloaded = (to_pandas(predict_proba(own, held_out)) for own in (other, loaded))
@@ -89,6 +94,49 @@ def test_saving_replaces_a_model_only_when_complete(spark, split, model, tmp_pat
     assert_beats_class_shares(fitted, by=0.03)
 
 
+def test_plain_spark_ml_loads_the_saved_model(trained, split, model):
+    rows = split.where("is_test")
+    assert rows.where("rank_gap IS NULL").count()
+    pipeline = PipelineModel.load(trained.path(train.MODEL))
+    assert to_pandas(pipeline.transform(rows)).equals(to_pandas(predict_proba(model, rows)))
+
+
+def test_validation_chooses_small_leaves_for_detail_and_large_ones_for_noise(spark):
+    rng = np.random.default_rng(1)
+    x = pd.DataFrame(rng.random((3600, 5)), columns=FEATURES)
+    detail = np.select([x.rank_gap > 0.985, x.home_form < 0.015], [2, 1], 0)
+    chosen = [
+        outcome.choose_min_leaf(
+            weighted_examples(spark.createDataFrame(x.assign(result=results))), Boosting(30)
+        )
+        for results in (detail, rng.integers(0, 3, len(x)))
+    ]
+    assert chosen == [31, 481]
+
+
+def test_each_answerable_pairing_is_scored_once(
+    spark, folder, trained, model, monkeypatch, limit_groups
+):
+    requests, latest = load_table(spark, folder, "matchups"), forecast.stored_latest_form(trained)
+    each = to_pandas(predict_proba(model, check_matchups(requests, latest)))
+    ok, n_scored = each.status == "ok", []
+    each.loc[~ok, PROBABILITIES] = np.nan
+
+    def counting(own, rows):
+        n_scored.append(rows.count())
+        return predict_proba(own, rows)
+
+    monkeypatch.setattr(forecasts, "predict_proba", counting)
+    limit_groups(10)
+    for broadcast_rows in (joins.MAX_BROADCAST_ROWS, 100):
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+        answers = to_pandas(forecasts.predict_matchups(model, requests, latest))
+        ordered = (own.sort_values("request_id", ignore_index=True) for own in (answers, each))
+        pd.testing.assert_frame_equal(*(own[answers.columns] for own in ordered))
+    n_distinct = len(each[ok].groupby(["pool_id", "home_team", "away_team"]))
+    assert n_scored == [n_distinct] * 2 and n_distinct < ok.sum() < len(each)
+
+
 def test_listed_trees_give_the_predicted_probabilities(spark, awkward_dir, few_rounds):
     nodes = {row[:3]: row for row in steps.fit_outcome_model(spark, awkward_dir).collect()}
 
@@ -225,7 +273,7 @@ def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(split
     (best,) = (line for line in scores if line.is_best)
     assert best.log_loss == min(line.log_loss for line in scores)
     saved = load_model(store.spark, store.path(train.TUNED_MODEL))
-    assert saved.settings == Boosting(best.n_rounds, best.max_depth)
+    assert saved.settings == replace(model.settings, rounds=best.n_rounds, depth=best.max_depth)
     rescored = predict_proba(saved, split.where("is_test"))
     assert_same_rows(rescored.agg(log_loss()), [(best.log_loss,)])
 
