@@ -1,18 +1,16 @@
 """How unfinished groups will end, from their results so far and the odds of their fixtures.
 
-Expected points are exact. Finishing places depend on all fixtures at once, so they are averaged
-over random endings. A fixture's draws follow from its id alone, so both its teams see the same
-outcomes wherever they are computed, and no task needs a whole group: teams are dealt into blocks,
-which exchange only their two best totals per ending. A very busy team's endings are split into
-lanes.
+Expected points are exact. Finishing places depend on all fixtures at once, so each team's fixtures
+are expanded into one row per *ending* of its group, added up to final totals, and ranked. A group
+with few deciding fixtures has every possible ending, weighted by its chance, which is exact. A
+larger one has a fixed number, in which outcomes follow from a hash of fixture and ending. Either
+way both sides of a fixture see the same outcome wherever they are computed, so no task needs a
+whole group, and only the best two totals of each block of teams are shuffled.
 """
 
 import datetime
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.results import match_points
@@ -20,19 +18,18 @@ from matchlytics.operators.matches import has_scores, is_since, team_perspective
 from matchlytics.operators.split import SEED
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import lookup
-from matchlytics.scaling.windows import top_rows
-from matchlytics.schemas import POOL, PROBABILITIES, SCORES, SIDES
+from matchlytics.scaling.windows import row_numbers, top_rows
+from matchlytics.schemas import AWAY_WIN, DRAW, HOME_WIN, POOL, PROBABILITIES, SCORES, SIDES
 from matchlytics.sources.scratch import materialize, settle
 
 GROUP = [*POOL, "tournament"]
 
 # By Hoeffding's bound, a chance is then off by 0.03 less than once in a trillion.
 ENDINGS = 16_384
+# So many fixtures have fewer possible endings than that.
+EXACT_FIXTURES = 8
 
-_MAX_LANES = 256
 _BLOCK = ["group_no", "lane", "block"]
-_PODIUMS = "group_no long, lane long, podium binary"
-_FINISHES = "entry long, firsts double, top_twos double"
 
 
 def group_stage_odds(
@@ -40,8 +37,8 @@ def group_stage_odds(
     odds: DataFrame,
     open_from: datetime.date,
     *,
-    block_teams: int = 256,
-    lane_fixtures: int = 10_000,
+    block_teams: int = 32,
+    lane_fixtures: int = 32,
 ) -> DataFrame:
     """Per group and team: ``points``, ``n_open``, ``expected_points``, ``p_first``, ``p_top_two``.
 
@@ -51,8 +48,8 @@ def group_stage_odds(
     without a tournament or two different teams never do, and repeats count again. Teams that end
     level draw lots. A place that a team cannot reach has a chance of exactly 0.
 
-    A task holds about ``block_teams`` teams. A group gets a lane for every ``lane_fixtures``
-    fixtures of its busiest team.
+    A block has about ``block_teams`` teams. A group's endings are split into one lane for every
+    ``lane_fixtures`` fixtures of its busiest team. Neither setting changes a result.
     """
 
     def compute() -> DataFrame:
@@ -65,8 +62,7 @@ def group_stage_odds(
             "points",
             "n_open",
             "expected_points",
-            (F.zeroifnull("firsts") / ENDINGS).alias("p_first"),
-            (F.zeroifnull("top_twos") / ENDINGS).alias("p_top_two"),
+            *(F.zeroifnull(name).alias(name) for name in ("p_first", "p_top_two")),
         )
 
     return settle(results.sparkSession, compute)
@@ -102,102 +98,90 @@ def _standings(sides: DataFrame) -> DataFrame:
 
 def _contenders(table: DataFrame) -> DataFrame:
     """The teams that can still reach the points that their group's runner-up already has."""
-    leaders = top_rows(table.select(*GROUP, "points"), GROUP, [F.desc("points")], 2)
-    bars = leaders.groupBy(*GROUP).agg(F.min("points").alias("bar"))
+    leaders = top_rows(table.select(*GROUP, "points", "entry"), GROUP, [F.desc("points")], 2)
+    bars = leaders.groupBy(*GROUP).agg(F.expr("min(points) AS bar"), F.expr("min(entry) group_no"))
     return materialize(lookup(table, bars, GROUP).where("points + 3 * n_open >= bar"))
 
 
 def _finishes(
     contenders: DataFrame, sides: DataFrame, block_teams: int, lane_fixtures: int
 ) -> DataFrame:
-    """In how many endings each contender is first, and among the first two."""
-    lanes = F.least(F.floor(F.max("n_open") / lane_fixtures) + 1, F.lit(_MAX_LANES))
-    layouts = contenders.groupBy(*GROUP).agg(
-        F.min("entry").alias("group_no"),
-        F.ceil(F.count("*") / block_teams).alias("n_blocks"),
-        lanes.alias("n_lanes"),
+    """Each contender's chances of being first, and of being among the first two."""
+    open_sides = sides.where("p_draw IS NOT NULL")
+    stakes = materialize(contenders.join(open_sides, [*GROUP, "team"], "left"))
+    deciding = stakes.dropna(subset="match_id").select("group_no", "match_id", *PROBABILITIES)
+    deciding = row_numbers(materialize(deciding.distinct()), ["group_no"], {"number": ["match_id"]})
+    layouts = materialize(_layouts(contenders, deciding, block_teams, lane_fixtures))
+
+    dealt = (
+        stakes.join(layouts.drop("odds"), "group_no")
+        .join(deciding.select("group_no", "match_id", "number"), ["group_no", "match_id"], "left")
+        .withColumn("block", F.pmod(F.xxhash64("team"), "n_blocks"))
+        .withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
+        .withColumn("digit", F.expr("if(is_exact, int(pow(3, number - 1)), NULL)"))
     )
-    seed = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "match_id"), 1)
-    fixtures = sides.where("p_draw IS NOT NULL")
-    rows = materialize(
-        lookup(contenders, layouts, GROUP)
-        .join(fixtures, [*GROUP, "team"], "left")
-        .select(
-            *("group_no", "n_blocks", "n_lanes", "entry", "points", "is_home", "p_home", "p_draw"),
-            F.when(F.col("p_draw").isNotNull(), seed).alias("seed"),
-            F.pmod(F.xxhash64("team"), "n_blocks").alias("block"),
-        )
-    ).withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
+    totals = (
+        spread(dealt, _BLOCK)
+        .withColumn("ending", F.expr("explode_outer(sequence(lane, n_endings - 1, n_lanes))"))
+        .withColumn("result", _result())
+        .groupBy(*_BLOCK, "ending", "entry")
+        .agg((F.max("points") + F.sum(_points_won())).alias("total"))
+    )
+
+    # Level teams share their places equally, which is what drawing lots gives on average.
+    table = Window.partitionBy("group_no", "ending").orderBy(F.desc("total"))
+    podiums = (
+        totals.withColumn("place", F.rank().over(table))
+        .where("place <= 2")
+        .withColumn("level", F.count("*").over(table) - F.col("place") + 1)
+        .join(layouts.select("group_no", "is_exact", "odds"), "group_no")
+        .withColumn("chance", _chance_of_ending())
+    )
+    return podiums.groupBy("entry").agg(_within(1).alias("p_first"), _within(2).alias("p_top_two"))
 
-    divided = rows.where("n_blocks > 1")
-    partial = spread(divided, _BLOCK).groupBy(*_BLOCK).applyInArrow(_block_podium, _PODIUMS)
-    podiums = partial.groupBy("group_no", "lane").applyInArrow(_merged_podium, _PODIUMS)
-    told = lookup(divided.select(*_BLOCK).distinct(), podiums, ["group_no", "lane"])
+
+def _layouts(
+    contenders: DataFrame, deciding: DataFrame, block_teams: int, lane_fixtures: int
+) -> DataFrame:
+    """Per group: its blocks, lanes and endings, and the ``odds`` of its first few fixtures."""
+    chances = "struct(number, array(p_away, p_draw, p_home) AS p)"
+    listed = f"if(number <= {EXACT_FIXTURES}, {chances}, NULL)"
+    fixtures = deciding.groupBy("group_no").agg(
+        F.count("*").alias("n_fixtures"), F.expr(f"sort_array(collect_list({listed})).p AS odds")
+    )
+    lanes = F.least(F.floor(F.max("n_open") / lane_fixtures) + 1, F.lit(ENDINGS)).cast("int")
     return (
-        spread(rows.unionByName(told, allowMissingColumns=True), _BLOCK)
-        .groupBy(*_BLOCK)
-        .applyInArrow(_block_finishes, _FINISHES)
-        .groupBy("entry")
-        .agg(F.sum("firsts").alias("firsts"), F.sum("top_twos").alias("top_twos"))
+        contenders.groupBy("group_no")
+        .agg(F.ceil(F.count("*") / block_teams).alias("n_blocks"), lanes.alias("n_lanes"))
+        .join(fixtures, "group_no", "left")
+        .fillna(0, ["n_fixtures"])
+        .withColumn("is_exact", F.col("n_fixtures") <= EXACT_FIXTURES)
+        .withColumn("n_endings", F.expr(f"if(is_exact, int(pow(3, n_fixtures)), {ENDINGS})"))
     )
 
 
-def _play_out(batches: Iterator[pa.RecordBatch]) -> tuple[list[int], np.ndarray, bytes | None]:
-    """A block's entries, their final points in each ending, and any podium sent along with them."""
-    totals, podium = {}, None
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        if row["entry"] is None:
-            podium = row["podium"]
-            continue
-        n_endings = len(range(row["lane"], ENDINGS, row["n_lanes"]))
-        if row["entry"] not in totals:
-            totals[row["entry"]] = np.full(n_endings, row["points"], np.int64)
-        if row["seed"] is not None:
-            luck = np.random.default_rng([row["seed"], row["lane"]]).random(n_endings)
-            home_win, away_win = luck < row["p_home"], luck >= row["p_home"] + row["p_draw"]
-            won, lost = (home_win, away_win) if row["is_home"] else (away_win, home_win)
-            totals[row["entry"]] += 2 * won + ~lost
-    return list(totals), np.stack(list(totals.values())), podium
-
-
-def _podium(totals: np.ndarray, teams: np.ndarray | int = 1) -> np.ndarray:
-    """Per ending: the best total, the next best (-1 if none), and how many teams have each."""
-    best = totals.max(axis=0)
-    levels = [best, np.where(totals < best, totals, -1).max(axis=0)]
-    return np.stack([*levels, *(((totals == level) * teams).sum(axis=0) for level in levels)])
-
-
-def _unpacked(podium: bytes) -> np.ndarray:
-    return np.frombuffer(podium, np.int64).reshape(4, -1)
-
-
-def _packed(key: tuple[pa.Scalar, ...], podium: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"group_no": [key[0]], "lane": [key[1]], "podium": [podium.tobytes()]})
-
-
-def _block_podium(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    yield _packed(key, _podium(_play_out(batches)[1]))
-
-
-def _merged_podium(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    podiums = (_unpacked(own.as_py()) for batch in batches for own in batch["podium"])
-    merged = next(podiums)
-    for other in podiums:
-        merged = _podium(np.vstack([merged[:2], other[:2]]), np.vstack([merged[2:], other[2:]]))
-    yield _packed(key, merged)
-
-
-def _block_finishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Level teams share their places equally, which is what drawing lots gives on average."""
-    entries, totals, podium = _play_out(batches)
-    best, second, n_best, n_second = _unpacked(podium) if podium else _podium(totals)
-    leads, follows = totals == best, (totals == second) & (n_best == 1)
-    firsts = leads / n_best
-    top_twos = np.minimum(2 * firsts, 1) + follows / np.maximum(n_second, 1)
-    yield pa.record_batch(
-        {"entry": entries, "firsts": firsts.sum(axis=1), "top_twos": top_twos.sum(axis=1)}
+def _result() -> Column:
+    """A fixture's outcome label in an ending: one digit of the ending in base 3, or by luck."""
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "match_id", "ending"), 11) / 2.0**53
+    drawn = (luck >= F.col("p_away")).cast("int") + (luck >= 1 - F.col("p_home")).cast("int")
+    return F.when(F.col("is_exact"), F.expr("(ending div digit) % 3")).otherwise(drawn)
+
+
+def _points_won() -> Column:
+    won = F.col("result") == F.when(F.col("is_home") == 1, HOME_WIN).otherwise(AWAY_WIN)
+    return F.when(won, 3).when(F.col("result") == DRAW, 1).otherwise(0)
+
+
+def _chance_of_ending() -> Column:
+    factors = (
+        f"coalesce(get(odds, {index})[int((ending div {3**index}) % 3)], 1D)"
+        for index in range(EXACT_FIXTURES)
     )
+    return F.expr(f"if(is_exact, {' * '.join(factors)}, 1D / {ENDINGS})")
+
+
+def _within(places: int) -> Column:
+    """Aggregate over a team's endings: its chance of taking one of the first so many places."""
+    share = F.expr(f"least(greatest({places + 1} - place, 0), level) / level")
+    total = F.sum((F.col("chance") * share).cast("decimal(18, 17)"))
+    return F.least(total.cast("double"), F.lit(1.0))

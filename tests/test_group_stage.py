@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from matchlytics.operators import group_stage
 from matchlytics.operators.group_stage import group_stage_odds
 from matchlytics.schemas import RESULTS
 from tests.compare import assert_same_rows, rows_of
@@ -67,8 +68,12 @@ def enumerated(played, fixtures):
     return [(own, now[own], n_open[own], expected[own], first[own], top_two[own]) for own in first]
 
 
-@pytest.mark.parametrize("layout", [{}, {"block_teams": 2, "lane_fixtures": 2}])
-def test_odds_match_the_enumeration(spark, layout):
+@pytest.mark.parametrize(
+    ("layout", "exact_fixtures", "tolerance"),
+    [({}, 8, 1e-12), ({"block_teams": 2, "lane_fixtures": 2}, 1, 0.015)],
+)
+def test_odds_match_the_enumeration(spark, monkeypatch, layout, exact_fixtures, tolerance):
+    monkeypatch.setattr(group_stage, "EXACT_FIXTURES", exact_fixtures)
     groups = made_up_groups()
     ignored = [
         (SPRING, "A", "Abandoned", None, None, "of 3"),
@@ -83,7 +88,7 @@ def test_odds_match_the_enumeration(spark, layout):
     ]
     odds = group_stage_odds(*as_tables(spark, groups, ignored), OPEN_FROM, **layout)
     truth = [(1, name, *row) for name, group in groups.items() for row in enumerated(*group)]
-    assert_same_rows(odds, truth, tolerance=0.015)
+    assert_same_rows(odds, truth, tolerance)
     assert_same_rows(odds.drop("p_first", "p_top_two"), [row[:-2] for row in truth])
     for found, exact in zip(rows_of(odds), rows_of(truth)):
         assert 0 <= found[-2] <= found[-1] <= 1
@@ -95,7 +100,7 @@ def test_odds_match_the_enumeration(spark, layout):
 def test_neither_row_order_nor_blocks_change_the_odds(spark):
     results, odds = as_tables(spark, made_up_groups())
     reordered = results.orderBy(F.desc("match_id")).repartition(3)
-    divided = group_stage_odds(reordered, odds, OPEN_FROM, block_teams=1)
+    divided = group_stage_odds(reordered, odds, OPEN_FROM, block_teams=1, lane_fixtures=2)
     assert rows_of(divided) == rows_of(group_stage_odds(results, odds, OPEN_FROM))
 
 
