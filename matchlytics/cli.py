@@ -9,13 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from matchlytics import schemas
-from matchlytics.jobs import forecast, ingest, maintain, prepare, train
+from matchlytics.jobs import clean, forecast, ingest, maintain, prepare, reconcile, train
 from matchlytics.jobs.refresh import refresh_all
 from matchlytics.models.boosting import Boosting
 from matchlytics.operators.matches import FIRST_YEAR
 from matchlytics.operators.tips import outcome_breakdown
 from matchlytics.session import build_session
 from matchlytics.sources.csv_files import DEFAULT_POOL, read_brackets, read_input
+from matchlytics.sources.editions import superseded_folders
 from matchlytics.sources.store import Store
 from matchlytics.sources.uploads import numbered_by_name, read_upload_folder
 from matchlytics.streaming import forecasts, results
@@ -45,7 +46,8 @@ def _features(store: Store, args: argparse.Namespace) -> None:
 
 def _train(store: Store, args: argparse.Namespace) -> None:
     """Fit, evaluate and save the outcome model."""
-    train.train_and_evaluate(store, Boosting(args.rounds, args.depth, args.rate, args.max_rows))
+    settings = Boosting(args.rounds, args.depth, args.rate, args.max_rows, args.min_leaf)
+    train.train_and_evaluate(store, settings)
     store.read(train.TEST_SCORES).show()
     store.read(train.TEST_CLASS_REPORT).orderBy("label").show()
 
@@ -104,12 +106,36 @@ def _build(store: Store, args: argparse.Namespace) -> None:
     print(ingest.build_store(uploads, store, args.date_format, args.first_year))
 
 
+def _reconcile(store: Store, args: argparse.Namespace) -> None:
+    """Account for every line of some results files, and give each file a verdict."""
+    verdicts = reconcile.reconcile_files(args.files, store, args.strict)
+    verdicts.groupBy("status").count().orderBy("status").show()
+
+
 def _results(store: Store, args: argparse.Namespace) -> DataFrame:
     return prepare.read_with_quarantine(
         args.results, schemas.RESULTS, store, prepare.UNREADABLE_RESULTS, args.date_format
     )[0]
 
 
+def _clean(store: Store, args: argparse.Namespace) -> None:
+    """Apply updates, unify spellings, and publish the results that are fit for rating."""
+    updates = args.updates and read_input(store.spark, args.updates, schemas.RESULT_UPDATES)
+    for status, count in clean.publish_clean_history(_results(store, args), updates, store).items():
+        print(f"{count:>12}  {status}")
+
+
+def _draw(store: Store, args: argparse.Namespace) -> None:
+    """Draw a seeded knockout bracket from the final table of every concluded tournament."""
+    forecast.lock_brackets(_results(store, args), store, args.max_size)
+
+
+def _superseded(store: Store, args: argparse.Namespace) -> None:
+    """Print the folders of a table's old editions, which can be deleted."""
+    for folder in superseded_folders(store.spark, store.path(args.table)):
+        print(folder)
+
+
 def _update(store: Store, args: argparse.Namespace) -> None:
     """Load the history or merge updates into it, then bring ratings and form up to date."""
     if args.results:
@@ -163,7 +189,8 @@ def _parser() -> argparse.ArgumentParser:
         for name in inputs:
             sub.add_argument(name)
         sub.add_argument("--store", required=True, help="folder that holds the jobs' outputs")
-        if run in (_prepare, _features, _refresh, _build, _update, _deliver):
+        sub.add_argument("--database", help="catalog database that also gets the replaced tables")
+        if run in (_prepare, _features, _refresh, _build, _clean, _draw, _update, _deliver):
             sub.add_argument("--date-format", help="of a CSV of matches, such as dd/MM/yyyy")
         return sub.add_argument
 
@@ -176,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--depth", type=int, default=defaults.depth)
     option("--rate", type=float, default=defaults.rate)
     option("--max-rows", type=int, default=defaults.max_rows, help="most distinct rows to fit on")
+    option("--min-leaf", type=int, help="least matches in a leaf (default: chosen by validation)")
 
     command(_forecast, "brackets")("--prices", help="tie odds to use instead of the model")
     command(_refresh, "results", "brackets")("--first-year", **first_year)
@@ -189,6 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--pool", **one_pool)
     option("--first-year", **first_year)
 
+    command(_reconcile, "files")("--strict", action="store_true", help="fail on an unclosed quote")
+    command(_clean, "results")("--updates", help="new, corrected and withdrawn results")
+    command(_draw, "results")("--max-size", type=int, default=16, help="most entrants of a bracket")
+    command(_superseded, "table")
+
     option = command(_update)
     option("--results", help="the history to start from, on the first run")
     option("--updates", help="new, corrected and withdrawn results")
@@ -213,6 +246,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matchlytics").setLevel(logging.INFO)
     try:
-        args.run(Store(build_session(), args.store), args)
+        args.run(Store(build_session(), args.store, args.database), args)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"{type(error).__name__}: {error}") from error

@@ -15,13 +15,16 @@ from matchlytics.operators.knockout import (
     title_leaderboard,
 )
 from matchlytics.operators.requests import distinct_requests
+from matchlytics.operators.seeding import seeded_brackets
 from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.scaling.windows import row_numbers
-from matchlytics.schemas import POOL, SIDES, TEAM
+from matchlytics.schemas import BRACKETS, POOL, SIDES, TEAM
 from matchlytics.sources.csv_files import write_csv
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
 
+BRACKET_SEEDS = "bracket_seeds"
+LOCKED_BRACKETS = "locked_brackets"
 BRACKET_VERDICTS = "bracket_verdicts"
 ENTRANTS = "entrants"
 QUARANTINED_BRACKETS = "quarantined_brackets"
@@ -68,6 +71,16 @@ def answer_pairing(store: Store, pool_id: int, home: str, away: str) -> DataFram
     return predict_matchups(model, pairing, stored_latest_form(store).where(theirs))
 
 
+def lock_brackets(results: DataFrame, store: Store, max_size: int = 16) -> DataFrame:
+    """Draw a bracket from every concluded table; returns the pairs with their stages and seeds.
+
+    ``LOCKED_BRACKETS`` gets the same pairs in the layout that ``publish_forecast`` takes.
+    """
+    seeded = store.replace(BRACKET_SEEDS, seeded_brackets(results, max_size))
+    store.replace(LOCKED_BRACKETS, seeded.select(*BRACKETS.names))
+    return seeded
+
+
 def admit_brackets(brackets: DataFrame, store: Store) -> DataFrame:
     """Store every bracket's verdict, quarantine the unplayable ones, and return the entrants."""
     verdicts = store.replace(BRACKET_VERDICTS, validate_brackets(brackets))

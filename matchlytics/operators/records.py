@@ -45,9 +45,9 @@ def head_to_head_records(results: DataFrame) -> DataFrame:
     return records.withColumns(last).drop("last")
 
 
-def season_standings(results: DataFrame) -> DataFrame:
-    """The table of every tournament and year, by points, goal difference and goals scored."""
-    tables = (
+def points_tables(results: DataFrame) -> DataFrame:
+    """Each team's record and points in every tournament and year."""
+    return (
         team_perspectives(contested(results).where(F.isnotnull("tournament")))
         .groupBy(*POOL, "tournament", match_year(), "team")
         .agg(
@@ -57,9 +57,17 @@ def season_standings(results: DataFrame) -> DataFrame:
             F.sum(match_points(*_GOALS)).alias("points"),
         )
     )
-    merit = [F.col("points"), goal_diff(*_GOALS), F.col("goals_for")]
-    season = [*POOL, "tournament", "match_year"]
-    return ranks(tables, season, merit, "place", at_most=2 * largest_groups(results).pool_year)
+
+
+def table_merit() -> list[Column]:
+    """What orders a table, greatest first: points, goal difference and goals scored."""
+    return [F.col("points"), goal_diff(*_GOALS), F.col("goals_for")]
+
+
+def season_standings(results: DataFrame) -> DataFrame:
+    """The ``points_tables`` with each team's ``place`` by ``table_merit``."""
+    season, at_most = [*POOL, "tournament", "match_year"], 2 * largest_groups(results).pool_year
+    return ranks(points_tables(results), season, table_merit(), "place", at_most)
 
 
 def team_streaks(results: DataFrame) -> DataFrame:

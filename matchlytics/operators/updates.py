@@ -22,6 +22,13 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     return top_rows(updates, ["match_id"], [F.desc(name) for name in _VERSION])
 
 
+def apply_updates(results: DataFrame, updates: DataFrame) -> DataFrame:
+    """The results once each match's newest update has replaced, added or withdrawn it."""
+    untouched = results.join(updates.select("match_id").distinct(), "match_id", "anti")
+    standing = newest_updates(updates).where(~F.col("withdrawn"))
+    return untouched.select(*RESULTS.names).union(standing.select(*RESULTS.names))
+
+
 def as_history(results: DataFrame) -> DataFrame:
     """Results as history rows that no update has touched."""
     return results.select(

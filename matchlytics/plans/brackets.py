@@ -20,6 +20,12 @@ def _brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "brackets")
 
 
+def lock_brackets_from_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded opening pairs of a knockout after every concluded tournament and year."""
+    drawn = forecast.lock_brackets(raw_matches(spark, data_dir), Store.temporary(spark))
+    return drawn.drop("bracket_id")
+
+
 def validate_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bracket can be played as a knockout, and if not, why."""
     store = Store.temporary(spark)

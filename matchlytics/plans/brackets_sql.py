@@ -2,6 +2,7 @@
 
 from matchlytics.plans.common_sql import USABLE, elo, percent, team_log
 from matchlytics.plans.features_sql import PAIR_FEATURES
+from matchlytics.plans.history_sql import SEASON_STANDINGS
 
 ENTRANTS = """verdicts AS (
   SELECT bracket_id, count(*) AS n_pairs,
@@ -140,3 +141,25 @@ duos AS (
 {_ALIVE}
 SELECT bracket_id, slot, team, rating, chance AS p_title
 FROM alive JOIN field USING (bracket_id, slot) WHERE round_no = n_rounds"""
+
+LOCK_BRACKETS_FROM_STANDINGS = f"""
+WITH stages AS (
+  SELECT pool_id, tournament, match_year, list(team ORDER BY place, team) AS teams,
+         list_max([size FOR size IN [2, 4, 8, 16] IF size <= count(*)]) AS n
+  FROM ({SEASON_STANDINGS}) GROUP BY pool_id, tournament, match_year),
+entries AS (
+  SELECT *, year(match_date) AS match_year,
+         max(match_date) FILTER (home_team <> away_team AND home_score IS NOT NULL
+                                 AND away_score IS NOT NULL)
+           OVER (PARTITION BY pool_id, tournament, year(match_date)) AS last_counted
+  FROM raw_matches),
+concluded AS (
+  SELECT *, [s FOR s IN [1, 16, 8, 9, 4, 13, 5, 12, 2, 15, 7, 10, 3, 14, 6, 11] IF s <= n] AS seeds,
+         unnest(range(n // 2))::INT AS pair_no
+  FROM stages
+  ANTI JOIN (FROM entries WHERE coalesce(home_score, away_score) IS NULL
+                            AND match_date > last_counted) USING (pool_id, tournament, match_year))
+SELECT pool_id, tournament, match_year, pair_no,
+       teams[seeds[2 * pair_no + 1]] AS team_a, teams[seeds[2 * pair_no + 2]] AS team_b,
+       seeds[2 * pair_no + 1] AS seed_a, seeds[2 * pair_no + 2] AS seed_b
+FROM concluded"""

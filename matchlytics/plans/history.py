@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchlytics.jobs import forecast, ingest, maintain
+from matchlytics.jobs import clean, forecast, ingest, maintain, reconcile
 from matchlytics.operators import matches, names, quality, records
 from matchlytics.operators.updates import standing_results
 from matchlytics.plans.inputs import raw_matches
+from matchlytics.schemas import POOL, SIDES
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import load_table
 
@@ -19,6 +20,13 @@ def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_uploads(uploads, Store.temporary(spark)).drop("text")
 
 
+def reconcile_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every uploaded file, with each of its lines accounted for."""
+    uploads = load_table(spark, data_dir, "result_files")
+    verdicts = reconcile.reconcile_uploads(uploads, Store.temporary(spark))
+    return verdicts.withColumnRenamed("file", "file_id")
+
+
 def build_store_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a forecasting store from the uploaded CSV files; one row per team that it knows."""
     store = Store.temporary(spark)
@@ -59,6 +67,15 @@ def merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing_results(maintain.history_table(store).read())
 
 
+def publish_clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every updated entry under unified names: kept and rated, or set aside with the reason."""
+    store, updates = Store.temporary(spark), load_table(spark, data_dir, "result_updates")
+    clean.publish_clean_history(raw_matches(spark, data_dir), updates, store)
+    return clean.published_entries(store).select(
+        "match_id", *POOL, *SIDES, "status", "kept_match_id", "home_elo", "away_elo"
+    )
+
+
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time record between every two teams that have met."""
     return records.head_to_head_records(raw_matches(spark, data_dir))

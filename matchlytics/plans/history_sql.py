@@ -46,6 +46,44 @@ SELECT file_id, line_no, pool_id, status, if(ok, played_on, NULL) AS match_date,
        if(ok, v[6], NULL) AS tournament
 FROM typed"""
 
+# One pattern walks each body: a record with the header's width if there is one, else a single line.
+RECONCILE_RESULT_FILES = r"""
+WITH bodies AS (
+  SELECT file_id, regexp_replace(coalesce(body, ''), '^\x{FEFF}', '') AS whole,
+         regexp_extract(whole, '^[^\n]*\n?') AS top, regexp_replace(top, '\r?\n', '') AS header,
+         '(?:"(?:[^"]|"")*"|[^",\n]*)' AS field
+  FROM result_files),
+files AS (
+  SELECT *, [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+             FOR f IN regexp_extract_all(header || ',', '(' || field || '),', 1)] AS names,
+         regexp_full_match(header || ',', '(?:' || field || ',)+') AND list_has_all(
+           names, ['date', 'home_team', 'away_team', 'home_score', 'away_score', 'tournament']
+         ) AS accepted,
+         repeat(field || ',', len(names) - 1) || field || '(?:\r?\n|$)' AS record
+  FROM bodies),
+pieces AS (
+  SELECT *, regexp_extract_all(whole[len(top) + 1:],
+                               if(accepted, record || '|', '') || '[^\n]*\n|[^\n]+') AS texts
+  FROM files),
+kinds AS (
+  SELECT file_id, whole, accepted,
+         [CASE WHEN regexp_full_match(t, '\r?\n') THEN 'blank'
+               WHEN accepted AND regexp_full_match(t, record) THEN 'record' ELSE 'broken' END
+          FOR t IN texts] AS kinds,
+         [len(string_split(t, chr(10))) - (t[-1] = chr(10))::INT FOR t IN texts] AS sizes
+  FROM pieces),
+tallies AS (
+  SELECT file_id, accepted, ((whole <> '')::INT + coalesce(list_sum(sizes), 0))::BIGINT AS n_lines,
+         len([k FOR k IN kinds IF k = 'record']) AS n_records,
+         len([k FOR k IN kinds IF k = 'broken']) AS n_broken,
+         (1 + list_sum(sizes[1:list_position(kinds, 'broken')]))::BIGINT AS first_broken_line
+  FROM kinds)
+SELECT file_id,
+       CASE WHEN n_lines = 0 THEN 'empty' WHEN NOT accepted THEN 'refused'
+            WHEN n_broken > 0 THEN 'damaged' ELSE 'ok' END AS status,
+       n_lines, n_records, n_broken, n_lines - n_records - n_broken AS n_other, first_broken_line
+FROM tallies"""
+
 BUILD_STORE_FROM_UPLOADS = rf"""
 WITH RECURSIVE {_UPLOADED_CELLS},
 dated AS (
