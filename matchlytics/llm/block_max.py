@@ -19,6 +19,7 @@ class BlockMaxIndex:
     """Vector ``i`` has the ascending ``terms`` and positive ``weights`` between its ``bounds``.
 
     Terms below ``common_from`` are treated as rare. That changes the speed, and no result.
+    Ties go to the vector with the smaller of ``ids``, or without those, to the first.
     """
 
     def __init__(
@@ -28,9 +29,11 @@ class BlockMaxIndex:
         bounds: np.ndarray,
         block_size: int = 64,
         common_from: int = 0,
+        ids: np.ndarray | None = None,
     ) -> None:
         n_vectors, common = len(bounds) - 1, np.flatnonzero(terms >= common_from)
         n_blocks, n_common = -(-n_vectors // block_size), terms.max(initial=-1) + 1 - common_from
+        self._ids = np.arange(n_vectors) if ids is None else ids
         self._common_from, self._bounds = common_from, np.searchsorted(common, bounds)
         self._terms = (terms[common] - common_from).astype(np.min_scalar_type(n_common))
         self._weights = weights[common]
@@ -62,7 +65,7 @@ class BlockMaxIndex:
         self._lengths = np.sqrt(squares).astype(np.float32).reshape(n_blocks, block_size)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` vectors that share a term, and their scores; ties go to the first."""
+        """The best ``k`` vectors that share a term, and their scores."""
         rare = terms < self._common_from
         partial = self._rare_sums(terms[rare], weights[rare])
         common = ~rare & (terms < self._common_from + len(self._maxima))
@@ -87,7 +90,7 @@ class BlockMaxIndex:
         while len(left):
             found, totals = self._score(left[:step], query, partial)
             best, scores = np.append(best, found), np.append(scores, totals)
-            kept = np.lexsort((best, -scores))[:k]
+            kept = np.lexsort((self._ids[best], -scores))[:k]
             best, scores, left = best[kept], scores[kept], left[step:]
             # Scoring more vectors each time keeps the number of array operations small.
             left, step = left[ceilings[left] > scores[-1] * _SLACK], 4 * step

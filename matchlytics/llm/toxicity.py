@@ -8,7 +8,7 @@ into a probability.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,7 +32,6 @@ MAX_POSTINGS = MAX_MODEL_BYTES // 8
 # One-sided 99% confidence.
 _CONFIDENCE_Z = 2.33
 _MIN_LIFT = 0.25
-_EMPHASIS = 4.0
 # The index bounds the words in a larger share of the examples, instead of reading their postings.
 _COMMON_SHARE = 1 / 4
 _LEAST_DISTANCE = 0.05
@@ -58,19 +57,20 @@ class WordSpace:
     telling: pa.Array
     strength: np.ndarray
     common_from: int
+    emphasis: float
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's terms, ascending, their weights of unit length, and the texts' bounds.
 
-        The telling words are added once more, as a vector whose length depends only on the
-        strongest of them. No amount of other text can thus drown them.
+        The telling words are added once more, as a vector whose length is ``emphasis`` times the
+        strength of the strongest. No amount of other text can thus drown them.
         """
         terms, counts, bounds = self._bags(texts)
         weights = _unit((1 + np.log(counts)) * self.idf[terms], bounds)
         at = np.flatnonzero(terms < len(self.telling))
         strength, own = self.strength[terms[at]], np.searchsorted(at, bounds)
         strongest = strength[np.repeat(own[:-1], np.diff(own))]
-        weights[at] += _EMPHASIS * strongest * _unit(weights[at] * strength, own)
+        weights[at] += self.emphasis * strongest * _unit(weights[at] * strength, own)
         return terms, _unit(weights, bounds).astype(np.float32), bounds
 
     def _bags(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,6 +90,7 @@ class ExampleVoter:
     """Examples with equal vectors are indexed once, under their least id, with their counts.
 
     ``base_rate`` is the toxic share of the examples that have none of the telling ``terms``.
+    ``on_workers`` gives a task the copy that was broadcast for calibration, which scoring reuses.
     """
 
     space: WordSpace
@@ -101,6 +102,7 @@ class ExampleVoter:
     k: int
     slope: float = 1.0
     intercept: float = 0.0
+    on_workers: Callable[[], "ExampleVoter"] | None = None
 
     @property
     def terms(self) -> pa.Array:
@@ -140,14 +142,20 @@ def fit_example_voter(
     labels: DataFrame,
     *,
     k: int = 15,
-    max_examples: int = 200_000,
+    max_examples: int = 5_000,
+    emphasis: float = 4.0,
 ) -> ExampleVoter:
     """Index the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
-    The index is held in memory, so it takes the ``max_examples`` labelled ids of least hash, with
-    all their words. Other labels and null ids are ignored. An id with conflicting labels is toxic,
+    Every worker holds the index, and a search costs in proportion to it, so it takes the
+    ``max_examples`` labelled ids of least hash, with all their words. ``emphasis`` is how much the
+    telling words are weighted up; at 0, nearness is the plain TF-IDF cosine.
+
+    Other labels, null ids and other columns are ignored. An id with conflicting labels is toxic,
     and equal texts with equal labels are one example. Without any example, every text scores 0.5.
     """
+    if k < 1 or max_examples < 0 or emphasis < 0:
+        raise ValueError("k must be positive, and max_examples and emphasis must not be negative")
     marks = (
         labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
         .where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
@@ -162,7 +170,7 @@ def fit_example_voter(
         examples = materialize(top_rows(marked, ["digest", "toxic"], ["doc_id"]).drop("digest"))
         size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
 
-        space = _word_space(examples, size, toxic / max(size, 1))
+        space = _word_space(examples, size, toxic / max(size, 1), emphasis)
         vectors = materialize(_example_vectors(examples, space))
         voter = _indexed(vectors, space, k)
         pa.default_memory_pool().release_unused()
@@ -172,14 +180,19 @@ def fit_example_voter(
 def score_toxicity(docs: DataFrame, voter: ExampleVoter) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, the telling ``terms`` found, and ``evidence``.
 
-    The evidence lists the nearest examples as ``(doc_id, cosine, toxic)``; ties go to the earlier
-    in the index. Only a text that shares no word with any example, such as a null or empty one,
-    has no neighbours; it gets the rate of the examples without a telling word. Whole texts are
-    scored one by one without a shuffle, so repeated rows and null ids pass through.
+    The evidence lists the nearest examples as ``(doc_id, cosine, toxic)``, ties to the smaller id.
+    Its cosine is that of the vectors with the voter's emphasis on telling words. Only a text that
+    shares no word with any example, such as a null or empty one, has no neighbours; it gets the
+    rate of the examples without a telling word.
+
+    Whole texts are scored one by one without a shuffle, so repeated rows and null ids pass through,
+    and no documents give no rows. Other columns are ignored. A text is never split, and takes about
+    twenty times its size in memory.
     """
-    shared = share(docs.sparkSession, voter)
+    shared = voter.on_workers or share(docs.sparkSession, voter)
+    curve = {"slope": voter.slope, "intercept": voter.intercept}
     layout = from_arrow_type(_VERDICT).simpleString()
-    verdict = over_text(lambda texts: shared().judge(texts), layout)
+    verdict = over_text(lambda texts: replace(shared(), **curve).judge(texts), layout)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -198,7 +211,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"term": words.vocabulary, "hash": hashes, **counts})
 
 
-def _word_space(examples: DataFrame, size: int, toxic_share: float) -> WordSpace:
+def _word_space(examples: DataFrame, size: int, toxic_share: float, emphasis: float) -> WordSpace:
     """Number and weigh every word of the examples.
 
     A word is telling if even the Wilson lower bound of its toxic share is well above the overall
@@ -230,6 +243,7 @@ def _word_space(examples: DataFrame, size: int, toxic_share: float) -> WordSpace
         telling["term"].combine_chunks(),
         ((telling["at_least"].to_numpy() - toxic_share) / (1 - toxic_share)) ** 2,
         len(telling) + int((others["n"].to_numpy() <= _COMMON_SHARE * size).sum()),
+        emphasis,
     )
 
 
@@ -261,7 +275,8 @@ def _indexed(vectors: DataFrame, space: WordSpace, k: int) -> ExampleVoter:
     sizes, plain, doc_ids, n_examples, n_toxic = (table[name].to_numpy() for name in columns)
     terms, weights = flat(table["terms"]), flat(table["weights"])
     del table
-    index = BlockMaxIndex(terms, weights, bounds_of(sizes), common_from=space.common_from)
+    bounds = bounds_of(sizes)
+    index = BlockMaxIndex(terms, weights, bounds, common_from=space.common_from, ids=doc_ids)
     base_rate = (n_toxic[plain].sum() + 0.5) / (n_examples[plain].sum() + 1)
     return ExampleVoter(space, index, doc_ids, n_examples, n_toxic, base_rate, k)
 
@@ -295,4 +310,4 @@ def _calibrated(voter: ExampleVoter, vectors: DataFrame) -> ExampleVoter:
     for _ in range(2000):
         errors = label - 1 / (1 + np.exp(-design @ curve))
         curve = curve + step @ (design.T @ (n * errors) + identity - curve)
-    return replace(voter, slope=max(curve[0], 0.0), intercept=curve[1])
+    return replace(voter, slope=max(curve[0], 0.0), intercept=curve[1], on_workers=shared)

@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, prose, with_clashes
 LABELS = "doc_id long, toxic int"
 
 
-def nearest_by_brute_force(text, examples, voter):
+def nearest_by_brute_force(text, examples, voter, emphasis=4):
     """The evidence for a text, from its cosine over all words with each ``(id, text, toxic)``."""
     found_in = Counter(word for _, own, _ in examples for word in set(own.split()))
     idf = np.log((1 + len(examples)) / np.array(list(found_in.values())))
@@ -28,7 +28,7 @@ def nearest_by_brute_force(text, examples, voter):
         bag = Counter(own.split())
         counts = np.array([bag[word] for word in found_in])
         plain = unit((counts > 0) * (1 + np.log(counts.clip(1))) * idf)
-        return unit(plain + 4 * (strength * (counts > 0)).max() * unit(plain * strength))
+        return unit(plain + emphasis * (strength * (counts > 0)).max() * unit(plain * strength))
 
     query = vector(text)
     ranked = sorted((-query @ vector(own), no, toxic) for no, own, toxic in examples)[: voter.k]
@@ -113,6 +113,62 @@ def test_every_word_of_the_examples_counts(spark):
     assert rare.terms == [] and rare.score > empty.score
 
 
+def vote_by_brute_force(evidence, base_rate):
+    """The log-odds from ``(cosine, toxic)`` pairs, with half a vote for the base rate."""
+    votes = np.array([1 - base_rate, base_rate]) / 2
+    for cosine, toxic in evidence:
+        votes[int(toxic)] += cosine**2 / (1.05 - cosine)
+    return np.log(votes[1] / votes[0])
+
+
+@pytest.mark.parametrize("emphasis", [0, 4])
+def test_scores_match_a_brute_force_from_the_labels_alone(spark, emphasis):
+    # The insult is made up for the test. One example with it is clean, and one without is toxic.
+    examples = [f"{prose(no, 12, 300)} {'grok' * (0 < no <= 14)}" for no in range(70)]
+    toxic = np.arange(70) < 14
+    texts = [f"{prose(100 + no, 20, 300)} {'grok' * (no % 2)}" for no in range(10)]
+    words = sorted({word for text in examples for word in text.split()})
+    counts = np.array([[text.split().count(word) for word in words] for text in examples + texts])
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-300)
+
+    n, hits, z = (counts[:70] > 0).sum(axis=0), (counts[:14] > 0).sum(axis=0), 2.33
+    wilson = (hits + z**2 / 2 - z * np.sqrt(hits * (n - hits) / n + z**2 / 4)) / (n + z**2)
+    lift = (wilson - 0.2) / 0.8
+    strengths = (counts > 0) * (lift > 0.25) * lift**2
+    plain = unit((counts > 0) * (1 + np.log(counts.clip(1))) * np.log(71 / n))
+    vectors = unit(plain + emphasis * strengths.max(axis=1)[:, None] * unit(plain * strengths))
+    cosines = vectors @ vectors[:70].T * (1 - np.eye(80, 70))
+    nearest = np.argsort(-cosines, axis=1)[:, :5]
+    ordinary = ~strengths[:70].any(axis=1)
+    base_rate = (toxic[ordinary].sum() + 0.5) / (ordinary.sum() + 1)
+    evidence = (zip(own[at], toxic[at]) for own, at in zip(cosines, nearest))
+    odds = np.array([vote_by_brute_force(own, base_rate) for own in evidence])
+    design, curve = np.column_stack([odds[:70].round(2), np.ones(70)]), np.array([1.0, 0.0])
+    for _ in range(20_000):
+        errors = toxic - 1 / (1 + np.exp(-design @ curve))
+        curve += 0.002 * (design.T @ errors + [1, 0] - curve)
+
+    labels = spark.createDataFrame([(no, int(no < 14)) for no in range(70)], LABELS)
+    voter = fit_example_voter(documents(spark, enumerate(examples)), labels, k=5, emphasis=emphasis)
+    for row in score_toxicity(documents(spark, enumerate(texts, 70)), voter).collect():
+        no, (slope, intercept) = row.doc_id, curve
+        assert [own.doc_id for own in row.evidence] == nearest[no].tolist()
+        assert [own.cosine for own in row.evidence] == pytest.approx(cosines[no, nearest[no]])
+        assert row.score == pytest.approx(1 / (1 + np.exp(-slope * odds[no] - intercept)), 1e-4)
+
+
+def test_equally_near_examples_rank_by_id_and_the_index_is_sent_once(spark, monkeypatch):
+    # All three have a cosine of exactly one half with the text, and the longest is filed last.
+    examples = [(9, "a"), (7, "b"), (3, "c d e f")]
+    labels = spark.createDataFrame([(no, 0) for no, _ in examples], LABELS)
+    voter = fit_example_voter(documents(spark, examples), labels, k=2)
+    monkeypatch.delattr("matchlytics.llm.toxicity.share")
+    [row] = score_toxicity(documents(spark, [(1, "a b c d")]), voter).collect()
+    assert row.evidence == [(3, 0.5, 0.0), (7, 0.5, 0.0)]
+
+
 def test_no_examples_and_no_documents(spark):
     nothing = documents(spark, [])
     voter = fit_example_voter(nothing, spark.createDataFrame([], LABELS))
