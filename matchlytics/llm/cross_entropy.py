@@ -14,7 +14,7 @@ corpus. Words and n-grams are keyed by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,9 +33,7 @@ _MODELS = ("target", "background")
 _CHUNKS = (
     "doc_ids array<long>, in_target array<boolean>, words binary, tokens binary, n_tokens long"
 )
-_REQUESTS = "chunk long, shard long, ngrams array<long>, target array<int>, background array<int>"
-_RELAYED = _REQUESTS.replace("<int>", "<long>")
-_ANSWERS = "chunk long, shard long, target array<long>, background array<long>"
+_ASKED = "chunk long, shard long, ngrams array<long>"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -54,7 +52,7 @@ class NgramSettings:
     trust: float = 0.7
     caution: float = 100.0
     chunk_bytes: int = 4 << 20
-    shard_entries: int = 2_000_000
+    shard_entries: int = 1_000_000
     fan_in: int = 50_000
 
     def __post_init__(self) -> None:
@@ -77,7 +75,8 @@ def cross_entropy_difference(
 
     Tokens are lower-cased words and one end mark, so a null or empty text has one token. Every row
     is a document: repeats are counted and scored again, and null ids pass through. Without target
-    rows all words are unknown, and no documents give no rows.
+    rows all words are unknown, and no documents give no rows. Other columns are ignored. A text is
+    never split, so one that exceeds ``chunk_bytes`` takes about twenty times its size in memory.
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), flag)
@@ -91,8 +90,7 @@ def cross_entropy_difference(
         # The models can predict each word, the unknown word and the end mark.
         model = _Model(settings, math.ceil(entries / settings.shard_entries), (n_known or 0) + 2)
 
-        requests = chunks.mapInArrow(lambda batches: model.requests(batches), _REQUESTS)
-        answers = _answers(requests, n_chunks, settings.fan_in)
+        answers = _answers(model.requests(chunks, _MODELS), n_chunks, settings.fan_in)
         answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
         losses = answered.applyInArrow(lambda chunk, counts: model.losses(chunk, counts), _LOSSES)
         return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
@@ -152,8 +150,7 @@ def _known_chunks(rows: DataFrame, settings: NgramSettings) -> DataFrame:
         .where(F.col("n") >= _KNOWN_FROM)
         .count()
     )
-    requests = chunks.mapInArrow(lambda batches: counter.requests(batches), _REQUESTS)
-    answers = _answers(requests, n_chunks, settings.fan_in).drop("background")
+    answers = _answers(counter.requests(chunks, ["target"]), n_chunks, settings.fan_in)
     answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     layout = f"chunk long, {_CHUNKS}"
     known = answered.applyInArrow(lambda chunk, counts: counter.known(chunk, counts), layout)
@@ -162,14 +159,21 @@ def _known_chunks(rows: DataFrame, settings: NgramSettings) -> DataFrame:
 
 def _answers(requests: DataFrame, n_askers: int, fan_in: int) -> DataFrame:
     """The corpus counts for every request. A relay asks for its chunks as if it were one."""
+    totals = ", ".join(f"{name} array<long>" for name in _counted(requests.columns))
+    answered = f"chunk long, shard long, {totals}"
     if n_askers <= fan_in:
-        return materialize(requests.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+        return materialize(requests.groupBy("shard").applyInArrow(_add_up, answered))
     n_relays = math.ceil(n_askers / fan_in)
     routed = materialize(requests.withColumn("relay", F.pmod(F.xxhash64("chunk"), F.lit(n_relays))))
     relays = routed.groupBy("shard", "relay")
-    replies = _answers(relays.applyInArrow(_merged, _RELAYED), n_relays, fan_in)
+    replies = _answers(relays.applyInArrow(_merged, f"{_ASKED}, {totals}"), n_relays, fan_in)
     replied = relays.cogroup(replies.groupBy("shard", "chunk"))
-    return materialize(replied.applyInArrow(_passed_down, _ANSWERS))
+    return materialize(replied.applyInArrow(_passed_down, answered))
+
+
+def _counted(columns: list[str]) -> list[str]:
+    """The models whose counts a request asks for."""
+    return [name for name in _MODELS if name in columns]
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
@@ -190,16 +194,19 @@ def _merged(requests: pa.Table) -> pa.Table:
 
 def _passed_down(requests: pa.Table, reply: pa.Table) -> pa.Table:
     slot = np.unique(flat(requests["ngrams"]), return_inverse=True)[1]
-    return _as_asked(requests, slot, {name: flat(reply[name]) for name in _MODELS})
+    totals = {name: flat(reply[name]) for name in _counted(reply.column_names)}
+    return _as_asked(requests, slot, totals)
 
 
 def _totals(requests: pa.Table, slot: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: np.bincount(slot, flat(requests[name])).astype(np.int64) for name in _MODELS}
+    names = _counted(requests.column_names)
+    return {name: np.bincount(slot, flat(requests[name])).astype(np.int64) for name in names}
 
 
 def _as_asked(requests: pa.Table, slot: np.ndarray, totals: dict[str, np.ndarray]) -> pa.Table:
     bounds = bounds_of(pc.list_value_length(requests["ngrams"]).to_numpy())
     counts = {name: lists(own[slot], bounds) for name, own in totals.items()}
+    pa.default_memory_pool().release_unused()
     return pa.table({"chunk": requests["chunk"], "shard": requests["shard"], **counts})
 
 
@@ -210,32 +217,40 @@ class _Chunk:
     """
 
     def __init__(self, row: pa.Table | pa.RecordBatch, order: int, n_shards: int) -> None:
+        # Workers outlive their tasks, and Arrow would keep the peak of every earlier step.
+        pa.default_memory_pool().release_unused()
         self.words, self.codes = _unpacked(row)
         tokens = self.words[self.codes]
         self.bounds = np.append(0, np.flatnonzero(tokens == _END) + 1)
-        self.owner, self.place = expand(np.diff(self.bounds))
+        self.owner, self.place = (own.astype(np.int32) for own in expand(np.diff(self.bounds)))
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)[self.owner]
         # A document's own end mark also serves as the context of its first word.
-        self.previous = np.arange(-1, len(tokens) - 1)
+        self.previous = np.arange(-1, len(tokens) - 1, dtype=np.int32)
         self.previous[self.bounds[:-1]] = self.bounds[1:] - 1
 
         keys = tokens
         self.ngrams = np.append(np.uint64(0), self.words)
-        self.slots = [np.zeros(len(tokens), np.int64), self.codes.astype(np.int64) + 1]
+        self.slots = [np.broadcast_to(np.int32(0), len(tokens)), self.codes.astype(np.int32) + 1]
         for _ in range(1, order):
             keys = scramble(keys[self.previous]) + tokens
             distinct, slot = np.unique(keys, return_inverse=True)
-            self.slots.append(slot + len(self.ngrams))
+            self.slots.append(slot.astype(np.int32) + len(self.ngrams))
             self.ngrams = np.append(self.ngrams, distinct)
         shards = scramble(self.ngrams) % np.uint64(n_shards)
         self.shards = shards.astype(np.min_scalar_type(n_shards))
         self.by_shard = np.argsort(self.shards, kind="stable")
 
+    def counts(self, model: str) -> np.ndarray:
+        """How often each of ``ngrams`` occurs in this chunk's documents of a model."""
+        counted = self.in_target if model == "target" else slice(None)
+        counts = sum(np.bincount(slot[counted], None, len(self.ngrams)) for slot in self.slots)
+        return counts.astype(np.int32)
+
     def own_counts(self, slot: np.ndarray) -> np.ndarray:
         """How often the n-gram at each token occurs in that token's document."""
-        pairs = self.owner << 32 | slot
+        pairs = self.owner.astype(np.int64) << 32 | slot
         _, pair, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        return counts[pair]
+        return counts.astype(np.int32)[pair]
 
 
 @dataclass(frozen=True)
@@ -247,17 +262,20 @@ class _Counter:
         for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             yield row, _Chunk(row, self.settings.order, self.n_shards)
 
-    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, chunk in self.chunks(batches):
-            slots = np.stack(chunk.slots)
-            shards, sizes = np.unique(chunk.shards, return_counts=True)
-            columns, bounds = {"ngrams": chunk.ngrams.view(np.int64)}, bounds_of(sizes)
-            for name, counted in (("target", slots[:, chunk.in_target]), ("background", slots)):
-                columns[name] = np.bincount(counted.ravel(), None, len(chunk.ngrams)).astype("i4")
-            yield pa.record_batch(
-                {"chunk": pa.repeat(row["chunk"][0], len(shards)), "shard": shards.astype(np.int64)}
-                | {name: lists(own[chunk.by_shard], bounds) for name, own in columns.items()}
-            )
+    def requests(self, chunks: DataFrame, models: Sequence[str]) -> DataFrame:
+        """Per chunk and shard: the chunk's distinct n-grams there, with its counts per model."""
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row, chunk in self.chunks(batches):
+                shards, sizes = np.unique(chunk.shards, return_counts=True)
+                columns, bounds = {"ngrams": chunk.ngrams.view(np.int64)}, bounds_of(sizes)
+                columns |= {name: chunk.counts(name) for name in models}
+                yield pa.record_batch(
+                    {"chunk": pa.repeat(row["chunk"][0], len(shards)), "shard": shards.astype("i8")}
+                    | {name: lists(own[chunk.by_shard], bounds) for name, own in columns.items()}
+                )
+
+        return chunks.mapInArrow(ask, ", ".join([_ASKED, *(f"{m} array<int>" for m in models)]))
 
     def target_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in self.chunks(batches):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlytics.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from matchlytics.llm.queries import quality_likeness, read
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -77,6 +78,15 @@ def test_unmarked_documents_in_the_targets_style_score_lowest(spark):
     assert all((row.score < 0) == (row.doc_id < 30) for row in scored)
 
 
+def test_sample_documents_labelled_good_score_lower(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    scored = quality_likeness(spark, folder).join(read(spark, folder, "labels"), "doc_id", "left")
+    rows = scored.toArrow().to_pandas()
+    good, bad = (rows.score[rows.quality == label].to_numpy() for label in (1, 0))
+    assert len(rows) == 10_000 and rows.score.notna().all()
+    assert (good[:, None] < bad).mean() > 0.6
+
+
 def test_no_target_and_no_documents(spark):
     alone = cross_entropy_difference(documents(spark, [(1, "a b")]), F.lit(None))
     assert alone.collect() == [(1, 3, 1.0, 1.0, 0.0)]
