@@ -6,6 +6,7 @@ is the bitmask of every language that contains it. A text goes to the language w
 hits, once the hits that each filter gives by chance have been taken out.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,11 @@ MAX_LANGUAGES = 512
 
 _ORDERS = (1, 3, 5)
 _PROBES = 3
+# With three probes, this many slots per n-gram give one false positive in two hundred.
+_SLOTS_PER_NGRAM = 16
+# All probes of an n-gram fall in one stripe of its filter, so stripes are filled independently.
+_STRIPE_SLOTS = 1 << 20
+_MAX_FILTER_BYTES = 256 << 20
 _BUFFERED_NGRAMS = 2_000_000
 _VERDICT = "struct<lang_pred: string, score: double, margin: double>"
 
@@ -74,33 +80,44 @@ class LanguageFilters:
 
 
 def fit_language_filters(
-    labelled: DataFrame, *, n_slots: int = 1 << 22, min_rate: float = 2e-6, typical: float = 0.25
+    labelled: DataFrame,
+    *,
+    max_rows: int = 200_000,
+    min_count: int = 1,
+    typical: float = 0.25,
+    n_slots: int | None = None,
 ) -> LanguageFilters:
-    """Learn a filter for each ``lang`` from all rows that have one and a letter in their ``text``.
+    """Learn a filter for each ``lang`` from the rows that have one and a letter in their ``text``.
 
-    An n-gram enters a language's filter if it makes up at least ``min_rate`` of the language's
-    n-grams, and its rate there is at least ``typical`` times its highest rate in any language.
-    The first rule bounds a filter at ``1 / min_rate`` entries however large the corpus; the second
-    keeps quotations and wrong labels out. Repeated rows count as often as they occur.
+    A language with more than ``max_rows`` rows is learned from a seeded sample of about that many.
+    An n-gram enters a language's filter if it occurs there ``min_count`` times, however large the
+    corpus, and at no less than ``typical`` times its highest rate in any language, which keeps
+    quotations and wrong labels out. Repeated rows count as often as they occur.
+
+    Unless ``n_slots`` is given, the filters are sized for the language with most n-grams, up to
+    256 MB in all. Crowded filters lose no n-gram; they give more chance hits, which are corrected.
     """
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    with scratch_scope(rows.sparkSession):
+    with scratch_scope(labelled.sparkSession):
+        rows = _training_rows(labelled, max_rows)
         partial = rows.mapInArrow(_count_ngrams, "lang string, ngram long, n long")
         counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
-        totals = dict(counts.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
-        if len(totals) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-        filters = _build_filters(counts, totals, n_slots, min_rate, typical)
-
-    languages = tuple(sorted(totals))
-    slots = np.zeros((n_slots, (len(languages) + 7) // 8), np.uint8)
-    rates = np.zeros(len(languages))
-    for index, language in enumerate(languages):
-        if language in filters:
-            bits = np.unpackbits(np.frombuffer(filters[language], np.uint8), count=n_slots)
-            slots[:, index // 8] |= bits << (index % 8)
-            rates[index] = (np.count_nonzero(bits) / (n_slots + 1)) ** _PROBES
-    return LanguageFilters(languages, slots, rates)
+        totals = dict(counts.groupBy("lang").sum("n").collect())
+        members = materialize(_members(counts, totals, min_count, typical))
+
+        languages, mask_bytes = tuple(sorted(totals)), (len(totals) + 7) // 8
+        if not n_slots:
+            most = max(dict(members.groupBy("lang").count().collect()).values(), default=0)
+            affordable = _MAX_FILTER_BYTES // max(mask_bytes, 1)
+            n_slots = max(_STRIPE_SLOTS, min(_SLOTS_PER_NGRAM * most, affordable))
+        n_stripes, size = _stripes(n_slots)
+        slots, filled = np.zeros((n_stripes, size, mask_bytes), np.uint8), np.zeros(len(languages))
+        for language, stripe, packed in _filled_stripes(members, n_slots).collect():
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=size)
+            index = languages.index(language)
+            slots[stripe, :, index // 8] |= bits << (index % 8)
+            filled[index] += np.count_nonzero(bits)
+    rates = (filled / (n_stripes * size + 1)) ** _PROBES
+    return LanguageFilters(languages, slots.reshape(n_stripes * size, mask_bytes), rates)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -109,7 +126,9 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     ``score`` is the share of the text's n-grams that the predicted language holds, and ``margin``
     its lead over the next language. Ties go to the language that sorts first. A text that is null
     or has no letter, or any text if no language was learned, is ``und`` with score 0. Rows are
-    judged one by one, so repeated rows and null ids pass through. There is no shuffle.
+    judged one by one without a shuffle, so repeated rows and null ids pass through, and no
+    documents give no rows. Other columns are ignored. A text is never split, and takes about twenty
+    times its size in memory.
     """
     verdicts = docs.select("doc_id", _verdict(docs.sparkSession, filters).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
@@ -154,10 +173,30 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rolling[inside], np.bincount(own[inside], minlength=len(vocabulary))
 
 
+def _stripes(n_slots: int) -> tuple[int, int]:
+    """The number and the size of the stripes that hold at least so many slots."""
+    return math.ceil(n_slots / _STRIPE_SLOTS), min(n_slots, _STRIPE_SLOTS)
+
+
 def _places(ngrams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
-    """The slots of each n-gram, by double hashing."""
+    """The slots of each n-gram, by double hashing within its stripe."""
+    n_stripes, size = _stripes(n_slots)
+    start = ngrams.view(np.int64) % n_stripes * size
     first, step = scramble(ngrams).view(np.uint32).reshape(-1, 2).T
-    return ((first + np.uint32(probe) * step) % np.uint32(n_slots) for probe in range(_PROBES))
+    return (start + (first + np.uint32(probe) * step) % np.uint32(size) for probe in range(_PROBES))
+
+
+def _training_rows(labelled: DataFrame, max_rows: int) -> DataFrame:
+    rows = labelled.select(F.col("lang").cast("string"), "doc_id", "text").dropna(subset="lang")
+    sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, size long")
+    return (
+        rows.join(F.broadcast(sizes), "lang")
+        .where(F.pmod(F.xxhash64("doc_id", "text"), "size") < max_rows)
+        .select("lang", whole_text().alias("text"))
+    )
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,22 +228,31 @@ def _added_up(counts: list[pa.Table]) -> list[pa.RecordBatch]:
     return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
 
-def _build_filters(
-    counts: DataFrame, totals: dict[str, int], n_slots: int, min_rate: float, typical: float
-) -> dict[str, bytes]:
-    def fill(members: pa.Table) -> pa.Table:
-        bits = np.zeros(n_slots, bool)
-        for places in _places(members["ngram"].to_numpy().astype(np.uint64), n_slots):
-            bits[places] = True
-        return pa.table({"lang": members["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
+def _members(
+    counts: DataFrame, totals: dict[str, int], min_count: int, typical: float
+) -> DataFrame:
     sizes = counts.sparkSession.createDataFrame(totals.items(), "lang string, total long")
-    members = (
-        counts.join(F.broadcast(sizes), "lang")
+    return (
+        counts.where(F.col("n") >= min_count)
+        .join(F.broadcast(sizes), "lang")
         .select("lang", "ngram", (F.col("n") / F.col("total")).alias("rate"))
-        .where(F.col("rate") >= min_rate)
         .withColumn("highest", F.max("rate").over(Window.partitionBy("ngram")))
         .where(F.col("rate") >= typical * F.col("highest"))
         .select("lang", "ngram")
     )
-    return dict(members.groupBy("lang").applyInArrow(fill, "lang string, bits binary").collect())
+
+
+def _filled_stripes(members: DataFrame, n_slots: int) -> DataFrame:
+    """The packed bits of each ``lang`` and ``stripe``."""
+    n_stripes, size = _stripes(n_slots)
+
+    def fill(own: pa.Table) -> pa.Table:
+        bits = np.zeros(size, bool)
+        for places in _places(own["ngram"].to_numpy().astype(np.uint64), size):
+            bits[places] = True
+        packed = pa.array([np.packbits(bits).tobytes()])
+        return own.select(["lang", "stripe"])[:1].append_column("bits", packed)
+
+    striped = members.withColumn("stripe", F.pmod("ngram", F.lit(n_stripes)))
+    layout = "lang string, stripe long, bits binary"
+    return striped.groupBy("lang", "stripe").applyInArrow(fill, layout)

@@ -1,10 +1,12 @@
 """Language identification on held-out documents, and its correction for false positives."""
 
 import random
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
+from matchlytics.llm import language
 from matchlytics.llm.language import fit_language_filters, identify_languages, keep_identified
 from matchlytics.llm.queries import document_languages, read
 from tests.llm.corpus import documents, with_clashes
@@ -39,6 +41,56 @@ def test_held_out_documents_are_identified(spark, data_root):
     assert all(0.25 < row.score <= 1 for row in held_out)
 
 
+def ngrams_of(text):
+    padded = [f" {word} " for word in text.split()]
+    longer = [own[at : at + n] for own in padded for n in (3, 5) for at in range(len(own) - n + 1)]
+    return [*text.replace(" ", ""), *longer]
+
+
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_verdicts_match_exact_sets_of_ngrams(spark, monkeypatch, min_count):
+    alphabets = {"A": "abcdef", "B": "cdefgh", "C": "aaabeéhi"}
+    rows = [
+        (no, written(letters, 30, no), lang)
+        for lang, letters in alphabets.items()
+        for no in range(20 if lang == "C" else 8)
+    ]
+    counts = defaultdict(Counter)
+    for _, text, lang in rows:
+        counts[lang].update(ngrams_of(text))
+    rates = [
+        Counter({ngram: n / own.total() for ngram, n in own.items() if n >= min_count})
+        for own in counts.values()
+    ]
+    highest = rates[0] | rates[1] | rates[2]
+    sets = [{ngram for ngram in own if own[ngram] >= highest[ngram] / 4} for own in rates]
+
+    monkeypatch.setattr(language, "_SLOTS_PER_NGRAM", 3000)
+    filters = fit_language_filters(documents(spark, rows), min_count=min_count)
+    texts = [written("abcdeéfghi"[no % 5 :], 1 + no % 9, 100 + no) for no in range(60)]
+    verdicts = identify_languages(documents(spark, enumerate(texts)), filters).collect()
+    for ngrams, row in zip(map(ngrams_of, texts), verdicts, strict=True):
+        shares = [sum(ngram in own for ngram in ngrams) / len(ngrams) for own in sets]
+        second, first = sorted(shares)[-2:]
+        assert shares["ABC".index(row.lang_pred)] == first
+        assert (row.score, row.margin) == pytest.approx((first, first - second), abs=1e-6)
+    assert len(filters.slots) > 1 << 20 and len({row.lang_pred for row in verdicts}) == 3
+
+
+def test_a_rare_ngram_stays_however_much_its_language_grows(spark):
+    rows = [(1, "xyz", "A"), (2, "abc " * 500_000, "A"), (3, "def", "B")]
+    [verdict] = fit_language_filters(documents(spark, rows)).identify(pa.array(["xyz"])).to_pylist()
+    assert (verdict["lang_pred"], verdict["score"]) == ("A", pytest.approx(1))
+
+
+def test_the_bound_on_rows_samples_only_the_languages_that_exceed_it(spark):
+    letters = [chr(0x4E00 + no) for no in range(1000)]
+    rows = [(no, letter, "A" if no >= 20 else "B") for no, letter in enumerate(letters)]
+    filters = fit_language_filters(documents(spark, rows), max_rows=100)
+    sampled, whole = (filters.coverage(pa.array(letters))[0] > 0.9).sum(axis=0)
+    assert 70 < sampled < 130 and whole == 20
+
+
 def test_crowded_filters_are_corrected_for_chance_hits(labelled, filters):
     crowded = fit_language_filters(labelled, n_slots=1024)
     foreign = written("àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþāăąćĉċčďđēĕėęě", 5000)
