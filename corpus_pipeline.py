@@ -2,7 +2,8 @@
 
 Every stage takes all documents that the one before kept, and its result is stored as Parquet in
 the shared checkpoint folder before the next one starts. All stages but the last return the
-columns of the documents.
+columns of the documents, extra ones included, whatever their names. Every stage reads whole texts
+however long, gives no rows for no documents, and ranks a null id last.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -19,35 +20,61 @@ from matchlytics.llm.line_dedup import drop_repeated_lines
 from matchlytics.llm.mixing import mix_sources
 from matchlytics.llm.near_dedup import drop_near_duplicates
 from matchlytics.llm.queries import RECIPE, packed_pieces, read
+from matchlytics.llm.remnants import drop_remnants
 from matchlytics.session import build_session
+from matchlytics.sources import folders
 from matchlytics.sources.scratch import settle
+from matchlytics.sources.tables import table_path
 
 # Copies have just been removed, so the mixture selects and does not repeat.
 SINGLE_EPOCH = replace(RECIPE, share=0.75, max_epochs=1)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts in none of the corpus's languages, and correct the others' ``lang``."""
-    return keep_identified(docs, fit_language_filters(docs))
+    """Drop the texts in none of the corpus's languages, and correct the others' ``lang``.
+
+    Null and empty texts go, a null ``lang`` is filled in, and a tie goes to the language that sorts
+    first. Repeated rows stay or go together. The texts that are judged also teach the filters, so
+    an n-gram must occur twice to count.
+    """
+    return keep_identified(docs, fit_language_filters(docs, min_count=2))
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of lines that came before, drop what that empties, and recount ``n_chars``."""
+    """Cut the runs of lines that came before, drop what that empties, and recount ``n_chars``.
+
+    The least id keeps a run. Null and empty texts stay as they are; repeated rows are cut alike.
+    """
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the least id."""
+    """Of each group of near copies, keep the document with the least id.
+
+    Documents are near copies if their texts are, or were before lines were cut, going by the
+    folder's ``documents`` if it has any. Of a repeated row one stays, as does one of all null and
+    empty texts.
+    """
+    if folders.exists(spark, table_path(sf_dir, "documents")):
+        docs = settle(spark, partial(drop_remnants, docs, read(spark, sf_dir, "documents")))
     return drop_near_duplicates(docs)
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select three quarters of the tokens, as near to the recipe's weights as supply allows."""
+    """Select three quarters of the tokens, as near to the recipe's weights as supply allows.
+
+    A null language or source is one more of its kind, and a null or empty text costs one token.
+    Repeated rows tie in the seeded order, and are taken or left together.
+    """
     return mix_sources(docs, SINGLE_EPOCH, epoch=None)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack their pieces into sequences of 2048 ids."""
+    """Tokenise the documents and pack their pieces into sequences of 2048 ids.
+
+    A null or empty text is the end id alone, a long one is cut into several pieces, and a repeated
+    row is packed again. Pieces of equal length are packed in the order read.
+    """
     return packed_pieces(docs)
 
 

@@ -3,9 +3,9 @@
 import pytest
 
 import corpus_pipeline
-from matchlytics.llm.queries import read
+from matchlytics.llm.queries import near_duplicate_classes, read
 from matchlytics.sources.scratch import materialize
-from tests.llm.corpus import documents, with_clashes
+from tests.llm.corpus import documents, prose, with_clashes
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, tmp_path, monkeypatch):
@@ -52,6 +52,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, tmp_path, m
     assert ids["packing"] == ids["mixing"] < ids["near_dedup"]
 
 
+def test_near_copies_go_although_line_dedup_has_cut_what_they_shared(spark, tmp_path):
+    def edited(seed, *changed):
+        lines = [f"{prose(10 * seed + no, 60)}{' oops' * (no in changed)}" for no in range(6)]
+        return "\n".join(lines)
+
+    texts = [edited(1), edited(1, 0, 3), edited(1, 5), edited(2, 1), edited(2, 2), edited(2, 4)]
+    texts += [edited(3), f"{edited(4)}\n{prose(30, 60)}", edited(3, 2)]
+    folder, uncut = str(tmp_path), with_clashes(documents(spark, enumerate(texts)))
+    uncut.write.parquet(f"{folder}/documents.parquet")
+    firsts = near_duplicate_classes(spark, folder).where("kept")
+    assert sorted(row.doc_id for row in firsts.collect()) == [0, 3, 6, 7]
+
+    # An earlier stage has dropped document 3, and the id 8 now belongs to another text.
+    given = documents(spark, [*enumerate(texts[:8]), (8, edited(5))]).where("doc_id <> 3")
+    cut = materialize(corpus_pipeline.fresh_lines(spark, with_clashes(given), folder))
+    kept = corpus_pipeline.one_of_each_class(spark, cut, folder).collect()
+    assert cut.count() == 8 and set(kept) < set(cut.collect())
+    assert sorted(row.doc_id for row in kept) == [0, 4, 6, 7, 8]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_no_documents(spark, stage):
     assert stage(spark, materialize(documents(spark, [])), "").collect() == []
