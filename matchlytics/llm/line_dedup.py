@@ -42,7 +42,9 @@ def dedup_lines(
     too, as ``(first_line, n_lines)``; ``removed`` lists ``(first_line, last_line)``, from 0.
 
     A null or empty text stays as it is. Rows equal in id and text are one document, and are
-    cleaned alike. A null id ranks last, and texts that share an id rank by their hash.
+    cleaned alike. A null id ranks last, and texts that share an id rank by their hash. No
+    documents give no rows, and other columns never clash. A text of any length is one row while it
+    is split and cut, and one row per line in between.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), min_lines, min_chars, min_words, min_docs)
     return cleaned.select("row.doc_id", "text", "repeats", "removed")

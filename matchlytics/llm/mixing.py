@@ -92,6 +92,7 @@ def mix_sources(
 
     A null language or source is a node of its own with weight 1, and a null or empty text costs
     one token. Rows equal in id and text tie in the seeded order, and are taken or left together.
+    A text is never cut, however long, so one that does not fit ends its leaf's partial epoch.
     No documents give no rows. The result does not depend on how the input is partitioned.
     """
     plan = plan_mixture(docs, recipe, tokens).select("leaf", "full_epochs", "cutoff")

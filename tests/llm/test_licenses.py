@@ -1,5 +1,7 @@
 """The suffix automaton against brute force, and the notices that it finds in made-up files."""
 
+import itertools
+import os
 import random
 import re
 
@@ -81,6 +83,35 @@ def test_matches_are_chained_across_gaps_but_only_in_order(spark):
     ]
 
 
+def most_covered(text, template, min_match, max_gap):
+    """The most template words that any chain of maximal matches covers, by trying every chain."""
+    matches = []
+    for at, own in itertools.product(range(len(text)), range(len(template))):
+        length = len(os.path.commonprefix([text[at:], template[own:]]))
+        if length >= min_match and not (at and own and text[at - 1] == template[own - 1]):
+            matches.append((at + length, own + length, length))
+
+    def onward(end, own_end):
+        gains = (
+            min(length, later - end, own_later - own_end) + onward(later, own_later)
+            for later, own_later, length in matches
+            if 0 < later - end <= length + max_gap and 0 < own_later - own_end <= length + max_gap
+        )
+        return max(gains, default=0)
+
+    return max((length + onward(end, own_end) for end, own_end, length in matches), default=0)
+
+
+def test_the_best_span_covers_as_much_as_any_chain(spark):
+    rng = random.Random(2)
+    template, *texts = ("".join(rng.choices("abc", k=size)) for size in [16, *range(10, 60)] * 3)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = scan_licenses(docs, [], [("own", " ".join(template))], max_gap=4, min_coverage=0.01)
+    best = [max((span.coverage for span in row.spans), default=0) for row in found.collect()]
+    assert best == [most_covered(text, template, 3, 4) / 16 for text in texts]
+    assert len(set(best)) > 6
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, None), (2, ""), (None, f"{prose(0, 300_000)} cc by nc", None, None)]
     found = scan_licenses(with_clashes(documents(spark, rows))).collect()

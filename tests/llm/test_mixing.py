@@ -1,5 +1,6 @@
 """Budgets worked out by hand, and the prefixes that they buy."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -53,6 +54,44 @@ def test_an_exhausted_domain_passes_its_shortage_on(docs, tokens, news):
     assert budgets == dict(zip(SIZES, [200, news, 0, 800, 1600]))
 
 
+def poured(budget, supplies, weights, path=()):
+    """Each leaf's budget, by pouring what is left over the children with room, again and again."""
+    if len(path) == 3:
+        return {path: budget}
+    room = Counter()
+    for leaf, supply in supplies.items():
+        room[leaf[len(path)]] += supply * (leaf[: len(path)] == path)
+    given = dict.fromkeys(+room, 0.0)
+    for _ in given:
+        wanting = {own: weights.get(own, 1) for own in given if given[own] < room[own]}
+        left = budget - sum(given.values())
+        for own, weight in wanting.items():
+            given[own] = min(room[own], given[own] + left * weight / sum(wanting.values()))
+    below = (poured(share, supplies, weights, (*path, own)) for own, share in given.items())
+    return {leaf: share for shares in below for leaf, share in shares.items()}
+
+
+def test_a_random_tree_gets_the_budgets_of_repeated_pouring(spark):
+    rng = random.Random(3)
+    domains = {f"s{no}": f"d{no % 4}" for no in range(12)}
+    weights = {name: rng.uniform(0.2, 5) for name in [*domains, *domains.values(), "x", "y", "z"]}
+    leaves = [(domains[source], lang, source) for source in domains for lang in "xyz"]
+    sizes = {leaf: rng.randrange(2, 400) for leaf in rng.sample(leaves, 28)}
+    docs = documents(spark, [(0, prose(0, size - 1), *leaf[1:]) for leaf, size in sizes.items()])
+    recipe = Recipe(domains, "web", weights, weights, weights, tokens=8000, max_epochs=2)
+    budgets = {tuple(row.leaf): row.budget for row in plan_mixture(docs, recipe).collect()}
+    supplies = {leaf: 2 * size for leaf, size in sizes.items()}
+    assert budgets == pytest.approx(poured(8000, supplies, weights), abs=2)
+    assert sum(budgets.values()) == 8000 and 3 < len(budgets.items() & supplies.items()) < 25
+
+
+def test_repeated_rows_at_the_cutoff_go_together_and_a_given_epoch_is_replaced(spark):
+    docs = with_clashes(documents(spark, [(1, "a b c d")] * 4))
+    mixed = mix_sources(docs, Recipe(tokens=39, max_epochs=3))
+    assert mixed.columns == docs.columns
+    assert [row.epoch for row in mixed.collect()] == [0] * 4
+
+
 def test_a_leaf_takes_the_longest_prefix_of_its_seeded_order(spark):
     docs = documents(spark, [(no, prose(no, no % 37)) for no in range(300)])
     total = sum(no % 37 + 1 for no in range(300))
