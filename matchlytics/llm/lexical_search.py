@@ -125,7 +125,7 @@ def _demand(index: LexicalIndex, queries: DataFrame, n_blocks: int, ranking: Bm2
         .groupBy("block", "term")
         .agg(F.collect_list(F.struct("query", "repeats")).alias("askers"))
     )
-    # Counts are added up before any shuffle. A small ``wanted`` is broadcast into the scan.
+    # This reads no posting list, and each task adds up its own counts before the shuffle.
     frequencies = index.postings.groupBy("term").agg(F.sum("n_docs").alias("df"))
     return (
         wanted.join(frequencies.join(wanted.select("term"), "term", "semi"), "term")
