@@ -5,79 +5,93 @@ then accumulated a few dimensions at a time. By Cauchy-Schwarz the remaining dim
 most the product of the two suffix norms, so a pair is dropped as soon as even that cannot lift it
 to the threshold. Nothing is approximated: every link is found.
 
-Vectors are laid out along the first component in blocks of equal size, and only blocks that lie
-within reach of each other meet in a tile. A tile emits link counts and a spanning forest, never
-its pairs. The number of tiles grows with the square of the data where the vectors spread evenly
-in all directions, and less the more they are spread along the first.
+Vectors are laid out along the first component in blocks of equal size, rotated once, and stored as
+packed single-precision panels. Only blocks that lie within reach of each other meet in a tile. A
+tile emits link counts and a spanning forest, and as pairs only the few that are too near the
+threshold to call, which are redone on the original vectors. The number of tiles grows with the
+square of the data where the vectors spread evenly in all directions, and less the more they are
+spread along the first.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.llm.arrays import bounds_of, roots
+from matchlytics.llm.arrays import bounds_of, flat, lists, roots
 from matchlytics.llm.components import with_smallest
-from matchlytics.llm.vectors import checked_vectors, draw, inner_products, matrix, rescaled, unit
+from matchlytics.llm.vectors import (
+    checked_vectors,
+    draw,
+    inner_products,
+    matrix,
+    rescaled,
+    spaces,
+    unit,
+)
 from matchlytics.scaling.groups import spread
+from matchlytics.scaling.joins import salted_lookup
 from matchlytics.sources.scratch import materialize, settle
 
+_PANELS = "block long, first long, last long, node array<long>, copies array<long>, rotated binary"
+# A row without ``n_links`` is a pair in doubt.
 _TALLIES = "node long, root long, n_links long"
 _BINS = 2048
 _PANEL = 512
 _STEPS = 4
 _SAMPLE_VALUES = 2_000_000
-# Bounds are taken in single precision. Whatever is this near the threshold is redone in double.
-_ROUNDING = 1e-3
+_BLOCK_VALUES = 8 << 20
 
 
 def embedding_classes(
-    embeddings: DataFrame, threshold: float = 0.9, *, block_rows: int = 8192
+    embeddings: DataFrame, threshold: float = 0.9, *, block_rows: int | None = None
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows are linked if their cosine is at least ``threshold``. ``n_links`` counts a row's direct
-    links, ``component_id`` is the least id that links reach, and that row is ``kept``. A task
-    holds two blocks of about ``block_rows`` vectors. The rotation is fitted on a sample of two
-    million numbers; it affects only speed.
+    Rows are linked if their vectors have the same length and a cosine of at least ``threshold``.
+    ``n_links`` counts a row's direct links, ``component_id`` is the least id that links reach, and
+    that row is ``kept``. A task holds two blocks of about ``block_rows`` vectors: by default 32 MB
+    each, or less if that would leave cores idle. The rotation is fitted on a sample of two million
+    numbers. Both affect only speed.
 
     A vector that ``checked_vectors`` rejects links with nothing. Equal vectors are compared once
     and link with each other, so a repeated row links with its repeats. A null id ranks last. No
-    embeddings give no rows.
+    embeddings give no rows. Other columns are ignored.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
     return settle(embeddings.sparkSession, lambda: _classes(embeddings, threshold, block_rows))
 
 
-def _classes(embeddings: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    rows, dimension = checked_vectors(embeddings)
-    copies = rows.dropna(subset="vector").groupBy("vector")
+def _classes(embeddings: DataFrame, threshold: float, block_rows: int | None) -> DataFrame:
+    rows = checked_vectors(embeddings)
+    usable = rows.dropna(subset="vector")
     nodes = materialize(
-        copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn(
-            "node", F.monotonically_increasing_id()
-        )
+        usable.groupBy("vector")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumns({"node": F.monotonically_increasing_id(), "digest": _digest()})
     )
-    tallies = embeddings.sparkSession.createDataFrame([], _TALLIES)
-    if dimension:
-        axes = _principal_axes(nodes, dimension)
-        tiles = spread(_tiles(nodes, axes[:, 0], threshold, block_rows), ["low", "high"])
-        tallies = materialize(
-            tiles.groupBy("low", "high").applyInArrow(
-                lambda tile: _compare_tile(tile, axes, threshold), _TALLIES
-            )
-        )
+    found = [_tallies(own, size, threshold, block_rows) for size, own in spaces(nodes).items()]
+    nothing = embeddings.sparkSession.createDataFrame([], _TALLIES)
+    tallies = reduce(DataFrame.union, found or [nothing])
 
     counts = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = with_smallest(nodes.drop("vector"), tallies.select("node", "root"), "first_id")
-    classes = classes.join(counts, "node", "left").join(nodes.select("node", "vector"), "node")
+    classes = materialize(classes.join(counts, "node", "left"))
+    placed = salted_lookup(
+        usable.select("vec_id", _digest().alias("digest")),
+        classes,
+        ["digest"],
+        uses="copies",
+        scatter=["vec_id"],
+        at_most=classes.count(),
+    )
     component_id = F.coalesce("smallest", "vec_id")
-    # Unusable rows bypass the join, where they would all share one key.
-    usable = rows.dropna(subset="vector").join(classes, "vector")
-    return usable.unionByName(rows.where("vector IS NULL"), allowMissingColumns=True).select(
+    return placed.unionByName(rows.where("vector IS NULL"), allowMissingColumns=True).select(
         "vec_id",
         F.expr("coalesce(n_links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         component_id.alias("component_id"),
@@ -85,6 +99,34 @@ def _classes(embeddings: DataFrame, threshold: float, block_rows: int) -> DataFr
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for a vector in joins."""
+    return F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
+
+
+def _tallies(
+    nodes: DataFrame, dimension: int, threshold: float, block_rows: int | None
+) -> DataFrame:
+    """The stored ``_TALLIES`` of the nodes of one dimension, with no pair left in doubt."""
+    if not block_rows:
+        n_blocks = math.isqrt(4 * nodes.sparkSession.sparkContext.defaultParallelism)
+        block_rows = max(_PANEL, min(_BLOCK_VALUES // dimension, nodes.count() // n_blocks + 1))
+    axes = _principal_axes(nodes, dimension)
+    blocks = spread(_in_blocks(nodes, axes[:, 0], threshold, block_rows), ["block"])
+    panels = blocks.groupBy("block").applyInArrow(lambda block: _packed(block, axes), _PANELS)
+    tiles = (
+        materialize(panels)
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+    tiles = spread(tiles, ["low", "high"]).groupBy("low", "high")
+    tallies = materialize(tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), _TALLIES))
+    doubts = materialize(tallies.where("n_links IS NULL"))
+    if doubts.isEmpty():
+        return tallies
+    return tallies.dropna().union(materialize(_settled(doubts, nodes, threshold)))
+
+
 def _principal_axes(nodes: DataFrame, dimension: int) -> np.ndarray:
     """An orthonormal basis, in columns, by falling variance."""
     size = max(1, _SAMPLE_VALUES // dimension)
@@ -93,8 +135,8 @@ def _principal_axes(nodes: DataFrame, dimension: int) -> np.ndarray:
     return np.linalg.eigh(centred.T @ centred)[1][:, ::-1].copy()
 
 
-def _tiles(nodes: DataFrame, axis: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
-    """Copy each vector to the tiles of its block with every block that it could link with.
+def _in_blocks(nodes: DataFrame, axis: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
+    """Add each vector's ``block``, and the ``first`` and ``last`` block that it could link with.
 
     A histogram along the axis gives each bin a range of places, among which its vectors are dealt
     by hash, so a crowd in one bin is still cut into blocks.
@@ -109,7 +151,7 @@ def _tiles(nodes: DataFrame, axis: np.ndarray, threshold: float, block_rows: int
     histogram = binned.groupBy("bin").count().toArrow()
     bins = histogram["bin"].to_numpy()
     places = bounds_of(np.bincount(bins, histogram["count"], _BINS).astype(np.int64))
-    reach = math.ceil(math.sqrt(2 - 2 * threshold + _ROUNDING) / 2 * _BINS)
+    reach = math.ceil(math.sqrt(2 - 2 * threshold) / 2 * _BINS) + 1
     layout = pa.table(
         {
             "bin": bins,
@@ -120,73 +162,95 @@ def _tiles(nodes: DataFrame, axis: np.ndarray, threshold: float, block_rows: int
         }
     )
     block = F.expr(f"(start + pmod(xxhash64(node), size)) div {block_rows}")
-    return (
-        binned.join(F.broadcast(nodes.sparkSession.createDataFrame(layout)), "bin", "left")
-        .withColumns({"block": block, "other": F.explode(F.sequence("first", "last"))})
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("low", "high", "block", "node", "copies", "vector")
+    laid_out = binned.join(F.broadcast(nodes.sparkSession.createDataFrame(layout)), "bin", "left")
+    return laid_out.select(block.alias("block"), "first", "last", "node", "copies", "vector")
+
+
+def _packed(block: pa.Table, axes: np.ndarray) -> pa.Table:
+    """A block as ``_PANELS``."""
+    bounds = np.append(np.arange(0, len(block), _PANEL), len(block))
+    parts = (block["vector"][start:stop] for start, stop in itertools.pairwise(bounds))
+    rotated = [(unit(matrix(part)) @ axes).astype(np.float32).tobytes() for part in parts]
+    reach = block["block"][0].as_py(), np.min(block["first"]), np.max(block["last"])
+    return pa.table(
+        {name: [value] * len(rotated) for name, value in zip(["block", "first", "last"], reach)}
+        | {name: lists(block[name].to_numpy(), bounds) for name in ("node", "copies")}
+        | {"rotated": rotated}
     )
 
 
-def _compare_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector: the rows that it links with here, and its root in the tile."""
-    node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    vectors = _Rotated(matrix(tile["vector"]), axes)
+    node, copies, block = flat(tile["node"]), flat(tile["copies"]), tile["block"].to_pylist()
+    panels = [_Panel(own.as_buffer(), len(ids)) for own, ids in zip(tile["rotated"], tile["node"])]
+    starts, is_diagonal = bounds_of([*map(len, tile["node"])]), tile["low"][0] == tile["high"][0]
     n_links, root = np.zeros(len(node), np.int64), np.arange(len(node))
-    for left in _panels(block == low):
-        for right in _panels(block == high):
-            if low == high and left[0] > right[0]:
-                continue
-            a, b = vectors.close_pairs(left, right, threshold)
-            if low == high:
-                a, b = a[a < b], b[a < b]
-            if len(a):
-                np.add.at(n_links, a, copies[b])
-                np.add.at(n_links, b, copies[a])
-                root = roots(len(node), root[a], root[b])[root]
-    return pa.table({"node": node, "root": node[root], "n_links": n_links}).filter(n_links > 0)
-
-
-def _panels(chosen: np.ndarray) -> Iterator[np.ndarray]:
-    rows = np.flatnonzero(chosen)
-    return (rows[first : first + _PANEL] for first in range(0, len(rows), _PANEL))
-
-
-class _Rotated:
+    doubts = [np.zeros((2, 0), np.int64)]
+    for left, right in itertools.combinations_with_replacement(range(len(panels)), 2):
+        if block[left] == block[right] and not is_diagonal:
+            continue
+        i, j, sure = panels[left].close_pairs(panels[right], threshold)
+        pairs = np.stack([starts[left] + i, starts[right] + j])
+        once = pairs[0] < pairs[1]
+        if not sure.all():
+            doubts.append(node[pairs[:, once & ~sure]])
+        a, b = pairs[:, once & sure]
+        if len(a):
+            np.add.at(n_links, a, copies[b])
+            np.add.at(n_links, b, copies[a])
+            root = roots(len(node), root[a], root[b])[root]
+    linked = pa.table({"node": node, "root": node[root], "n_links": n_links}).filter(n_links > 0)
+    doubtful = pa.table(list(np.concatenate(doubts, axis=1)), ["node", "root"])
+    return pa.concat_tables([linked, doubtful], promote_options="default")
+
+
+def _settled(doubts: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The tallies of those doubtful pairs that link in double precision."""
+
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        a, b, rows = rescaled(matrix(left)), rescaled(matrix(right)), np.arange(len(left))
+        ab, aa, bb = (inner_products(x, rows, y, rows) for x, y in [(a, b), (a, a), (b, b)])
+        return pa.array(ab / np.sqrt(aa * bb))
+
+    own = nodes.select("node", "copies", "vector")
+    return (
+        doubts.join(own, "node")
+        .join(own.toDF("root", "root_copies", "root_vector"), "root")
+        .where(cosine("vector", "root_vector") >= threshold)
+        .selectExpr("stack(2, node, root, root_copies, root, root, copies)")
+    )
+
+
+class _Panel:
     """Unit vectors in PCA order, cut into a few runs of dimensions with the norm after each."""
 
-    def __init__(self, vectors: np.ndarray, axes: np.ndarray) -> None:
-        self._originals = rescaled(vectors)
-        rotated = (unit(vectors) @ axes).astype(np.float32)
-        cuts = np.unique(np.linspace(0, len(axes), _STEPS + 1).astype(int))
+    def __init__(self, packed: pa.Buffer, size: int) -> None:
+        rotated = np.frombuffer(packed, np.float32).reshape(size, -1)
+        cuts = np.unique(np.linspace(0, rotated.shape[1], _STEPS + 1).astype(int))
         self._steps = [
-            (rotated[:, start:stop].copy(), np.linalg.norm(rotated[:, stop:], axis=1))
-            for start, stop in zip(cuts, cuts[1:])
+            (rotated[:, start:stop], np.linalg.norm(rotated[:, stop:], axis=1))
+            for start, stop in itertools.pairwise(cuts)
         ]
+        # Four times the most that single precision can be off over so many dimensions.
+        self._rounding = (rotated.shape[1] + 16) * 2.0**-22
 
-    def close_pairs(
-        self, left: np.ndarray, right: np.ndarray, threshold: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Whole panels are multiplied while many pairs are alive, and then only the survivors."""
-        floor, steps = threshold - _ROUNDING, iter(self._steps)
-        partial = np.zeros((len(left), len(right)), np.float32)
-        for part, suffix in steps:
-            partial += part[left] @ part[right].T
-            alive = partial + np.outer(suffix[left], suffix[right]) >= floor
+    def close_pairs(self, other: "_Panel", threshold: float) -> tuple[np.ndarray, ...]:
+        """The rows of both panels that may link, and whether each pair is sure to.
+
+        Whole panels are multiplied while many pairs are alive, and then only the survivors.
+        """
+        floor, steps, partial = threshold - self._rounding, zip(self._steps, other._steps), 0
+        for (left, left_suffix), (right, right_suffix) in steps:
+            partial += left @ right.T
+            alive = partial + np.outer(left_suffix, right_suffix) >= floor
             if np.count_nonzero(alive) * 32 < alive.size:
                 break
 
         survivors = np.flatnonzero(alive)
-        (i, j), partial = np.divmod(survivors, len(right)), partial.ravel()[survivors]
-        for part, suffix in steps:
-            partial += np.einsum("ij,ij->i", part[left[i]], part[right[j]])
-            alive = partial + suffix[left[i]] * suffix[right[j]] >= floor
+        (i, j), partial = np.divmod(survivors, alive.shape[1]), partial.ravel()[survivors]
+        for (left, left_suffix), (right, right_suffix) in steps:
+            partial += np.einsum("ij,ij->i", left[i], right[j])
+            alive = partial + left_suffix[i] * right_suffix[j] >= floor
             i, j, partial = i[alive], j[alive], partial[alive]
-
-        linked = partial >= threshold + _ROUNDING
-        if not linked.all():
-            a, b, x, y = self._originals[left], self._originals[right], i[~linked], j[~linked]
-            norms = np.sqrt(inner_products(a, x, a, x) * inner_products(b, y, b, y))
-            linked[~linked] = inner_products(a, x, b, y) / norms >= threshold
-        return left[i[linked]], right[j[linked]]
+        return i, j, partial >= threshold + self._rounding

@@ -9,6 +9,7 @@ ratio is calibrated against brute force, so that recall holds however the data i
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from matchlytics.llm.arrays import bounds_of, expand, flat, lists
 from matchlytics.llm.centroids import CentroidGraph, as_queries
 from matchlytics.llm.sharing import share
-from matchlytics.llm.vectors import checked_vectors, draw, inner_products, matrix
+from matchlytics.llm.vectors import checked_vectors, draw, inner_products, matrix, spaces
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.windows import top_rows
 from matchlytics.sources.scratch import materialize, settle
@@ -69,29 +70,33 @@ def nearest_neighbours(
 
     ``score`` is the exact inner product in double precision, and ties go to the smaller id. Rows
     with a null id, or with a vector that ``checked_vectors`` rejects, take no part. Of rows that
-    share an id, the least vector stands for all. If either table is empty there are no rows.
+    share an id, the least vector stands for all. A query is compared with the vectors of its own
+    length, and each length gets an index. If either table is empty there are no rows. Other columns
+    are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
 
     def compute() -> DataFrame:
-        (vectors, dimension), (asked, own) = usable_rows(embeddings), usable_rows(queries)
-        if not dimension or own != dimension:
-            return embeddings.sparkSession.createDataFrame([], NEIGHBOURS)
-        index = build_index(vectors, dimension, settings)
-        return search(index, asked, k, calibrate(index, vectors, asked, k)[0])
+        indexed, found = spaces(usable_rows(embeddings)), []
+        for dimension, asked in spaces(usable_rows(queries)).items():
+            if dimension in indexed:
+                index = build_index(indexed[dimension], dimension, settings)
+                ratio, _ = calibrate(index, indexed[dimension], asked, k)
+                found.append(search(index, asked, k, ratio))
+        nothing = embeddings.sparkSession.createDataFrame([], NEIGHBOURS)
+        return reduce(DataFrame.union, found or [nothing])
 
     return settle(embeddings.sparkSession, compute)
 
 
-def usable_rows(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """A stored table with one usable ``vector`` per ``vec_id``, and their dimension."""
-    rows, dimension = checked_vectors(embeddings)
-    return materialize(top_rows(rows.dropna(), ["vec_id"], ["vector"])), dimension
+def usable_rows(embeddings: DataFrame) -> DataFrame:
+    """A stored table with one usable ``vector`` per ``vec_id``."""
+    return materialize(top_rows(checked_vectors(embeddings).dropna(), ["vec_id"], ["vector"]))
 
 
 def build_index(vectors: DataFrame, dimension: int, settings: IndexSettings) -> PostingIndex:
-    """Index all of ``usable_rows``, of which there must be at least one."""
+    """Index all ``usable_rows`` of one dimension, of which there must be at least one."""
     length = F.aggregate("vector", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
     total, longest = vectors.agg(F.count("*"), F.max(length)).first()
     n_lists = min(settings.max_lists, round(2 * math.sqrt(total)))

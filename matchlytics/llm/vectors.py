@@ -9,20 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def checked_vectors(embeddings: DataFrame) -> tuple[DataFrame, int]:
-    """Every row's ``vec_id`` and ``vector`` in double precision, and the vectors' dimension.
+def checked_vectors(embeddings: DataFrame) -> DataFrame:
+    """Every row's ``vec_id`` and ``vector`` in double precision.
 
-    ``vector`` is null if the embedding is null, zero, holds a null or non-finite component, or
-    differs in length from the most common of the others. With no usable row the dimension is 0.
+    ``vector`` is null if the embedding is null, zero, or holds a null or non-finite component.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    size = F.when(finite & F.exists(vector, lambda value: value != 0), F.size(vector))
-    sizes = embeddings.select(size.alias("size")).groupBy("size").count().dropna()
-    commonest = sizes.orderBy(F.desc("count"), "size").first()
-    dimension = commonest["size"] if commonest else 0
-    usable = F.when(size == dimension, vector)
-    return embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector")), dimension
+    usable = F.when(finite & F.exists(vector, lambda value: value != 0), vector)
+    return embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector"))
+
+
+def spaces(vectors: DataFrame) -> dict[int, DataFrame]:
+    """A stored table's rows by the length of their ``vector``. Each length is its own space."""
+    length = F.size("vector")
+    lengths = sorted(row[0] for row in vectors.select(length).distinct().collect())
+    if len(lengths) == 1:
+        return {lengths[0]: vectors}
+    return {dimension: vectors.where(length == dimension) for dimension in lengths}
 
 
 def draw(rows: DataFrame, key: Column, total: int, size: int) -> pa.Table:

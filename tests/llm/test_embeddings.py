@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from matchlytics.llm.arrays import roots
 from matchlytics.llm.centroids import CentroidGraph, as_queries
 from matchlytics.llm.embedding_dedup import embedding_classes
 from matchlytics.llm.neighbours import IndexSettings, nearest_neighbours
+from matchlytics.llm.queries import embedding_neighbours
 from tests.llm.corpus import EMBEDDINGS, with_clashes
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -45,6 +47,26 @@ def test_neighbours_reach_the_recall_with_exact_scores(spark, noise):
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
 
 
+def test_the_sample_embeddings_neighbours_reach_the_recall(spark, data_root):
+    given = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet")
+    ids, vectors = given["vec_id"].to_numpy(), np.array(given["embedding"].to_pylist())
+    scores = np.where(ids[ids % 20 == 0, None] == ids, -np.inf, vectors[ids % 20 == 0] @ vectors.T)
+    best = zip(ids[ids % 20 == 0], ids[np.argsort(-scores)[:, :20]])
+    truth = {(own, other) for own, others in best for other in others}
+    found = embedding_neighbours(spark, f"{data_root}/sf0.1").select("query_id", "vec_id").collect()
+    assert len(found) == len(truth) and len(truth & set(found)) >= 0.9 * len(truth)
+
+
+def test_each_length_is_a_space_of_its_own(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [0.0, -1.0], [5.0]]
+    vectors += [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.0, 2.0, 4.0]]
+    rows = spark.createDataFrame(enumerate(vectors), EMBEDDINGS)
+    found = nearest_neighbours(rows, rows.where("vec_id IN (0, 4, 5, 7)"), 1).collect()
+    assert sorted(found) == [(0, 1, 1, 2.0), (5, 1, 7, 17.0), (7, 1, 5, 17.0)]
+    classes = [row[1:3] for row in sorted(embedding_classes(rows).collect())]
+    assert classes == [(1, 0), (1, 0), (0, 2), (0, 3), (0, 4), (2, 5), (2, 5), (2, 5)]
+
+
 def test_the_graph_walk_finds_the_lists_within_the_ratio_and_few_others():
     vectors = clustered(2, 4000, 16, 0.4)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
