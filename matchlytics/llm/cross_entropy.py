@@ -76,7 +76,7 @@ def cross_entropy_difference(
     Tokens are lower-cased words and one end mark, so a null or empty text has one token. Every row
     is a document: repeats are counted and scored again, and null ids pass through. Without target
     rows all words are unknown, and no documents give no rows. Other columns are ignored. A text is
-    never split, so one that exceeds ``chunk_bytes`` takes about twenty times its size in memory.
+    never split, so one that exceeds ``chunk_bytes`` needs memory in proportion.
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), flag)

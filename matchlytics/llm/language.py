@@ -127,8 +127,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     its lead over the next language. Ties go to the language that sorts first. A text that is null
     or has no letter, or any text if no language was learned, is ``und`` with score 0. Rows are
     judged one by one without a shuffle, so repeated rows and null ids pass through, and no
-    documents give no rows. Other columns are ignored. A text is never split, and takes about twenty
-    times its size in memory.
+    documents give no rows. Other columns are ignored. A text is never split, so a very long one
+    needs memory in proportion.
     """
     verdicts = docs.select("doc_id", _verdict(docs.sparkSession, filters).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")

@@ -69,7 +69,7 @@ def scan_licenses(
 
     Whole texts are scanned, without a shuffle. A null or empty text has no words and empty lists.
     Repeated rows and null ids pass through, and no documents give no rows. Other columns are
-    ignored. A text is never split, and takes about twenty times its size in memory.
+    ignored. A text is never split, so a very long one needs memory in proportion.
     """
     scanner = _Scanner(phrases, templates, min_match, max_gap, min_coverage)
     shared = share(docs.sparkSession, scanner)

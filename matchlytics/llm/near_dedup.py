@@ -37,7 +37,7 @@ def duplicate_classes(docs: DataFrame, matcher: ShingleMatcher = ShingleMatcher(
     one shingle, and a text without words matches only equal texts; null counts as empty.
     Rows equal in id and text are one document, and get the same answer. A null id ranks last,
     and texts that share an id rank by their digest. No documents give no rows, and other columns
-    never clash. A text is never split, and takes about thirty times its size in memory.
+    never clash. A text is never split, so a very long one needs memory in proportion.
     """
     verdicts = settle(docs.sparkSession, lambda: _verdicts(matcher, docs))
     return verdicts.select("identity.doc_id", "class_id", "kept")

@@ -66,8 +66,8 @@ def pack_documents(
     A null or empty text is the single id ``end_id``. Every row is a document, so a repeated row
     is packed again, and a null ``doc_id`` is passed on. Equal lengths are packed in the order
     read, and no documents give no pieces. A sequence never spans tasks, so a retried task
-    replaces whole sequences. Other columns are ignored. A text is tokenised whole, which takes
-    about twenty times its size in memory.
+    replaces whole sequences. Other columns are ignored. A text is tokenised whole, so a very
+    long one needs memory in proportion.
     """
     if capacity < 1 or classes < 1 or slack < 0:
         raise ValueError("capacity and classes must be positive, and slack must not be negative")

@@ -59,7 +59,8 @@ def periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
 
     A null or empty text has no words, no runs and an empty ``collapsed``. Rows are handled one by
     one without a shuffle, so repeated rows and null ids pass through, and no documents give no
-    rows. Other columns are ignored. A text is never split: it takes about 100 bytes per word.
+    rows. Other columns are ignored. A text is never split, so a very long one needs memory in
+    proportion.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")

@@ -186,8 +186,8 @@ def score_toxicity(docs: DataFrame, voter: ExampleVoter) -> DataFrame:
     rate of the examples without a telling word.
 
     Whole texts are scored one by one without a shuffle, so repeated rows and null ids pass through,
-    and no documents give no rows. Other columns are ignored. A text is never split, and takes about
-    twenty times its size in memory.
+    and no documents give no rows. Other columns are ignored. A text is never split, so a very long
+    one needs memory in proportion.
     """
     shared = voter.on_workers or share(docs.sparkSession, voter)
     curve = {"slope": voter.slope, "intercept": voter.intercept}
