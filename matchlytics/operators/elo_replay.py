@@ -53,10 +53,11 @@ class Replay:
         known = teams.join(saved.select(*keys, "rating"), keys, "left")
         return known.fillna({"rating": self.start})
 
-    def run(self, rows: DataFrame, openings: DataFrame | None) -> DataFrame:
+    def run(self, rows: DataFrame, openings: DataFrame | None, n_segments: int = 0) -> DataFrame:
         """Rate each ladder in one task; ``openings`` gives teams their ``ratings`` by step size.
 
         Openings go in as rows with no opponent and no place in the order, which sort first.
+        Each of any ``n_segments`` gets a task of its own, which hashing them would not ensure.
         """
         carried = [*self.ladder, *SIDES, *self.keep, AMOUNT]
         if openings is not None:
@@ -65,9 +66,12 @@ class Replay:
             carried.append(_OPENING)
         rate = _rater(self.ladder, self.keep, self.steps, self.start)
         kept = rows.select(*self.keep).schema.toNullable().toDDL()
+        if n_segments:
+            rows = rows.repartitionById(n_segments, SEGMENT)
+        else:
+            rows = rows.repartition(*self.ladder)
         return (
-            rows.repartition(*self.ladder)
-            .sortWithinPartitions(*self.ladder, *self.order)
+            rows.sortWithinPartitions(*self.ladder, *self.order)
             .select(*dict.fromkeys(carried))
             .mapInArrow(rate, f"{kept}, {_RATED}")
         )

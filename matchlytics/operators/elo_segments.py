@@ -54,7 +54,8 @@ def replay_in_segments(replay: Replay, rows: DataFrame, saved: DataFrame | None)
     by_step = F.sort_array(F.collect_list(F.struct("step_no", "rating")))["rating"]
     openings = accounts.groupBy(*team, SEGMENT).agg(by_step.alias("ratings"))
     across_segments = F.expr(f"shiftleft(bigint({SEGMENT}), 36) + replay_no")
-    return split.run(segments, openings).withColumn("replay_no", across_segments).drop(SEGMENT)
+    rated = split.run(segments, openings, count)
+    return rated.withColumn("replay_no", across_segments).drop(SEGMENT)
 
 
 def _numbered(segments: DataFrame, teams: DataFrame, ladder: Sequence[str]) -> DataFrame:
