@@ -121,7 +121,7 @@ def body_lines(files: DataFrame, header: Header) -> Lines:
 
 
 def _unmarked(name: str) -> Column:
-    return F.regexp_replace(name, r"\A﻿", "").alias(name)
+    return F.regexp_replace(name, r"\A\uFEFF", "").alias(name)
 
 
 def _ended(value: Column, line_end: Column) -> dict[str, Column]:

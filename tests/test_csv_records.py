@@ -147,7 +147,7 @@ def test_pairs_are_numbered_without_gaps_in_each_bracket(spark, tmp_path):
 
 def test_reconciling_accounts_for_every_line_of_every_file(store, tmp_path):
     files = {
-        "a fine é.csv": f'﻿{HEADER}\r\n\r\nsoon,"Two\r\n""Lines""",B,x,,Cup\r\n',
+        "a fine é.csv": f'\ufeff{HEADER}\r\n\r\nsoon,"Two\r\n""Lines""",B,x,,Cup\r\n',
         "damaged.csv": f'{HEADER}\n2020-01-05,A,B,1,0,Cup\nA,B\n2020-01-05,A,B,1,0,"Cup\n\n',
         "empty.csv": "",
         "refused.csv": "date,home_team\n\n2020-01-05,A",
