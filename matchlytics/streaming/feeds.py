@@ -2,10 +2,12 @@
 
 Every batch writes the version of its tables that bears the batch's id, and reads only earlier
 versions. Spark repeats an interrupted batch with the same id and rows, so a restart neither
-loses nor double-counts anything.
+loses nor double-counts anything. Redelivered rows are recognised by their ids in Spark's own
+streaming state, which is saved with the checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,19 @@ from pyspark.sql.types import StructType
 
 from matchlytics.scaling.joins import restrict
 from matchlytics.sources import folders
-from matchlytics.sources.scratch import scratch_scope
+from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
 from matchlytics.sources.versioned import VersionedTable
 
+# State never expires here, so it is kept off the heap, and a batch saves only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -38,38 +49,42 @@ def run_batches(
     name: str,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
-    mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start handing batches to ``handle``, resuming from the store's checkpoint for ``name``.
 
     The query polls at the interval ``every``, such as ``"1 minute"``. Without one it works
-    through what has arrived and then ends.
+    through what has arrived and then ends. A ``stateful`` stream, one that drops duplicates or
+    aggregates, hands over its new and changed rows.
     """
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
-            handle(batch, batch_id)
+            # Evaluating a batch saves its state, which must happen once whatever ``handle`` reads.
+            handle(materialize(batch) if stateful else batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .foreachBatch(scoped)
-        .trigger(**trigger)
-        .start()
-    )
-
-
-def first_deliveries(rows: DataFrame, ledger: VersionedTable, batch_id: int) -> DataFrame:
-    """Append the distinct rows that are new to the ledger, and return them.
-
-    The columns by which the ledger is ordered tell its rows apart.
-    """
-    fresh, earlier = rows.distinct(), ledger.read_before(batch_id)
-    if earlier is not None:
-        fresh = fresh.join(restrict(earlier, rows, ledger.order), ledger.order, "anti")
-    ledger.write(fresh, batch_id)
-    return ledger.changes(batch_id - 1, batch_id).select(*rows.columns)
+    with _state_defaults(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update" if stateful else "append")
+            .option("checkpointLocation", store.path(f"checkpoints/{name}"))
+            .foreachBatch(scoped)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset, for queries started meanwhile."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def with_stored_rows(rows: DataFrame, table: VersionedTable, batch_id: int) -> DataFrame:

@@ -14,11 +14,13 @@ from matchlytics.operators.matches import has_scores
 from matchlytics.operators.requests import REQUEST
 from matchlytics.operators.tips import TIP, well_formed
 from matchlytics.scaling.joins import restrict
-from matchlytics.schemas import PROBABILITIES, SCORES
+from matchlytics.schemas import OUTCOMES, PROBABILITIES, SCORES
 from matchlytics.sources.scratch import materialize
 from matchlytics.sources.store import Store
 from matchlytics.sources.versioned import VersionedTable
-from matchlytics.streaming.feeds import first_deliveries, run_batches, with_stored_rows
+from matchlytics.streaming.feeds import run_batches, with_stored_rows
+
+_TOTALS = ["n_tips", "n_correct", "total_loss"]
 
 
 def answers_table(store: Store) -> VersionedTable:
@@ -44,17 +46,16 @@ def stream_matchup_scoring(
     The store's model and form are copied at the start, so retraining does not disturb the stream.
     """
     model, latest = stored_model(store), materialize(stored_latest_form(store))
-    ledger = store.live("received_requests", order=["request_id"])
     answers, refusals = answers_table(store), refusals_table(store)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, ledger, batch_id)
+    def answer(fresh: DataFrame, batch_id: int) -> None:
         scored, ok = predict_matchups(model, fresh, latest), F.col("status") == "ok"
         refused = scored.where(~ok).select(*REQUEST, F.col("status").alias("reason"))
         answers.write(scored.where(ok).select(*REQUEST, *PROBABILITIES), batch_id)
         refusals.write(refused, batch_id)
 
-    return run_batches(requests.select(*REQUEST), store, "matchup_scoring", answer, every)
+    first_deliveries = requests.select(*REQUEST).dropDuplicates(["request_id"])
+    return run_batches(first_deliveries, store, "matchup_scoring", answer, every, stateful=True)
 
 
 def stream_forecast_monitor(
@@ -62,41 +63,52 @@ def stream_forecast_monitor(
 ) -> StreamingQuery:
     """Keep ``monthly_scores_table`` current; a tip may come before or after its result.
 
-    Neither side ever expires, so both are kept as Parquet ledgers instead of in the state of a
-    stream-stream join, which would grow without limit and could not split a much-tipped match.
+    Redeliveries are dropped by id in streaming state, so a much-tipped match is spread over all
+    tasks. A stream-stream join would put its tips into one. Instead, each batch's tips are summed
+    per match and forecaster, and only the sums that still lack a result are stored.
     """
-    tip_ledger = store.live("received_tips", order=["match_id", "tip_id"])
-    result_ledger = store.live("settled_matches", order=["match_id"])
+    waiting = store.live("waiting_tips", order=["match_id"])
+    played = store.live("settled_matches", order=["match_id"])
     scores = monthly_scores_table(store)
     outcomes = results.where(has_scores() & F.isnotnull("match_date")).select(
         "match_id",
         F.trunc("match_date", "month").alias("month_start"),
         outcome_label(*SCORES).alias("result"),
     )
-    per_tip = {
-        "n_tips": F.lit(1),
-        "n_correct": is_correct().cast("int"),
-        "total_loss": surprise("result"),
-    }
     means = {
         "accuracy": F.col("n_correct") / F.col("n_tips"),
         "log_loss": F.col("total_loss") / F.col("n_tips"),
     }
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        is_tip = F.isnotnull("tip_id")
-        arrived = batch.where(~is_tip).select(*outcomes.columns)
-        new_tips = first_deliveries(batch.where(is_tip).select(*TIP), tip_ledger, batch_id)
-        new_results = first_deliveries(arrived, result_ledger, batch_id)
-        tipped = restrict(result_ledger.read(batch_id), new_tips, ["match_id"])
-        settled = new_tips.join(tipped, "match_id")
-        if (earlier_tips := tip_ledger.read_before(batch_id)) is not None:
-            waiting = restrict(earlier_tips, new_results, ["match_id"])
-            settled = settled.unionByName(waiting.join(new_results, "match_id"))
-        additions = settled.withColumns(per_tip).select(*scores.key, *per_tip)
-        totals = with_stored_rows(additions, scores, batch_id).groupBy(*scores.key)
-        totals = totals.agg(*(F.sum(name).alias(name) for name in per_tip))
+    def score(fresh: DataFrame, batch_id: int) -> None:
+        is_tip, ending = F.isnotnull("tip_id"), ["match_id", "result"]
+        new_tips = materialize(_totals_by_possible_result(fresh.where(is_tip).select(*TIP)))
+        new_results = fresh.where(~is_tip).select(*outcomes.columns)
+        played.write(new_results, batch_id)
+        known = restrict(played.read(batch_id), new_tips, ["match_id"])
+        waiting.write(new_tips.join(known, "match_id", "anti"), batch_id)
+
+        settled = new_tips.join(known, ending)
+        if (earlier := waiting.read_before(batch_id)) is not None:
+            awaited = restrict(earlier, new_results, ["match_id"])
+            settled = settled.unionByName(awaited.join(new_results, ending))
+        rows = with_stored_rows(settled.select(*scores.key, *_TOTALS), scores, batch_id)
+        totals = rows.groupBy(*scores.key).agg(*(F.sum(name).alias(name) for name in _TOTALS))
         scores.write(totals.withColumns(means), batch_id)
 
     both = well_formed(tips).select(*TIP).unionByName(outcomes, allowMissingColumns=True)
-    return run_batches(both, store, "forecast_monitor", score, every)
+    first_deliveries = both.dropDuplicates(["match_id", "tip_id"])
+    return run_batches(first_deliveries, store, "forecast_monitor", score, every, stateful=True)
+
+
+def _totals_by_possible_result(tips: DataFrame) -> DataFrame:
+    """What each forecaster's tips on a match will add to their ``_TOTALS``, however it ends."""
+    return (
+        tips.withColumn("result", F.explode(F.lit(list(OUTCOMES))))
+        .groupBy("match_id", "forecaster", "result")
+        .agg(
+            F.count("*").alias("n_tips"),
+            F.count_if(is_correct()).alias("n_correct"),
+            F.sum(surprise("result")).alias("total_loss"),
+        )
+    )

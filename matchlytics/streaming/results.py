@@ -17,7 +17,7 @@ from matchlytics.operators.form import (
 from matchlytics.schemas import POOL, RESULT_UPDATES, SIDES, TEAM
 from matchlytics.sources.store import Store
 from matchlytics.sources.versioned import VersionedTable
-from matchlytics.streaming.feeds import first_deliveries, run_batches, with_stored_rows
+from matchlytics.streaming.feeds import run_batches, with_stored_rows
 
 # A result is late if it arrives more than this many days after its match.
 LATE_AFTER_DAYS = 7
@@ -52,13 +52,11 @@ def stream_result_upserts(
     updates: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``newest_results_table`` current, whatever the order and repeats of the feed."""
-    ledger = store.live("received_updates", order=["update_id"])
     newest = newest_results_table(store)
     version = ["sent_at", "update_id"]
     content = [name for name in RESULT_UPDATES.names if name not in ("match_id", *version)]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, ledger, batch_id)
+    def upsert(fresh: DataFrame, batch_id: int) -> None:
         merged = (
             with_stored_rows(fresh.withColumn("n_versions", F.lit(1)), newest, batch_id)
             .groupBy("match_id")
@@ -69,7 +67,8 @@ def stream_result_upserts(
         )
         newest.write(merged.select("match_id", "n_versions", "newest.*"), batch_id)
 
-    return run_batches(updates, store, "result_upserts", upsert, every)
+    first_deliveries = updates.dropDuplicates(["update_id"])
+    return run_batches(first_deliveries, store, "result_upserts", upsert, every, stateful=True)
 
 
 def stream_elo_ratings(
@@ -131,13 +130,5 @@ def stream_late_results(
         F.count_if(is_late).alias("n_late"),
         F.min(F.when(is_late, F.col("match_date"))).alias("earliest_late_date"),
     )
-    table = lateness_table(store)
-
-    def upsert(changed_weeks: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            # Spark saves the aggregate's state only when the batch is evaluated.
-            changed_weeks.write.format("noop").mode("append").save()
-        else:
-            table.write(changed_weeks, batch_id)
-
-    return run_batches(weeks, store, "late_results", upsert, every, mode="update")
+    upsert = lateness_table(store).write
+    return run_batches(weeks, store, "late_results", upsert, every, stateful=True)

@@ -8,6 +8,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from matchlytics.jobs.forecast import answer_matchups
 from matchlytics.jobs.prepare import build_feature_tables
@@ -25,6 +26,7 @@ from tests import samples
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 N_FILES = 3
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 @pytest.fixture
@@ -81,7 +83,7 @@ def test_resumed_stream_matches_its_sql(run_interrupted, awkward_dir, store, job
     assert_same_rows(table(store).read().select(*expected.column_names), expected)
 
 
-def test_a_long_stream_keeps_few_files_and_prunes_its_ledger(spark, store, tmp_path, capsys):
+def test_redeliveries_are_recognised_in_streaming_state_after_a_restart(spark, store, tmp_path):
     (folder := tmp_path / "feed").mkdir()
     sent = datetime.datetime(2026, 1, 1)
 
@@ -92,15 +94,65 @@ def test_a_long_stream_keeps_few_files_and_prunes_its_ledger(spark, store, tmp_p
             pq.write_table(samples.as_arrow("result_updates", rows), folder / f"{batch}.parquet")
             os.utime(folder / f"{batch}.parquet", (time.time() - 100 + batch,) * 2)
         feed = read_feed(spark, str(folder), TABLES["result_updates"], files_per_batch=1)
-        results.stream_result_upserts(feed, store).awaitTermination()
+        stream = results.stream_result_upserts(feed, store)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators
 
     deliver(range(20))
-    deliver(range(20, 40))
+    (state,) = deliver(range(20, 40))
     newest = results.newest_results_table(store).read()
     newest = newest.select("match_id", "update_id", "n_versions")
     assert rows_of(newest) == [(no, range(no, 40, 7)[-1], len(range(no, 40, 7))) for no in range(7)]
+    assert state.numRowsTotal == 40 and "rocksdbSstFileSize" in state.customMetrics
+    assert sorted(os.listdir(store.path(""))) == ["checkpoints", "newest_results"]
+    assert spark.conf.get(STATE_PROVIDER, None) is None
+
+
+def test_a_state_store_chosen_by_the_session_is_kept(spark, awkward_dir, store, configure):
+    chosen = spark.conf.get(STATE_PROVIDER)
+    configure({STATE_PROVIDER: chosen})
+    feed = read_feed(spark, table_path(awkward_dir, "raw_matches"), TABLES["raw_matches"])
+    stream = results.stream_late_results(feed, store)
+    stream.awaitTermination()
+    assert "rocksdbSstFileSize" not in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(STATE_PROVIDER, None) == chosen
+
+
+def test_a_much_tipped_match_waits_for_its_result_as_a_few_sums(spark, store, tmp_path):
+    history = samples.results(spark, samples.TEN_MATCHES).where("match_id = 1")
+    history = history.withColumns({"home_score": F.lit(2), "away_score": F.lit(0)})
+    tips = spark.range(3000).selectExpr(
+        "id AS tip_id",
+        "1L AS match_id",
+        "if(id % 3 = 0, 'right', 'wrong') AS forecaster",
+        "timestamp_ntz'2026-01-01' AS issued_at",
+        "if(id % 3 = 0, 0.25D, 0.5D) AS p_away",
+        "0.25D AS p_draw",
+        "if(id % 3 = 0, 0.5D, 0.25D) AS p_home",
+    )
+
+    def deliver(**tables):
+        for name, rows in tables.items():
+            rows.write.mode("append").parquet(str(tmp_path / name))
+        feeds = (read_feed(spark, str(tmp_path / name), TABLES[name]) for name in tables)
+        forecasts.stream_forecast_monitor(*feeds, store).awaitTermination()
+        scores = forecasts.monthly_scores_table(store).read()
+        odds = F.round(F.exp("log_loss"), 9)
+        return rows_of(scores.select("forecaster", "n_tips", "accuracy", odds))
+
+    assert deliver(match_tips=tips.where("tip_id < 1500"), raw_matches=history.limit(0)) == []
+    expected = [("right", 1000, 1.0, 2.0), ("wrong", 2000, 0.0, 4.0)]
+    assert deliver(match_tips=tips, raw_matches=history) == expected
+    assert deliver(match_tips=tips, raw_matches=history) == expected
+    assert store.live("waiting_tips").read().count() == 6
+
+
+def test_a_table_of_many_batches_keeps_few_files_and_is_pruned_by_key(spark, store, capsys):
+    for batches in (range(20), range(20, 40)):
+        ledger = store.live("received", order=["update_id"])
+        for batch in batches:
+            ledger.write(spark.range(batch, batch + 1, numPartitions=1).toDF("update_id"), batch)
 
-    ledger = store.live("received_updates")
     assert ledger.latest() == 39 and ledger.read().count() == 40
     assert len(ledger.read().inputFiles()) == 5
     assert len(os.listdir(ledger.path)) == 10 and len(ledger.superseded()) == 5
