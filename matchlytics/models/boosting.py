@@ -1,12 +1,14 @@
 """Gradient-boosted trees from Spark MLlib, one ensemble per result against the other two."""
 
+import json
 import math
+import re
 from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.features import MISSING_FEATURES, assemble_features
@@ -92,9 +94,22 @@ def fit_ensembles(examples: DataFrame, settings: Boosting) -> list[GBTClassifica
     return side_by_side(examples.sparkSession, *(partial(fit, result) for result in OUTCOMES))
 
 
-def first_trees(ensemble: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The ensemble as it stood after fewer rounds. Only the JVM API has this constructor."""
-    jvm, fitted = SparkSession.active()._jvm, ensemble._java_obj
-    trees, weights = fitted.trees()[:rounds], fitted.treeWeights()[:rounds]
-    kind = jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    return GBTClassificationModel(kind(fitted.uid(), trees, weights)).setFeaturesCol(VECTOR)
+def tree_steps(ensemble: GBTClassificationModel, leaves: str) -> Column:
+    """What each tree adds to a row's margin, given the ensemble's ``leafCol``.
+
+    MLlib numbers a tree's leaves in the order in which its description lists them.
+    """
+    trees = re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1:]
+    values = [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
+        for tree, weight in zip(trees, ensemble.treeWeights, strict=True)
+    ]
+    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    reached = vector_to_array(F.col(leaves)).cast("array<int>")
+    return F.zip_with(table, reached, lambda own, leaf: own[leaf])
+
+
+def chance_after(steps: str, rounds: Column) -> Column:
+    """The chance that the first ``rounds`` of the ``tree_steps`` give, by MLlib's logistic loss."""
+    margin = F.aggregate(F.slice(steps, 1, rounds), F.lit(0.0), lambda so_far, step: so_far + step)
+    return 1 / (1 + F.exp(-2 * margin))

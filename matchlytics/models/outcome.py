@@ -3,6 +3,7 @@
 import json
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -17,9 +18,10 @@ from matchlytics.functions.probability import surprise
 from matchlytics.models.boosting import (
     VECTOR,
     Boosting,
+    chance_after,
     feature_vector,
-    first_trees,
     fit_ensembles,
+    tree_steps,
     weighted_examples,
 )
 from matchlytics.operators.features import model_input
@@ -50,13 +52,6 @@ class OutcomeModel:
     settings: Boosting
     typical: list[float]
 
-    def after(self, rounds: int) -> "OutcomeModel":
-        """The model that fitting for fewer rounds would have given."""
-        if not 0 < rounds <= self.settings.rounds:
-            raise ValueError(f"The model has {self.settings.rounds} rounds, not {rounds}")
-        shorter = [first_trees(ensemble, rounds) for ensemble in self.ensembles]
-        return OutcomeModel(shorter, replace(self.settings, rounds=rounds), self.typical)
-
 
 def fit_outcome_model(train: DataFrame, settings: Boosting = Boosting()) -> OutcomeModel:
     """Fit the model to rows with the five features and ``result``, which are scanned once."""
@@ -104,9 +99,23 @@ def predict_proba(model: OutcomeModel, features: DataFrame) -> DataFrame:
     for name, ensemble in zip(PROBABILITIES, model.ensembles):
         scored = _writing(ensemble, name).transform(scored)
     chances = {name: vector_to_array(F.col(name))[1] for name in PROBABILITIES}
-    total = sum(map(F.col, PROBABILITIES))
-    shares = {name: F.col(name) / total for name in PROBABILITIES}
-    return scored.drop(VECTOR).withColumns(chances).withColumns(shares)
+    return _rescaled(scored.drop(VECTOR).withColumns(chances))
+
+
+def staged_proba(model: OutcomeModel, features: DataFrame, rounds: Sequence[int]) -> DataFrame:
+    """Each row once per ``n_rounds``, with the probabilities of a fit that had stopped there.
+
+    The trees are walked once, however many stages are asked for.
+    """
+    if not all(0 < n_rounds <= model.settings.rounds for n_rounds in rounds):
+        raise ValueError(f"The model has {model.settings.rounds} rounds; cannot stop at {rounds}")
+    scored = features.select("*", feature_vector())
+    for name, ensemble in zip(PROBABILITIES, model.ensembles):
+        walked = _writing(ensemble, name).setLeafCol("_leaves").transform(scored)
+        scored = walked.withColumn(name, tree_steps(ensemble, "_leaves")).drop("_leaves")
+    stages = scored.drop(VECTOR).withColumn("n_rounds", F.explode(F.lit(sorted(set(rounds)))))
+    chances = {name: chance_after(name, F.col("n_rounds")) for name in PROBABILITIES}
+    return _rescaled(stages.withColumns(chances))
 
 
 def as_pipeline(model: OutcomeModel) -> PipelineModel:
@@ -171,6 +180,11 @@ def saved_trees(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _rescaled(chances: DataFrame) -> DataFrame:
+    total = sum(map(F.col, PROBABILITIES))
+    return chances.withColumns({name: F.col(name) / total for name in PROBABILITIES})
+
+
 def _writing(ensemble: GBTClassificationModel, name: str) -> GBTClassificationModel:
     """A copy whose only output is its pair of chances, in the named column."""
     unwanted = {ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}

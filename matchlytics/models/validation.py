@@ -6,6 +6,7 @@ times, so it should be a stored table.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +19,7 @@ from matchlytics.models.outcome import (
     choose_min_leaf,
     fit_outcome_model,
     predict_proba,
+    staged_proba,
 )
 from matchlytics.operators.evaluation import forecast_scores
 from matchlytics.operators.split import SEED, stratified_split
@@ -59,8 +61,9 @@ def tune_outcome_model(
 ) -> tuple[DataFrame, OutcomeModel]:
     """Held-out scores for every depth and number of rounds, and the model with the least loss.
 
-    Each depth is fitted once, since a shorter run is the start of a longer one. All candidates have
-    the leaf size that ordinary training would choose, which the held-out matches do not affect.
+    Each depth is fitted once, since a shorter run is the start of a longer one; a shorter run that
+    wins is then fitted by itself. All candidates have the leaf size that ordinary training would
+    choose, which the held-out matches do not affect.
     """
     split = stratified_split(labelled)
     train, held_out = split.where("NOT is_test"), split.where("is_test")
@@ -69,16 +72,12 @@ def tune_outcome_model(
     min_leaf = choose_min_leaf(weighted_examples(train))
     longest_runs = (Boosting(max(rounds), depth, min_leaf=min_leaf) for depth in depths)
     fits = (partial(fit_outcome_model, train, settings) for settings in longest_runs)
-    candidates = {
-        (longest.settings.depth, n_rounds): longest.after(n_rounds)
-        for longest in side_by_side(labelled.sparkSession, *fits)
-        for n_rounds in rounds
-    }
+    by_depth = dict(zip(depths, side_by_side(labelled.sparkSession, *fits)))
 
     names = ["max_depth", "n_rounds"]
     scored = (
-        predict_proba(model, held_out).withColumns(dict(zip(names, map(F.lit, settings))))
-        for settings, model in candidates.items()
+        staged_proba(model, held_out, rounds).withColumn("max_depth", F.lit(depth))
+        for depth, model in by_depth.items()
     )
     scores = materialize(forecast_scores(reduce(DataFrame.union, scored), names, "n_test"))
     best = scores.orderBy("log_loss", *names).first()
@@ -86,7 +85,10 @@ def tune_outcome_model(
     n_train = F.lit(train.count()).cast("long").alias("n_train")
     report = scores.select(*names, n_train, "n_test", "log_loss", "accuracy")
     report = report.withColumn("is_best", is_best)
-    return report, candidates[best.max_depth, best.n_rounds]
+    winner = by_depth[best.max_depth]
+    if best.n_rounds < winner.settings.rounds:
+        winner = fit_outcome_model(train, replace(winner.settings, rounds=best.n_rounds))
+    return report, winner
 
 
 def with_donor(rows: DataFrame, seed: int = SEED) -> DataFrame:

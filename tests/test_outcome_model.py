@@ -50,6 +50,13 @@ def split(trained):
     return stratified_split(train.stored_training_set(trained))
 
 
+@pytest.fixture(scope="module")
+def stopped_at(split, model):
+    """The model fitted anew, for the given number of rounds."""
+    rows = split.where("NOT is_test")
+    return lambda rounds: fit_outcome_model(rows, replace(model.settings, rounds=rounds))
+
+
 def test_trees_find_a_narrow_band_of_a_feature(spark):
     x = np.random.default_rng(0).integers(0, [200, 16, 16, 60, 60], (4000, 5)) / [1, 5, 5, 5, 5]
     results = np.select([x[:, 1] == 1.4, (x[:, 0] >= 190) & (x[:, 0] <= 196)], [2, 1], 0)
@@ -59,7 +66,12 @@ def test_trees_find_a_narrow_band_of_a_feature(spark):
     assert (scored[PROBABILITIES].to_numpy().argmax(axis=1) == results).all()
 
     shorter = fit_outcome_model(rows, replace(fitted.settings, rounds=2))
-    assert_same_rows(predict_proba(fitted.after(2), rows), predict_proba(shorter, rows))
+    stages = outcome.staged_proba(fitted, rows, [4, 2, 2])
+    for own in (shorter, fitted):
+        stage = stages.where(F.col("n_rounds") == own.settings.rounds).drop("n_rounds")
+        assert_same_rows(stage, predict_proba(own, rows))
+    with pytest.raises(ValueError, match="has 4 rounds"):
+        outcome.staged_proba(fitted, rows, [5])
     sampled = fit_outcome_model(rows, Boosting(rounds=2, max_rows=2000))
     guesses = to_pandas(predict_proba(sampled, rows))[PROBABILITIES].to_numpy().argmax(axis=1)
     assert (guesses == results).mean() > 0.99
@@ -77,13 +89,15 @@ def test_held_out_loss_beats_class_shares_and_is_reported(trained):
     assert trained.read(train.TEST_CLASS_REPORT).count() == 5
 
 
-def test_saving_replaces_a_model_only_when_complete(spark, split, model, tmp_path, monkeypatch):
-    other, path = model.after(20), str(tmp_path / "model")
-    save_model(model.after(1), path)
+def test_saving_replaces_a_model_only_when_complete(
+    spark, split, model, stopped_at, tmp_path, monkeypatch
+):
+    other, path = stopped_at(20), str(tmp_path / "model")
+    save_model(stopped_at(1), path)
     save_model(other, path)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(folders, "write_note", lambda *_: 1 / 0)
-        save_model(model.after(2), path)
+        save_model(stopped_at(2), path)
     loaded = load_model(spark, path)
     assert loaded.typical == other.typical and model.settings.min_leaf
     assert loaded.settings == Boosting(rounds=20, min_leaf=model.settings.min_leaf)
@@ -261,12 +275,14 @@ def test_rank_gap_matters_most(split, model):
     assert report[0].feature == "rank_gap" and report[0].shuffled_log_loss > 1.03 * base
 
 
-def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(split, model, store):
+def test_tuning_scores_each_candidate_as_training_would_and_saves_the_best(
+    split, model, stopped_at, store
+):
     scores = train.tune_model(split.drop("is_test"), store, rounds=[3, 6, 12]).collect()
     by_settings = {line[:2]: line for line in scores}
     assert set(by_settings) == set(itertools.product([2, 4, 6], [3, 6, 12]))
     usual = by_settings[4, 12]
-    reported = forecast_scores(predict_proba(model.after(12), split.where("is_test")))
+    reported = forecast_scores(predict_proba(stopped_at(12), split.where("is_test")))
     assert_same_rows(reported, [(usual.n_test, usual.accuracy, usual.log_loss)])
     assert usual.n_train + usual.n_test == split.count()
 
