@@ -5,7 +5,6 @@ Centroids route by Euclidean distance, so inner products are first turned into d
 by one more coordinate, which is 0 for queries.
 """
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,26 +59,25 @@ class CentroidGraph:
     def probe(self, query: np.ndarray, ratio: float, homes: np.ndarray, wanted: int) -> np.ndarray:
         """The lists at most ``ratio`` times as far from the query as its nearest, nearest first.
 
-        A best-first walk finds them. It goes on until the lists are home to ``wanted`` vectors.
+        A beam search finds the nearest, and the walk then floods outwards, a whole wave at a time.
+        It goes on until the lists are home to ``wanted`` vectors.
         """
-        seen = np.zeros(len(self.centroids), bool)
+        seen, expanded = np.zeros((2, len(self.centroids)), bool)
         fresh = np.arange(0, len(seen), max(1, len(seen) // _ENTRY_POINTS))
-        frontier, visited, beam = [], [], []
-        best, held = np.inf, 0
-        while len(fresh) or frontier:
+        lists, gaps = np.zeros(0, np.int64), np.zeros(0)
+        while True:
             seen[fresh] = True
-            for entry in zip(self.distances(query, fresh).tolist(), fresh.tolist()):
-                heapq.heappush(frontier, entry)
-            gap, own = heapq.heappop(frontier)
-            if len(beam) == _BEAM and gap > max(ratio * best, -beam[0]) and held >= wanted:
-                break
-            (heapq.heappush if len(beam) < _BEAM else heapq.heappushpop)(beam, -gap)
-            visited.append((gap, own))
-            best, held = min(best, gap), held + homes[own]
-            fresh = self.edges[own][~seen[self.edges[own]]]
-
-        gaps, lists = map(np.array, zip(*sorted(visited)))
-        return lists[(gaps <= ratio * best) | (np.cumsum(homes[lists]) - homes[lists] < wanted)]
+            lists, gaps = np.append(lists, fresh), np.append(gaps, self.distances(query, fresh))
+            order = np.lexsort((lists, gaps))
+            lists, gaps = lists[order], gaps[order]
+            kept = (gaps <= ratio * gaps[0]) | (np.cumsum(homes[lists]) - homes[lists] < wanted)
+            wave = lists[kept] if expanded[lists[:_BEAM]].all() else lists[:_BEAM]
+            wave = wave[~expanded[wave]]
+            if not len(wave):
+                return lists[kept]
+            expanded[wave] = True
+            linked = np.concatenate([self.edges[own] for own in wave])
+            fresh = np.unique(linked[~seen[linked]])
 
 
 def as_queries(vectors: np.ndarray) -> np.ndarray:

@@ -3,12 +3,13 @@
 Only the centroids and their graph are held in memory. The posting lists are a table of every
 vector, with boundary vectors in several lists, laid out in shards of equal size. A query walks the
 graph, keeps the lists within a distance ratio of its nearest, and is sent to their shards. The
-ratio is calibrated against brute force, so that recall holds however the data is spread.
+ratio is calibrated against brute force, so that recall holds however the data is spread, and
+replicas are kept only as far as they let queries read less.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -37,8 +38,8 @@ class IndexSettings:
 
     The centroids are fitted on at most ``sample_values`` numbers, and the distance ratio on at
     most ``trial_queries`` queries. A vector joins up to ``replicas`` lists within ``closure``
-    times the distance to its nearest. A task holds about ``shard_rows`` postings and
-    ``lane_queries`` queries.
+    times the distance to its nearest; calibration may lower that number to two. A task holds about
+    ``shard_rows`` postings and ``lane_queries`` queries.
     """
 
     max_lists: int = 16_384
@@ -53,14 +54,29 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """List ``i`` takes the places from ``starts[i]`` on, and is nearest to ``homes[i]`` vectors."""
+    """List ``i`` holds ``sizes[r, i]`` vectors as their ``replica`` number ``r``, from 0."""
 
     graph: CentroidGraph
     postings: DataFrame
-    starts: np.ndarray
-    homes: np.ndarray
+    sizes: np.ndarray
     settings: IndexSettings
 
+    @property
+    def starts(self) -> np.ndarray:
+        """The place of each list's first posting, followed by the number of all postings."""
+        return bounds_of(self.sizes.sum(axis=0))
+
+    @property
+    def homes(self) -> np.ndarray:
+        """To how many vectors each list is the nearest."""
+        return self.sizes[0]
+
+    def thinned(self, replicas: int) -> "PostingIndex":
+        """The index with every vector in no more than so many of its lists, the nearest."""
+        postings = self.postings.where(F.col("replica") < replicas)
+        settings = replace(self.settings, replicas=replicas)
+        return PostingIndex(self.graph, postings, self.sizes[:replicas], settings)
+
 
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, settings: IndexSettings = IndexSettings()
@@ -82,7 +98,7 @@ def nearest_neighbours(
         for dimension, asked in spaces(usable_rows(queries)).items():
             if dimension in indexed:
                 index = build_index(indexed[dimension], dimension, settings)
-                ratio, _ = calibrate(index, indexed[dimension], asked, k)
+                index, ratio, _ = calibrate(index, indexed[dimension], asked, k)
                 found.append(search(index, asked, k, ratio))
         nothing = embeddings.sparkSession.createDataFrame([], NEIGHBOURS)
         return reduce(DataFrame.union, found or [nothing])
@@ -112,10 +128,10 @@ def build_index(vectors: DataFrame, dimension: int, settings: IndexSettings) ->
 
     assigned = materialize(vectors.withColumn("lists", lists_of("vector")))
     postings = assigned.select("vec_id", "vector", F.posexplode("lists").alias("replica", "list"))
-    counts = postings.groupBy("list").agg(F.count("*"), F.count_if(F.col("replica") == 0)).toArrow()
-    sizes, homes = np.zeros((2, len(graph.centroids)), np.int64)
-    sizes[counts[0]], homes[counts[0]] = counts[1], counts[2]
-    return PostingIndex(graph, postings.drop("replica"), bounds_of(sizes), homes, settings)
+    counts = postings.groupBy("replica", "list").count().toArrow()
+    sizes = np.zeros((settings.replicas, len(graph.centroids)), np.int64)
+    sizes[counts["replica"].to_numpy(), counts["list"].to_numpy()] = counts["count"].to_numpy()
+    return PostingIndex(graph, postings, sizes, settings)
 
 
 def exact_neighbours(vectors: DataFrame, few: pa.Table, k: int) -> DataFrame:
@@ -136,30 +152,41 @@ def exact_neighbours(vectors: DataFrame, few: pa.Table, k: int) -> DataFrame:
 
 def calibrate(
     index: PostingIndex, vectors: DataFrame, queries: DataFrame, k: int
-) -> tuple[float, float]:
-    """A distance ratio that reaches the target recall on trial queries, and the recall measured."""
+) -> tuple[PostingIndex, float, float]:
+    """An index and a distance ratio that reach the target recall on trial queries, and that recall.
+
+    More replicas allow a smaller ratio but lengthen every list, so the index is ``thinned`` to the
+    number with which the trial queries read the fewest postings.
+    """
     graph, settings = index.graph, index.settings
     trials = draw(queries, F.xxhash64("vec_id"), queries.count(), settings.trial_queries)
     wanted = exact_neighbours(vectors, trials, k).select("query_id", "vec_id")
     truth = vectors.join(F.broadcast(wanted), "vec_id").toArrow()
     if not truth.num_rows:
-        return 1.0, 1.0
+        return index, 1.0, 1.0
 
     points = as_queries(matrix(trials["vector"]))
     asker = pc.index_in(truth["query_id"], trials["vec_id"]).to_numpy()
     holders = graph.assign(matrix(truth["vector"]), settings.replicas, settings.closure)
     holders = np.where(holders < 0, holders[:, :1], holders)
     gaps = np.array([graph.distances(point, slice(None)) for point in points]).clip(1e-9)
-    needed = gaps[asker[:, None], holders].min(axis=1) / gaps.min(axis=1)[asker]
+    ratios = gaps / gaps.min(axis=1, keepdims=True)
+
+    # Column r is for an index of r + 1 replicas.
+    needed = np.minimum.accumulate(ratios[asker[:, None], holders], axis=1)
+    enough = np.quantile(needed, settings.target_recall, axis=0, method="higher")
+    read = [(ratios <= own).sum(axis=0) @ held for own, held in zip(enough, index.sizes.cumsum(0))]
+    replicas = min(range(2, settings.replicas + 1), key=lambda n: read[n - 1], default=1)
+    index, holders = index.thinned(replicas), holders[:, :replicas]
 
-    ratio = float(np.quantile(needed, settings.target_recall, method="higher")) + 1e-6
+    ratio = float(enough[replicas - 1]) + 1e-6
     while True:
         probed = np.zeros(gaps.shape, bool)
         for own, point in zip(probed, points):
             own[graph.probe(point, ratio, index.homes, k + 1)] = True
         recall = float(probed[asker[:, None], holders].any(axis=1).mean())
         if recall >= settings.target_recall or ratio > gaps.max() / gaps.min():
-            return ratio, recall
+            return index, ratio, recall
         ratio += max(0.01, (ratio - 1) / 4)
 
 

@@ -7,11 +7,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from matchlytics.llm import neighbours
 from matchlytics.llm.arrays import roots
 from matchlytics.llm.centroids import CentroidGraph, as_queries
 from matchlytics.llm.embedding_dedup import embedding_classes
 from matchlytics.llm.neighbours import IndexSettings, nearest_neighbours
 from matchlytics.llm.queries import embedding_neighbours
+from matchlytics.llm.vectors import unit
 from tests.llm.corpus import EMBEDDINGS, with_clashes
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
@@ -57,6 +59,17 @@ def test_the_sample_embeddings_neighbours_reach_the_recall(spark, data_root):
     assert len(found) == len(truth) and len(truth & set(found)) >= 0.9 * len(truth)
 
 
+def test_replicas_that_save_no_reading_are_dropped_but_every_vector_stays(spark):
+    directions = unit(np.random.default_rng(4).normal(size=(1000, 64)))
+    vectors = neighbours.usable_rows(table(spark, directions))
+    full = neighbours.build_index(vectors, 64, IndexSettings(trial_queries=50))
+    index, _, recall = neighbours.calibrate(full, vectors, vectors, 10)
+    copies = Counter(row.vec_id for row in index.postings.select("vec_id").collect())
+    assert len(copies) == 1000 and 2 <= max(copies.values()) == index.settings.replicas
+    assert copies.total() == index.starts[-1] < full.starts[-1]
+    assert recall >= index.settings.target_recall
+
+
 def test_each_length_is_a_space_of_its_own(spark):
     vectors = [[1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [0.0, -1.0], [5.0]]
     vectors += [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.0, 2.0, 4.0]]
