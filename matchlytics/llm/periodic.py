@@ -7,13 +7,16 @@ from fine to coarse, and extensions leap over the runs already found, which keep
 repeated word at O(n log² n).
 """
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlytics.llm.arrays import bounds_of, lists
 from matchlytics.llm.ntt import occurrences
@@ -26,6 +29,7 @@ _REPORT = (
 # The most words that are transformed or compared in one array operation, unless one block has more.
 _WORDS_AT_ONCE = 1 << 16
 _NEVER = np.iinfo(np.int32).max
+_WORD_END = re.compile(r"(?<=\S)(?=\s)", re.ASCII)
 
 
 class Runs(NamedTuple):
@@ -62,12 +66,23 @@ def periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     rows. Other columns are ignored. A text is never split, so a very long one needs memory in
     proportion.
     """
-    if min_length < 2:
-        raise ValueError("min_length must be at least 2")
+    _require_two_words(min_length)
     report = over_text(lambda texts: _report(texts, min_length), _REPORT)
     return docs.select("doc_id", report.alias("report")).select("doc_id", "report.*")
 
 
+def drop_loops(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """All rows and columns, with each ``text`` less the words that ``periodic_runs`` drops.
+
+    A dropped word takes the blanks before it along and all other blanks stay, so lines and
+    indentation survive. A text without a run, null and empty ones included, keeps its very bytes.
+    Repeated rows are cut alike, and no column clashes. Costs are those of ``periodic_runs``.
+    """
+    _require_two_words(min_length)
+    shortened = over_text(lambda texts: _shortened(texts, min_length), "string")
+    return docs.withColumn("text", F.coalesce(shortened, "text"))
+
+
 def find_runs(words: Words, min_length: int) -> Runs:
     """The runs of all texts, as places in ``words.codes``, by start and then period."""
     # Every text gets a fence on both sides that matches nothing, so no run leaves its text.
@@ -89,6 +104,30 @@ def find_runs(words: Words, min_length: int) -> Runs:
     return Runs(runs.start - fences_before, runs.stop - fences_before, runs.period)
 
 
+def _require_two_words(min_length: int) -> None:
+    if min_length < 2:
+        raise ValueError("min_length must be at least 2")
+
+
+def _kept(words: Words, runs: Runs) -> np.ndarray:
+    """Which words lie in no run after that run's first period."""
+    size = len(words.codes) + 1
+    edges = np.bincount(runs.start + runs.period, None, size) - np.bincount(runs.stop, None, size)
+    return np.cumsum(edges[:-1]) == 0
+
+
+def _shortened(texts: pa.Array, min_length: int) -> pa.Array:
+    """Null where there is no run, so that only the texts that change are sent back."""
+    words, shortened = split_at_blanks(texts), [None] * len(texts)
+    runs = find_runs(words, min_length)
+    kept = _kept(words, runs)
+    for row in np.flatnonzero(np.diff(np.searchsorted(runs.start, words.bounds))):
+        own = kept[words.bounds[row] : words.bounds[row + 1]].tolist()
+        # Blanks after the last word are one more piece.
+        shortened[row] = "".join(compress(_WORD_END.split(texts[row].as_py()), [*own, True]))
+    return pa.array(shortened, texts.type)
+
+
 def _report(texts: pa.Array, min_length: int) -> pa.Array:
     words = split_at_blanks(texts)
     runs = find_runs(words, min_length)
@@ -98,9 +137,7 @@ def _report(texts: pa.Array, min_length: int) -> pa.Array:
         [start, runs.stop - runs.start, runs.period], ["start", "length", "period"]
     )
 
-    size = len(words.codes) + 1
-    edges = np.bincount(runs.start + runs.period, None, size) - np.bincount(runs.stop, None, size)
-    kept = np.cumsum(edges[:-1]) == 0
+    kept = _kept(words, runs)
     spelt = lists(words.vocabulary.take(words.codes[kept]), bounds_of(kept)[words.bounds])
     collapsed = pc.binary_join(spelt, pa.scalar(" ", texts.type))
     return pa.StructArray.from_arrays(

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchlytics.llm import ntt, periodic
-from matchlytics.llm.periodic import find_runs, periodic_runs
+from matchlytics.llm.periodic import drop_loops, find_runs, periodic_runs
 from matchlytics.llm.text import split_at_blanks
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -25,9 +25,9 @@ def runs_by_brute_force(words, min_length=12):
     return sorted(((*place, period) for place, period in found.items()), key=lambda r: r[::2])
 
 
-def collapsed_by_brute_force(words, runs):
+def collapsed_by_brute_force(words, runs, between=" "):
     dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
-    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+    return between.join(word for at, word in enumerate(words) if at not in dropped)
 
 
 def assert_right(texts, min_length=12):
@@ -50,6 +50,37 @@ def test_nested_and_overlapping_runs(texts, min_length):
     assert_right([*texts, texts[-1]], min_length)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(NESTED, min_size=1, max_size=4), st.integers())
+def test_dropping_loops_keeps_all_other_blanks(texts, seed):
+    rng, blanks = random.Random(seed), [" ", "\n\n", "\t", "\r\n  ", "\v", "\f"]
+    # Only ASCII blanks part words; these spellings hold other kinds.
+    spellings = {"a": "é", "b": "b\xa0b", "c": "\x1c"}
+    laid_out, expected = [], []
+    for words in texts:
+        pieces = [rng.choice(blanks) + spellings[word] for word in words]
+        runs, end = runs_by_brute_force(list(words), 4), rng.choice(["", *blanks])
+        laid_out.append("".join(pieces) + end)
+        expected.append(collapsed_by_brute_force(pieces, runs, "") + end if runs else None)
+    assert periodic._shortened(pa.array(laid_out), 4).to_pylist() == expected
+
+
+def test_dropping_loops_changes_only_looping_texts(spark):
+    clean = [(1, None), (2, ""), (3, " \n"), (4, f"  {prose(1, 50_000)}\n\nend\n")]
+    looping = [(5, "Title\n\n" + "  go on\n" * 9 + "End\n")] * 2 + [(None, "ha " * 200_000)]
+    docs = with_clashes(documents(spark, clean + looping))
+    left = drop_loops(docs)
+    assert left.columns == docs.columns
+    assert left.drop("text").collect() == docs.drop("text").collect()
+    cut = [(5, "Title\n\n  go on\nEnd\n")] * 2 + [(None, "ha ")]
+    assert left.select("doc_id", "text").collect() == clean + cut
+    assert drop_loops(documents(spark, [])).collect() == []
+
+    # Made up for the test: a text that is not valid UTF-8.
+    broken = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert drop_loops(broken).selectExpr("hex(text)").first()[0] == "61FF62"
+
+
 def test_texts_that_are_rich_in_squares():
     fibonacci = ["a", "ab"]
     while len(fibonacci[-1]) < 1500:
