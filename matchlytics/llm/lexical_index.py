@@ -2,11 +2,13 @@
 
 Each task indexes the documents that it reads, so building needs no shuffle. A segment holds all
 terms of its documents and can be searched on its own. However common a term is, none of its posting
-lists is longer than a segment.
+lists is longer than a segment. Nothing stored depends on the rest of the corpus, so new documents
+can be indexed apart and searched together with the old.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -106,6 +108,26 @@ def open_index(spark: SparkSession, path: str) -> LexicalIndex:
     )
 
 
+def combine_indexes(first: LexicalIndex, *others: LexicalIndex) -> LexicalIndex:
+    """Several indexes as one, which ranks exactly as an index of all their documents would.
+
+    No posting is rewritten. A document that is in two of them counts twice, like a repeated row.
+    """
+    parts = [first, *others]
+
+    def together(tables: Iterable[DataFrame]) -> DataFrame:
+        spaced = F.col("segment") * len(parts)
+        apart = (table.withColumn("segment", spaced + no) for no, table in enumerate(tables))
+        return reduce(DataFrame.unionByName, apart)
+
+    return LexicalIndex(
+        together(part.postings for part in parts),
+        together(part.segments for part in parts),
+        sum(part.n_docs for part in parts),
+        sum(part.n_terms for part in parts),
+    )
+
+
 def document_numbers(gaps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The numbers that the ``docs`` of consecutive posting lists stand for."""
     so_far = bounds_of(gaps)

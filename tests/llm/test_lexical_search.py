@@ -10,7 +10,7 @@ import pytest
 
 from matchlytics.llm import queries, queries_sql
 from matchlytics.llm.accumulators import Accumulators, Postings
-from matchlytics.llm.lexical_index import build_index, open_index
+from matchlytics.llm.lexical_index import build_index, combine_indexes, open_index
 from matchlytics.llm.lexical_search import Bm25, search
 from matchlytics.scaling import joins
 from tests.compare import assert_same_rows
@@ -99,3 +99,17 @@ def test_no_documents_or_no_queries(spark):
     for docs in ([], [(1, None)]):
         assert search(build_index(documents(spark, docs)), items).collect() == []
     assert search(build_index(documents(spark, [(1, "word")])), items.limit(0)).collect() == []
+
+
+def test_indexes_of_separate_deliveries_rank_as_one(spark):
+    # Each delivery has its own lengths and vocabulary, so its own statistics would rank wrongly.
+    deliveries = [
+        [(3 * no + shift, prose(no, 5 + 20 * shift, 30 << shift)) for no in range(40)]
+        for shift in range(3)
+    ]
+    deliveries += [[], [deliveries[0][0], (None, prose(0, 5, 30)), (500, None)]]
+    parts = [build_index(documents(spark, rows), segment_postings=300) for rows in deliveries]
+    index = combine_indexes(combine_indexes(*parts[:2]), *parts[2:])
+    items = [(f"q{no}", prose(no, 4, 30)) for no in range(20)]
+    expected = ranked_by_brute_force([row for rows in deliveries for row in rows], items, 5)
+    assert_same_rows(search(index, spark.createDataFrame(items, ITEMS), 5), list(expected))
