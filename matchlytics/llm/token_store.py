@@ -1,8 +1,9 @@
 """Storing a tokenised corpus as raw ids, with constant-time access by document id.
 
-Documents are sorted by id, and each task tokenises its range into shards. Only their places are
-then dealt by hash into index parts of bounded size, each with a minimal perfect hash of its own.
-``token_files`` describes the files. A retried task writes the same bytes under the same names.
+Ranges of ids are chosen from the ids alone, so the texts are read once. Each task sorts its range
+and tokenises it into shards. Only the documents' places are then dealt by hash into index parts of
+bounded size, each with a minimal perfect hash of its own. ``token_files`` describes the files. A
+retried task writes the same bytes under the same names.
 """
 
 import math
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlytics.llm.arrays import bounds_of
+from matchlytics.llm.id_ranges import in_id_order
 from matchlytics.llm.sharing import share
 from matchlytics.llm.text import slices, whole_text
 from matchlytics.llm.token_files import SLOT, IndexPart, TokenFiles
 from matchlytics.llm.tokens import ID, BatchEncoder
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.windows import running_sums
-from matchlytics.session import shuffle_partitions
 from matchlytics.sources import folders
 from matchlytics.sources.scratch import materialize, scratch_scope
 
@@ -140,14 +141,8 @@ def _write_shards(
                     rows = rows.add_column(2, "offset", pa.array(offsets))
                     yield rows.add_column(2, "shard", pa.repeat(shard, len(rows)))
 
-    by_id = F.asc_nulls_last("doc_id")
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(shuffle_partitions(docs.sparkSession), by_id)
-        .sortWithinPartitions(by_id, "text")
-        .select("doc_id", whole_text().alias("text"), F.spark_partition_id().alias("part"))
-        .mapInArrow(write, _WRITTEN)
-    )
+    rows = in_id_order(docs).select("doc_id", whole_text().alias("text"), "part")
+    return rows.mapInArrow(write, _WRITTEN)
 
 
 def _with_part(rows: DataFrame, files: TokenFiles) -> DataFrame:

@@ -6,9 +6,11 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchlytics.llm import perfect_hash, token_files
+from matchlytics.llm.id_ranges import in_id_order
 from matchlytics.llm.queries import stored_token_checksums, tokenizer_file
 from matchlytics.llm.token_files import TokenFiles
 from matchlytics.llm.token_store import fetch_documents, read_token_store, write_token_store
@@ -72,6 +74,31 @@ def test_odd_rows_round_trip_through_many_files(spark, tmp_path, monkeypatch, en
     assert all(files.get(absent) is None for absent in range(3000, 4000))
 
 
+def test_each_text_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def text_of(doc_id):
+        reads.add(1)
+        return f"document {doc_id}"
+
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.udf(text_of)("id").alias("text"))
+    write_token_store(docs, str(tmp_path / "tokens"), tokenizer_file(), end_id=2)
+    assert reads.value == 300
+
+
+def test_ranges_are_even_for_uneven_ids_and_ignore_the_layout(spark):
+    docs = spark.range(20_000).selectExpr("id * id * id * id - 1000 AS doc_id", "'' AS text")
+    rows, again = (in_id_order(own).collect() for own in (docs, docs.repartition(7)))
+    assert rows == again == sorted(rows)
+    assert np.bincount([row.part for row in rows]) == pytest.approx([5000] * 4, rel=0.15)
+
+
+def test_ids_that_doubles_cannot_tell_apart_stay_in_order(spark):
+    ids = [*range(2**63 - 5000, 2**63, 7), None]
+    docs = documents(spark, [(doc_id, "") for doc_id in reversed(ids)])
+    assert [row.doc_id for row in in_id_order(docs).collect()] == ids
+
+
 def test_empty_unfinished_and_damaged_stores(spark, tmp_path):
     empty, single = str(tmp_path / "empty"), str(tmp_path / "single")
     assert write_token_store(documents(spark, []), empty, tokenizer_file(), end_id=2).get(1) is None
