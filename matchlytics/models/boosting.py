@@ -1,17 +1,29 @@
-"""Gradient-boosted trees from Spark MLlib, one ensemble per result against the other two."""
+"""Gradient-boosted trees from Spark MLlib, one ensemble per result against the other two.
+
+MLlib's trees take no missing values, so they see the rank gap three times: with a missing one as
+level, as below all others and as above all others (Twala, Jones & Hand, 2008). By choosing a copy,
+each split learns which way to send matches without ranks. Of equally good splits MLlib takes the
+first, so a model that has met no such match treats one as level.
+"""
 
 import json
 import math
 import re
 from dataclasses import astuple, dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.operators.features import MISSING_FEATURES, assemble_features
+from matchlytics.operators.features import (
+    COLD_START,
+    MISSING_FEATURES,
+    assemble_features,
+    model_input,
+)
 from matchlytics.operators.split import SEED
 from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import FEATURES, OUTCOMES
@@ -23,6 +35,22 @@ VECTOR = "_features"
 _MAX_BINS = 256
 # MLlib runs a job per tree level, so tasks must be large enough to be worth starting.
 _ROWS_PER_TASK = 50_000
+# Even half of this, where MLlib puts its threshold, lies beyond every ``model_input``.
+_BEYOND = 1e305
+
+
+class TreeInput(NamedTuple):
+    """One place of the trees' vector: a feature, and what stands there if that is missing."""
+
+    feature: str
+    if_missing: float
+
+
+TREE_INPUTS = [
+    *(TreeInput(name, MISSING_FEATURES[name]) for name in FEATURES),
+    TreeInput("rank_gap", -_BEYOND),
+    TreeInput("rank_gap", _BEYOND),
+]
 
 
 @dataclass(frozen=True)
@@ -46,16 +74,18 @@ class Boosting:
 
 
 def feature_vector() -> Column:
-    """The model's five inputs as an MLlib vector."""
-    return array_to_vector(F.array(*assemble_features())).alias(VECTOR)
+    """The ``TREE_INPUTS`` as an MLlib vector."""
+    values = (F.expr(model_input(*place)) for place in TREE_INPUTS)
+    return array_to_vector(F.array(*values)).alias(VECTOR)
 
 
 def weighted_examples(labelled: DataFrame) -> DataFrame:
     """The distinct rows of features and ``result``, stored, with their count as ``weight``.
 
-    A faint imaginary match per result gives even an empty table a model.
+    A missing rank gap stays null. A faint imaginary match per result gives even an empty table a
+    model.
     """
-    rows = labelled.select(*assemble_features(), "result", F.lit(1.0).alias("weight"))
+    rows = labelled.select(*assemble_features(COLD_START), "result", F.lit(1.0).alias("weight"))
     imaginary = labelled.sparkSession.range(len(OUTCOMES), numPartitions=1).select(
         *(F.lit(MISSING_FEATURES[name]) for name in FEATURES),
         F.col("id").cast("int"),

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from matchlytics.functions.probability import knockout_prob
 from matchlytics.models.outcome import OutcomeModel, predict_proba
 from matchlytics.operators.brackets import tie_features
-from matchlytics.operators.features import assemble_features, check_matchups, form_with_defaults
+from matchlytics.operators.features import (
+    COLD_START,
+    assemble_features,
+    check_matchups,
+    form_with_defaults,
+)
 from matchlytics.operators.knockout import advancement_report
 from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import lookup, salted_lookup
@@ -49,10 +54,11 @@ def explain_predictions(model: OutcomeModel, features: DataFrame) -> DataFrame:
 
     The effects are exact Shapley values against a typical match, one with the median of every
     feature. The typical match's ``base_p_home`` plus a row's five ``p_home_effect`` values is its
-    ``p_home``, and likewise for the other results.
+    ``p_home``, and likewise for the other results. A missing rank gap has an effect of its own.
     """
     others = [name for name in features.columns if name not in FEATURES]
-    rows = materialize(features.select("*", F.array(*assemble_features()).alias("inputs")))
+    inputs = F.array(*assemble_features(COLD_START))
+    rows = materialize(features.select("*", inputs.alias("inputs")))
     effects = _shapley_effects(model, rows.select("inputs"))
     lines = F.arrays_zip(
         F.lit(FEATURES).alias("feature"), F.array(*FEATURES).alias("feature_value"), "effects"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.probability import surprise
 from matchlytics.models.boosting import (
+    TREE_INPUTS,
     VECTOR,
     Boosting,
     chance_after,
@@ -120,8 +121,9 @@ def staged_proba(model: OutcomeModel, features: DataFrame, rounds: Sequence[int]
 
 def as_pipeline(model: OutcomeModel) -> PipelineModel:
     """``predict_proba`` as built-in Spark ML stages, which need nothing from this library."""
-    inputs, pairs = ([f"_{name}" for name in names] for names in (FEATURES, PROBABILITIES))
-    filled = ", ".join(f"{model_input(name)} AS _{name}" for name in FEATURES)
+    inputs = {f"_input_{no}": model_input(*place) for no, place in enumerate(TREE_INPUTS)}
+    filled = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+    pairs = [f"_{name}" for name in PROBABILITIES]
     # SQL cannot index a vector, but it can read the vector's text, which loses no digit.
     chances = ", ".join(f"from_json(string({pair}), 'array<double>')[1]" for pair in pairs)
     unpacked = f"SELECT *, array({chances}) AS _c FROM __THIS__"
@@ -131,7 +133,7 @@ def as_pipeline(model: OutcomeModel) -> PipelineModel:
     return PipelineModel(
         [
             SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
-            VectorAssembler(inputCols=inputs, outputCol=VECTOR),
+            VectorAssembler(inputCols=list(inputs), outputCol=VECTOR),
             *map(_writing, model.ensembles, pairs),
             SQLTransformer(statement=rescaled),
         ]
@@ -163,19 +165,25 @@ def load_model(spark: SparkSession, path: str) -> OutcomeModel:
 
 def saved_trees(spark: SparkSession, path: str) -> DataFrame:
     """Every node of a saved model. A row goes to ``left_node`` if its feature is at most the
-    ``threshold``; a leaf has only a ``value``.
+    ``threshold``, and to ``missing_node`` if it lacks that feature; a leaf has only a ``value``.
     """
     stages = f"{folders.as_pattern(folders.last_good(spark, path))}/stages"
     nodes = spark.read.parquet(f"{stages}/*/data")
     stage = F.regexp_extract("_metadata.file_path", r"/(\d+)_[^/]+/data/[^/]+$", 1).cast("int")
+    feature, if_missing = (
+        F.get(F.lit(list(column)), "nodeData.split.featureIndex") for column in zip(*TREE_INPUTS)
+    )
+    threshold = F.get("nodeData.split.leftCategoriesOrThreshold", 0)
+    left, right = (F.expr(f"nullif(nodeData.{side}Child, -1)") for side in ("left", "right"))
     return nodes.select(
         F.get(F.lit(PROBABILITIES), stage - _FIRST_ENSEMBLE_STAGE).alias("ensemble"),
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("node_no"),
-        F.get(F.lit(FEATURES), "nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.nullif(F.col("nodeData.leftChild"), F.lit(-1)).alias("left_node"),
-        F.nullif(F.col("nodeData.rightChild"), F.lit(-1)).alias("right_node"),
+        feature.alias("feature"),
+        threshold.alias("threshold"),
+        left.alias("left_node"),
+        right.alias("right_node"),
+        F.when(if_missing <= threshold, left).otherwise(right).alias("missing_node"),
         F.col("nodeData.prediction").alias("value"),
     )
 

@@ -1,5 +1,6 @@
 """The five model features, for past matches and for pairings still to be played."""
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ COLD_START = {
     "away_goal_diff_form": 0.0,
 }
 
-# Without ranks, neither side is taken to be ahead.
+# Without ranks, neither side is taken to be ahead, unless a model has learned otherwise.
 MISSING_FEATURES = {"rank_gap": 0.0, **COLD_START}
 
 # What a bracket entrant is given when its name is not in the match history.
@@ -50,15 +51,15 @@ def fill_cold_start(features: DataFrame) -> DataFrame:
     return features.fillna(COLD_START)
 
 
-def model_input(name: str) -> str:
-    """The SQL for what the model sees of a feature: never missing, and always finite."""
-    filled = f"coalesce(nanvl({name}, NULL), {MISSING_FEATURES[name]}D)"
-    return f"greatest(-1e300, least(1e300, {filled}))"
+def model_input(name: str, if_missing: float | None) -> str:
+    """The SQL for a feature as a finite double, or ``if_missing`` where it is null or NaN."""
+    filler = "NULL" if if_missing is None else f"{if_missing}D"
+    return f"if(nanvl({name}, NULL) IS NULL, {filler}, greatest(-1e300, least(1e300, {name})))"
 
 
-def assemble_features() -> list[Column]:
-    """The model's five inputs in order, with missing values filled and all of them finite."""
-    return [F.expr(f"{model_input(name)} AS {name}") for name in FEATURES]
+def assemble_features(fillers: Mapping[str, float] = MISSING_FEATURES) -> list[Column]:
+    """The five features in order, all finite. A missing one gets its filler, or else is null."""
+    return [F.expr(f"{model_input(name, fillers.get(name))} AS {name}") for name in FEATURES]
 
 
 def side_features(log: DataFrame, side: str) -> DataFrame:

@@ -161,7 +161,7 @@ def fill_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five values that the model sees for every ranked match, none of them missing."""
+    """The five features of every ranked match, finite and with missing ones filled in."""
     unfilled = features.match_features(ranked_matches(spark, data_dir))
     return unfilled.select("match_id", *features.assemble_features())
 

@@ -15,7 +15,7 @@ from matchlytics.models import forecasts, outcome, validation
 from matchlytics.models.boosting import Boosting, weighted_examples
 from matchlytics.models.outcome import fit_outcome_model, load_model, predict_proba, save_model
 from matchlytics.operators.evaluation import forecast_scores, log_loss
-from matchlytics.operators.features import check_matchups
+from matchlytics.operators.features import assemble_features, check_matchups
 from matchlytics.operators.knockout import STAGES
 from matchlytics.operators.split import stratified_split
 from matchlytics.plans import inputs, models, steps
@@ -77,6 +77,47 @@ def test_trees_find_a_narrow_band_of_a_feature(spark):
     assert (guesses == results).mean() > 0.99
 
 
+def with_gaps(spark, gaps_and_results):
+    """Matches that differ only in their rank gap."""
+    rows = [(no, *match) for no, match in enumerate(gaps_and_results)]
+    table = spark.createDataFrame(rows, "match_id long, rank_gap double, result int")
+    return table.withColumns({name: F.lit(1.0) for name in FEATURES[1:]})
+
+
+# The side that is more than ten places ahead wins, and closer matches are drawn.
+RANKED = [(float(gap), 1 + (gap > 10) - (gap < -10)) for gap in range(-30, 31)] * 4
+
+
+@pytest.mark.parametrize(("result", "like_gap"), [(0, -20.0), (1, 0.0), (2, 20.0), (None, 0.0)])
+def test_matches_without_ranks_go_the_way_that_training_showed(spark, result, like_gap):
+    # They are too few for a leaf of their own, so every split has to give them to one side.
+    unranked = [] if result is None else [(None, result), (math.nan, result)] * 10
+    fitted = fit_outcome_model(with_gaps(spark, RANKED + unranked), Boosting(2, 2, min_leaf=50))
+    asked = with_gaps(spark, [(gap, None) for gap in (None, math.nan, like_gap)])
+    chances = to_pandas(predict_proba(fitted, asked))[PROBABILITIES].to_numpy()
+    assert (chances[0] == chances[1]).all()
+    # The imaginary matches leave traces that further splits can tell apart.
+    assert np.allclose(chances[0], chances[2], atol=1e-4)
+    assert chances[0].argmax() == (1 if result is None else result)
+
+
+def test_learned_directions_are_saved_listed_and_explained(spark, tmp_path):
+    path, rows = str(tmp_path / "model"), with_gaps(spark, RANKED + [(None, 2)] * 20)
+    save_model(fit_outcome_model(rows, Boosting(2, 2, min_leaf=50)), path)
+    loaded = load_model(spark, path)
+    asked = with_gaps(spark, [(gap, None) for gap in (None, math.nan, 0.0, math.inf, -math.inf)])
+    scored = to_pandas(predict_proba(loaded, asked))
+    assert scored[PROBABILITIES].to_numpy().argmax(axis=1).tolist() == [2, 2, 1, 2, 0]
+    assert to_pandas(PipelineModel.load(path).transform(asked)).equals(scored)
+
+    nodes = outcome.saved_trees(spark, path)
+    root = nodes.where("ensemble = 'p_home' AND tree_no = 0 AND node_no = 0").first()
+    assert (root.feature, root.threshold, root.missing_node) == ("rank_gap", 10.5, root.right_node)
+
+    lines = to_pandas(forecasts.explain_predictions(loaded, asked)).groupby("match_id")
+    assert np.allclose(lines.base_p_home.first() + lines.p_home_effect.sum(), scored.p_home)
+
+
 def test_held_out_loss_beats_class_shares_and_is_reported(trained):
     scored = to_pandas(trained.read(train.PREDICTIONS))
     assert_probabilities(scored)
@@ -154,18 +195,22 @@ def test_each_answerable_pairing_is_scored_once(
 def test_listed_trees_give_the_predicted_probabilities(spark, awkward_dir, few_rounds):
     nodes = {row[:3]: row for row in steps.fit_outcome_model(spark, awkward_dir).collect()}
 
+    def child_of(node, value):
+        if value is None:
+            return node.missing_node
+        return node.left_node if value <= node.threshold else node.right_node
+
     def chance(name, row):
         margin = 0.0
         for tree_no, weight in enumerate([1, 0.05, 0.05]):
             node = nodes[name, tree_no, 0]
             while node.feature:
-                goes_left = row[node.feature] <= node.threshold
-                node = nodes[name, tree_no, node.left_node if goes_left else node.right_node]
+                node = nodes[name, tree_no, child_of(node, row[node.feature])]
             margin += weight * node.value
         return 1 / (1 + math.exp(-2 * margin))
 
-    expected = []
-    for row in steps.assemble_features(spark, awkward_dir).collect():
+    labelled, expected = inputs.labelled_matches(spark, awkward_dir), []
+    for row in labelled.select("match_id", *assemble_features({})).collect():
         chances = [chance(name, row) for name in PROBABILITIES]
         expected.append((row.match_id, *(own / sum(chances) for own in chances)))
     scored = steps.predict_proba(spark, awkward_dir)
