@@ -17,6 +17,7 @@ from matchlytics.operators.tips import outcome_breakdown
 from matchlytics.session import build_session
 from matchlytics.sources.csv_files import DEFAULT_POOL, read_brackets, read_input
 from matchlytics.sources.editions import superseded_folders
+from matchlytics.sources.encodings import UTF_8
 from matchlytics.sources.store import Store
 from matchlytics.sources.uploads import numbered_by_name, read_upload_folder
 from matchlytics.streaming import forecasts, results
@@ -33,15 +34,19 @@ _STREAMS = {
 }
 
 
+def _csv_options(args: argparse.Namespace) -> dict[str, str | None]:
+    return {"date_format": args.date_format, "encoding": args.encoding}
+
+
 def _prepare(store: Store, args: argparse.Namespace) -> None:
     """Rate and rank raw results, and write the prepared match file."""
-    prepare.prepare_match_file(args.results, store, args.first_year, args.date_format)
+    prepare.prepare_match_file(args.results, store, args.first_year, **_csv_options(args))
 
 
 def _features(store: Store, args: argparse.Namespace) -> None:
     """Build the match and team feature tables."""
     source = args.matches or store.path(prepare.PREPARED_MATCHES)
-    prepare.build_feature_tables(source, store, args.date_format)
+    prepare.build_feature_tables(source, store, **_csv_options(args))
 
 
 def _train(store: Store, args: argparse.Namespace) -> None:
@@ -64,7 +69,7 @@ def _forecast(store: Store, args: argparse.Namespace) -> None:
 
 def _refresh(store: Store, args: argparse.Namespace) -> None:
     """Run prepare, features, train and forecast, skipping what is up to date."""
-    refresh_all(args.results, args.brackets, store, args.first_year, date_format=args.date_format)
+    refresh_all(args.results, args.brackets, store, args.first_year, **_csv_options(args))
 
 
 def _teams(store: Store, args: argparse.Namespace) -> None:
@@ -88,12 +93,16 @@ def _score(store: Store, args: argparse.Namespace) -> None:
     store.replace("matchup_answers", forecast.answer_matchups(matchups, store))
 
 
+def _upload_folder(store: Store, args: argparse.Namespace) -> DataFrame:
+    return read_upload_folder(store.spark, args.uploads, args.pool, args.encoding)
+
+
 def _ingest(store: Store, args: argparse.Namespace) -> None:
     """Check uploaded CSV files line by line, and quarantine the faulty lines."""
     if args.pool is None:
         uploads = read_input(store.spark, args.uploads, schemas.RESULT_FILES)
     else:
-        uploads = read_upload_folder(store.spark, args.uploads, args.pool)
+        uploads = _upload_folder(store, args)
     ingest.ingest_uploads(uploads, store)
 
 
@@ -102,19 +111,19 @@ def _build(store: Store, args: argparse.Namespace) -> None:
     if args.pool is None:
         uploads = read_input(store.spark, args.uploads, schemas.RESULT_FILES)
     else:
-        uploads = numbered_by_name(read_upload_folder(store.spark, args.uploads, args.pool))
+        uploads = numbered_by_name(_upload_folder(store, args))
     print(ingest.build_store(uploads, store, args.date_format, args.first_year))
 
 
 def _reconcile(store: Store, args: argparse.Namespace) -> None:
     """Account for every line of some results files, and give each file a verdict."""
-    verdicts = reconcile.reconcile_files(args.files, store, args.strict)
+    verdicts = reconcile.reconcile_files(args.files, store, args.strict, args.encoding)
     verdicts.groupBy("status").count().orderBy("status").show()
 
 
 def _results(store: Store, args: argparse.Namespace) -> DataFrame:
     return prepare.read_with_quarantine(
-        args.results, schemas.RESULTS, store, prepare.UNREADABLE_RESULTS, args.date_format
+        args.results, schemas.RESULTS, store, prepare.UNREADABLE_RESULTS, **_csv_options(args)
     )[0]
 
 
@@ -181,6 +190,7 @@ def _named_query(name: str) -> Callable[..., DataFrame]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="matchlytics", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    with_dates = _prepare, _features, _refresh, _build, _clean, _draw, _update, _deliver
 
     def command(run: Callable, *inputs: str) -> Callable:
         """Add a command with its positional inputs; returns the function that adds options."""
@@ -190,8 +200,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name)
         sub.add_argument("--store", required=True, help="folder that holds the jobs' outputs")
         sub.add_argument("--database", help="catalog database that also gets the replaced tables")
-        if run in (_prepare, _features, _refresh, _build, _clean, _draw, _update, _deliver):
+        if run in with_dates:
             sub.add_argument("--date-format", help="of a CSV of matches, such as dd/MM/yyyy")
+        if run in (*with_dates, _ingest, _reconcile):
+            sub.add_argument("--encoding", default=UTF_8, help="of match files, such as cp1252")
         return sub.add_argument
 
     first_year = {"type": int, "default": FIRST_YEAR, "help": "first year kept after rating"}

@@ -14,6 +14,7 @@ from matchlytics.scaling.concurrency import side_by_side
 from matchlytics.schemas import RANKED_MATCHES, RESULTS
 from matchlytics.session import max_group_rows
 from matchlytics.sources.csv_files import CsvReading, read_matches, write_csv
+from matchlytics.sources.encodings import UTF_8
 from matchlytics.sources.scratch import scratch_scope
 from matchlytics.sources.store import Store
 
@@ -50,7 +51,12 @@ class FeatureReport:
 
 
 def read_with_quarantine(
-    source: str, schema: StructType, store: Store, name: str, date_format: str | None = None
+    source: str,
+    schema: StructType,
+    store: Store,
+    name: str,
+    date_format: str | None = None,
+    encoding: str = UTF_8,
 ) -> tuple[DataFrame, int]:
     """The matches at ``source``, and how many unreadable CSV rows were stored under ``name``."""
     counts = []
@@ -58,14 +64,19 @@ def read_with_quarantine(
     def quarantine(unreadable: DataFrame) -> None:
         counts.append(store.replace(name, unreadable).count())
 
-    matches = read_matches(store.spark, source, schema, CsvReading(date_format, quarantine))
+    reading = CsvReading(date_format, quarantine, encoding=encoding)
+    matches = read_matches(store.spark, source, schema, reading)
     if any(counts):
         log.warning("%d unreadable rows of %s are in %s", sum(counts), source, store.path(name))
     return matches, sum(counts)
 
 
 def prepare_match_file(
-    source: str, store: Store, first_year: int = FIRST_YEAR, date_format: str | None = None
+    source: str,
+    store: Store,
+    first_year: int = FIRST_YEAR,
+    date_format: str | None = None,
+    encoding: str = UTF_8,
 ) -> PrepareReport:
     """Rate and rank the results at ``source`` and replace the store's prepared match CSV.
 
@@ -74,7 +85,7 @@ def prepare_match_file(
     """
     with scratch_scope(store.spark):
         results, n_unreadable = read_with_quarantine(
-            source, RESULTS, store, UNREADABLE_RESULTS, date_format
+            source, RESULTS, store, UNREADABLE_RESULTS, date_format, encoding
         )
         seen = Observation()
         observed = results.observe(seen, *summary_metrics(first_year))
@@ -87,12 +98,12 @@ def prepare_match_file(
 
 
 def build_feature_tables(
-    source: str, store: Store, date_format: str | None = None
+    source: str, store: Store, date_format: str | None = None, encoding: str = UTF_8
 ) -> FeatureReport:
     """Replace the store's match, team feature and latest form tables from ranked matches."""
     with scratch_scope(store.spark):
         ranked, _ = read_with_quarantine(
-            source, RANKED_MATCHES, store, UNREADABLE_MATCHES, date_format
+            source, RANKED_MATCHES, store, UNREADABLE_MATCHES, date_format, encoding
         )
         # Parquet knows its row count. If even the whole log fits a task, teams need no counting.
         n_rows = 2 * ranked.count()

@@ -14,6 +14,7 @@ from matchlytics.sources.csv_records import (
     split_records,
 )
 from matchlytics.sources.csv_syntax import unquoted
+from matchlytics.sources.encodings import UTF_8
 from matchlytics.sources.scratch import materialize, scratch_scope
 from matchlytics.sources.store import Store
 from matchlytics.sources.uploads import REQUIRED_COLUMNS
@@ -27,7 +28,9 @@ FILE_VERDICTS = "file_verdicts"
 _HEADER = Header(REQUIRED_COLUMNS)
 
 
-def reconcile_files(path: str, store: Store, strict: bool = False) -> DataFrame:
+def reconcile_files(
+    path: str, store: Store, strict: bool = False, encoding: str = UTF_8
+) -> DataFrame:
     """Store the records, the broken lines and a verdict on each CSV file at ``path``.
 
     Returns the verdicts, which ``file_verdicts`` describes. A record keeps its file and line
@@ -35,7 +38,7 @@ def reconcile_files(path: str, store: Store, strict: bool = False) -> DataFrame:
     ``strict``, an unclosed quote is an error that names its file and line, and nothing is stored.
     """
     with scratch_scope(store.spark):
-        return _reconcile(file_lines(store.spark, path, _HEADER), store, strict)
+        return _reconcile(file_lines(store.spark, path, _HEADER, encoding=encoding), store, strict)
 
 
 def reconcile_uploads(uploads: DataFrame, store: Store, strict: bool = False) -> DataFrame:

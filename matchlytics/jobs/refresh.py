@@ -10,6 +10,7 @@ from matchlytics.models.boosting import Boosting
 from matchlytics.operators.matches import FIRST_YEAR
 from matchlytics.sources import folders
 from matchlytics.sources.csv_files import read_brackets
+from matchlytics.sources.encodings import UTF_8
 from matchlytics.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,7 @@ def refresh_all(
     first_year: int = FIRST_YEAR,
     settings: Boosting = Boosting(),
     date_format: str | None = None,
+    encoding: str = UTF_8,
 ) -> list[str]:
     """Prepare, build features, train and forecast; returns the names of the stages that ran.
 
@@ -36,14 +38,14 @@ def refresh_all(
     point. It is skipped if every output carries the current stamp, which a half-written or
     outdated one does not.
     """
-    spark = store.spark
+    spark, options = store.spark, (first_year, date_format, encoding)
     brackets = read_brackets(spark, brackets_path)
     stages = [
         _Stage(
             "prepare",
-            lambda: prepare.prepare_match_file(results_path, store, first_year, date_format),
+            lambda: prepare.prepare_match_file(results_path, store, *options),
             [prepare.PREPARED_MATCHES, prepare.UNUSABLE_RESULTS],
-            (folders.fingerprint(spark, results_path), first_year, date_format),
+            (folders.fingerprint(spark, results_path), *options),
         ),
         _Stage(
             "features",

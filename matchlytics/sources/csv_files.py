@@ -14,6 +14,7 @@ from matchlytics.sources import folders
 from matchlytics.sources.csv_lines import Header, file_lines
 from matchlytics.sources.csv_records import MAX_RECORD_LINES, split_records
 from matchlytics.sources.csv_syntax import MISSING, value_of
+from matchlytics.sources.encodings import UTF_8
 from matchlytics.sources.scratch import materialize, settle
 from matchlytics.sources.tables import MissingColumnsError, scan_table
 
@@ -48,12 +49,14 @@ class CsvReading:
     ``quarantine`` is handed the rows that cannot be read, with their ``file``, ``line_no``,
     ``reason`` and ``text``. Without it such a row is an error. The default ``line_end`` covers both
     LF and CRLF. A quoted field may hold line breaks, up to ``max_record_lines`` lines per row.
+    ``encoding`` may name a single-byte one, such as the ``cp1252`` that spreadsheets often write.
     """
 
     date_format: str | None = None
     quarantine: Callable[[DataFrame], object] | None = None
     line_end: str = "\n"
     max_record_lines: int = MAX_RECORD_LINES
+    encoding: str = UTF_8
 
 
 class _Omissions(NamedTuple):
@@ -83,8 +86,8 @@ def read_csv(
     A folder made by ``write_csv`` comes back exactly as written, even if a later export was stopped
     while taking its place. In any other file, empty and ``NA`` fields are null, and whole numbers
     may be written ``2.00``. A row is unreadable if its quoting is broken, if it has too few or too
-    many fields, or if a value does not fit its type. A broken quote costs only its own line, and a
-    file of any size is read in parallel.
+    many fields, if its bytes do not fit the encoding, or if a value does not fit its type. A broken
+    quote costs only its own line, and a file of any size is read in parallel.
     """
     return _read(spark, path, schema, reading, _Omissions({}))
 
@@ -141,7 +144,7 @@ def _read(
     header = Header(schema.names, [*omissions.defaults, omissions.numbered], HEADER_ALIASES)
 
     def parse() -> DataFrame:
-        lines = file_lines(spark, path, header, reading.line_end)
+        lines = file_lines(spark, path, header, reading.line_end, reading.encoding)
         _require_headers(lines.files, header, path)
         entries = split_records(lines, reading.max_record_lines).where("line_no > 1 AND text <> ''")
         rows = _typed(_cells(entries, header, omissions, missing), schema, reading.date_format)

@@ -19,6 +19,7 @@ from matchlytics.scaling.groups import spread
 from matchlytics.scaling.joins import broadcast_if_small
 from matchlytics.scaling.windows import running_sums
 from matchlytics.sources.csv_syntax import names_in
+from matchlytics.sources.encodings import UTF_8, decoded
 from matchlytics.sources.scratch import materialize
 
 LINE = ["file", "line_no"]
@@ -62,7 +63,9 @@ class Lines(NamedTuple):
     files: DataFrame
 
 
-def file_lines(spark: SparkSession, path: str, header: Header, line_end: str = "\n") -> Lines:
+def file_lines(
+    spark: SparkSession, path: str, header: Header, line_end: str = "\n", encoding: str = UTF_8
+) -> Lines:
     """The lines of a file, folder or pattern. A large file is read by one task per split.
 
     A line feed ends a line, with or without a carriage return before it. A task numbers the lines
@@ -71,7 +74,7 @@ def file_lines(spark: SparkSession, path: str, header: Header, line_end: str = "
     """
     source = spark.read.text(path, lineSep=line_end)
     place = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
-    read = source.select(*place, "value").toDF(*_SPLIT, "row", "value")
+    read = source.select(*place, decoded(F.col("value"), encoding)).toDF(*_SPLIT, "row", "value")
     read = materialize(read.withColumns(_ended(F.col("value"), F.lit(line_end))).drop("value"))
 
     splits = materialize(read.groupBy(*_SPLIT).agg(F.expr("count(*) size"), F.expr("min(row) top")))
@@ -126,8 +129,10 @@ def _unmarked(name: str) -> Column:
 
 def _ended(value: Column, line_end: Column) -> dict[str, Column]:
     """A return before a line feed belongs to the line's end."""
-    has_return = (line_end == "\n") & value.endswith("\r")
+    has_return = line_end.isin("\n") & value.endswith("\r")
+    # Counting characters would take a stray byte before the return for a part of it.
+    shortened = F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
     return {
-        "text": F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value),
+        "text": F.when(has_return, shortened).otherwise(value),
         "line_end": F.when(has_return, "\r\n").otherwise(line_end),
     }

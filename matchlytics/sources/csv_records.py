@@ -29,6 +29,7 @@ _KIND = f"""
     CASE WHEN line_no = 1 THEN 'header'
          WHEN text = '' THEN 'blank'
          WHEN width IS NULL THEN 'refused_header'
+         WHEN NOT is_valid_utf8(text) THEN 'bad_encoding'
          WHEN array_size(fields) = width THEN 'record'
          WHEN {_AS_OPENING} IS NOT NULL THEN 'unclosed_quote'
          ELSE 'malformed' END"""
@@ -43,15 +44,17 @@ def split_records(lines: Lines, max_record_lines: int = MAX_RECORD_LINES) -> Dat
 
     An entry has the columns of its first line, its ``n_lines``, its whole ``text``, that text's
     ``fields`` with their quotes on, and a ``kind``: ``header``, ``blank``, ``record``, or for a
-    broken line ``refused_header``, ``unclosed_quote`` or ``malformed``. Only a record can have
-    several lines. It is one row, so a quote that stays open for ``max_record_lines`` is taken to be
-    unclosed; the lines after it are then read on their own.
+    broken one ``refused_header``, ``bad_encoding``, ``unclosed_quote`` or ``malformed``. Only a
+    record, well encoded or not, can have several lines. It is one row, so a quote that stays open
+    for ``max_record_lines`` is taken to be unclosed; the lines after it are then read on their own.
+    In ``text``, bytes that could not be decoded are shown as U+FFFD.
     """
     single = lines.rows.withColumn("n_lines", F.lit(1).cast("long"))
     if (joined := _multiline_records(lines.rows, max_record_lines)) is not None:
         used = _covered(joined.selectExpr("file", "line_no AS first", "n_lines"))
         single = single.join(used, LINE, "anti").unionByName(joined)
-    return single.withColumn("fields", F.expr(fields_of("text"))).withColumn("kind", F.expr(_KIND))
+    judged = {"kind": F.expr(_KIND), "text": F.make_valid_utf8("text")}
+    return single.withColumn("fields", F.expr(fields_of("text"))).withColumns(judged)
 
 
 def is_broken() -> Column:
@@ -95,7 +98,7 @@ def file_verdicts(lines: Lines, entries: DataFrame) -> DataFrame:
 
 def _multiline_records(lines: DataFrame, max_lines: int) -> DataFrame | None:
     """The stored records of several lines, or None if no two lines could form one."""
-    quotes = F.length("text") - F.length(F.replace("text", F.lit('"')))
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     odd = materialize(
         lines.where("""line_no > 1 AND width IS NOT NULL AND contains(text, '"')""")
         .where(quotes % 2 == 1)

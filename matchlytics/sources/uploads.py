@@ -13,6 +13,7 @@ from matchlytics.scaling.groups import spread
 from matchlytics.scaling.windows import row_numbers
 from matchlytics.schemas import POOL
 from matchlytics.sources.csv_syntax import fields_of, names_in, value_of
+from matchlytics.sources.encodings import UTF_8, decoded
 from matchlytics.sources.scratch import materialize
 
 REQUIRED_COLUMNS = ["date", "home_team", "away_team", "home_score", "away_score", "tournament"]
@@ -24,6 +25,7 @@ _LINES_PER_BLOCK = 1024
 
 _STATUS = """
     CASE WHEN width IS NULL OR array_min(positions) < 0 THEN 'missing_column'
+         WHEN NOT well_encoded AND contains(text, '\ufffd') THEN 'bad_encoding'
          WHEN array_size(fields) IS DISTINCT FROM width THEN 'malformed'
          WHEN day IS NULL THEN 'bad_date'
          WHEN home_team IS NULL OR away_team IS NULL THEN 'missing_team'
@@ -66,13 +68,15 @@ class Notation:
         return F.regexp_extract(text, pattern, 1).try_cast("int")
 
 
-def read_upload_folder(spark: SparkSession, path: str, pool_id: int) -> DataFrame:
+def read_upload_folder(
+    spark: SparkSession, path: str, pool_id: int, encoding: str = UTF_8
+) -> DataFrame:
     """A folder of one pool's CSV files as an uploads table; ids follow from the file paths."""
     return spark.read.text(path, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.lit(pool_id).cast("long").alias("pool_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("body"),
+        decoded(F.col("value"), encoding).alias("body"),
     )
 
 
@@ -85,8 +89,9 @@ def numbered_by_name(uploads: DataFrame) -> DataFrame:
 def check_uploads(uploads: DataFrame, notation: Notation = Notation()) -> DataFrame:
     """One row per non-empty line after a header, with its ``text`` and ``status``.
 
-    The status is the first fault among ``missing_column``, ``malformed``, ``bad_date``,
-    ``missing_team`` and ``bad_score``, or ``ok``. Only ok lines have typed match columns.
+    The status is the first fault among ``missing_column``, ``bad_encoding``, ``malformed``,
+    ``bad_date``, ``missing_team`` and ``bad_score``, or ``ok``. Only ok lines have typed match
+    columns.
     """
     raw = (f"get(fields, positions[{i}]) AS raw_{name}" for i, name in enumerate(REQUIRED_COLUMNS))
     values = (f"{value_of('raw_' + name)} AS {name}" for name in REQUIRED_COLUMNS)
@@ -116,13 +121,16 @@ def check_uploads(uploads: DataFrame, notation: Notation = Notation()) -> DataFr
 def _lines(uploads: DataFrame) -> DataFrame:
     """Data lines with their header's ``width`` and the ``positions`` of the required columns."""
     positions = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in REQUIRED_COLUMNS)
+    body = F.regexp_replace(F.make_valid_utf8("body"), r"\A\uFEFF", "")
+    per_file = ["file_id", "pool_id", "positions", "width", "well_encoded"]
     lines = (
-        uploads.withColumn("lines", F.split(F.regexp_replace("body", r"\A\uFEFF", ""), r"\r?\n"))
+        uploads.withColumn("lines", F.split(body, r"\r?\n"))
+        .withColumn("well_encoded", F.is_valid_utf8("body"))
         .withColumn("header", F.expr(names_in("lines[0]")))
         .selectExpr("*", f"array({positions}) AS positions", "array_size(header) AS width")
         .selectExpr("*", "posexplode_outer(lines) AS (line_index, text)")
         .where("line_index > 0 AND text <> ''")
-        .selectExpr("file_id", "pool_id", "positions", "width", "line_index + 1 AS line_no", "text")
+        .selectExpr(*per_file, "line_index + 1 AS line_no", "text")
     )
     # Blocks of lines are spread out, so that one huge upload is checked by many tasks.
     return spread(lines, ["file_id", F.expr(f"line_no div {_LINES_PER_BLOCK}")])
