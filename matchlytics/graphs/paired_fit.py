@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
-from matchlytics.scaling.joins import broadcast_if_small
+from matchlytics.scaling.joins import broadcast_if_small, held_by, shuffled
 from matchlytics.schemas import POOL
 from matchlytics.sources.scratch import LoopState, materialize
 
@@ -126,11 +126,13 @@ def _fit_by_joins(observations: DataFrame, link: Link, prior: float, tolerance:
     for _ in range(_MAX_NEWTON_STEPS):
         summed = _with_sums(observations, parameters, shared, n_shared)
         matrix = matrices.store(_derivatives(summed, link))
-        system = parameters.join(matrix.where("name = other"), _PARAMETER).withColumns(with_prior)
+        diagonal, couplings = matrix.where("name = other"), matrix.where("name <> other")
+        system = shuffled(parameters).join(diagonal, _PARAMETER).withColumns(with_prior)
         system = vectors.store(system.select(*parameters.columns, *with_prior))
 
         precision = link.precision(largest)
-        solved = _newton_step(system, matrix.where("name <> other"), precision, vectors)
+        with held_by(couplings.drop("excess"), [*POOL, "other"]) as held:
+            solved = _newton_step(system, held, precision, vectors)
         largest = solved.agg(F.max(F.abs("step"))).first()[0]
         value = F.col("value") + link.step_length(largest) * F.col("step")
         parameters = solved.select(*_PARAMETER, "n", value.alias("value"))
@@ -155,7 +157,7 @@ def _with_sums(
     """
 
     def values(role: str) -> DataFrame:
-        return parameters.select(*_PARAMETER, "value").toDF(*POOL, role, f"{role}_value")
+        return shuffled(parameters.select(*_PARAMETER, "value").toDF(*POOL, role, f"{role}_value"))
 
     rows = observations.join(values("plus"), [*POOL, "plus"])
     rows = rows.join(values("minus"), [*POOL, "minus"])
@@ -189,12 +191,13 @@ def _newton_step(
     size = system.agg(F.sum(residual * direction)).first()[0]
     enough = size * precision
     while size > enough:
+        directions = system.selectExpr(*POOL, "name AS other", "direction")
         pushed = (
-            couplings.join(system.selectExpr(*POOL, "name AS other", "direction"), [*POOL, "other"])
+            couplings.join(shuffled(directions), [*POOL, "other"])
             .groupBy(*_PARAMETER)
             .agg(F.expr("sum(curvature * direction) AS product"))
         )
-        system = system.join(pushed, _PARAMETER)
+        system = system.join(shuffled(pushed), _PARAMETER)
         system = vectors.store(system.withColumn("product", product + scale * direction))
         previous, along, mixed, squared = system.agg(
             F.sum(residual * residual / scale),

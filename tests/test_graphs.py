@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 from functools import reduce
 
 import numpy as np
@@ -17,7 +18,7 @@ from matchlytics.models.expected_goals import fit_goal_model
 from matchlytics.operators.matches import contested
 from matchlytics.plans.inputs import raw_matches
 from matchlytics.scaling.arrays import solve_pools
-from matchlytics.sources.scratch import materialize
+from matchlytics.sources.scratch import LoopState, materialize
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
 
@@ -149,3 +150,25 @@ def test_a_long_chain_is_one_island(spark, limit_groups, limit):
         ("x", 2, 2, 2),
         ("z", 1, 1, 1),
     ]
+
+
+def broadcast_columns(monkeypatch, compute):
+    """The names of the columns that any pass of an iteration plans to broadcast by."""
+    store, names = LoopState.store, set()
+
+    def watching(state, df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan):
+            names.update(re.findall(r"(\w+)#", keys))
+        return store(state, df)
+
+    monkeypatch.setattr(LoopState, "store", watching)
+    assert compute().count() == 3
+    return names
+
+
+def test_a_fit_by_joins_never_broadcasts_the_teams_parameters(spark, limit_groups, monkeypatch):
+    limit_groups(2)
+    results = samples.results(spark, TRIANGLE)
+    keys = broadcast_columns(monkeypatch, lambda: goal_margin_ratings(results))
+    assert keys == {"pool_id", "shared"}
