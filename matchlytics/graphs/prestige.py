@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchlytics.functions.results import actual_score
 from matchlytics.operators.matches import contested, largest_pool, team_perspectives
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
-from matchlytics.scaling.joins import broadcast_if_small
+from matchlytics.scaling.joins import broadcast_if_small, held_by, shuffled
 from matchlytics.schemas import POOL, TEAM
 from matchlytics.sources.scratch import LoopState, materialize
 
@@ -61,7 +61,7 @@ def _prestige_by_joins(links: DataFrame, damping: float, tolerance: float) -> Da
     teams = materialize(links.groupBy(*TEAM).agg(F.sum("weight").alias("given")))
     shares = materialize(
         links.where(F.col("weight") > 0)
-        .join(teams, TEAM)
+        .join(shuffled(teams), TEAM)
         .select(*TEAM, "opponent", (damping * F.col("weight") / F.col("given")).alias("share"))
     )
     n_pools = teams.select(*POOL).distinct().count()
@@ -73,15 +73,16 @@ def _prestige_by_joins(links: DataFrame, damping: float, tolerance: float) -> Da
 
     state = LoopState()
     standing = spread_the_rest(teams.withColumn("received", F.lit(0.0)))
-    for _ in range(_enough_passes(damping, tolerance, teams.count())):
-        received = (
-            shares.join(standing, TEAM)
-            .groupBy(*POOL, F.col("opponent").alias("team"))
-            .agg(F.sum(F.col("share") * F.col("prestige")).alias("received"))
-        )
-        earlier = standing.select(*TEAM, F.col("prestige").alias("earlier"))
-        flows = earlier.join(received, TEAM, "left").fillna({"received": 0.0})
-        standing = spread_the_rest(state.store(flows))
-        if standing.selectExpr("max(abs(prestige / earlier - 1))").first()[0] <= tolerance:
-            break
+    with held_by(shares, TEAM) as held:
+        for _ in range(_enough_passes(damping, tolerance, teams.count())):
+            received = (
+                held.join(shuffled(standing), TEAM)
+                .groupBy(*POOL, F.col("opponent").alias("team"))
+                .agg(F.sum(F.col("share") * F.col("prestige")).alias("received"))
+            )
+            earlier = standing.select(*TEAM, F.col("prestige").alias("earlier"))
+            flows = earlier.join(shuffled(received), TEAM, "left").fillna({"received": 0.0})
+            standing = spread_the_rest(state.store(flows))
+            if standing.selectExpr("max(abs(prestige / earlier - 1))").first()[0] <= tolerance:
+                break
     return standing.select(*TEAM, "prestige")

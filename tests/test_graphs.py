@@ -172,3 +172,10 @@ def test_a_fit_by_joins_never_broadcasts_the_teams_parameters(spark, limit_group
     results = samples.results(spark, TRIANGLE)
     keys = broadcast_columns(monkeypatch, lambda: goal_margin_ratings(results))
     assert keys == {"pool_id", "shared"}
+
+
+def test_prestige_by_joins_never_broadcasts_the_teams_values(spark, limit_groups, monkeypatch):
+    limit_groups(2)
+    results = samples.results(spark, TRIANGLE)
+    keys = broadcast_columns(monkeypatch, lambda: win_graph_prestige(results, tolerance=0.1))
+    assert keys == {"pool_id"}
