@@ -112,6 +112,8 @@ def _finishes(
     deciding = stakes.dropna(subset="match_id").select("group_no", "match_id", *PROBABILITIES)
     deciding = row_numbers(materialize(deciding.distinct()), ["group_no"], {"number": ["match_id"]})
     layouts = materialize(_layouts(contenders, deciding, block_teams, lane_fixtures))
+    sizes = (F.expr(f"ifnull(sum({rows} * n_endings), 0)") for rows in ("n_teams", "2 * n_blocks"))
+    n_totals, n_leaders = layouts.agg(*sizes).first()
 
     dealt = (
         stakes.join(layouts.drop("odds"), "group_no")
@@ -121,17 +123,20 @@ def _finishes(
         .withColumn("digit", F.expr("if(is_exact, int(pow(3, number - 1)), NULL)"))
     )
     totals = (
-        spread(dealt, _BLOCK)
+        spread(dealt, _BLOCK, n_totals)
         .withColumn("ending", F.expr("explode_outer(sequence(lane, n_endings - 1, n_lanes))"))
         .withColumn("result", _result())
         .groupBy(*_BLOCK, "ending", "entry")
         .agg((F.max("points") + F.sum(_points_won())).alias("total"))
     )
+    in_block = F.rank().over(Window.partitionBy("ending", *_BLOCK).orderBy(F.desc("total")))
+    leaders = totals.withColumn("place", in_block).where("place <= 2")
 
     # Level teams share their places equally, which is what drawing lots gives on average.
-    table = Window.partitionBy("group_no", "ending").orderBy(F.desc("total"))
+    table = Window.partitionBy("ending", "group_no").orderBy(F.desc("total"))
     podiums = (
-        totals.withColumn("place", F.rank().over(table))
+        spread(leaders, ["ending", "group_no"], n_leaders)
+        .withColumn("place", F.rank().over(table))
         .where("place <= 2")
         .withColumn("level", F.count("*").over(table) - F.col("place") + 1)
         .join(layouts.select("group_no", "is_exact", "odds"), "group_no")
@@ -150,9 +155,10 @@ def _layouts(
         F.count("*").alias("n_fixtures"), F.expr(f"sort_array(collect_list({listed})).p AS odds")
     )
     lanes = F.least(F.floor(F.max("n_open") / lane_fixtures) + 1, F.lit(ENDINGS)).cast("int")
+    blocks = F.ceil(F.count("*") / block_teams)
     return (
         contenders.groupBy("group_no")
-        .agg(F.ceil(F.count("*") / block_teams).alias("n_blocks"), lanes.alias("n_lanes"))
+        .agg(F.count("*").alias("n_teams"), blocks.alias("n_blocks"), lanes.alias("n_lanes"))
         .join(fixtures, "group_no", "left")
         .fillna(0, ["n_fixtures"])
         .withColumn("is_exact", F.col("n_fixtures") <= EXACT_FIXTURES)

@@ -106,3 +106,18 @@ def test_neither_row_order_nor_blocks_change_the_odds(spark):
 
 def test_no_matches(spark):
     assert group_stage_odds(*as_tables(spark, {}), OPEN_FROM).collect() == []
+
+
+def test_more_endings_make_more_tasks_and_the_same_odds(spark, monkeypatch):
+    tables, context = as_tables(spark, made_up_groups()), spark.sparkContext
+    usual = rows_of(group_stage_odds(*tables, OPEN_FROM))
+    monkeypatch.setattr("matchlytics.scaling.groups._ROWS_PER_TASK", 500)
+    context.setLocalProperty("spark.jobGroup.id", "small tasks")
+    try:
+        assert rows_of(group_stage_odds(*tables, OPEN_FROM)) == usual
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small tasks"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) > 30
