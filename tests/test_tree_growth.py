@@ -71,3 +71,38 @@ def test_many_distinct_values_are_summed_in_runs(examples, monkeypatch):
     for least, most, weight in runs["rank_gap"]:
         inside = rows.rank_gap.isna() if np.isnan(least) else rows.rank_gap.between(least, most)
         assert rows.weight[inside].sum() == weight
+
+
+def stages_of(spark, name, compute):
+    """The result of a computation, and how many stages its jobs had."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        result = compute()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    return result, sum(len(job.stageIds) for job in jobs)
+
+
+def test_a_tree_level_across_tasks_takes_one_stage(spark, examples, limit_groups, monkeypatch):
+    def counting(cells, growth):
+        trees, n_stages = stages_of(spark, "levels", lambda: tree_growth.grow_trees(cells, growth))
+        assert 6 * 2 <= n_stages < 2 * 6 * 2
+        return trees
+
+    limit_groups(1000)
+    monkeypatch.setattr(boosting, "grow_trees", counting)
+    fit_ensembles(examples, Boosting(6, 2, min_leaf=40))
+
+
+def test_leaf_sizes_grown_together_get_the_trees_of_their_own_fits(
+    examples, limit_groups, monkeypatch
+):
+    sizes = [40, 900]
+    alone = [described(fit_ensembles(examples, Boosting(2, 2, min_leaf=size))) for size in sizes]
+    limit_groups(1000)
+    for name, value in {"_TASK_CELLS": 1000, "_FAN_IN": 2}.items():
+        monkeypatch.setattr(tree_growth, name, value)
+    together = boosting.fit_leaf_sizes(examples, Boosting(2, 2), sizes)
+    assert list(map(described, together)) == alone and alone[0] != alone[1]
