@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.models import boosting, tree_growth
 from matchlytics.models.boosting import Boosting, feature_vector, fit_ensembles, weighted_examples
-from matchlytics.models.outcome import OutcomeModel, predict_proba
+from matchlytics.models.outcome import OutcomeModel, predict_proba, staged_proba
 from matchlytics.schemas import FEATURES, OUTCOMES, PROBABILITIES
 from tests.scoring import to_pandas
 
@@ -74,7 +74,7 @@ def test_many_distinct_values_are_summed_in_runs(examples, monkeypatch):
 
 
 def stages_of(spark, name, compute):
-    """The result of a computation, and how many stages its jobs had."""
+    """The result of a computation, and how many stages its jobs ran rather than skipped."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", name)
     try:
@@ -82,7 +82,8 @@ def stages_of(spark, name, compute):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
-    return result, sum(len(job.stageIds) for job in jobs)
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return result, sum(1 for stage in stages if stage and stage.numCompletedTasks)
 
 
 def test_a_tree_level_across_tasks_takes_one_stage(spark, examples, limit_groups, monkeypatch):
@@ -106,3 +107,12 @@ def test_leaf_sizes_grown_together_get_the_trees_of_their_own_fits(
         monkeypatch.setattr(tree_growth, name, value)
     together = boosting.fit_leaf_sizes(examples, Boosting(2, 2), sizes)
     assert list(map(described, together)) == alone and alone[0] != alone[1]
+
+
+def test_staged_scores_evaluate_no_expression_per_tree(examples):
+    settings = Boosting(4, min_leaf=40)
+    ensembles = fit_ensembles(examples, settings)
+    staged = staged_proba(OutcomeModel(ensembles, settings, []), examples, [2, 4])
+    assert "lambdafunction" not in staged._jdf.queryExecution().optimizedPlan().toString()
+    last = to_pandas(staged.where("n_rounds = 4"))[PROBABILITIES].to_numpy()
+    assert np.abs(last - chances(ensembles, examples)).max() < 1e-12
