@@ -60,17 +60,20 @@ def _ranks_in_task(rated: pa.Table) -> pa.Table:
 
 def _ranks_by_joins(rated: DataFrame) -> DataFrame:
     debut = F.row_number().over(Window.partitionBy(*TEAM).orderBy("match_date")) == 1
-    days = materialize(daily_ratings(rated).withColumn("debut", debut))
+    labels = {"debut": debut, "day_no": F.monotonically_increasing_id()}
+    days = materialize(daily_ratings(rated).withColumns(labels))
 
     morning = F.struct(
         comparable("morning_rating").alias("value"), F.expr("if(debut, 0, -1) AS weight")
     )
     evening = F.struct(comparable("rating").alias("value"), F.lit(1).alias("weight"))
     time = F.unix_date("match_date").alias("time")
-    entries = days.select(*TEAM, time, F.inline(F.array(morning, evening)))
+    # A task holds a limited number of entries, which limits its memory only if they have no names.
+    entries = days.select(*POOL, "day_no", time, F.inline(F.array(morning, evening)))
     morning_ranks = (
-        weight_above(entries, POOL, ["team", "weight"])
+        weight_above(entries, POOL, ["day_no", "weight"])
         .where("weight < 1")
+        .join(days.select("day_no", "team"), "day_no")
         .selectExpr(*TEAM, "time", "above + 1 AS rank")
     )
     through_today = F.sum("debuts").over(Window.partitionBy(*POOL).orderBy("time"))
