@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.cleaning import KEPT, STATUSES, with_status, with_unified_names
 from matchlytics.operators.elo import elo_ratings
 from matchlytics.operators.updates import apply_updates
+from matchlytics.scaling.joins import hash_joins
 from matchlytics.schemas import RESULTS
 from matchlytics.sources.scratch import materialize, scratch_scope, settle
 from matchlytics.sources.store import Store
@@ -33,7 +34,8 @@ def publish_clean_history(
         merged = results if updates is None else materialize(apply_updates(results, updates))
         return with_unified_names(merged.select(*RESULTS.names))
 
-    with scratch_scope(spark):
+    # Updates, spellings and repeats are few beside the history, which each join would else sort.
+    with scratch_scope(spark), hash_joins(spark):
         entries = settle(spark, lambda: with_status(settle(spark, renamed)))
         counts = dict.fromkeys(STATUSES, 0) | dict(entries.groupBy("status").count().collect())
         store.replace(QUARANTINED_RESULTS, entries.where(F.col("status") != KEPT))

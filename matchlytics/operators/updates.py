@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.scaling.joins import restrict
+from matchlytics.scaling.joins import lookup, restrict
 from matchlytics.scaling.windows import top_rows
 from matchlytics.schemas import RESULTS
 
@@ -24,7 +24,7 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 def apply_updates(results: DataFrame, updates: DataFrame) -> DataFrame:
     """The results once each match's newest update has replaced, added or withdrawn it."""
-    untouched = results.join(updates.select("match_id").distinct(), "match_id", "anti")
+    untouched = lookup(results, updates.select("match_id").distinct(), ["match_id"], "anti")
     standing = newest_updates(updates).where(~F.col("withdrawn"))
     return untouched.select(*RESULTS.names).union(standing.select(*RESULTS.names))
 
