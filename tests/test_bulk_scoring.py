@@ -23,4 +23,9 @@ def walks(monkeypatch, few_rounds):
 def test_all_ranked_matches_are_scored_in_bulk(spark, awkward_dir, walks):
     scored = to_pandas(steps.predict_proba(spark, awkward_dir))
     assert_probabilities(scored)
-    assert len(scored) == inputs.labelled_matches(spark, awkward_dir).count() and 3 not in walks
+    assert len(scored) == inputs.labelled_matches(spark, awkward_dir).count() and not walks
+
+
+def test_trial_fits_are_scored_in_bulk(spark, mixed_dir, walks):
+    roots = steps.fit_outcome_model(spark, mixed_dir).where("node_no = 0")
+    assert roots.count() == 3 * 3 and not walks
