@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
-from matchlytics.plans import inputs, steps
+from matchlytics.plans import inputs, models, steps
 from tests.scoring import assert_probabilities, to_pandas
 
 
@@ -29,3 +29,8 @@ def test_all_ranked_matches_are_scored_in_bulk(spark, awkward_dir, walks):
 def test_trial_fits_are_scored_in_bulk(spark, mixed_dir, walks):
     roots = steps.fit_outcome_model(spark, mixed_dir).where("node_no = 0")
     assert roots.count() == 3 * 3 and not walks
+
+
+def test_permuted_features_are_scored_in_bulk(spark, awkward_dir, walks):
+    report = to_pandas(models.feature_importance(spark, awkward_dir))
+    assert sorted(report.place) == [1, 2, 3, 4, 5] and not walks
