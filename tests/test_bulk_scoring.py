@@ -34,3 +34,8 @@ def test_trial_fits_are_scored_in_bulk(spark, mixed_dir, walks):
 def test_permuted_features_are_scored_in_bulk(spark, awkward_dir, walks):
     report = to_pandas(models.feature_importance(spark, awkward_dir))
     assert sorted(report.place) == [1, 2, 3, 4, 5] and not walks
+
+
+def test_training_scores_every_match_in_bulk(spark, awkward_dir, walks):
+    assert_probabilities(to_pandas(models.train_outcome_model(spark, awkward_dir)))
+    assert not walks
