@@ -39,3 +39,8 @@ def test_permuted_features_are_scored_in_bulk(spark, awkward_dir, walks):
 def test_training_scores_every_match_in_bulk(spark, awkward_dir, walks):
     assert_probabilities(to_pandas(models.train_outcome_model(spark, awkward_dir)))
     assert not walks
+
+
+def test_the_class_report_is_scored_in_bulk(spark, awkward_dir, walks):
+    report = to_pandas(steps.train_and_evaluate(spark, awkward_dir))
+    assert len(report) == 5 and (report.log_loss > 0).all() and not walks
