@@ -44,3 +44,9 @@ def test_training_scores_every_match_in_bulk(spark, awkward_dir, walks):
 def test_the_class_report_is_scored_in_bulk(spark, awkward_dir, walks):
     report = to_pandas(steps.train_and_evaluate(spark, awkward_dir))
     assert len(report) == 5 and (report.log_loss > 0).all() and not walks
+
+
+def test_pairings_are_scored_in_bulk(spark, awkward_dir, walks):
+    answers = models.predict_matchups(spark, awkward_dir)
+    assert_probabilities(to_pandas(answers.where("status = 'ok'")))
+    assert not walks
