@@ -50,3 +50,9 @@ def test_pairings_are_scored_in_bulk(spark, awkward_dir, walks):
     answers = models.predict_matchups(spark, awkward_dir)
     assert_probabilities(to_pandas(answers.where("status = 'ok'")))
     assert not walks
+
+
+def test_a_breakdown_scores_once_for_its_three_lines(spark, awkward_dir, walks):
+    lines = models.matchup_breakdown(spark, awkward_dir)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and not walks
