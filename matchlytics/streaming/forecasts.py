@@ -45,11 +45,11 @@ def stream_matchup_scoring(
 
     The store's model and form are copied at the start, so retraining does not disturb the stream.
     """
-    model, latest = stored_model(store), materialize(stored_latest_form(store))
+    model, latest = stored_model(store).in_bulk(), materialize(stored_latest_form(store))
     answers, refusals = answers_table(store), refusals_table(store)
 
     def answer(fresh: DataFrame, batch_id: int) -> None:
-        scored, ok = predict_matchups(model, fresh, latest), F.col("status") == "ok"
+        scored, ok = materialize(predict_matchups(model, fresh, latest)), F.col("status") == "ok"
         refused = scored.where(~ok).select(*REQUEST, F.col("status").alias("reason"))
         answers.write(scored.where(ok).select(*REQUEST, *PROBABILITIES), batch_id)
         refusals.write(refused, batch_id)

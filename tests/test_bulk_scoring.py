@@ -3,7 +3,8 @@
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
-from matchlytics.plans import inputs, models, steps
+from matchlytics.plans import inputs, models, steps, streams
+from matchlytics.sources.versioned import VersionedTable
 from tests.scoring import assert_probabilities, to_pandas
 
 
@@ -56,3 +57,15 @@ def test_a_breakdown_scores_once_for_its_three_lines(spark, awkward_dir, walks):
     lines = models.matchup_breakdown(spark, awkward_dir)
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and not walks
+
+
+def test_answers_and_refusals_share_one_scoring(spark, awkward_dir, walks, monkeypatch):
+    write, plans = VersionedTable.write, []
+
+    def watching(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, rows, batch_id)
+
+    monkeypatch.setattr(VersionedTable, "write", watching)
+    assert_probabilities(to_pandas(streams.stream_matchup_scoring(spark, awkward_dir)))
+    assert plans and not any("Join" in plan for plan in plans) and not walks
