@@ -69,3 +69,8 @@ def test_answers_and_refusals_share_one_scoring(spark, awkward_dir, walks, monke
     monkeypatch.setattr(VersionedTable, "write", watching)
     assert_probabilities(to_pandas(streams.stream_matchup_scoring(spark, awkward_dir)))
     assert plans and not any("Join" in plan for plan in plans) and not walks
+
+
+def test_later_matches_are_scored_in_bulk(spark, mixed_dir, walks):
+    lifts = to_pandas(models.model_lift_over_elo(spark, mixed_dir))
+    assert sorted(lifts.model) == ["class_shares", "elo_only", "full"] and not walks
