@@ -3,7 +3,7 @@
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
-from matchlytics.plans import inputs, models, steps, streams
+from matchlytics.plans import brackets, inputs, models, steps, streams
 from matchlytics.sources.versioned import VersionedTable
 from tests.scoring import assert_probabilities, to_pandas
 
@@ -74,3 +74,8 @@ def test_answers_and_refusals_share_one_scoring(spark, awkward_dir, walks, monke
 def test_later_matches_are_scored_in_bulk(spark, mixed_dir, walks):
     lifts = to_pandas(models.model_lift_over_elo(spark, mixed_dir))
     assert sorted(lifts.model) == ["class_shares", "elo_only", "full"] and not walks
+
+
+def test_a_refresh_scores_matches_and_ties_in_bulk(spark, awkward_dir, walks):
+    titles = to_pandas(brackets.refresh_all_outputs(spark, awkward_dir)).win_title_pct
+    assert len(titles) and titles.between(0, 100).all() and not walks
