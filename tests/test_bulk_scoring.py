@@ -79,3 +79,8 @@ def test_later_matches_are_scored_in_bulk(spark, mixed_dir, walks):
 def test_a_refresh_scores_matches_and_ties_in_bulk(spark, awkward_dir, walks):
     titles = to_pandas(brackets.refresh_all_outputs(spark, awkward_dir)).win_title_pct
     assert len(titles) and titles.between(0, 100).all() and not walks
+
+
+def test_training_for_a_saved_model_walks_no_trees(spark, mixed_dir, walks, monkeypatch):
+    monkeypatch.setattr(inputs, "_trained_stores", {})
+    assert steps.save_model(spark, mixed_dir).where("node_no = 0").count() == 3 * 3 and not walks
