@@ -1,10 +1,14 @@
 """The tasks that each pass of an iterative solver starts, all of which report to the driver."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlytics import session
+from matchlytics.graphs import paired_fit
+from matchlytics.models.expected_goals import fit_goal_model
 from matchlytics.scaling import groups
 from matchlytics.scaling.joins import held_by
+from tests import samples
 
 
 @pytest.fixture
@@ -19,3 +23,16 @@ def test_a_held_table_is_split_by_cores_and_size(spark, wide_cluster, monkeypatc
     monkeypatch.setattr(groups, "_ROWS_PER_TASK", 100)
     with held_by(spark.range(n_rows), ["id"]) as held:
         assert held.rdd.getNumPartitions() == n_tasks and held.count() == n_rows
+
+
+def test_the_goal_model_solves_in_one_wave_of_tasks(spark, wide_cluster, limit_groups, monkeypatch):
+    widths = set()
+
+    def standing_still(system, couplings, *_):
+        widths.add(couplings.rdd.getNumPartitions())
+        return system.withColumn("step", F.lit(0.0))
+
+    limit_groups(1)
+    monkeypatch.setattr(paired_fit, "_newton_step", standing_still)
+    fit_goal_model(samples.results(spark, [("2020-01-01", "A", "B", 2, 0)]), 2022)
+    assert widths == {4}
