@@ -116,3 +116,26 @@ def test_staged_scores_evaluate_no_expression_per_tree(examples):
     assert "lambdafunction" not in staged._jdf.queryExecution().optimizedPlan().toString()
     last = to_pandas(staged.where("n_rounds = 4"))[PROBABILITIES].to_numpy()
     assert np.abs(last - chances(ensembles, examples)).max() < 1e-12
+
+
+def test_a_block_holds_the_bins_of_a_run_once():
+    cells = [(gap, form, 1, 2, 3, 1, 0, 2) for form in (4, 5) for gap in range(300)]
+    (first, run, others), weights, _ = tree_growth._block([np.array(cells, float).T], [300] * 5)
+    assert others.T.tolist() == [[4, 1, 2, 3], [5, 1, 2, 3]]
+    assert list(zip(first, *others[:, run], *weights[:-1])) == cells
+
+
+@pytest.mark.parametrize("n_cuts", [0, 7, 8, 63, 64, 200])
+def test_looked_up_leaves_are_those_that_the_cuts_lead_to(n_cuts):
+    rng = np.random.default_rng(n_cuts)
+    bins, feature = rng.integers(0, 300, (5, 4000)), rng.integers(0, 5, n_cuts)
+    low, high = rng.integers(0, 2, n_cuts), rng.integers(100, 200, n_cuts)
+    cuts, expected = [(no // 2, no, 1.0) for no in range(n_cuts)], np.zeros(4000, int)
+    for leaf, no, _ in cuts:
+        own = bins[feature[no]]
+        expected[(expected == leaf) & ((own < low[no]) | (own >= high[no]))] = no + 1
+    growth = tree_growth.Growth([300] * 5, feature, low, high, [], [], 1.0)
+    cells = tree_growth.Cells(bins[0], np.arange(4000), bins[1:])
+    assert np.array_equal(cells.leaves(growth.masks(cuts, range(n_cuts + 1))), expected)
+    even = growth.masks(cuts, range(0, n_cuts + 1, 2))
+    assert np.array_equal(cells.within(even), np.flatnonzero(expected % 2 == 0))
