@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.scaling.arrays import number_names, pool_table, solve_pools
-from matchlytics.scaling.joins import broadcast_if_small, held_by, shuffled
+from matchlytics.scaling.joins import held_by, shuffled
 from matchlytics.schemas import POOL
+from matchlytics.session import shuffle_partitions
 from matchlytics.sources.scratch import LoopState, materialize
 
 _SIGNS = {"plus": 1, "minus": -1, "shared": 1}
 _PARAMETER = ["pool_id", "name"]
 _MAX_NEWTON_STEPS = 200
+_LANES_PER_TASK = 8
 
 # The factors by which conjugate gradients cut the squared residual, far from and near the solution.
 _ROUGH, _FINE = 1e-2, 1e-7
@@ -117,7 +119,9 @@ def _fit_by_joins(observations: DataFrame, link: Link, prior: float, tolerance:
     vectors, matrices = LoopState(), LoopState()
     parameters = _with_roles(observations, "name", "sign").groupBy(*_PARAMETER)
     parameters = vectors.store(parameters.agg(F.sum("n").alias("n"), F.lit(0.0).alias("value")))
-    shared = materialize(observations.select(*POOL, "shared").dropna().distinct())
+    n_lanes = _LANES_PER_TASK * shuffle_partitions(observations.sparkSession)
+    observations = observations.withColumn("lane", F.pmod(F.xxhash64(*_SIGNS), F.lit(n_lanes)))
+    shared = materialize(observations.select(*POOL, "shared", "lane").dropna().distinct())
     alone, largest, n_shared = link.mean(F.col("value")), math.inf, shared.count()
     with_prior = {
         "residual": F.col("excess") + prior * (link.mean(0.0) - alone),
@@ -153,7 +157,8 @@ def _with_sums(
 ) -> DataFrame:
     """Add each observation's signed ``sum`` of parameters.
 
-    A pool has only a few ``shared`` parameters, which would make poor shuffle keys.
+    A pool has only a few ``shared`` parameters, which would make poor shuffle keys. So their
+    observations are dealt into lanes, and each such parameter is copied into every lane.
     """
 
     def values(role: str) -> DataFrame:
@@ -163,9 +168,9 @@ def _with_sums(
     rows = rows.join(values("minus"), [*POOL, "minus"])
     if not n_shared:
         return rows.withColumn("sum", F.expr("plus_value - minus_value"))
-    few = broadcast_if_small(values("shared").join(shared, shared.columns), n_shared)
+    copies = shared.join(values("shared"), [*POOL, "shared"])
     total = F.expr("plus_value - minus_value + coalesce(shared_value, 0)")
-    return rows.join(few, shared.columns, "left").withColumn("sum", total)
+    return rows.join(shuffled(copies), shared.columns, "left").withColumn("sum", total)
 
 
 def _derivatives(rows: DataFrame, link: Link) -> DataFrame:

@@ -171,7 +171,7 @@ def test_a_fit_by_joins_never_broadcasts_the_teams_parameters(spark, limit_group
     limit_groups(2)
     results = samples.results(spark, TRIANGLE)
     keys = broadcast_columns(monkeypatch, lambda: goal_margin_ratings(results))
-    assert keys == {"pool_id", "shared"}
+    assert keys == set()
 
 
 def test_prestige_by_joins_never_broadcasts_the_teams_values(spark, limit_groups, monkeypatch):

@@ -36,3 +36,18 @@ def test_the_goal_model_solves_in_one_wave_of_tasks(spark, wide_cluster, limit_g
     monkeypatch.setattr(paired_fit, "_newton_step", standing_still)
     fit_goal_model(samples.results(spark, [("2020-01-01", "A", "B", 2, 0)]), 2022)
     assert widths == {4}
+
+
+def test_a_newton_step_of_the_goal_model_broadcasts_nothing(spark, limit_groups, monkeypatch):
+    derivatives, plans, sizes = paired_fit._derivatives, [], []
+
+    def watching(rows, link):
+        sizes.append(rows.toArrow().drop_null().num_rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return derivatives(rows, link)
+
+    limit_groups(1)
+    monkeypatch.setattr(paired_fit, "_derivatives", watching)
+    monkeypatch.setattr(paired_fit, "_newton_step", lambda own, *_: own.selectExpr("*", "0D step"))
+    fit_goal_model(samples.results(spark, [("2020-01-01", "A", "B", 2, 0)]), 2022)
+    assert set(sizes) == {2} and not any("Broadcast" in plan for plan in plans)
